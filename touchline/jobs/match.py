@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import named
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
-from touchline.jobs.run import Run, StageStatus, failed_checks, run_stages
+from touchline.jobs.run import Run, Stages, StageStatus, failed_checks
 from touchline.plans.match import form, quality, records, trends, upsets
 from touchline.plans.match.silver import current_matches
 from touchline.plans.match.views import VIEWS, View
@@ -32,14 +31,13 @@ GOLD_PLANS = {
 }
 
 
-def run_matches(run: Run, lines: DataFrame) -> list[StageStatus]:
-    """Take delivered lines through all three layers, each reading the table of the one before."""
-    stages = {
-        "bronze": partial(ingest_bronze, lines=lines),
+def stages(read_lines: Callable[[], DataFrame]) -> Stages:
+    """The three layers as stages, each of which reads the table that the one before wrote."""
+    return {
+        "bronze": lambda run: ingest_bronze(run, read_lines()),
         "silver": load_silver,
         "gold": publish_gold,
     }
-    return run_stages(run, stages)
 
 
 def ingest_bronze(run: Run, lines: DataFrame) -> StageStatus:
@@ -147,6 +145,15 @@ def publish_view(run: Run, matches: DataFrame, view: View) -> None:
     _create_view(run, view)
 
 
+def read_view(run: Run, view: View) -> DataFrame:
+    """A published view. A catalog that is new to it first learns of it and its stored tables."""
+    if not run.catalog.has(view.name):
+        for name in view.tables:
+            run.table(GOLD[name]).publish()
+        _create_view(run, view)
+    return run.catalog.read(view.name)
+
+
 def gold_dictionary(run: Run) -> DataFrame:
     """What the catalog says about each column of the published gold tables, timestamps aside."""
     entries = []

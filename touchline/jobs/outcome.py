@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from touchline.jobs.match import read_view
 from touchline.jobs.run import Run, StageStatus
 from touchline.model import dataset, evaluation, forest, tuning
 from touchline.model.forest import ForestSettings
@@ -32,7 +33,7 @@ def registry(run: Run) -> ModelRegistry:
 
 def labelled_matches(run: Run) -> DataFrame:
     """The training set of the published `match_features` view, stored for repeated reading."""
-    return materialize(dataset.training_set(run.catalog.read(MATCH_FEATURES.name)))
+    return materialize(dataset.training_set(read_view(run, MATCH_FEATURES)))
 
 
 def train_model(
@@ -58,8 +59,9 @@ def tune_model(
     )
 
 
-def score_requests(run: Run, requests: DataFrame, model_version: int) -> StageStatus:
-    """Add to the inference log the requests that this version of the model hasn't answered."""
+def score_requests(run: Run, requests: DataFrame, model_version: int | None = None) -> StageStatus:
+    """Log answers to the requests that a model version, by default the latest, hasn't seen."""
+    model_version = registry(run).versions.get(model_version).number
     model = registry(run).load(model_version)
     log = run.append_table(INFERENCE_LOG, answers(requests, model, model_version).schema)
     answered = log.read().where(f"model_version = {model_version}").select("request_id").distinct()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from touchline.jobs.csv_ingest import ingest_sources
-from touchline.jobs.run import Run, StageStatus, failed_checks, run_stages
+from touchline.jobs.run import Run, Stages, StageStatus, failed_checks
 from touchline.operators.checks import Check, min_rows, no_nulls, none_where, unique, verify
 from touchline.operators.stacking import stack_labelled
 from touchline.plans.player import attributes, leaders, totals
@@ -78,14 +78,13 @@ GATE = {
 }
 
 
-def run_players(run: Run, folder: str, multiline: bool = False) -> list[StageStatus]:
-    """Take the CSV sources in `folder` through all three layers."""
-    stages = {
+def stages(folder: str, multiline: bool = False) -> Stages:
+    """The stages that take the CSV sources in `folder` through all three layers."""
+    return {
         "player_bronze": partial(ingest_bronze, folder=folder, multiline=multiline),
         "player_silver": load_silver,
         "player_gold": publish_gold,
     }
-    return run_stages(run, stages)
 
 
 def ingest_bronze(run: Run, folder: str, multiline: bool = False) -> StageStatus:

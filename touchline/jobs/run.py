@@ -148,7 +148,10 @@ class Run:
         return {"run_id": self.run_id, "refresh_mode": self.config.refresh_mode}
 
 
-def run_stages(run: Run, stages: Mapping[str, Callable[[Run], StageStatus]]) -> list[StageStatus]:
+Stages = Mapping[str, Callable[[Run], StageStatus]]
+
+
+def run_stages(run: Run, stages: Stages) -> list[StageStatus]:
     """Run stages in order, each only if all before it succeeded.
 
     A resumed run starts at the first stage that it hadn't completed.

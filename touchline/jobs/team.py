@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from touchline.jobs.csv_ingest import ingest_sources
-from touchline.jobs.run import Run, StageStatus, run_stages
+from touchline.jobs.run import Run, Stages, StageStatus
 from touchline.plans.team import flags, scorecards
 from touchline.plans.team.scorecards import ALL_TIME, PER_YEAR
 from touchline.session import side_by_side
@@ -62,14 +62,13 @@ GOLD = {
 }
 
 
-def run_teams(run: Run, folder: str, multiline: bool = False) -> list[StageStatus]:
-    """Take the CSV sources in `folder` through all three layers."""
-    stages = {
+def stages(folder: str, multiline: bool = False) -> Stages:
+    """The stages that take the CSV sources in `folder` through all three layers."""
+    return {
         "team_bronze": partial(ingest_bronze, folder=folder, multiline=multiline),
         "team_silver": load_silver,
         "team_gold": publish_gold,
     }
-    return run_stages(run, stages)
 
 
 def ingest_bronze(run: Run, folder: str, multiline: bool = False) -> StageStatus:

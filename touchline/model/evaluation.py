@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions import first_match, named, rows_of, text
 from touchline.model.dataset import OUTCOMES
-from touchline.model.forest import OutcomeModel, without_prediction
-
-PREDICTION_COLUMNS = ("predicted", *(f"p_{label}" for label in OUTCOMES))
+from touchline.model.forest import PREDICTION_COLUMNS, OutcomeModel, without_prediction
 
 
 def held_out_predictions(model: OutcomeModel | None, labelled: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.functions import flag, named, percent, ratio
 from touchline.model import dataset, forest
 from touchline.model.dataset import FIRST_TEST_YEAR, FORM_FEATURES
-from touchline.model.evaluation import PREDICTION_COLUMNS
+from touchline.model.forest import PREDICTION_COLUMNS
 from touchline.operators.asof import asof_join
 from touchline.plans.match import form
 from touchline.plans.match.form import LONG_FORM, PRIOR_WINS_BY_SIDE, SHORT_FORM
@@ -71,9 +71,7 @@ def fixture_features(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
         *named(home_team="trim(home_team_name)", away_team="trim(away_team_name)"),
     )
     met = _latest_before(with_pair(pairings), _pair_record_after(matches), ["team_1", "team_2"])
-    pairs = met.select(
-        "fixture_id", "home_team", "away_team", "prior_meetings", *named(**PRIOR_WINS_BY_SIDE)
-    )
+    pairs = met.select(*pairings.columns, "prior_meetings", *named(**PRIOR_WINS_BY_SIDE))
     return teams.join(pairs.fillna(0, list(PAIR_FEATURES)), "fixture_id")
 
 
@@ -88,7 +86,6 @@ def _form_after(matches: DataFrame) -> DataFrame:
     won = flag("result = 'W'")
     history = (
         form.team_history(matches)
-        .running(totals={"earlier": "1"})
         .trailing(
             {
                 "short_wins": (won, SHORT_FORM - 1),
@@ -96,6 +93,7 @@ def _form_after(matches: DataFrame) -> DataFrame:
                 "long_wins": (won, LONG_FORM - 1),
             }
         )
+        .running(totals={"earlier": "1"})
     )
     short, long = f"least(played, {SHORT_FORM})", f"least(played, {LONG_FORM})"
     return history.rows.select(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.model.forest import OutcomeModel
+from touchline.model.forest import PREDICTION_COLUMNS, OutcomeModel
 from touchline.sources.requests import request_records
 
+ANSWER_COLUMNS = ("request_id", "record_no", "status", *PREDICTION_COLUMNS)
+
 
 def answers(requests: DataFrame, model: OutcomeModel, model_version: int) -> DataFrame:
     """Inference log rows: each record's inputs, status, prediction and the model's version.

@@ -16,22 +16,30 @@ from pyspark.sql import functions as F
 
 from touchline.functions import named
 from touchline.operators.lookup import lookup
+from touchline.operators.stacking import stack
 from touchline.session import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+# Slices are assigned to tasks by hash, which spreads them evenly only if there are many.
+MAX_SLICES_PER_PARTITION = 8
 
 _ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class History:
-    """Rows in sequence per key. Every figure it adds covers earlier rows only."""
+    """Rows in sequence per key. Every figure it adds covers earlier rows only.
+
+    `ordinary` and `sliced` are the rows of ordinary and of hot keys, with the figures added so
+    far. `stored_slices` are the hot keys' rows as they were before that.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    stored_slices: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> History:
@@ -46,15 +54,16 @@ class History:
 
         key_hash = F.xxhash64(*keys)
         sizes = rows.groupBy(key_hash).count().where(f"count > {hot_key_rows}")
-        hot_hashes = [row[0] for row in sizes.orderBy(F.desc("count")).take(partitions)]
-        if not hot_hashes:
-            return cls(tuple(keys), tuple(order), rows, None)
+        hot = dict(sizes.orderBy(F.desc("count")).take(partitions))
+        if not hot:
+            return cls(tuple(keys), tuple(order), rows)
 
-        is_hot = key_hash.isin(hot_hashes)
-        ranges = rows.where(is_hot).repartitionByRange(partitions, *keys, *order)
+        is_hot = key_hash.isin(*hot)
+        slices = min(4 * sum(hot.values()) // hot_key_rows, MAX_SLICES_PER_PARTITION * partitions)
+        ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
         # Range bounds are sampled, so the slice numbers are stored before anything relies on them.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(tuple(keys), tuple(order), rows.where(~is_hot), sliced)
+        return cls(tuple(keys), tuple(order), rows.where(~is_hot), sliced, sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -82,7 +91,7 @@ class History:
     def trailing(self, sums: Mapping[str, tuple[str, int]]) -> History:
         """Add sums over the previous rows, each given as (expression, number of rows).
 
-        They are null in a key's first row.
+        They are null in a key's first row. The expressions may use only the input's own columns.
         """
 
         def with_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,7 +134,7 @@ class History:
         local = _running(totals, latest, _window(self._slice_keys, self.order, _ALL_EARLIER))
         figures = {name: f"{local[name]} + _opening_{name}" for name in totals}
         figures |= {name: f"coalesce({local[name]}, _opening_{name})" for name in latest}
-        # One row per slice of a key: fewer than twice the shuffle partitions, whatever the data.
+        # One row per slice of a key: bounded by the shuffle partitions, whatever the data.
         opened = lookup(self.sliced, F.broadcast(opening), self._slice_keys, match_nulls=True)
         return opened.select(*self.sliced.columns, *named(**figures))
 
@@ -133,15 +142,16 @@ class History:
         """Give each slice marked copies of the `reach` rows that precede it."""
         newest_first = [f"{column} DESC" for column in self.order]
         from_end = f"row_number() {_window(self._slice_keys, newest_first)}"
-        tails = self.sliced.select("*", *named(_from_end=from_end)).where(f"_from_end <= {reach}")
+        stored = self.stored_slices
+        tails = stored.select("*", *named(_from_end=from_end)).where(f"_from_end <= {reach}")
 
         ahead = _window(self.keys, self.order, f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING")
         copies = (
             tails.select("*", *named(_readers=f"array_remove(collect_set(_slice) {ahead}, _slice)"))
             .withColumn("_slice", F.explode("_readers"))
-            .select(*self.sliced.columns, *named(_lead_in="true"))
+            .select(*stored.columns, *named(_lead_in="true"))
         )
-        return self.sliced.select("*", *named(_lead_in="false")).unionByName(copies)
+        return stack([self.sliced.select("*", *named(_lead_in="false")), copies])
 
 
 def _window(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:

@@ -37,9 +37,6 @@ def team_form(matches: DataFrame, short: int = SHORT_FORM, long: int = LONG_FORM
     """
     history = (
         team_history(matches)
-        .running(
-            totals={"earlier": "1"}, latest={"prev_date": "match_date", "prev_result": "result"}
-        )
         .trailing(
             {
                 f"form_{length}_{name}": (value, length)
@@ -47,6 +44,9 @@ def team_form(matches: DataFrame, short: int = SHORT_FORM, long: int = LONG_FORM
                 for name, value in _FORM_SUMS.items()
             }
         )
+        .running(
+            totals={"earlier": "1"}, latest={"prev_date": "match_date", "prev_result": "result"}
+        )
     )
     averages = {
         f"form_{short}_avg_{goals}": ratio(f"form_{short}_{goals}", f"least(earlier, {short})")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import events
-from touchline.queries.matches import silver_matches
+from touchline.queries.inputs import silver_matches
 from touchline.sources.tables import read_table, table_reader
 
 

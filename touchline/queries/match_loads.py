@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions import instant, named, text
 from touchline.jobs import match as jobs
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
-from touchline.jobs.run import Run
+from touchline.jobs.run import Run, run_stages
 from touchline.operators.checks import control_totals
 from touchline.operators.stacking import stack, stack_labelled
 from touchline.plans.match import records, trends, views
 from touchline.plans.match.silver import LINK_COLUMNS, current_matches
-from touchline.queries.matches import silver_matches
+from touchline.queries.inputs import run_with_view, silver_matches
 from touchline.session import materialize, report_frame
 from touchline.sources.match_lines import parse_lines, quarantine_rows
 from touchline.sources.tables import read_table
@@ -78,7 +78,8 @@ def match_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered lines through bronze, silver and gold, and return each stage's status."""
-    statuses = jobs.run_matches(Run.scratch(spark), read_table(spark, data_dir, "match_csv_lines"))
+    stages = jobs.stages(lambda: read_table(spark, data_dir, "match_csv_lines"))
+    statuses = run_stages(Run.scratch(spark), stages)
     return report_frame(
         spark,
         [(stage.stage, stage.status, stage.rows_in, stage.rows_out) for stage in statuses],
@@ -169,9 +170,7 @@ def tournament_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    run = Run.scratch(spark)
-    jobs.publish_view(run, silver_matches(spark, data_dir), view)
-    return run.catalog.read(view.name)
+    return run_with_view(spark, data_dir, view).catalog.read(view.name)
 
 
 def _publish_gold(run: Run, matches: DataFrame) -> None:

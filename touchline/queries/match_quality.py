@@ -11,7 +11,7 @@ from touchline.jobs.match import GOLD_PLANS
 from touchline.plans.freshness import freshness
 from touchline.plans.match import quality
 from touchline.plans.match.silver import latest_versions, standardize
-from touchline.queries.matches import silver_matches
+from touchline.queries.inputs import silver_matches
 from touchline.session import materialize
 from touchline.sources.match_lines import header_drift, parse_lines
 from touchline.sources.tables import read_table, table_path

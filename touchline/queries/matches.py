@@ -7,15 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.match import form, network, perspectives, records, trends, upsets
-from touchline.plans.match.silver import current_matches
+from touchline.queries.inputs import silver_matches
 from touchline.sources.tables import read_table
 
 
-def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per match, as all the other match queries see them."""
-    return current_matches(read_table(spark, data_dir, "match_records"))
-
-
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match twice, once from each team's point of view."""
     return perspectives.team_matches(silver_matches(spark, data_dir))

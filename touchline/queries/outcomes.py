@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import outcome as jobs
-from touchline.jobs.match import publish_view
-from touchline.jobs.run import Run
 from touchline.model import dataset, evaluation, forecast, forest
+from touchline.model.scoring import ANSWER_COLUMNS
 from touchline.plans.match.upsets import upset_analysis
 from touchline.plans.match.views import MATCH_FEATURES
-from touchline.queries.matches import silver_matches
+from touchline.queries.inputs import run_with_model, run_with_view, silver_matches
 from touchline.session import materialize, report_frame
 from touchline.sources.tables import read_table
 
-ANSWER_COLUMNS = ("request_id", "record_no", "status", *evaluation.PREDICTION_COLUMNS)
-
 _TUNED_SETTINGS = ("max_depth", "trees", "row_share", "feature_share", "min_leaf_weight")
 
 
@@ -42,7 +39,7 @@ def form_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, and return the stored model's predictions for the test years."""
-    run = _run_with_features(spark, data_dir)
+    run = run_with_view(spark, data_dir, MATCH_FEATURES)
     labelled = jobs.labelled_matches(run)
     trained = jobs.train_model(run, labelled)
     model = jobs.registry(run).load() if trained.succeeded else None
@@ -51,7 +48,7 @@ def outcome_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 30 settings, store the refitted winner, and return every trial with its score."""
-    tuned = jobs.tune_model(_run_with_features(spark, data_dir)).details
+    tuned = jobs.tune_model(run_with_view(spark, data_dir, MATCH_FEATURES)).details
     rows = []
     for trial in tuned["trials"]:
         is_best = trial["number"] == tuned["best_trial"]
@@ -102,18 +99,3 @@ def fixture_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the fixtures from 2014 on, by a model that sees only earlier matches."""
     matches = materialize(silver_matches(spark, data_dir))
     return forecast.forecast(read_table(spark, data_dir, "fixtures"), matches)
-
-
-def run_with_model(spark: SparkSession, data_dir: str) -> tuple[Run, int]:
-    """A scratch run that holds a freshly trained model, and that model's version."""
-    run = _run_with_features(spark, data_dir)
-    trained = jobs.train_model(run)
-    if not trained.succeeded:
-        raise LookupError(f"No model could be trained on {data_dir}: {trained.violations}")
-    return run, trained.details["model_version"]
-
-
-def _run_with_features(spark: SparkSession, data_dir: str) -> Run:
-    run = Run.scratch(spark)
-    publish_view(run, silver_matches(spark, data_dir), MATCH_FEATURES)
-    return run

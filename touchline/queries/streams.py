@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.run import Run
-from touchline.queries.outcomes import ANSWER_COLUMNS, run_with_model
+from touchline.model.scoring import ANSWER_COLUMNS
+from touchline.queries.inputs import run_with_model
 from touchline.sources.tables import stream_table
 from touchline.streaming import cards, matches, requests
 

@@ -145,13 +145,7 @@ class Table(Dataset):
     def publish(self) -> Version:
         """Point the catalog at the current version and tag the table with its run."""
         version = self.versions.get()
-        tags = {
-            "version": version.number,
-            "operation": version.operation,
-            "committed_at": version.committed_at,
-            **version.details["tags"],
-        }
-        self._namespace.register(self._spec, schema_of(version), version.location, tags)
+        self._namespace.register(self._spec, schema_of(version), version.location, version.summary())
         return version
 
     def _commit(self, operation: str, location: str, schema: StructType, rows: int) -> Version:

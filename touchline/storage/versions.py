@@ -29,6 +29,16 @@ class Version:
     rows: int | None
     details: dict[str, Any]
 
+    def summary(self) -> dict[str, Any]:
+        """What happened when, with the tags of the run that did it."""
+        return {
+            "version": self.number,
+            "operation": self.operation,
+            "committed_at": self.committed_at,
+            "rows": self.rows,
+            **self.details.get("tags", {}),
+        }
+
 
 class VersionLog:
     """The versions kept under one folder, numbered from 1 without gaps."""

@@ -25,9 +25,10 @@ LIVE_USAGE = TableSpec(
 
 
 def start_request_scoring(
-    run: Run, requests: DataFrame, model_version: int, interval: str | None = None
+    run: Run, requests: DataFrame, model_version: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Answer each request once with a stored version of the model, and log the answers."""
+    """Log one answer to each request, from a stored model version that defaults to the latest."""
+    model_version = registry(run).versions.get(model_version).number
     model = registry(run).load(model_version)
     answered = answers(requests.dropDuplicates(["request_id"]), model, model_version)
     log = run.append_table(LIVE_INFERENCE_LOG, answered.schema)
