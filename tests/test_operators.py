@@ -146,8 +146,9 @@ def scores(spark):
     return data, report_frame(spark, data, "id int, grp string, score double, extra int")
 
 
-@pytest.mark.parametrize("within", [(), ("grp",)])
-def test_ranks_count_what_is_ahead(scores, within):
+@pytest.mark.parametrize("within, hot_key_rows", [((), 1000), ((), 20), (("grp",), 1000)])
+def test_ranks_count_what_is_ahead(scores, configure, within, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
     data, rows = scores
     ranks = [Rank("gapped", "score"), Rank("dense", "score", lowest_first=True, dense=True)]
     ranked = with_ranks(rows, ranks, within)

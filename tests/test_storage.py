@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -88,6 +90,14 @@ def test_merging_schemas_keeps_old_columns_and_documentation(spark, run, frame):
         run.table(SPEC).overwrite(frame(("a", "x"), ddl="k string, v string"), merge_schema=True)
 
 
+def test_a_refresh_brings_reworded_descriptions_to_the_catalog(run, frame):
+    run.table(SPEC).overwrite(frame(("a", 1)))
+    reworded = replace(SPEC, comment="Scores.", columns={"k": "The team's name."})
+    run.table(reworded).overwrite(frame(("a", 2)))
+    assert comments(run) == {"k": "The team's name.", "v": "Its score."}
+    assert run.catalog.comment_of("scores") == "Scores."
+
+
 def test_replacing_the_schema_keeps_the_properties(spark, run, frame):
     run.table(SPEC).overwrite(frame(("a", 1)))
     spark.sql(f"ALTER TABLE {run.catalog.qualify('scores')} SET TBLPROPERTIES (steward = 'ops')")

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions import named
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
@@ -14,7 +13,7 @@ from touchline.jobs.run import Run, Stages, StageStatus, failed_checks
 from touchline.plans.match import form, quality, records, trends, upsets
 from touchline.plans.match.silver import current_matches
 from touchline.plans.match.views import VIEWS, View
-from touchline.session import materialize, report_frame, side_by_side
+from touchline.session import report_frame, side_by_side, together
 from touchline.sources import match_lines
 
 log = logging.getLogger(__name__)
@@ -46,17 +45,19 @@ def ingest_bronze(run: Run, lines: DataFrame) -> StageStatus:
     Header drift and a poor profile only warn. A delivery without data lines fails and leaves
     existing tables as they are.
     """
-    drifted_files = _warn_of_drift(lines)
-    # Parsed once for the profile and both tables. Only malformed lines still need their text.
-    parsed = match_lines.parse_lines(lines)
-    parsed = materialize(parsed.withColumn("line_text", F.expr("if(malformed, line_text, NULL)")))
-    profile = _observe_profile("delivery", quality.delivery_profile(parsed))
-
-    bronze = run.table(BRONZE)
-    if not profile["total_rows"] and bronze.versions.count():
+    bronze, quarantine = run.table(BRONZE), run.table(QUARANTINE)
+    if bronze.versions.count() and match_lines.data_lines(lines).isEmpty():
         return run.finish("bronze", 0, 0, ["no_rows"])
-    quarantined = run.table(QUARANTINE).overwrite(match_lines.quarantine_rows(parsed))
-    ingested = bronze.overwrite(match_lines.bronze_rows(parsed, batch_id=run.run_id))
+
+    # Each step parses the lines itself, which costs less than storing and rereading them parsed.
+    parsed = match_lines.parse_lines(lines)
+    drifted_files, profile, quarantined, ingested = together(
+        run.spark,
+        lambda: _warn_of_drift(lines),
+        lambda: _observe_profile("delivery", quality.delivery_profile(parsed)),
+        lambda: quarantine.overwrite(match_lines.quarantine_rows(parsed)),
+        lambda: bronze.overwrite(match_lines.bronze_rows(parsed, batch_id=run.run_id)),
+    )
     return run.finish(
         "bronze",
         rows_in=profile["total_rows"],
@@ -78,19 +79,22 @@ def load_silver(run: Run, bronze: DataFrame | None = None) -> StageStatus:
     age = run.check_freshness(BRONZE.name, bronze, "ingested_at")
     if age.action == "fail":
         return run.finish("silver", violations=[f"stale_source: {age.staleness_hours}"])
-    profile = _observe_profile(BRONZE.name, quality.version_profile(bronze, run.now.date()))
-    rows_in = profile["total_rows"]
-
     silver = run.table(SILVER, source_staleness_hours=age.staleness_hours)
-    if not rows_in and silver.versions.count():
+    if silver.versions.count() and bronze.isEmpty():
         return run.finish("silver", 0, 0, ["no_rows"])
-    rows_out = silver.overwrite(run.stamped(current_matches(bronze))).rows
+
+    profile, written = together(
+        run.spark,
+        lambda: _observe_profile(BRONZE.name, quality.version_profile(bronze, run.now.date())),
+        lambda: silver.overwrite(run.stamped(current_matches(bronze))),
+    )
+    rows_in, rows_out = profile["total_rows"], written.rows
+    violations = failed_checks(quality.silver_contract(silver.read(), rows_in))
     return run.finish(
         "silver",
         rows_in,
         rows_out,
-        violations=failed_checks(quality.silver_contract(silver.read(), rows_in))
-        + ([] if rows_in else ["no_rows"]),
+        violations if rows_in else ["no_rows"],
         duplicates_removed=profile["duplicate_match_ids"] - profile["null_match_id"],
         matches_left_out=rows_in - profile["duplicate_match_ids"] - rows_out,
         profile=profile,

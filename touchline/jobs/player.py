@@ -11,7 +11,7 @@ from touchline.jobs.run import Run, Stages, StageStatus, failed_checks
 from touchline.operators.checks import Check, min_rows, no_nulls, none_where, unique, verify
 from touchline.operators.stacking import stack_labelled
 from touchline.plans.player import attributes, leaders, totals
-from touchline.session import materialize, side_by_side
+from touchline.session import materialize, side_by_side, together
 from touchline.sources.tables import TableReader
 from touchline.storage.catalog import TableSpec
 
@@ -100,17 +100,14 @@ def load_silver(run: Run, bronze: TableReader | None = None) -> StageStatus:
     show the last rows that passed.
     """
     bronze = bronze or run.reader("bronze")
-    silver = run.reader("silver")
-    row_counts = store_totals(run, bronze)
     matches = bronze("match_records").selectExpr("*", "year(match_date) AS year")
-    row_counts[MATCHES] = run.dataset("silver", MATCHES).overwrite(matches).rows
-
-    placed = stack_labelled({name: silver(name) for name in PER_TOURNAMENT.values()}, "dataset")
-    coverage = attributes.position_coverage(placed, list(PER_TOURNAMENT.values())).collect()
-
-    results = {name: verify(silver(name), checks) for name, checks in GATE.items()}
-    run.dataset("silver", GATE_REPORT).overwrite(stack_labelled(results, "df_name"))
-    violations = failed_checks(silver(GATE_REPORT))
+    row_counts, dated = together(
+        run.spark,
+        lambda: store_totals(run, bronze),
+        lambda: run.dataset("silver", MATCHES).overwrite(matches),
+    )
+    row_counts[MATCHES] = dated.rows
+    coverage, violations = together(run.spark, lambda: _coverage(run), lambda: _gate(run))
     if not violations:
         for spec in SILVER_TABLES:
             run.table(spec).publish()
@@ -119,25 +116,44 @@ def load_silver(run: Run, bronze: TableReader | None = None) -> StageStatus:
         rows_out=sum(row_counts.values()),
         violations=violations,
         row_counts=row_counts,
-        position_coverage={row.dataset: row.coverage_pct for row in coverage},
+        position_coverage=coverage,
     )
 
 
+def _coverage(run: Run) -> dict[str, float | None]:
+    """The percentage of rows with a position in each stored per-tournament dataset."""
+    silver, names = run.reader("silver"), list(PER_TOURNAMENT.values())
+    rows = stack_labelled({name: silver(name) for name in names}, "dataset")
+    coverage = attributes.position_coverage(rows, names)
+    return dict(coverage.select("dataset", "coverage_pct").collect())
+
+
+def _gate(run: Run) -> list[str]:
+    """Check the stored datasets, store the report and return its failures."""
+    silver = run.reader("silver")
+    results = {name: verify(silver(name), checks) for name, checks in GATE.items()}
+    run.dataset("silver", GATE_REPORT).overwrite(stack_labelled(results, "df_name"))
+    return failed_checks(silver(GATE_REPORT))
+
+
 def store_totals(run: Run, bronze: TableReader) -> dict[str, int]:
     """Replace the eight datasets of player figures and return their row counts.
 
     Each event table is read once: the all-time figures are summed from the stored
     per-tournament ones, which spares a second scan and a second gender lookup.
     """
+    players = bronze("players")
     positions = materialize(attributes.tournament_positions(bronze("squads")))
 
     def store(kind: str) -> dict[str, int]:
-        figures = attributes.with_gender(totals.per_tournament(bronze(kind), kind), bronze("players"))
-        per_tournament = run.dataset("silver", PER_TOURNAMENT[kind])
-        detailed = per_tournament.overwrite(attributes.with_position(figures, positions))
-        all_time = run.dataset("silver", ALL_TIME[kind])
-        summed = all_time.overwrite(totals.rolled_up(per_tournament.read(), kind))
-        return {PER_TOURNAMENT[kind]: detailed.rows, ALL_TIME[kind]: summed.rows}
+        figures = totals.per_tournament(bronze(kind), kind)
+        enriched = attributes.with_position(attributes.with_gender(figures, players), positions)
+        detailed = run.dataset("silver", PER_TOURNAMENT[kind])
+        summed = run.dataset("silver", ALL_TIME[kind])
+        return {
+            PER_TOURNAMENT[kind]: detailed.overwrite(enriched).rows,
+            ALL_TIME[kind]: summed.overwrite(totals.rolled_up(detailed.read(), kind)).rows,
+        }
 
     stored = side_by_side(run.spark, store, totals.EVENT_KINDS)
     return {name: rows for counts in stored for name, rows in counts.items()}

@@ -74,8 +74,10 @@ def train(
 
 
 @contextmanager
-def examples(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
-    """Labelled rows as cached vectors, and their number.
+def examples(
+    rows: DataFrame, features: Sequence[str], fits: int = 1
+) -> Iterator[tuple[DataFrame, int]]:
+    """Labelled rows as cached vectors for `fits` simultaneous fits, and their number.
 
     Each tree samples by a row's place in its partition. The layout is therefore derived from
     the rows alone, which makes the same data give the same forest on any cluster, also when a
@@ -84,7 +86,7 @@ def examples(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[DataFra
     """
     size = rows.count()
     vectors = (
-        rows.repartition(max(1, math.ceil(math.sqrt(size) / 20)), "match_id")
+        rows.repartition(max(1, math.ceil(math.sqrt(size / fits) / 20)), "match_id")
         .sortWithinPartitions("match_id")
         .select(
             feature_vector(features).alias("_features"),

@@ -74,10 +74,11 @@ def search(
 ) -> list[Trial]:
     """Run all trials on a stored training set. There are none without rows to fit and to judge."""
     training = labelled.where("split = 'train'")
-    early = f"match_date < DATE '{first_validation_year}-01-01'"
+    early = training.where(f"match_date < DATE '{first_validation_year}-01-01'")
+    late = training.where(f"match_date >= DATE '{first_validation_year}-01-01'")
     with (
-        forest.examples(training.where(early), FEATURES) as (fit, fit_rows),
-        forest.examples(training.where(f"NOT {early}"), FEATURES) as (validation, validation_rows),
+        forest.examples(early, FEATURES, shapes) as (fit, fit_rows),
+        forest.examples(late, FEATURES, shapes) as (validation, validation_rows),
     ):
         if not fit_rows or not validation_rows:
             return []
@@ -85,7 +86,7 @@ def search(
             labelled.sparkSession,
             lambda sizes: _score_sizes(sizes, fit, validation),
             candidates(shapes),
-            width=4,
+            width=shapes,
         )
     results = [result for shape in scored for result in shape]
     return [

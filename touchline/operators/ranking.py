@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import named, rows_of, text
+from touchline.operators.history import History
 from touchline.operators.lookup import lookup
+from touchline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -32,16 +34,11 @@ class Rank:
         return f"double({self.by})" if self.lowest_first else f"(0D - {self.by})"
 
 
-def score_band(score: str) -> str:
-    """A number that rises with the score, by one every 3%. All bigints fit under 3,000 bands."""
-    return f"floor(signum({score}) * log1p(abs({score})) * 32)"
-
-
 def with_ranks(rows: DataFrame, ranks: Sequence[Rank], within: Sequence[str] = ()) -> DataFrame:
     """Add ranks starting at 1, over all rows or per `within` group. Null scores get null ranks.
 
-    Even the distinct scores are ranked in parallel, band by band. Only the band totals, whose
-    number has a fixed bound, meet in one task.
+    One pass counts the scores of all ranks. Should there be very many distinct ones, `History`
+    spreads even those over many tasks.
     """
     group = [*within, "_ranking"]
     scores = rows.select(
@@ -51,22 +48,16 @@ def with_ranks(rows: DataFrame, ranks: Sequence[Rank], within: Sequence[str] = (
             for rank in ranks
         ),
     )
-    levels = (
+    levels = materialize(
         scores.where("_score IS NOT NULL")
         .groupBy(*group, "_dense", "_score")
-        .agg(*named(_places="if(_dense, 1, count(*))", _band=score_band("_score")))
-    )
-    bands = (
-        levels.groupBy(*group, "_band")
-        .agg(*named(_places="sum(_places)"))
-        .select(*group, "_band", *named(_before_band=_places_ahead(group, "_band")))
+        .agg(*named(_places="if(_dense, 1, count(*))"))
     )
-    levels = levels.select("*", *named(_in_band=_places_ahead([*group, "_band"], "_score")))
-    levels = lookup(levels, bands, [*group, "_band"], match_nulls=True)
+    ladder = History.of(levels, group, ["_score"]).running(totals={"_ahead": "_places"}).rows
 
     for rank in ranks:
-        places = levels.where(f"_ranking = {text(rank.name)}").select(
-            *within, "_score", *named(**{rank.name: "int(1 + _before_band + _in_band)"})
+        places = ladder.where(f"_ranking = {text(rank.name)}").select(
+            *within, "_score", *named(**{rank.name: "int(1 + _ahead)"})
         )
         keys = {column: column for column in within} | {"_score": rank.score}
         rows = lookup(rows, places, keys, match_nulls=True)
@@ -103,7 +94,3 @@ def top_ranked(
     cutoffs = ranked.where(f"_rank <= {places}").selectExpr(*within, "_score", "int(_rank) AS rank")
     keys = {column: column for column in within} | {"_score": score}
     return lookup(rows, cutoffs, keys, how="inner", match_nulls=True)
-
-
-def _places_ahead(group: Sequence[str], order: str) -> str:
-    return f"sum(_places) OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) - _places"

@@ -12,7 +12,6 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from touchline.functions import era
-from touchline.operators.ranking import score_band
 from touchline.plans.match.records import MIN_RANKED_MATCHES
 
 
@@ -73,7 +72,8 @@ MATCH_FEATURES = View(
     """,
 )
 
-# Ranked from the number of teams per score, band by band, as in `operators.ranking`.
+# A plain rank() would sort all teams in one task. Here the teams are counted per score, and the
+# scores ranked within bands about 3% wide. Only the totals of the under 1,400 bands meet.
 TEAM_RANKINGS = View(
     "team_rankings",
     f"Teams with at least {MIN_RANKED_MATCHES} matches, ranked by win rate and by goals scored.",
@@ -84,7 +84,7 @@ TEAM_RANKINGS = View(
         FROM {{team_performance}}
         WHERE total_matches >= {MIN_RANKED_MATCHES}
     ), levels AS (
-        SELECT measure, score, {score_band("score")} AS band, count(*) AS tied
+        SELECT measure, score, floor(32 * log1p(score)) AS band, count(*) AS tied
         FROM teams
         LATERAL VIEW stack(2, 'wins', win_rate, 'goals', double(total_goals_scored))
             AS measure, score

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One gold refresh compiles several hundred classes; Spark's default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -80,3 +82,8 @@ def side_by_side(
     with ThreadPoolExecutor(width) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run a few different actions side by side and return their results in order."""
+    return side_by_side(spark, operator.call, actions)

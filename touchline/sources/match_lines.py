@@ -20,19 +20,22 @@ _FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 _PARSER_FIELD_LIMIT = 20_480
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that follow the header and aren't blank."""
+    return lines.where("line_no > 1 AND trim(line_text) <> ''")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed match columns and whether it is `malformed`.
 
-    Data lines follow the header and aren't blank. Fields bind by position. A line is malformed
-    if it has too few or too many fields, or a number or date that doesn't parse; its other
-    fields keep their values.
+    Fields bind by position. A line is malformed if it has too few or too many fields, or a
+    number or date that doesn't parse; its other fields keep their values.
     """
-    data = lines.where("line_no > 1 AND trim(line_text) <> ''")
     layout = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in MATCH_FILE)
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "_corrupt"}
     fields = F.from_csv(_within_field_limit("line_text"), f"{layout}, _corrupt string", options)
     # As a generator the parser runs once per line. In a projection, filters would each repeat it.
-    parsed = data.select("*", F.inline(F.array(fields)))
+    parsed = data_lines(lines).select("*", F.inline(F.array(fields)))
     odd_year = "coalesce(year(match_date) NOT BETWEEN 1 AND 9999, false)"
     return parsed.withColumns(
         {
@@ -76,9 +79,12 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
     Fields bind by position, so a drifted header means that values may sit in wrong columns.
     """
-    headers = lines.groupBy("source_file").agg(
-        *named(header="min_by(line_text, line_id) FILTER (WHERE line_no = 1)")
+    first_lines = (
+        lines.where("line_no = 1")
+        .groupBy("source_file")
+        .agg(*named(header="min_by(line_text, line_id)"))
     )
+    headers = lines.select("source_file").distinct().join(first_lines, "source_file", "left")
     fields = f"regexp_extract_all(concat(',', header), {text(f',({_FIELD})')})"
     unquoted = r"""if(name RLIKE '^".*"$',
                       regexp_replace(substr(name, 2, length(name) - 2), r'\\(["\\])', '$1'),

@@ -100,7 +100,7 @@ class Namespace:
                 raise ValueError(f"{table} exists and is not an external table")
             known = self.spark.table(table).schema
             if known.simpleString() == StructType(schema.fields[: len(known)]).simpleString():
-                self._switch(spec, schema.fields[len(known) :], location, properties)
+                self._switch(spec, known, schema, location, properties)
                 return
             properties = self.properties_of(spec.name) | properties
             self.spark.sql(f"DROP TABLE {table}")
@@ -116,16 +116,21 @@ class Namespace:
     def _switch(
         self,
         spec: TableSpec,
-        added: Sequence[StructField],
+        known: StructType,
+        schema: StructType,
         location: str,
         properties: Mapping[str, Any],
     ) -> None:
         alter = f"ALTER TABLE {self.qualify(spec.name)}"
-        if added:
+        if added := schema.fields[len(known) :]:
             self.spark.sql(f"{alter} ADD COLUMNS ({_columns(added, spec)})")
         self.spark.sql(f"{alter} SET LOCATION {text(location)}")
         described = {**properties, "comment": spec.comment}
         self.spark.sql(f"{alter} SET TBLPROPERTIES ({_assignments(described)})")
+        for column in known:
+            comment = spec.columns.get(column.name)
+            if comment and comment != column.metadata.get("comment"):
+                self.spark.sql(f"{alter} ALTER {identifier(column.name)} COMMENT {text(comment)}")
 
 
 class Table(Dataset):
@@ -142,15 +147,13 @@ class Table(Dataset):
         self._namespace = namespace
         self._spec = spec
 
-    def publish(self) -> Version:
-        """Point the catalog at the current version and tag the table with its run."""
-        version = self.versions.get()
-        self._namespace.register(self._spec, schema_of(version), version.location, version.summary())
-        return version
+    def publish(self) -> None:
+        """Point the catalog at the current version, which was written without publishing it."""
+        self._committed(self.versions.get())
 
-    def _commit(self, operation: str, location: str, schema: StructType, rows: int) -> Version:
-        super()._commit(operation, location, schema, rows)
-        return self.publish()
+    def _committed(self, version: Version) -> None:
+        tags = version.summary()
+        self._namespace.register(self._spec, schema_of(version), version.location, tags)
 
 
 def _columns(fields: Sequence[StructField], spec: TableSpec) -> str:

@@ -68,7 +68,8 @@ class Dataset:
     def restore(self, version: int) -> Version:
         """Make an earlier version current again, as a new version that shares its files."""
         old = self.versions.get(version)
-        return self._commit("restore", old.location, schema_of(old), old.rows)
+        inherited = old.details["tags"]
+        return self._commit("restore", old.location, schema_of(old), old.rows, **inherited)
 
     def superseded_locations(self, keep: int) -> set[str]:
         """Snapshot folders that none of the last `keep` versions uses, for a retention policy."""
@@ -77,9 +78,16 @@ class Dataset:
         locations = [version.location for version in self.versions.newest_first()]
         return set(locations[keep:]) - set(locations[:keep])
 
-    def _commit(self, operation: str, location: str, schema: StructType, rows: int) -> Version:
-        details = {"schema": schema.jsonValue(), "tags": self._tags}
-        return self.versions.commit(operation, location, rows, **details)
+    def _commit(
+        self, operation: str, location: str, schema: StructType, rows: int, **inherited_tags: Any
+    ) -> Version:
+        details = {"schema": schema.jsonValue(), "tags": inherited_tags | self._tags}
+        version = self.versions.commit(operation, location, rows, **details)
+        self._committed(version)
+        return version
+
+    def _committed(self, version: Version) -> None:
+        """Called after each commit, for datasets that announce their versions elsewhere."""
 
 
 def schema_of(version: Version) -> StructType:

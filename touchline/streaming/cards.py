@@ -9,6 +9,7 @@ from touchline.functions import named
 from touchline.jobs.run import Run
 from touchline.plans.team.flags import BOOKING_FLAGS
 from touchline.storage.catalog import TableSpec
+from touchline.streaming.repeats import first_arrivals
 from touchline.streaming.runner import start_upserts
 
 LIVE_CARDS = TableSpec(
@@ -30,7 +31,7 @@ def start_team_cards(run: Run, bookings: DataFrame, interval: str | None = None)
     """Count each booking once, however long after the first its repeats arrive."""
     cards = bookings.select("key_id", *LIVE_CARDS.keys, *named(**_COUNTED))
     totals = (
-        cards.dropDuplicates(["key_id"])
+        first_arrivals(cards, "key_id")
         .groupBy(*LIVE_CARDS.keys)
         .agg(*named(total_fouls="count(*)", **{name: f"count_if({name})" for name in _COUNTED}))
     )

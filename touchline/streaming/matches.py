@@ -35,20 +35,17 @@ def start_bronze_ingest(run: Run, lines: DataFrame, interval: str | None = None)
     quarantine = run.append_table(LIVE_QUARANTINE, quarantine_rows(parsed).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bronze.append_once(bronze_rows(batch, f"{run.run_id}-{batch_id}"), batch_id)
-            quarantine.append_once(quarantine_rows(batch), batch_id)
-        finally:
-            batch.unpersist()
+        bronze.append_once(bronze_rows(batch, f"{run.run_id}-{batch_id}"), batch_id)
+        quarantine.append_once(quarantine_rows(batch), batch_id)
 
     return start(run, LIVE_BRONZE, parsed, write_batch, interval)
 
 
 def ingest_ledger(run: Run) -> DataFrame:
     """Per delivered file, the lines now in either live table and the dates of those loaded."""
-    loaded = run.catalog.read(LIVE_BRONZE.name).selectExpr("source_file", "match_date", "true AS ok")
-    rejected = run.catalog.read(LIVE_QUARANTINE.name).selectExpr("source_file", "false AS ok")
+    read = run.catalog.read
+    loaded = read(LIVE_BRONZE.name).selectExpr("source_file", "match_date", "true AS ok")
+    rejected = read(LIVE_QUARANTINE.name).selectExpr("source_file", "false AS ok")
     return (
         stack([loaded, rejected])
         .groupBy("source_file")

@@ -13,6 +13,7 @@ from touchline.jobs.run import Run
 from touchline.model.scoring import answers
 from touchline.sources.requests import with_records
 from touchline.storage.catalog import TableSpec
+from touchline.streaming.repeats import first_arrivals
 from touchline.streaming.runner import start, start_upserts
 
 LIVE_INFERENCE_LOG = replace(INFERENCE_LOG, name="inference_log_live")
@@ -30,7 +31,7 @@ def start_request_scoring(
     """Log one answer to each request, from a stored model version that defaults to the latest."""
     model_version = registry(run).versions.get(model_version).number
     model = registry(run).load(model_version)
-    answered = answers(requests.dropDuplicates(["request_id"]), model, model_version)
+    answered = answers(first_arrivals(requests, "request_id"), model, model_version)
     log = run.append_table(LIVE_INFERENCE_LOG, answered.schema)
     return start(run, LIVE_INFERENCE_LOG, answered, log.append_once, interval)
 
@@ -46,7 +47,7 @@ def start_request_usage(
         *named(hour_start=utc_hour("requested_at"), size="array_size(records)"),
     )
     usage = (
-        sizes.dropDuplicates(["request_id"])
+        first_arrivals(sizes, "request_id")
         .groupBy(*LIVE_USAGE.keys)
         .agg(
             *named(
