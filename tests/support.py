@@ -136,9 +136,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         sorted(zip(*(column.to_pylist() for column in side.columns)), key=_order)
         for side in (actual, expected)
     )
-    for row, expected_row in zip(ours, theirs):
-        if row != expected_row:
-            close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in expected_row]
+    for row, wanted in zip(ours, theirs):
+        if row != wanted:
+            close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
             assert list(row) == close
 
 

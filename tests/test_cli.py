@@ -17,7 +17,8 @@ def job(run, capsys):
     """A function that runs a job command and returns its exit code and printed records."""
 
     def call(*arguments):
-        code = main([*map(str, arguments), "--root", run.config.root, "--schema", run.config.schema])
+        options = ["--root", run.config.root, "--schema", run.config.schema]
+        code = main([*map(str, arguments), *options])
         return code, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return call
@@ -27,7 +28,8 @@ def test_match_files_are_loaded_and_a_failure_sets_the_exit_code(job, tmp_path):
     source = tmp_path / "results.csv"
     source.write_text("\n".join([HEADER, *map(csv_line, season(3))]))
     code, statuses = job("matches", source)
-    assert (code, [status["status"] for status in statuses]) == (1, ["FAILED", "SKIPPED", "SKIPPED"])
+    assert code == 1
+    assert [status["status"] for status in statuses] == ["FAILED", "SKIPPED", "SKIPPED"]
 
     code, (silver,) = job("matches", source, "--only", "silver")
     assert (code, silver["stage"], silver["rows_out"]) == (0, "silver", 3)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     HEADER,
     LOADED,
     add_file,
+    assert_same_table,
     csv_line,
     delivery,
+    duck,
     match,
     next_run,
     season,
@@ -23,7 +26,8 @@ from touchline.jobs import match as jobs
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
 from touchline.jobs.run import Run, run_stages
 from touchline.plans.match.views import MATCH_FEATURES, VIEWS
-from touchline.queries import match_loads
+from touchline.queries import match_loads, sql
+from touchline.sources.match_lines import MATCH_COLUMNS
 
 
 def stages(spark, texts, header=HEADER):
@@ -163,10 +167,28 @@ def test_the_catalog_describes_every_gold_column(spark, corrected):
     assert {entry[:2] for entry in entries if entry.is_key} == keys
 
 
-def test_bronze_and_quarantine_share_out_all_data_lines(spark, test_data):
-    folder = str(test_data / "sf0.01")
-    lines = spark.read.parquet(f"{folder}/match_csv_lines.parquet").collect()
-    loaded = tuples(match_loads.match_bronze_ingest(spark, folder), "line_id")
-    rejected = tuples(match_loads.match_quarantine(spark, folder), "line_id")
-    data = [(line.line_id,) for line in lines if line.line_no > 1 and line.line_text.strip(" ")]
-    assert sorted(loaded + rejected) == sorted(data)
+def test_bronze_holds_exactly_the_lines_that_are_not_quarantined(spark, test_data):
+    folder = test_data / "sf0.01"
+    fields = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(MATCH_COLUMNS, start=1))
+    expected = duck(folder).sql(
+        f"""SELECT line_id, {fields}, delivered_at AS ingested_at, source_file,
+                   md5(array_to_string([coalesce(f, '') FOR f IN fields], '|')) AS row_hash
+            FROM ({sql.statement("_parsed_lines")}) WHERE NOT malformed"""
+    )
+    as_text = {name: F.col(name).cast("string") for name in MATCH_COLUMNS}
+    bronze = match_loads.match_bronze_ingest(spark, str(folder)).withColumns(as_text)
+    assert_same_table(bronze.drop("batch_id").toArrow(), expected.to_arrow_table())
+    assert bronze.select("batch_id").distinct().count() == 1
+
+
+def test_an_incremental_refresh_equals_the_new_rows_plus_the_vanished_ones(spark, test_data):
+    folder, form = test_data / "sf0.01", sql.statement("team_form")
+    expected = duck(folder).sql(
+        f"""WITH new AS ({form}), old AS (
+                WITH match_records AS (FROM main.match_records WHERE ingested_at < '2023-10-01')
+                FROM ({form})
+            )
+            FROM new UNION ALL FROM old ANTI JOIN new USING (team, match_id)"""
+    )
+    merged = match_loads.match_gold_incremental_refresh(spark, str(folder))
+    assert_same_table(merged.toArrow(), expected.to_arrow_table())

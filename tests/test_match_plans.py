@@ -123,7 +123,8 @@ def test_a_missing_column_fails_its_checks_without_hiding_others(spark):
 def test_staleness_is_judged_before_it_is_rounded(spark):
     rows = table(spark, "match_records", season(1))
     limit = LOADED + timedelta(hours=168)
-    verdicts = freshness(rows, "ingested_at", [limit, limit + timedelta(seconds=1)], ["dev", "prod"])
+    just_over = limit + timedelta(seconds=1)
+    verdicts = freshness(rows, "ingested_at", [limit, just_over], ["dev", "prod"])
     assert tuples(verdicts, "environment", "is_stale", "staleness_hours", "action") == [
         ("dev", False, 168.0, "proceed"),
         ("dev", True, 168.0, "warn"),

@@ -12,7 +12,7 @@ import pytest
 
 from tests.support import by_key, day, match, season, table, tuples
 from touchline.jobs import outcome as jobs
-from touchline.model import dataset, evaluation, forecast, forest, tuning
+from touchline.model import evaluation, forecast, forest, tuning
 from touchline.model.dataset import FEATURES, OUTCOMES
 from touchline.model.forest import PREDICTION_COLUMNS, ForestSettings
 from touchline.model.scoring import ANSWER_COLUMNS
@@ -178,7 +178,8 @@ def test_a_fixture_gets_the_features_that_its_match_would_have(spark):
         for n, home in enumerate([" T1", "Unknown", None, "T0"])
     ]
     matches = materialize(current_matches(table(spark, "match_records", [*history, played])))
-    found = by_key(forecast.fixture_features(table(spark, "fixtures", planned), matches), "fixture_id")
+    fixtures = table(spark, "fixtures", planned)
+    found = by_key(forecast.fixture_features(fixtures, matches), "fixture_id")
     expected = forecast.training_set(matches).where("match_id = 'A first'").first()
     assert expected.prior_meetings > 0
     for feature in forecast.FORECAST_FEATURES:
@@ -186,7 +187,8 @@ def test_a_fixture_gets_the_features_that_its_match_would_have(spark):
 
     earlier = [row for row in history if row["match_date"] < day(12)]
     visits = sum("T0" in (row["home_team_name"], row["away_team_name"]) for row in earlier)
-    counts = [(found[n].home_history, found[n].away_history, found[n].prior_meetings) for n in (1, 2, 3)]
+    odd = [found[n] for n in (1, 2, 3)]
+    counts = [(row.home_history, row.away_history, row.prior_meetings) for row in odd]
     assert counts == [(0, visits, 0), (0, visits, 0), (visits, visits, 0)]
 
 

@@ -157,7 +157,8 @@ def test_ranks_count_what_is_ahead(scores, configure, within, hot_key_rows):
         rivals = [s for _, g, s, _ in data if s is not None and (g == group or not within)]
         expected = (None, None)
         if score is not None:
-            expected = (1 + sum(s > score for s in rivals), 1 + len({s for s in rivals if s < score}))
+            higher, lower = [s for s in rivals if s > score], {s for s in rivals if s < score}
+            expected = (1 + len(higher), 1 + len(lower))
         assert (found[n].gapped, found[n].dense) == expected
     assert "SinglePartition" not in plan_of(ranked)
 

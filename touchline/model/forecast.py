@@ -32,9 +32,9 @@ def forecast(
     model = forest.train(materialize(training_set(matches, first_year)), FORECAST_FEATURES)
     rows = fixture_features(fixtures.where(f"fixture_date >= DATE '{first_year}-01-01'"), matches)
     predicted = model.predict(rows) if model else forest.without_prediction(rows)
+    answers = {name: f"if(home_team <> away_team, {name}, NULL)" for name in PREDICTION_COLUMNS}
     return predicted.select(
-        *("fixture_id", "home_history", "away_history", "prior_meetings"),
-        *named(**{name: f"if(home_team <> away_team, {name}, NULL)" for name in PREDICTION_COLUMNS}),
+        "fixture_id", "home_history", "away_history", "prior_meetings", *named(**answers)
     )
 
 

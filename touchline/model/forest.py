@@ -81,13 +81,14 @@ def examples(
 
     Each tree samples by a row's place in its partition. The layout is therefore derived from
     the rows alone, which makes the same data give the same forest on any cluster, also when a
-    lost partition is recomputed. Every partition adds a fixed cost per tree level, so their
-    number and their size grow together.
+    lost partition is recomputed. Similar rows lie together, because they take the same path
+    through the trees. Every partition adds a fixed cost per tree level, so the number and the
+    size of the partitions grow together.
     """
     size = rows.count()
     vectors = (
         rows.repartition(max(1, math.ceil(math.sqrt(size / fits) / 20)), "match_id")
-        .sortWithinPartitions("match_id")
+        .sortWithinPartitions(*features, "match_id")
         .select(
             feature_vector(features).alias("_features"),
             F.expr("double(target_encoded)").alias("_label", metadata=_LABEL_METADATA),
@@ -116,6 +117,7 @@ def grow(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassifica
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_weight,
         seed=settings.seed,
+        cacheNodeIds=True,
     ).fit(vectors)
 
 

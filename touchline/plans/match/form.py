@@ -106,11 +106,11 @@ def team_streaks(matches: DataFrame) -> DataFrame:
     A run starts after the last match that broke it, so it takes only the position of the latest
     win, draw and loss, however far back they lie.
     """
-    positions = {f"last_{result}": f"if(result = '{result}', earlier + 1, NULL)" for result in "WDL"}
+    last_of = {f"last_{result}": f"if(result = '{result}', earlier + 1, NULL)" for result in "WDL"}
     history = (
         team_history(matches)
         .running(totals={"earlier": "1"})
-        .running(latest={"streak_result": "result", **positions})
+        .running(latest={"streak_result": "result", **last_of})
     )
     breaks = ", ".join(f"if(streak_result = '{result}', 0, last_{result})" for result in "WDL")
     return history.rows.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions import named
 from touchline.operators.components import component_roots
@@ -27,15 +28,20 @@ def strength_rating(
     """
     pairings = materialize(
         team_matches(matches)
-        .groupBy(*named(node="team", neighbour="opponent"))
+        .groupBy("team", "opponent")
         .agg(*named(weight="count(*)", score="count_if(result = 'W') + count_if(result = 'D') / 2"))
     )
-    teams = pairings.groupBy("node").agg(
-        *named(match_count="sum(weight)", own="sum(score) / sum(weight)")
+    # Teams are numbered once, so that the many joins to come compare numbers and not names.
+    teams = materialize(
+        pairings.groupBy("team")
+        .agg(*named(match_count="sum(weight)", own="sum(score) / sum(weight)"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    solved = smooth(teams, pairings, opponent_weight, tolerance)
+    edges = lookup(pairings, teams.select("team", "node"), ["team"])
+    edges = lookup(edges, teams.selectExpr("team", "node AS neighbour"), {"team": "opponent"})
+    solved = smooth(teams, edges, opponent_weight, tolerance)
     return teams.join(solved, "node").selectExpr(
-        "node AS team",
+        "team",
         "match_count",
         "own AS result_share",
         "neighbour_mean AS opponent_strength",

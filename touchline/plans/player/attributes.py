@@ -17,7 +17,7 @@ _POSITION_COLUMNS = ("player_id", "tournament_id", "position_name", "position_co
 
 
 def with_gender(rows: DataFrame, players: DataFrame, unknown_label: str = "Male") -> DataFrame:
-    """Add `gender`: `unknown_label` if the player's flag is null, and null if they aren't listed."""
+    """Add `gender`: `unknown_label` if the player's flag is null, and null if they're unlisted."""
     gender = first_match({"Female": "female = 1", "Male": "female <> 1"}, otherwise=unknown_label)
     return lookup(rows, players.select("player_id", *named(gender=gender)), ["player_id"])
 

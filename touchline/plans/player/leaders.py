@@ -78,6 +78,8 @@ def most_substituted(substitutions: DataFrame) -> DataFrame:
         .agg(*named(times_off="sum(going_off)", times_on="sum(coming_on)"))
     )
     directions = rows_of({"direction": text(way), "times": f"times_{way}"} for way in ("off", "on"))
-    entries = materialize(counts).select("tournament_id", "player_id", directions).where("times > 0")
-    leaders = top_ranked(entries, ["times"], places=1, within=["tournament_id", "direction"])
+    entries = materialize(counts).select("tournament_id", "player_id", directions)
+    leaders = top_ranked(
+        entries.where("times > 0"), ["times"], places=1, within=["tournament_id", "direction"]
+    )
     return leaders.select("tournament_id", "direction", "player_id", "times")

@@ -11,11 +11,11 @@ WITH delivered AS (
 ), compared AS (
     SELECT match_id, line_id,
            if(stored IS NULL, NULL,
-              len([i FOR i IN range(1, 38) IF fields[i] IS DISTINCT FROM stored[i]]))::INT AS changes
+              len([i FOR i IN range(1, 38) IF fields[i] IS DISTINCT FROM stored[i]])) AS changes
     FROM delivered LEFT JOIN loaded USING (match_id)
 )
 SELECT match_id, line_id,
        CASE WHEN changes IS NULL THEN 'new' WHEN changes = 0 THEN 'unchanged' ELSE 'changed' END
            AS status,
-       changes AS changed_fields
+       changes::INT AS changed_fields
 FROM compared

@@ -4,7 +4,8 @@ WITH scoped AS (
     UNION ALL
     SELECT split, target_encoded FROM outcome_training_set
 ), cells AS (
-    SELECT scope, unnest(['home_win', 'draw', 'away_win']) AS target_label, unnest([0, 1, 2]) AS code
+    SELECT scope, unnest(['home_win', 'draw', 'away_win']) AS target_label,
+           unnest([0, 1, 2]) AS code
     FROM (SELECT unnest(['all', 'train', 'test']) AS scope)
 )
 SELECT scope, target_label, count(scoped.code) AS match_count,
