@@ -38,6 +38,7 @@ def test_match_files_are_loaded_and_a_failure_sets_the_exit_code(job, tmp_path):
 def test_a_gold_table_can_be_rolled_back(spark, run, job):
     for rows in (1, 2):
         run.table(GOLD["era_trends"]).overwrite(spark.range(rows))
+    assert job("restore", "era_trends", 9) == (1, [])
     assert job("restore", "era_trends", 1)[0] == 0
     history = [(entry["operation"], entry["rows"]) for entry in job("history", "era_trends")[1]]
     assert history == [("restore", 1), ("full", 2), ("full", 1)]

@@ -55,6 +55,7 @@ def test_a_stopped_run_resumes_and_publishes_every_layer(spark, run, monkeypatch
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setitem(jobs.GOLD_PLANS, "era_trends", stop)
         run_stages(run, job)
+    assert run.last_status("gold").violations == ["error: RuntimeError"]
     bronze, silver, gold = run_stages(Run(spark, run.config, run.run_id), job)
 
     gold_rows = sum(run.catalog.read(name).count() for name in GOLD)

@@ -19,8 +19,11 @@ from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session
 from touchline.sources.csv_files import read_lines
 from touchline.sources.tables import read_table, stream_table
+from touchline.storage.versions import MissingVersionError
 from touchline.streaming import cards, matches, requests
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 
 # Each stream with the source table that it follows.
@@ -38,7 +41,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return args.command(args)
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(args)
+    except MissingVersionError as error:
+        log.error("%s", error)
+        return 1
 
 
 def _matches(args: argparse.Namespace) -> int:
@@ -116,7 +124,9 @@ def _queries(args: argparse.Namespace) -> int:
 
 def _run(args: argparse.Namespace) -> Run:
     settings = {field.name: getattr(args, field.name) for field in fields(JobConfig)}
-    return Run(build_session(), JobConfig(**settings), args.run_id)
+    run = Run(build_session(), JobConfig(**settings), args.run_id)
+    log.info("Run id: %s", run.run_id)
+    return run
 
 
 def _run_layers(run: Run, stages: Stages, only: str | None) -> int:

@@ -199,7 +199,7 @@ def _observe_profile(source: str, profile: DataFrame) -> dict[str, int]:
     """A profile's counts by metric. Those that don't pass are logged."""
     metrics = profile.collect()
     log.info("%s has matches from %s to %s", source, metrics[0].min_date, metrics[0].max_date)
-    for row in metrics:
-        if row.status != "PASS":
-            log.warning("%s: %s is %d (%s)", source, row.metric, row.observed, row.status)
+    flaws = [f"{m.metric}={m.observed} ({m.status})" for m in metrics if m.status != "PASS"]
+    if flaws:
+        log.warning("Profile of %s: %s", source, ", ".join(flaws))
     return {row.metric: row.observed for row in metrics}

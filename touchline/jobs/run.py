@@ -154,7 +154,8 @@ Stages = Mapping[str, Callable[[Run], StageStatus]]
 def run_stages(run: Run, stages: Stages) -> list[StageStatus]:
     """Run stages in order, each only if all before it succeeded.
 
-    A resumed run starts at the first stage that it hadn't completed.
+    A resumed run starts at the first stage that it hadn't completed. An error is recorded as
+    its stage's failure and then raised again.
     """
     statuses: list[StageStatus] = []
     resuming = True
@@ -164,7 +165,11 @@ def run_stages(run: Run, stages: Stages) -> list[StageStatus]:
         if resuming:
             statuses.append(earlier)
         elif all(status.succeeded for status in statuses):
-            statuses.append(job(run))
+            try:
+                statuses.append(job(run))
+            except Exception as error:
+                run.finish(stage, violations=[f"error: {type(error).__name__}"])
+                raise
         else:
             statuses.append(run.skip(stage))
     return statuses

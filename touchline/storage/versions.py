@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 from touchline.storage.files import FileStore
 
 
+class MissingVersionError(LookupError):
+    """A table or model has no such version, or hasn't been written at all."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One commit: where its files lie, how many rows they hold, and what else its writer noted."""
@@ -77,7 +81,7 @@ class VersionLog:
         """The version with that number, by default the latest. It must exist."""
         name = _file_name(self.count() if number is None else number)
         if not self._records.exists(name):
-            raise LookupError(f"{self.folder} has no version {number or 'yet'}")
+            raise MissingVersionError(f"{self.folder} has no version {number or 'yet'}")
         return Version(**self._records.read_json(name))
 
     def latest(self) -> Version | None:
