@@ -11,7 +11,7 @@ from tests.support import LOADED, by_key, match, plan_of, season, table, tuples
 from touchline.plans.freshness import freshness
 from touchline.plans.match import form, network, quality, records, upsets
 from touchline.plans.match.silver import current_matches
-from touchline.queries import matches as queries
+from touchline.queries.inputs import silver_matches
 
 
 @pytest.fixture
@@ -135,11 +135,11 @@ def test_staleness_is_judged_before_it_is_rounded(spark):
     assert tuples(nothing, "is_stale", "staleness_hours", "action") == [(False, None, "warn")]
 
 
-@pytest.mark.parametrize("query", [queries.team_form, queries.team_performance])
+@pytest.mark.parametrize("team_plan", [form.team_form, records.team_performance])
 def test_team_plans_scan_once_and_shuffle_only_to_deduplicate_and_group(
-    spark, test_data, configure, query
+    spark, test_data, configure, team_plan
 ):
     configure({"spark.sql.maxMetadataStringLength": 5000})
-    plan = plan_of(query(spark, str(test_data / "sf0.001")))
+    plan = plan_of(team_plan(silver_matches(spark, str(test_data / "sf0.001"))))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
     assert "stadium_name" not in re.search(r"ReadSchema: (.*)", plan).group(1)

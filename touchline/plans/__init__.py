@@ -1 +1,5 @@
-"""The football logic, as functions from DataFrames to DataFrames. Nothing here publishes data."""
+"""The football logic, as functions from DataFrames to DataFrames.
+
+Nothing here publishes data. Plans that rank, look back or iterate do start Spark jobs when they
+are called, and may keep intermediate results in the cluster's shared folder.
+"""

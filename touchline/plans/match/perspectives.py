@@ -9,6 +9,15 @@ from touchline.functions import first_match, named, rows_of
 WIN_POINTS = 3
 DRAW_POINTS = 1
 
+_SHARED_COLUMNS = ("match_id", "match_date", "tournament_name", "stage_name", "winner")
+# The silver columns that both perspectives are made from.
+RESULT_COLUMNS = (
+    *_SHARED_COLUMNS,
+    *("home_team", "home_team_id", "home_team_code", "home_goals"),
+    *("away_team", "away_team_id", "away_team_code", "away_goals"),
+    "winning_side",
+)
+
 
 def team_matches(matches: DataFrame) -> DataFrame:
     """Two rows per silver match, one from each team's point of view, in a single scan.
@@ -31,8 +40,7 @@ def team_matches(matches: DataFrame) -> DataFrame:
         {"W": "goals_scored > goals_conceded", "L": "goals_scored < goals_conceded"}, otherwise="D"
     )
     points = f"CASE result WHEN 'W' THEN {WIN_POINTS} WHEN 'D' THEN {DRAW_POINTS} ELSE 0 END"
-    shared = ("match_id", "match_date", "tournament_name", "stage_name", "winner")
-    return matches.select(*shared, sides).select("*", *named(result=result, points=points))
+    return matches.select(*_SHARED_COLUMNS, sides).select("*", *named(result=result, points=points))
 
 
 def with_pair(rows: DataFrame) -> DataFrame:

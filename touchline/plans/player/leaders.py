@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.functions import named, ratio, rows_of, text
 from touchline.operators.ranking import Rank, top_ranked, with_ranks
 from touchline.plans.player.attributes import PLAYER_NAME
-from touchline.plans.player.totals import PLAYER
+from touchline.plans.player.totals import PLAYER, with_matches_played
 from touchline.session import materialize
 
 # The all-time boards and the career figure that each one ranks.
@@ -49,8 +49,7 @@ def scoring_rate(goals: DataFrame, appearances: DataFrame) -> DataFrame:
     """Each tournament's scorers ranked by goals per match; unranked without known appearances."""
     keys = ["player_id", "tournament_id"]
     scored = goals.where(_IDENTIFIED).groupBy(*keys).agg(*named(num_goals="count(goal_id)"))
-    played = appearances.groupBy(*keys).agg(*named(num_matches="count(match_id)"))
-    rates = scored.join(played, keys, "left").select(
+    rates = with_matches_played(scored, appearances, keys).select(
         "*", *named(goals_per_match=ratio("num_goals", "num_matches"))
     )
     return with_ranks(materialize(rates), [Rank("rank", "goals_per_match")], ["tournament_id"])

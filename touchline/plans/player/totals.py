@@ -56,6 +56,12 @@ def rolled_up(tournament_figures: DataFrame, kind: str) -> DataFrame:
     return totals.select(*PLAYER, *FIGURES[kind], "gender")
 
 
+def with_matches_played(rows: DataFrame, appearances: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `num_matches`, the appearances with the same keys; null if there is none at all."""
+    played = appearances.groupBy(*keys).agg(*named(num_matches="count(match_id)"))
+    return lookup(rows, played, keys)
+
+
 def career_totals(tables: TableReader) -> DataFrame:
     """All figures of every player with any event, 0 where there is nothing to count.
 

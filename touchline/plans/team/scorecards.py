@@ -56,6 +56,20 @@ def goals_ranking(goals: DataFrame) -> DataFrame:
     return scorecard(goals, ALL_TIME, {"total_goals": "count(*)"}, {}, leaders)
 
 
+def goal_efficiency(goals: DataFrame) -> DataFrame:
+    """All teams ranked by goals per match, with how many were early, penalties or own goals."""
+    measures = {
+        "total_goals": "count(*)",
+        "matches_played": _MATCHES_PLAYED,
+        "early_goals": "sum(is_early_goal)",
+        "penalty_goals": "count_if(penalty = 1)",
+        "own_goals": "count_if(own_goal = 1)",
+    }
+    derived = {"goals_per_match": ratio("total_goals", "matches_played")}
+    leaders = {"is_most_efficient_team": Rank("rank", "goals_per_match", dense=True)}
+    return scorecard(goals, ALL_TIME, measures, derived, leaders)
+
+
 def top_team_per_year(goals: DataFrame) -> DataFrame:
     """The team with the most goals in each year. Ties go to the smaller name, then code."""
     yearly = goals.groupBy("year", *ALL_TIME).agg(

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.jobs.match import publish_view
 from touchline.jobs.outcome import train_model
 from touchline.jobs.run import Run
+from touchline.plans.match.perspectives import RESULT_COLUMNS
 from touchline.plans.match.silver import current_matches
 from touchline.plans.match.views import MATCH_FEATURES, View
+from touchline.session import materialize
 from touchline.sources.tables import read_table
 
 
@@ -17,16 +19,26 @@ def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_matches(read_table(spark, data_dir, "match_records"))
 
 
-def run_with_view(spark: SparkSession, data_dir: str, view: View) -> Run:
+def stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who played whom and how it ended, stored once for plans that read the matches repeatedly."""
+    return materialize(silver_matches(spark, data_dir).select(*RESULT_COLUMNS))
+
+
+def run_with_view(matches: DataFrame, view: View) -> Run:
     """A scratch run in which that view and its gold tables are published."""
-    run = Run.scratch(spark)
-    publish_view(run, silver_matches(spark, data_dir), view)
+    run = Run.scratch(matches.sparkSession)
+    publish_view(run, matches, view)
     return run
 
 
+def run_with_features(spark: SparkSession, data_dir: str) -> Run:
+    """A scratch run in which the `match_features` view is published."""
+    return run_with_view(stored_results(spark, data_dir), MATCH_FEATURES)
+
+
 def run_with_model(spark: SparkSession, data_dir: str) -> tuple[Run, int]:
     """A scratch run that holds a freshly trained model, and that model's version."""
-    run = run_with_view(spark, data_dir, MATCH_FEATURES)
+    run = run_with_features(spark, data_dir)
     trained = train_model(run)
     if not trained.succeeded:
         raise LookupError(f"No model could be trained on {data_dir}: {trained.violations}")

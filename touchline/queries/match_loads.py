@@ -16,7 +16,7 @@ from touchline.operators.checks import control_totals
 from touchline.operators.stacking import stack, stack_labelled
 from touchline.plans.match import records, trends, views
 from touchline.plans.match.silver import LINK_COLUMNS, current_matches
-from touchline.queries.inputs import run_with_view, silver_matches
+from touchline.queries.inputs import run_with_features, run_with_view, silver_matches
 from touchline.session import materialize, report_frame
 from touchline.sources.match_lines import parse_lines, quarantine_rows
 from touchline.sources.tables import read_table
@@ -156,7 +156,7 @@ def gold_catalog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view with one row per match: both teams' form and their head-to-head record."""
-    return _serve(spark, data_dir, views.MATCH_FEATURES)
+    return run_with_features(spark, data_dir).catalog.read(views.MATCH_FEATURES.name)
 
 
 def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def tournament_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    return run_with_view(spark, data_dir, view).catalog.read(view.name)
+    return run_with_view(silver_matches(spark, data_dir), view).catalog.read(view.name)
 
 
 def _publish_gold(run: Run, matches: DataFrame) -> None:

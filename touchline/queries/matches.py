@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.match import form, network, perspectives, records, trends, upsets
-from touchline.queries.inputs import silver_matches
+from touchline.queries.inputs import silver_matches, stored_results
 from touchline.sources.tables import read_table
 
 
@@ -70,17 +70,17 @@ def era_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form over its last five and ten matches, going into every match."""
-    return form.team_form(silver_matches(spark, data_dir))
+    return form.team_form(stored_results(spark, data_dir))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streak and the unbeaten run that each team takes into every match."""
-    return form.team_streaks(silver_matches(spark, data_dir))
+    return form.team_streaks(stored_results(spark, data_dir))
 
 
 def head_to_head_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every match, the record between its two teams before it."""
-    return form.prior_head_to_head(silver_matches(spark, data_dir))
+    return form.prior_head_to_head(stored_results(spark, data_dir))
 
 
 def fixture_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def upset_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upset_analysis_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsets judged by the win rates that were known before each match."""
-    return upsets.prior_upset_analysis(silver_matches(spark, data_dir))
+    return upsets.prior_upset_analysis(stored_results(spark, data_dir))
 
 
 def upset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from touchline.jobs import outcome as jobs
 from touchline.model import dataset, evaluation, forecast, forest
 from touchline.model.scoring import ANSWER_COLUMNS
 from touchline.plans.match.upsets import upset_analysis
-from touchline.plans.match.views import MATCH_FEATURES
-from touchline.queries.inputs import run_with_model, run_with_view, silver_matches
+from touchline.queries.inputs import run_with_features, run_with_model, stored_results
 from touchline.session import materialize, report_frame
 from touchline.sources.tables import read_table
 
@@ -18,17 +17,17 @@ _TUNED_SETTINGS = ("max_depth", "trees", "row_share", "feature_share", "min_leaf
 
 def outcome_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's labelled rows, split by time into 'train' and 'test'."""
-    return dataset.training_set(dataset.match_features(silver_matches(spark, data_dir)))
+    return dataset.training_set(dataset.match_features(stored_results(spark, data_dir)))
 
 
 def outcome_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three outcomes are distributed overall and in the training and test sets."""
-    return dataset.class_balance(dataset.match_features(silver_matches(spark, data_dir)))
+    return dataset.class_balance(dataset.match_features(stored_results(spark, data_dir)))
 
 
 def outcome_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's nulls and its correlation with the outcome."""
-    return dataset.feature_profile(dataset.match_features(silver_matches(spark, data_dir)))
+    return dataset.feature_profile(dataset.match_features(stored_results(spark, data_dir)))
 
 
 def form_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def form_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, and return the stored model's predictions for the test years."""
-    run = run_with_view(spark, data_dir, MATCH_FEATURES)
+    run = run_with_features(spark, data_dir)
     labelled = jobs.labelled_matches(run)
     trained = jobs.train_model(run, labelled)
     model = jobs.registry(run).load() if trained.succeeded else None
@@ -48,7 +47,7 @@ def outcome_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 30 settings, store the refitted winner, and return every trial with its score."""
-    tuned = jobs.tune_model(run_with_view(spark, data_dir, MATCH_FEATURES)).details
+    tuned = jobs.tune_model(run_with_features(spark, data_dir)).details
     rows = []
     for trial in tuned["trials"]:
         is_best = trial["number"] == tuned["best_trial"]
@@ -82,8 +81,8 @@ def outcome_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's probability of an underdog win against how often that happens, by gap."""
-    matches = silver_matches(spark, data_dir)
-    labelled = materialize(outcome_training_set(spark, data_dir))
+    matches = stored_results(spark, data_dir)
+    labelled = materialize(dataset.training_set(dataset.match_features(matches)))
     predictions = evaluation.held_out_predictions(forest.train(labelled), labelled)
     return evaluation.underdog_calibration(predictions, upset_analysis(matches))
 
@@ -97,5 +96,12 @@ def outcome_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the fixtures from 2014 on, by a model that sees only earlier matches."""
-    matches = materialize(silver_matches(spark, data_dir))
+    matches = stored_results(spark, data_dir)
     return forecast.forecast(read_table(spark, data_dir, "fixtures"), matches)
+
+
+def forecast_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test scores of the forecast model, which no look-ahead flatters."""
+    labelled = materialize(forecast.training_set(stored_results(spark, data_dir)))
+    model = forest.train(labelled, forecast.FORECAST_FEATURES)
+    return evaluation.class_report(evaluation.held_out_predictions(model, labelled))

@@ -48,6 +48,11 @@ def team_goals_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.goals_ranking(goal_flags(spark, data_dir))
 
 
+def team_goal_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams ranked by goals per match in which they scored, with the kinds of their goals."""
+    return scorecards.goal_efficiency(goal_flags(spark, data_dir))
+
+
 def team_top_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-scoring team of each year."""
     return scorecards.top_team_per_year(goal_flags(spark, data_dir))

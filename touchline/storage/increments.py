@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ class AppendTable:
         partitioned = StructType([*schema, StructField("_increment", IntegerType())])
         namespace.register(spec, partitioned, self.versions.folder, partitioned_by="_increment")
         # The catalog may be new, or the last writer may have stopped right after a commit.
-        self._attach(list(self.versions.newest_first()))
+        attached = namespace.spark.sql(f"SHOW PARTITIONS {self.name}").count()
+        self._attach(map(self.versions.get, range(attached + 1, self.versions.count() + 1)))
 
     def read(self) -> DataFrame:
         """All rows written so far."""
@@ -56,7 +58,7 @@ class AppendTable:
         self._attach([version])
         return version
 
-    def _attach(self, versions: list[Version]) -> None:
+    def _attach(self, versions: Iterable[Version]) -> None:
         partitions = " ".join(
             f"PARTITION (_increment = {version.number}) LOCATION {text(version.location)}"
             for version in versions

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,8 @@ class VersionLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._records = FileStore(spark, f"{folder}/_versions")
         self.folder = self._records.uri().removesuffix("/_versions")
+        # Records never change, and a stream asks for the recent ones in every batch.
+        self._read = lru_cache(maxsize=256)(self._read_record)
 
     def new_location(self) -> str:
         """An unused folder for the files of a version that is about to be written."""
@@ -79,10 +82,7 @@ class VersionLog:
 
     def get(self, number: int | None = None) -> Version:
         """The version with that number, by default the latest. It must exist."""
-        name = _file_name(self.count() if number is None else number)
-        if not self._records.exists(name):
-            raise MissingVersionError(f"{self.folder} has no version {number or 'yet'}")
-        return Version(**self._records.read_json(name))
+        return self._read(self.count() if number is None else number)
 
     def latest(self) -> Version | None:
         """The latest version, if there is one."""
@@ -90,7 +90,12 @@ class VersionLog:
 
     def newest_first(self) -> Iterator[Version]:
         """All versions, each read only when it is reached."""
-        return map(self.get, range(self.count(), 0, -1))
+        return map(self._read, range(self.count(), 0, -1))
+
+    def _read_record(self, number: int) -> Version:
+        if not self._records.exists(_file_name(number)):
+            raise MissingVersionError(f"{self.folder} has no version {number or 'yet'}")
+        return Version(**self._records.read_json(_file_name(number)))
 
 
 def _file_name(number: int) -> str:
