@@ -40,6 +40,8 @@ def test_versions_are_numbered_and_never_replaced(spark, tmp_path):
     assert log.get(3).details == {"note": 2}
     with pytest.raises(LookupError):
         log.get(12)
+    with pytest.raises(FileExistsError):
+        log.commit("incremental", based_on=log.get(10))
 
     store = FileStore(spark, str(tmp_path))
     store.create_json("record.json", {"first": True})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -136,20 +137,26 @@ def _gate(run: Run) -> list[str]:
     return failed_checks(silver(GATE_REPORT))
 
 
-def store_totals(run: Run, bronze: TableReader) -> dict[str, int]:
-    """Replace the eight datasets of player figures and return their row counts.
+def store_totals(
+    run: Run, bronze: TableReader, per_tournament: Collection[str] = totals.EVENT_KINDS
+) -> dict[str, int]:
+    """Replace the datasets of player figures and return their row counts.
 
-    Each event table is read once: the all-time figures are summed from the stored
-    per-tournament ones, which spares a second scan and a second gender lookup.
+    Every kind of event gets its all-time dataset, and those in `per_tournament` the detailed one
+    too. Their all-time figures are summed from that, which spares a scan and a gender lookup.
     """
     players = bronze("players")
     positions = materialize(attributes.tournament_positions(bronze("squads")))
 
     def store(kind: str) -> dict[str, int]:
+        summed = run.dataset("silver", ALL_TIME[kind])
+        if kind not in per_tournament:
+            careers = attributes.with_gender(totals.all_time(bronze(kind), kind), players)
+            return {ALL_TIME[kind]: summed.overwrite(careers).rows}
+
         figures = totals.per_tournament(bronze(kind), kind)
         enriched = attributes.with_position(attributes.with_gender(figures, players), positions)
         detailed = run.dataset("silver", PER_TOURNAMENT[kind])
-        summed = run.dataset("silver", ALL_TIME[kind])
         return {
             PER_TOURNAMENT[kind]: detailed.overwrite(enriched).rows,
             ALL_TIME[kind]: summed.overwrite(totals.rolled_up(detailed.read(), kind)).rows,

@@ -22,6 +22,7 @@ from touchline.session import materialize
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # Slices are assigned to tasks by hash, which spreads them evenly only if there are many.
+MIN_SLICES_PER_KEY = 4
 MAX_SLICES_PER_PARTITION = 8
 
 _ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -59,7 +60,8 @@ class History:
             return cls(tuple(keys), tuple(order), rows)
 
         is_hot = key_hash.isin(*hot)
-        slices = min(4 * sum(hot.values()) // hot_key_rows, MAX_SLICES_PER_PARTITION * partitions)
+        wanted = MIN_SLICES_PER_KEY * sum(hot.values()) // max(hot_key_rows, 1)
+        slices = min(wanted, MAX_SLICES_PER_PARTITION * partitions)
         ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
         # Range bounds are sampled, so the slice numbers are stored before anything relies on them.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -117,7 +117,7 @@ def player_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish top scorers and career summaries, and return the summary of every scorer."""
     run, bronze = Run.scratch(spark), table_reader(spark, data_dir)
-    jobs.store_totals(run, bronze)
+    jobs.store_totals(run, bronze, per_tournament=["goals"])
     jobs.publish_gold(run, bronze)
     return run.catalog.read(jobs.CAREERS.name)
 

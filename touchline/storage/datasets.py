@@ -63,13 +63,12 @@ class Dataset:
         same_key = F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys))
         stored = self.read(current.number).alias("stored")
         row_count += _add_files(stored.join(incoming.alias("incoming"), same_key, "anti"), location)
-        return self._commit("incremental", location, schema, row_count)
+        return self._commit("incremental", location, schema, row_count, based_on=current)
 
     def restore(self, version: int) -> Version:
         """Make an earlier version current again, as a new version that shares its files."""
         old = self.versions.get(version)
-        inherited = old.details["tags"]
-        return self._commit("restore", old.location, schema_of(old), old.rows, **inherited)
+        return self._commit("restore", old.location, schema_of(old), old.rows, old.details["tags"])
 
     def superseded_locations(self, keep: int) -> set[str]:
         """Snapshot folders that none of the last `keep` versions uses, for a retention policy."""
@@ -79,10 +78,16 @@ class Dataset:
         return set(locations[keep:]) - set(locations[:keep])
 
     def _commit(
-        self, operation: str, location: str, schema: StructType, rows: int, **inherited_tags: Any
+        self,
+        operation: str,
+        location: str,
+        schema: StructType,
+        rows: int,
+        inherited_tags: Mapping[str, Any] | None = None,
+        based_on: Version | None = None,
     ) -> Version:
-        details = {"schema": schema.jsonValue(), "tags": inherited_tags | self._tags}
-        version = self.versions.commit(operation, location, rows, **details)
+        details = {"schema": schema.jsonValue(), "tags": {**(inherited_tags or {}), **self._tags}}
+        version = self.versions.commit(operation, location, rows, based_on, **details)
         self._committed(version)
         return version
 

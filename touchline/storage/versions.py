@@ -59,11 +59,20 @@ class VersionLog:
         return f"{self.folder}/{uuid.uuid4().hex}"
 
     def commit(
-        self, operation: str, location: str | None = None, rows: int | None = None, **details: Any
+        self,
+        operation: str,
+        location: str | None = None,
+        rows: int | None = None,
+        based_on: Version | None = None,
+        **details: Any,
     ) -> Version:
-        """Record the next version."""
-        now = datetime.now(UTC).isoformat()
-        version = Version(self.count() + 1, operation, now, location, rows, details)
+        """Record the next version.
+
+        If it was computed from the version `based_on`, it is refused unless that is still the
+        latest, because it would undo what was committed in between.
+        """
+        number = 1 + (based_on.number if based_on else self.count())
+        version = Version(number, operation, datetime.now(UTC).isoformat(), location, rows, details)
         self._records.create_json(_file_name(version.number), asdict(version))
         return version
 
