@@ -42,11 +42,13 @@ def test_the_later_squad_listing_counts_even_without_a_position(spark):
 
 
 def test_unknown_genders_can_be_labelled_and_own_goals_left_out(spark):
-    players = table(spark, "players", [{"player_id": "P1", "female": 1}, {"player_id": "P2"}])
+    listings = [(2, "P1", 1), (1, "P1", 0), (3, "P2", None)]
+    players = [{"key_id": key, "player_id": name, "female": flag} for key, name, flag in listings]
+    genders = attributes.player_genders(table(spark, "players", players), unknown_label="Unknown")
     scorers = [("P1", 0), ("P1", 1), ("P2", None), ("P3", 0)]
     rows = [{"goal_id": "G", "player_id": player, "own_goal": own} for player, own in scorers]
     counted = totals.all_time(totals.without_own_goals(table(spark, "goals", rows)), "goals")
-    labelled = attributes.with_gender(counted, players, unknown_label="Unknown")
+    labelled = attributes.with_gender(counted, genders)
     assert tuples(labelled, "player_id", "num_goals", "gender") == [
         ("P1", 1, "Female"),
         ("P2", 1, "Unknown"),

@@ -145,17 +145,20 @@ def store_totals(
     Every kind of event gets its all-time dataset, and those in `per_tournament` the detailed one
     too. Their all-time figures are summed from that, which spares a scan and a gender lookup.
     """
-    players = bronze("players")
-    positions = materialize(attributes.tournament_positions(bronze("squads")))
+    genders, positions = together(
+        run.spark,
+        lambda: materialize(attributes.player_genders(bronze("players"))),
+        lambda: materialize(attributes.tournament_positions(bronze("squads"))),
+    )
 
     def store(kind: str) -> dict[str, int]:
         summed = run.dataset("silver", ALL_TIME[kind])
         if kind not in per_tournament:
-            careers = attributes.with_gender(totals.all_time(bronze(kind), kind), players)
+            careers = attributes.with_gender(totals.all_time(bronze(kind), kind), genders)
             return {ALL_TIME[kind]: summed.overwrite(careers).rows}
 
         figures = totals.per_tournament(bronze(kind), kind)
-        enriched = attributes.with_position(attributes.with_gender(figures, players), positions)
+        enriched = attributes.with_position(attributes.with_gender(figures, genders), positions)
         detailed = run.dataset("silver", PER_TOURNAMENT[kind])
         return {
             PER_TOURNAMENT[kind]: detailed.overwrite(enriched).rows,

@@ -16,10 +16,16 @@ PLAYER_NAME = "if(given_name = 'not applicable', family_name, given_name || ' '
 _POSITION_COLUMNS = ("player_id", "tournament_id", "position_name", "position_code")
 
 
-def with_gender(rows: DataFrame, players: DataFrame, unknown_label: str = "Male") -> DataFrame:
-    """Add `gender`: `unknown_label` if the player's flag is null, and null if they're unlisted."""
+def player_genders(players: DataFrame, unknown_label: str = "Male") -> DataFrame:
+    """Each player's `gender`, `unknown_label` for a null flag. Of two listings the later counts."""
     gender = first_match({"Female": "female = 1", "Male": "female <> 1"}, otherwise=unknown_label)
-    return lookup(rows, players.select("player_id", *named(gender=gender)), ["player_id"])
+    flags = players.groupBy("player_id").agg(*named(female="max_by(female, key_id)"))
+    return flags.select("player_id", *named(gender=gender))
+
+
+def with_gender(rows: DataFrame, genders: DataFrame) -> DataFrame:
+    """Add `gender` from `player_genders` rows; it is null for a player who isn't listed."""
+    return lookup(rows, genders, ["player_id"])
 
 
 def tournament_positions(squads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import first_match, named, ratio
-from touchline.operators.latest import first_per_key
+from touchline.operators.latest import first_per_key, latest_per_key
 from touchline.operators.ranking import Rank
 from touchline.operators.scorecard import graded, scorecard, weighted_score
 from touchline.operators.stacking import stack
@@ -184,7 +184,8 @@ def team_profile(
     counts = events.columns[1:]
     totals = events.groupBy("team_id").agg(*named(**{name: f"sum({name})" for name in counts}))
     return (
-        teams.select("team_id", "team_name", "team_code", "region_name", "confederation_name")
+        latest_per_key(teams, ["team_id"], ["key_id"])
+        .select("team_id", "team_name", "team_code", "region_name", "confederation_name")
         .join(totals, "team_id", "left")
         .fillna(0, counts)
         .select("*", *named(penalty_conversion_rate=ratio("scored", "total_penalties")))

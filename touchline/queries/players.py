@@ -10,7 +10,7 @@ from touchline.operators.stacking import stack_labelled
 from touchline.plans.player import attributes, leaders, totals
 from touchline.plans.player.totals import EVENT_KINDS, PLAYER
 from touchline.session import materialize
-from touchline.sources.tables import read_table, table_reader
+from touchline.sources.tables import TableReader, read_table, table_reader
 
 
 def player_goals_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = table_reader(spark, data_dir)
     careers = totals.career_totals(tables)
     figures = careers.drop(*PLAYER).columns
-    return attributes.with_gender(careers, tables("players")).select(*PLAYER, "gender", *figures)
+    return _with_gender(careers, tables).select(*PLAYER, "gender", *figures)
 
 
 def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +70,7 @@ def position_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event table, how many per-tournament player rows find a position in the squads."""
     tables = table_reader(spark, data_dir)
     involved = {kind: tables(kind).select(*PLAYER, "tournament_id") for kind in EVENT_KINDS}
-    placed = attributes.with_position(
-        stack_labelled(involved, "dataset").distinct(),
-        attributes.tournament_positions(tables("squads")),
-    )
+    placed = _with_position(stack_labelled(involved, "dataset").distinct(), tables)
     return attributes.position_coverage(placed, EVENT_KINDS)
 
 
@@ -81,8 +78,7 @@ def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five scorers of each tournament, ties included."""
     tables = table_reader(spark, data_dir)
     scorers = totals.per_tournament(tables("goals"), "goals")
-    placed = attributes.with_position(scorers, attributes.tournament_positions(tables("squads")))
-    return leaders.top_scorers(materialize(placed))
+    return leaders.top_scorers(materialize(_with_position(scorers, tables)))
 
 
 def all_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +120,17 @@ def player_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_tournament(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     tables = table_reader(spark, data_dir)
-    figures = attributes.with_gender(totals.per_tournament(tables(kind), kind), tables("players"))
-    return attributes.with_position(figures, attributes.tournament_positions(tables("squads")))
+    return _with_position(_with_gender(totals.per_tournament(tables(kind), kind), tables), tables)
 
 
 def _all_time(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     tables = table_reader(spark, data_dir)
-    return attributes.with_gender(totals.all_time(tables(kind), kind), tables("players"))
+    return _with_gender(totals.all_time(tables(kind), kind), tables)
+
+
+def _with_gender(rows: DataFrame, tables: TableReader) -> DataFrame:
+    return attributes.with_gender(rows, attributes.player_genders(tables("players")))
+
+
+def _with_position(rows: DataFrame, tables: TableReader) -> DataFrame:
+    return attributes.with_position(rows, attributes.tournament_positions(tables("squads")))

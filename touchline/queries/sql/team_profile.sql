@@ -11,4 +11,4 @@ SELECT team_id, team_name, team_code, region_name, confederation_name,
        (SELECT count(*) FROM penalty_kicks WHERE team_id = t.team_id) AS total_penalties,
        (SELECT round(100 * count(*) FILTER (converted = 1) / nullif(count(*), 0)) / 100
         FROM penalty_kicks WHERE team_id = t.team_id) AS penalty_conversion_rate
-FROM teams AS t
+FROM (SELECT DISTINCT ON (team_id) * FROM teams ORDER BY key_id DESC) AS t
