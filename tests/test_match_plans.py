@@ -142,4 +142,5 @@ def test_team_plans_scan_once_and_shuffle_only_to_deduplicate_and_group(
     configure({"spark.sql.maxMetadataStringLength": 5000})
     plan = plan_of(team_plan(silver_matches(spark, str(test_data / "sf0.001"))))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
-    assert "stadium_name" not in re.search(r"ReadSchema: (.*)", plan).group(1)
+    read = re.search(r"ReadSchema: (.*)", plan).group(1)
+    assert "home_team_name" in read and "stadium_name" not in read and "team_id" not in read

@@ -192,6 +192,12 @@ def test_a_fixture_gets_the_features_that_its_match_would_have(spark):
     assert counts == [(0, visits, 0), (0, visits, 0), (visits, visits, 0)]
 
 
+def test_the_forecast_model_beats_the_commonest_class_on_held_out_years(spark, folder):
+    report = queries.forecast_model_report(spark, folder).collect()
+    supports = [row.support for row in report]
+    assert report[0].accuracy > max(supports) / sum(supports)
+
+
 def test_forecasts_favour_the_side_in_better_form(spark, folder):
     forecasts = by_key(queries.fixture_outcome_forecast(spark, folder), "fixture_id")
     fixtures = read_table(spark, folder, "fixtures")

@@ -22,6 +22,8 @@ from touchline.session import side_by_side
 
 FIRST_VALIDATION_YEAR = 2010
 TREE_SHAPES = 10
+# Each running fit caches its own sampled copy of the rows.
+PARALLEL_FITS = 4
 
 # The lowest and highest value searched for each setting.
 SEARCH_RANGES = {
@@ -77,8 +79,8 @@ def search(
     early = training.where(f"match_date < DATE '{first_validation_year}-01-01'")
     late = training.where(f"match_date >= DATE '{first_validation_year}-01-01'")
     with (
-        forest.examples(early, FEATURES, shapes) as (fit, fit_rows),
-        forest.examples(late, FEATURES, shapes) as (validation, validation_rows),
+        forest.examples(early, FEATURES, PARALLEL_FITS) as (fit, fit_rows),
+        forest.examples(late, FEATURES, PARALLEL_FITS) as (validation, validation_rows),
     ):
         if not fit_rows or not validation_rows:
             return []
@@ -86,7 +88,7 @@ def search(
             labelled.sparkSession,
             lambda sizes: _score_sizes(sizes, fit, validation),
             candidates(shapes),
-            width=shapes,
+            width=PARALLEL_FITS,
         )
     results = [result for shape in scored for result in shape]
     return [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.functions import first_match, named, rows_of
+from touchline.functions import first_match, named
 
 WIN_POINTS = 3
 DRAW_POINTS = 1
@@ -24,23 +24,22 @@ def team_matches(matches: DataFrame) -> DataFrame:
 
     `result` is 'W', 'D' or 'L' by goals alone.
     """
-    sides = rows_of(
-        {
-            "team": f"{own}_team",
-            "team_id": f"{own}_team_id",
-            "team_code": f"{own}_team_code",
-            "opponent": f"{other}_team",
-            "is_home": str(own == "home"),
-            "goals_scored": f"{own}_goals",
-            "goals_conceded": f"{other}_goals",
-        }
-        for own, other in (("home", "away"), ("away", "home"))
+    # Picking each column by side, rather than exploding structs, lets Spark prune unused ones.
+    sides = matches.selectExpr("*", "explode(array(true, false)) AS is_home").selectExpr(
+        *_SHARED_COLUMNS,
+        "if(is_home, home_team, away_team) AS team",
+        "if(is_home, home_team_id, away_team_id) AS team_id",
+        "if(is_home, home_team_code, away_team_code) AS team_code",
+        "if(is_home, away_team, home_team) AS opponent",
+        "is_home",
+        "if(is_home, home_goals, away_goals) AS goals_scored",
+        "if(is_home, away_goals, home_goals) AS goals_conceded",
     )
     result = first_match(
         {"W": "goals_scored > goals_conceded", "L": "goals_scored < goals_conceded"}, otherwise="D"
     )
     points = f"CASE result WHEN 'W' THEN {WIN_POINTS} WHEN 'D' THEN {DRAW_POINTS} ELSE 0 END"
-    return matches.select(*_SHARED_COLUMNS, sides).select("*", *named(result=result, points=points))
+    return sides.select("*", *named(result=result, points=points))
 
 
 def with_pair(rows: DataFrame) -> DataFrame:
