@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.support import (
     HEADER,
     LOADED,
-    add_file,
     assert_same_table,
     csv_line,
     delivery,
@@ -115,22 +114,20 @@ def test_only_prod_refuses_a_stale_source(spark, run):
     assert late.catalog.names() == [SILVER.name]
 
 
-@pytest.fixture(scope="module")
-def corrected(tmp_path_factory) -> str:
-    """Matches loaded in June and August, and in November a correction and a late match."""
-    folder = tmp_path_factory.mktemp("corrected")
-    rows = [
-        match("M1", "A", "Misnamed", 2, 0, on=10, tournament_name="Wrong Cup"),
-        match("M2", "A", "B", 1, 1, on=20, loaded=70),
-        match("M1", "A", "C", 2, 3, on=10, loaded=160),
-        match("M0", "B", "A", 0, 1, on=5, loaded=160),
-    ]
-    add_file(folder, "match_records", rows)
-    return str(folder)
+@pytest.fixture
+def loads(spark):
+    """The bronze rows of a first load, and those after a correction and a late match."""
+    first = [match("M1", "A", "Misnamed", 2, 0, on=10), match("M2", "A", "B", 1, 1, on=20)]
+    later = [match("M1", "A", "C", 2, 3, on=10, loaded=1), match("M0", "B", "A", 0, 1, loaded=1)]
+    return table(spark, "match_records", first), table(spark, "match_records", first + later)
 
 
-def test_an_incremental_refresh_updates_inserts_and_keeps_vanished_keys(spark, corrected):
-    form = match_loads.match_gold_incremental_refresh(spark, corrected)
+def test_an_incremental_refresh_updates_inserts_and_keeps_vanished_keys(run, loads):
+    for bronze in (*loads, loads[1]):
+        merging = next_run(run, refresh_mode="incremental")
+        status = jobs.refresh_gold_tables(merging, bronze, MATCH_FEATURES.tables)
+    assert status.details["row_counts"] == {"head_to_head": 3, "team_form": 7}
+    form = run.catalog.read("team_form")
     assert tuples(form, "team", "match_id", "result", "team_match_number", "form_5_points") == [
         ("A", "M0", "W", 1, None),
         ("A", "M1", "L", 2, 3),
@@ -140,27 +137,28 @@ def test_an_incremental_refresh_updates_inserts_and_keeps_vanished_keys(spark, c
         ("C", "M1", "W", 1, None),
         ("Misnamed", "M1", "L", 1, None),
     ]
+    features = jobs.read_view(run, MATCH_FEATURES)
+    assert tuples(features, "match_id", "away_team") == [("M0", "A"), ("M1", "C"), ("M2", "B")]
 
 
-def test_a_changed_table_keeps_old_columns_but_no_old_rows(spark, corrected):
-    evolved = match_loads.gold_schema_evolution(spark, corrected)
-    assert evolved.columns[3:] == ["total_draws", "host_country", "distinct_teams"]
-    assert tuples(evolved) == [("Cup", 3, 8, None, "Hostland", 3)]
-
-
-def test_each_run_leaves_a_version_and_the_last_can_be_undone(spark, corrected):
-    versions = match_loads.gold_version_restore(spark, corrected).where("team = 'A'")
+def test_each_run_leaves_a_tagged_version_and_the_last_can_be_undone(run, loads):
+    for bronze in loads:
+        jobs.refresh_gold_tables(next_run(run, LOADED + timedelta(2)), bronze, ["team_performance"])
+    performance = run.table(GOLD["team_performance"])
+    performance.restore(1)
+    versions = performance.read_history().where("team = 'A'")
     assert tuples(versions, "version", "operation", "is_current", "total_matches", "win_rate") == [
-        (1, "full", False, 1, 100.0),
-        (2, "full", False, 2, 50.0),
-        (3, "full", False, 3, 33.3),
-        (4, "restore", True, 2, 50.0),
+        (1, "full", False, 2, 50.0),
+        (2, "full", False, 3, 33.3),
+        (3, "restore", True, 2, 50.0),
     ]
-    assert len(set(tuples(versions, "run_id"))) == 4
+    assert len(set(tuples(versions, "run_id"))) == 3
+    summaries = [version.summary() for version in performance.versions.newest_first()]
+    assert [summary["source_staleness_hours"] for summary in summaries] == [48, 24, 48]
 
 
-def test_the_catalog_describes_every_gold_column(spark, corrected):
-    entries = match_loads.gold_catalog_docs(spark, corrected).collect()
+def test_the_catalog_describes_every_gold_column(spark, test_data):
+    entries = match_loads.gold_catalog_docs(spark, str(test_data / "sf0.001")).collect()
     assert all(entry.table_comment and entry.column_comment for entry in entries)
     assert {(entry.layer, entry.environment) for entry in entries} == {("gold", "dev")}
     assert [entry[:2] for entry in entries if entry.is_time_key] == [("team_form", "match_date")]
@@ -180,16 +178,3 @@ def test_bronze_holds_exactly_the_lines_that_are_not_quarantined(spark, test_dat
     bronze = match_loads.match_bronze_ingest(spark, str(folder)).withColumns(as_text)
     assert_same_table(bronze.drop("batch_id").toArrow(), expected.to_arrow_table())
     assert bronze.select("batch_id").distinct().count() == 1
-
-
-def test_an_incremental_refresh_equals_the_new_rows_plus_the_vanished_ones(spark, test_data):
-    folder, form = test_data / "sf0.01", sql.statement("team_form")
-    expected = duck(folder).sql(
-        f"""WITH new AS ({form}), old AS (
-                WITH match_records AS (FROM main.match_records WHERE ingested_at < '2023-10-01')
-                FROM ({form})
-            )
-            FROM new UNION ALL FROM old ANTI JOIN new USING (team, match_id)"""
-    )
-    merged = match_loads.match_gold_incremental_refresh(spark, str(folder))
-    assert_same_table(merged.toArrow(), expected.to_arrow_table())

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from touchline.functions import named
-from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
+from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER, TOURNAMENT_HOSTS
 from touchline.jobs.run import Run, Stages, StageStatus, failed_checks
 from touchline.plans.match import form, quality, records, trends, upsets
 from touchline.plans.match.silver import current_matches
 from touchline.plans.match.views import VIEWS, View
-from touchline.session import report_frame, side_by_side, together
+from touchline.session import materialize, report_frame, side_by_side, together
 from touchline.sources import match_lines
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def publish_gold(run: Run) -> StageStatus:
     if age.action == "fail":
         return run.finish("gold", violations=[f"stale_source: {age.staleness_hours}"])
 
-    row_counts = refresh_gold_tables(run, matches, GOLD, age.staleness_hours)
+    row_counts = _write_gold_tables(run, matches, GOLD, age.staleness_hours)
     for view in VIEWS:
         _create_view(run, view)
     written = {name: run.catalog.read(name) for name in GOLD}
@@ -124,28 +124,30 @@ def publish_gold(run: Run) -> StageStatus:
     )
 
 
-def refresh_gold_tables(
-    run: Run, matches: DataFrame, names: Iterable[str], staleness_hours: float | None = None
-) -> dict[str, int]:
-    """Write the named gold tables in the run's refresh mode and return their row counts.
+def refresh_gold_tables(run: Run, bronze: DataFrame, names: Collection[str] = GOLD) -> StageStatus:
+    """Refresh some or all gold tables straight from bronze rows, without audits or views.
 
-    A full refresh replaces the rows but never drops a column. An incremental one merges by key,
-    so rows whose key has vanished from the source stay.
+    This is the short way to bring late and corrected matches in between full runs.
     """
+    age = run.check_freshness(BRONZE.name, bronze, "ingested_at")
+    if age.action == "fail":
+        return run.finish("gold_tables", violations=[f"stale_source: {age.staleness_hours}"])
+    matches = current_matches(bronze)
+    shared = materialize(matches) if len(names) > 1 else matches
+    row_counts = _write_gold_tables(run, shared, names, age.staleness_hours)
+    return run.finish("gold_tables", rows_out=sum(row_counts.values()), row_counts=row_counts)
 
-    def refresh(name: str) -> tuple[str, int]:
-        table = run.table(GOLD[name], source_staleness_hours=staleness_hours)
-        rows = run.stamped(GOLD_PLANS[name](matches))
-        if run.config.refresh_mode == "incremental":
-            return name, table.upsert(rows, GOLD[name].keys).rows
-        return name, table.overwrite(rows, merge_schema=True).rows
 
-    return dict(side_by_side(run.spark, refresh, names))
+def publish_tournament_hosts(run: Run, bronze: DataFrame) -> StageStatus:
+    """Replace the rows of the tournament hosts table. Columns that it once had stay, as nulls."""
+    hosts = trends.tournament_hosts(current_matches(bronze))
+    written = run.table(TOURNAMENT_HOSTS).overwrite(hosts, merge_schema=True)
+    return run.finish("tournament_hosts", rows_out=written.rows)
 
 
 def publish_view(run: Run, matches: DataFrame, view: View) -> None:
     """Publish a single view, together with just the gold tables that it reads."""
-    refresh_gold_tables(run, matches, view.tables)
+    _write_gold_tables(run, matches, view.tables)
     _create_view(run, view)
 
 
@@ -181,6 +183,25 @@ def gold_dictionary(run: Run) -> DataFrame:
     )
 
 
+def _write_gold_tables(
+    run: Run, matches: DataFrame, names: Iterable[str], staleness_hours: float | None = None
+) -> dict[str, int]:
+    """Write the named gold tables in the run's refresh mode and return their row counts.
+
+    A full refresh replaces the rows but never drops a column. An incremental one merges by key,
+    so rows whose key has vanished from the source stay.
+    """
+
+    def refresh(name: str) -> tuple[str, int]:
+        table = run.table(GOLD[name], source_staleness_hours=staleness_hours)
+        rows = run.stamped(GOLD_PLANS[name](matches))
+        if run.config.refresh_mode == "incremental":
+            return name, table.upsert(rows, GOLD[name].keys).rows
+        return name, table.overwrite(rows, merge_schema=True).rows
+
+    return dict(side_by_side(run.spark, refresh, names))
+
+
 def _create_view(run: Run, view: View) -> None:
     tables = {name: run.catalog.qualify(name) for name in view.tables}
     run.catalog.create_view(view.name, view.query.format(**tables), view.comment)

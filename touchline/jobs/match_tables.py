@@ -133,12 +133,7 @@ _GOLD_SPECS = (
         "business_ready",
         "Matches, goals, draws and dates of each tournament edition.",
         keys=["tournament_name"],
-        columns={
-            "start_date": "Day of the first match.",
-            "end_date": "Day of the last match.",
-            "host_country": "The country that staged most of the matches.",
-            "distinct_teams": "Team names that appeared on either side.",
-        },
+        columns={"start_date": "Day of the first match.", "end_date": "Day of the last match."},
     ),
     _gold(
         "head_to_head",
@@ -253,6 +248,17 @@ _GOLD_SPECS = (
 )
 GOLD = {spec.name: spec for spec in _GOLD_SPECS}
 
+TOURNAMENT_HOSTS = _gold(
+    "tournament_hosts",
+    "analytics",
+    "The host, size and field of teams of each tournament edition.",
+    keys=["tournament_name"],
+    columns={
+        "host_country": "The country that staged most of the matches.",
+        "distinct_teams": "Team names that appeared on either side.",
+    },
+)
+
 SILVER = TableSpec(
     _SILVER_NAME,
     "silver",

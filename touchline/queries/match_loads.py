@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions import instant, named, text
+from touchline.functions import text
 from touchline.jobs import match as jobs
-from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
+from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER, TOURNAMENT_HOSTS
 from touchline.jobs.run import Run, run_stages
 from touchline.operators.checks import control_totals
-from touchline.operators.stacking import stack, stack_labelled
-from touchline.plans.match import records, trends, views
-from touchline.plans.match.silver import LINK_COLUMNS, current_matches
+from touchline.operators.stacking import stack_labelled
+from touchline.plans.match import views
+from touchline.plans.match.silver import LINK_COLUMNS
 from touchline.queries.inputs import run_with_features, run_with_view, silver_matches
-from touchline.session import materialize, report_frame
+from touchline.session import report_frame
 from touchline.sources.match_lines import parse_lines, quarantine_rows
 from touchline.sources.tables import read_table
 
@@ -36,10 +32,6 @@ CONTROL_COLUMNS = {
     "tournament_dashboard": "total_draws",
 }
 
-# Default moments from which earlier runs are replayed.
-_MID_YEAR = datetime(2023, 7, 1, tzinfo=UTC)
-_LAST_QUARTER = datetime(2023, 10, 1, tzinfo=UTC)
-
 
 def match_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered lines, quarantine the malformed ones, and return the bronze table."""
@@ -66,7 +58,8 @@ def match_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold layer, and return the rows and a control total of each table and view."""
     run = Run.scratch(spark)
-    _publish_gold(run, silver_matches(spark, data_dir))
+    run.table(SILVER).overwrite(run.stamped(silver_matches(spark, data_dir)))
+    jobs.publish_gold(run)
     totals = {
         name: control_totals(run.catalog.read(name), column).selectExpr(
             f"{text('table' if name in GOLD else 'view')} AS kind", "*"
@@ -87,70 +80,17 @@ def match_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, earlier_run: datetime = _LAST_QUARTER
-) -> DataFrame:
-    """Publish gold as of an earlier run, merge in what arrived since, and return `team_form`."""
-    first = Run.scratch(spark)
-    jobs.refresh_gold_tables(first, materialize(_matches_at(spark, data_dir, earlier_run)), GOLD)
-    second = Run(spark, replace(first.config, refresh_mode="incremental"))
-    _publish_gold(second, silver_matches(spark, data_dir))
-    return second.catalog.read("team_form").drop("processed_at")
-
-
-def gold_schema_evolution(
-    spark: SparkSession, data_dir: str, earlier_run: datetime = _LAST_QUARTER
-) -> DataFrame:
-    """Refresh a tournament table whose definition changed, and return it with all its columns.
-
-    The earlier run counted draws. The refresh no longer does, and names hosts and teams instead.
-    """
+def tournament_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the host country, size and field of teams of each tournament."""
     run = Run.scratch(spark)
-    spec = GOLD["tournament_summary"]
-    summary = trends.tournament_summary(_matches_at(spark, data_dir, earlier_run))
-    run.table(spec).overwrite(
-        summary.select("tournament_name", "total_matches", "total_goals", "total_draws")
-    )
-    hosts = trends.tournament_hosts(silver_matches(spark, data_dir))
-    Run(spark, run.config).table(spec).overwrite(hosts, merge_schema=True)
-    return run.catalog.read(spec.name)
-
-
-def gold_version_restore(
-    spark: SparkSession,
-    data_dir: str,
-    earlier_runs: Sequence[datetime] = (_MID_YEAR, _LAST_QUARTER),
-) -> DataFrame:
-    """Publish `team_performance` once per run, undo the last, and return every stored version."""
-    config = Run.scratch(spark).config
-    spec = GOLD["team_performance"]
-    bronze = read_table(spark, data_dir, "match_records")
-    for source in [*(_loaded_before(bronze, moment) for moment in earlier_runs), bronze]:
-        run = Run(spark, config)
-        age = run.check_freshness(BRONZE.name, source, "ingested_at")
-        table = run.table(spec, source_staleness_hours=age.staleness_hours)
-        table.overwrite(records.team_performance(current_matches(source)))
-
-    table = Run(spark, config).table(spec)
-    current = table.restore(len(earlier_runs))
-    return stack(
-        table.read(version.number).select(
-            *named(
-                version=str(version.number),
-                operation=text(version.operation),
-                is_current=str(version.number == current.number),
-                run_id=text(version.details["tags"]["run_id"]),
-            ),
-            *("team", "team_code", "total_matches", "total_wins", "win_rate"),
-        )
-        for version in table.versions.newest_first()
-    )
+    jobs.publish_tournament_hosts(run, read_table(spark, data_dir, "match_records"))
+    return run.catalog.read(TOURNAMENT_HOSTS.name)
 
 
 def gold_catalog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold tables, and return the data dictionary that the catalog then holds."""
     run = Run.scratch(spark)
-    jobs.refresh_gold_tables(run, materialize(silver_matches(spark, data_dir)), GOLD)
+    jobs.refresh_gold_tables(run, read_table(spark, data_dir, "match_records"))
     return jobs.gold_dictionary(run)
 
 
@@ -171,16 +111,3 @@ def tournament_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _serve(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
     return run_with_view(silver_matches(spark, data_dir), view).catalog.read(view.name)
-
-
-def _publish_gold(run: Run, matches: DataFrame) -> None:
-    run.table(SILVER).overwrite(run.stamped(matches))
-    jobs.publish_gold(run)
-
-
-def _matches_at(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
-    return current_matches(_loaded_before(read_table(spark, data_dir, "match_records"), moment))
-
-
-def _loaded_before(bronze: DataFrame, moment: datetime) -> DataFrame:
-    return bronze.where(f"ingested_at < {instant(moment)}")

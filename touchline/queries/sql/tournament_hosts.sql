@@ -1,6 +1,6 @@
 -- uses: team_matches
 SELECT tournament_name, count(DISTINCT match_id) AS total_matches,
-       sum(goals_conceded)::BIGINT AS total_goals, NULL::BIGINT AS total_draws,
+       sum(goals_conceded)::BIGINT AS total_goals,
        (SELECT country_name
         FROM _matches
         WHERE tournament_name IS NOT DISTINCT FROM sides.tournament_name

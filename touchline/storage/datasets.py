@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.functions import text
+from touchline.operators.stacking import stack
 from touchline.storage.versions import Version, VersionLog
 
 
@@ -34,6 +36,20 @@ class Dataset:
         stored = self.versions.get(version)
         return self.spark.read.schema(schema_of(stored)).parquet(stored.location)
 
+    def read_history(self) -> DataFrame:
+        """The rows of all versions, each led by its version, operation and the run that made it."""
+        versions = list(self.versions.newest_first())
+        return stack(
+            self.read(version.number).selectExpr(
+                f"{version.number} AS version",
+                f"{text(version.operation)} AS operation",
+                f"{version is versions[0]} AS is_current",
+                f"{text(version.details['tags'].get('run_id', ''))} AS run_id",
+                "*",
+            )
+            for version in versions
+        )
+
     def overwrite(self, rows: DataFrame, merge_schema: bool = False) -> Version:
         """Replace all rows.
 
