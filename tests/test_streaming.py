@@ -26,6 +26,7 @@ from touchline.plans.match.silver import current_matches
 from touchline.sources.tables import stream_table
 from touchline.storage.increments import AppendTable
 from touchline.streaming import cards, matches, requests
+from touchline.streaming.repeats import first_arrivals
 
 
 @pytest.fixture
@@ -112,6 +113,18 @@ def test_a_booking_counts_once_however_late_it_is_repeated(run, feed, feed_and_c
     assert tuples(live, *columns) == [(None, 2, 1, 1), ("T", 8, 4, 0)]
 
 
+def test_copies_of_a_row_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    add_file(tmp_path, "bookings", [{"key_id": n % 3} for n in range(30_000)])
+    query = (
+        first_arrivals(stream_table(spark, str(tmp_path), "bookings").select("key_id"), "key_id")
+        .writeStream.trigger(availableNow=True)
+        .start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint"))
+    )
+    query.awaitTermination()
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(0,), (1,), (2,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def test_late_requests_update_their_own_hour(run, feed):
     def call(request_id, minutes, payload):
         sent = LOADED + timedelta(minutes=minutes)

@@ -18,7 +18,7 @@ from touchline.jobs.run import Run, Stages, StageStatus, run_stages
 from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session
 from touchline.sources.csv_files import read_lines
-from touchline.sources.tables import read_table, stream_table
+from touchline.sources.tables import DEFAULT_BATCH_BYTES, read_table, stream_table
 from touchline.storage.versions import MissingVersionError
 from touchline.streaming import cards, matches, requests
 
@@ -87,7 +87,7 @@ def _stream(args: argparse.Namespace) -> int:
     run = _run(args)
     source, start = STREAMS[args.name]
     options = {"model_version": args.model_version} if args.name == "scoring" else {}
-    rows = stream_table(run.spark, args.data_dir, source)
+    rows = stream_table(run.spark, args.data_dir, source, args.batch_bytes)
     start(run, rows, interval=args.interval, **options).awaitTermination()
     return 0
 
@@ -178,6 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     score, stream, query = add(_score), add(_stream), add(_query, job=False)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+    stream.add_argument(
+        "--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="input per micro-batch"
+    )
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")
     for reading in (score, stream, query):

@@ -13,7 +13,7 @@ from touchline.jobs.run import Run
 from touchline.operators.lookup import lookup
 from touchline.operators.stacking import stack
 from touchline.plans.match.form import current_form
-from touchline.plans.match.perspectives import team_matches
+from touchline.plans.match.perspectives import RESULT_COLUMNS, team_matches
 from touchline.plans.match.silver import IS_VALID, standardize, with_result
 from touchline.sources.match_lines import bronze_rows, parse_lines, quarantine_rows
 from touchline.storage.catalog import TableSpec
@@ -60,16 +60,17 @@ def ingest_ledger(run: Run) -> DataFrame:
     )
 
 
-def match_changes(records: DataFrame) -> DataFrame:
-    """The newest version seen of each match, as a silver row that is `removed` if invalid.
+def match_changes(versions: DataFrame) -> DataFrame:
+    """The newest standardized version of each match, as a silver row that is `removed` if invalid.
 
     Invalid versions stay in the state, so an older version that arrives late can't revive the
     match. Versions are reduced within each partition before they are shuffled.
     """
-    versions = standardize(records).where("match_id IS NOT NULL")
     fields = ", ".join(versions.drop("match_id", "sequence").columns)
-    newest = versions.groupBy("match_id").agg(
-        *named(newest=f"max_by(struct({fields}), struct(ingested_at, sequence))")
+    newest = (
+        versions.where("match_id IS NOT NULL")
+        .groupBy("match_id")
+        .agg(*named(newest=f"max_by(struct({fields}), struct(ingested_at, sequence))"))
     )
     matches = with_result(newest.select("match_id", "newest.*"))
     return matches.select("*", *named(removed=f"NOT {IS_VALID}"))
@@ -79,7 +80,7 @@ def start_silver_upsert(
     run: Run, records: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the live silver table current from late, repeated and corrected match versions."""
-    return start_upserts(run, LIVE_SILVER, match_changes(records), interval)
+    return start_upserts(run, LIVE_SILVER, match_changes(standardize(records)), interval)
 
 
 def start_team_form(run: Run, records: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -89,7 +90,8 @@ def start_team_form(run: Run, records: DataFrame, interval: str | None = None) -
     state enough. All results are kept in a table instead, and each batch recomputes only the
     teams that its matches name now or named before.
     """
-    changes = match_changes(records)
+    versions = standardize(records).drop("stadium_name", "city_name", "country_name", "batch_id")
+    changes = match_changes(versions).select(*RESULT_COLUMNS, "removed")
     results = run.keyed_table(FORM_RESULTS, changes.schema)
     form = run.keyed_table(LIVE_FORM, _form_changes(results.read(), results.read()).schema)
 
