@@ -77,13 +77,20 @@ GLOSSARY = {
     ),
 }
 
+_SILVER_NAME = "matches_silver"
+
+
+def _properties(quality_tier: str, **lineage: str) -> dict[str, str]:
+    return {"subject": "matches", "quality_tier": quality_tier, **lineage}
+
+
 BRONZE = TableSpec(
     "matches_bronze",
     "bronze",
     "Every well-formed line of the delivered match files, typed but otherwise untouched.",
     keys=["line_id"],
     columns=GLOSSARY,
-    properties={"quality_tier": "raw", "source_format": "csv", "downstream": "matches_silver"},
+    properties=_properties("raw", source_format="csv", downstream=_SILVER_NAME),
 )
 QUARANTINE = TableSpec(
     "matches_quarantine",
@@ -91,9 +98,8 @@ QUARANTINE = TableSpec(
     "Delivered match lines that don't fit the layout, kept for repair.",
     keys=["line_id"],
     columns=GLOSSARY,
-    properties={"quality_tier": "rejected", "source_format": "csv"},
+    properties=_properties("rejected", source_format="csv"),
 )
-_SILVER_NAME = "matches_silver"
 
 
 def _gold(
@@ -104,7 +110,7 @@ def _gold(
     columns: dict[str, str],
     time_key: str | None = None,
 ) -> TableSpec:
-    properties = {"quality_tier": quality_tier, "source_table": _SILVER_NAME}
+    properties = _properties(quality_tier, source_table=_SILVER_NAME)
     return TableSpec(name, "gold", comment, keys, time_key, GLOSSARY | columns, properties)
 
 
@@ -271,9 +277,5 @@ SILVER = TableSpec(
         "goal_difference": "Goals between the two sides, never negative.",
         "decided_by_penalties": "Whether there was a shoot-out.",
     },
-    properties={
-        "quality_tier": "cleansed",
-        "source_table": BRONZE.name,
-        "downstream": ",".join(GOLD),
-    },
+    properties=_properties("cleansed", source_table=BRONZE.name, downstream=",".join(GOLD)),
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,21 +43,24 @@ ALL_TIME = {
 MATCHES = "matches_with_year"
 GATE_REPORT = "player_gate_report"
 
+
+def _spec(name: str, layer: str, comment: str, keys: Sequence[str] = ()) -> TableSpec:
+    return TableSpec(name, layer, comment, keys, properties={"subject": "players"})
+
+
 SILVER_TABLES = (
-    TableSpec(MATCHES, "silver", "Every loaded match row, with the year of its date."),
+    _spec(MATCHES, "silver", "Every loaded match row, with the year of its date."),
     *(
-        TableSpec(name, "silver", f"Each player's {kind} per tournament, with gender and position.")
+        _spec(name, "silver", f"Each player's {kind} per tournament, with gender and position.")
         for kind, name in PER_TOURNAMENT.items()
     ),
     *(
-        TableSpec(name, "silver", f"Each player's {kind} over all tournaments, with gender.")
+        _spec(name, "silver", f"Each player's {kind} over all tournaments, with gender.")
         for kind, name in ALL_TIME.items()
     ),
 )
-TOP_SCORERS = TableSpec("top_scorers", "gold", "Each tournament's top five scorers, with ties.")
-CAREERS = TableSpec(
-    "player_careers", "gold", "The career figures of every scorer.", keys=totals.PLAYER
-)
+TOP_SCORERS = _spec("top_scorers", "gold", "Each tournament's top five scorers, with ties.")
+CAREERS = _spec("player_careers", "gold", "The career figures of every scorer.", totals.PLAYER)
 
 
 def _checks(required: list[str], keys: list[str], metric: str | None = None) -> list[Check]:

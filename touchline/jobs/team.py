@@ -95,7 +95,7 @@ def publish_gold(run: Run) -> StageStatus:
 
     def publish(name: str) -> tuple[str, int]:
         gold = GOLD[name]
-        properties = {"quality_tier": "business_ready", "source_table": gold.source}
+        properties = {"subject": "teams", "source_table": gold.source}
         table = run.table(TableSpec(name, "gold", gold.comment, gold.keys, properties=properties))
         return name, table.overwrite(gold.plan(silver(gold.source))).rows
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.schemas import SCHEMAS
+from touchline.storage.files import FileStore
 
 TableReader = Callable[[str], DataFrame]
 
@@ -37,7 +37,9 @@ def stream_table(
 
     A backlog is worked off in micro-batches of about `batch_bytes`, and of one file at least.
     """
-    # A file stream takes only folders and patterns. This pattern matches the one path, file or not.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{name}.parquet}}"
+    path = table_path(folder, name)
+    if FileStore(spark, folder).has_file(f"{name}.parquet"):
+        # A file stream takes only folders and patterns, so name the file by a pattern.
+        path = f"{folder}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return reader.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,7 +59,7 @@ class Dataset:
         current = self.versions.latest() if merge_schema else None
         schema = merged_schema(schema_of(current), rows.schema) if current else rows.schema
         location = self.versions.new_location()
-        return self._commit("full", location, schema, _add_files(rows, location))
+        return self._commit("full", location, schema, add_files(self.spark, rows, location))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Version:
         """Merge `rows` in: replace rows with the same key, insert the others, keep the rest.
@@ -70,15 +70,16 @@ class Dataset:
         schema = merged_schema(schema_of(current), rows.schema) if current else rows.schema
         location = self.versions.new_location()
         # Stored first, the incoming rows are computed once and only their keys are read again.
-        row_count = _add_files(rows, location)
+        rows.write.parquet(location)
         incoming = self.spark.read.schema(schema).parquet(location).select(*keys)
         _require_unique(incoming)
         if current is None:
-            return self._commit("full", location, schema, row_count)
+            return self._commit("full", location, schema, incoming.count())
 
         same_key = F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys))
         stored = self.read(current.number).alias("stored")
-        row_count += _add_files(stored.join(incoming.alias("incoming"), same_key, "anti"), location)
+        untouched = stored.join(incoming.alias("incoming"), same_key, "anti")
+        row_count = add_files(self.spark, untouched, location)
         return self._commit("incremental", location, schema, row_count, based_on=current)
 
     def restore(self, version: int) -> Version:
@@ -124,11 +125,10 @@ def merged_schema(old: StructType, new: StructType) -> StructType:
     return StructType([*old, *(field for field in new if field.name not in old.names)])
 
 
-def _add_files(rows: DataFrame, location: str) -> int:
-    """Write `rows` into the folder and return their number, counted during the write."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.mode("append").parquet(location)
-    return written.get["rows"]
+def add_files(spark: SparkSession, rows: DataFrame, location: str) -> int:
+    """Write `rows` into a folder, and return how many it then holds by its Parquet footers."""
+    rows.write.mode("append").parquet(location)
+    return spark.read.schema(rows.schema).parquet(location).count()
 
 
 def _require_unique(keys: DataFrame) -> None:

@@ -13,16 +13,16 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path(folder)
+        self._folder = self._path(str(folder))
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The folder's absolute address, scheme included."""
         return self._system.makeQualified(self._folder).toString()
 
-    def exists(self, name: str) -> bool:
-        """Whether the folder has an entry of that name."""
-        return self._system.exists(self._path(self._folder, name))
+    def has_file(self, name: str) -> bool:
+        """Whether the folder has a plain file, and not a subfolder, of that name."""
+        return self._system.isFile(self._path(self._folder, name))
 
     def read_json(self, name: str) -> dict:
         """The content of a JSON file in the folder."""
@@ -40,7 +40,7 @@ class FileStore:
             stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(self._folder, name)):
+        if self.has_file(name) or not self._system.rename(draft, self._path(self._folder, name)):
             raise FileExistsError(f"Another writer has already created {self.uri()}/{name}")
 
     def new_scratch_folder(self) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from touchline.functions import identifier, text
 from touchline.storage.catalog import Namespace, TableSpec
+from touchline.storage.datasets import add_files
 from touchline.storage.versions import Version, VersionLog
 
 # A keyed table is rewritten whole once its pending changes reach this share of its rows, or this
@@ -52,8 +53,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int = -1, operation: str = "append") -> Version:
         """Add rows, which become visible all at once."""
         location = self.versions.new_location()
-        rows.write.parquet(location)
-        count = self._namespace.spark.read.schema(rows.schema).parquet(location).count()
+        count = add_files(self._namespace.spark, rows, location)
         version = self.versions.commit(operation, location, count, batch_id=batch_id)
         self._attach([version])
         return version

@@ -79,11 +79,11 @@ class VersionLog:
     def count(self) -> int:
         """The number of versions, found by bisection so that a long log is never listed."""
         present, absent = 0, 1
-        while self._records.exists(_file_name(absent)):
+        while self._records.has_file(_file_name(absent)):
             present, absent = absent, absent * 2
         while absent - present > 1:
             middle = (present + absent) // 2
-            if self._records.exists(_file_name(middle)):
+            if self._records.has_file(_file_name(middle)):
                 present = middle
             else:
                 absent = middle
@@ -102,7 +102,7 @@ class VersionLog:
         return map(self._read, range(self.count(), 0, -1))
 
     def _read_record(self, number: int) -> Version:
-        if not self._records.exists(_file_name(number)):
+        if not self._records.has_file(_file_name(number)):
             raise MissingVersionError(f"{self.folder} has no version {number or 'yet'}")
         return Version(**self._records.read_json(_file_name(number)))
 
