@@ -23,6 +23,8 @@ from touchline.sources.schemas import MATCH_FILE, SCHEMAS
 
 LOADED = datetime(2023, 6, 1, tzinfo=UTC)
 HEADER = ",".join(MATCH_FILE.names)
+# A corrupt match line, made up for the tests.
+BROKEN_LINE = "cut,short"
 
 _ids = itertools.count(1)
 

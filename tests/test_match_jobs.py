@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    BROKEN_LINE,
     HEADER,
     LOADED,
     assert_same_table,
@@ -46,7 +47,7 @@ def test_settings_are_validated():
 def test_a_stopped_run_resumes_and_publishes_every_layer(spark, run, monkeypatch):
     rows = season(900)
     correction = {**rows[0], "key_id": 0, "home_team_score": 9}
-    job = stages(spark, [*map(csv_line, [*rows, correction]), "cut,short"], HEADER + ",attendance")
+    job = stages(spark, [*map(csv_line, [*rows, correction]), BROKEN_LINE], HEADER + ",attendance")
 
     def stop(matches):
         raise RuntimeError("stopped")

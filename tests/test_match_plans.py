@@ -10,6 +10,7 @@ import pytest
 from tests.support import LOADED, by_key, match, plan_of, season, table, tuples
 from touchline.plans.freshness import freshness
 from touchline.plans.match import form, network, quality, records, upsets
+from touchline.plans.match.perspectives import team_matches
 from touchline.plans.match.silver import current_matches
 from touchline.queries.inputs import silver_matches
 
@@ -74,6 +75,15 @@ def test_form_never_includes_the_match_itself(silver):
     assert (last.form_10_losses, last.form_10_win_rate, last.days_since_last_match) == (1, 66.7, 3)
 
 
+def test_current_form_shuffles_only_each_partitions_latest_matches(silver):
+    now = form.current_form(team_matches(silver(match("1", "A", "B", 1, 0), match("2", "B", "A"))))
+    assert "row_number(), 10, Partial" in plan_of(now)
+    assert tuples(now, "team", "last_match_id", "form_5_points", "form_10_win_rate") == [
+        ("A", "2", 4, 50.0),
+        ("B", "2", 1, 0.0),
+    ]
+
+
 def test_equal_rates_favour_the_home_side_and_make_no_upset(silver):
     analysis = upsets.upset_analysis(silver(match("1", "A", "B", 0, 1), match("2", "B", "A", 0, 1)))
     assert tuples(analysis, "favorite", "winner", "gap_bucket", "is_upset") == [

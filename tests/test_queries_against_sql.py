@@ -29,7 +29,7 @@ SEQUENCED_QUERIES = [
 
 
 def roughen(name: str, rows: pa.Table, draw: np.random.Generator) -> pa.Table:
-    """Null out values, give one team a third of the rows, and repeat and shuffle rows."""
+    """Add dirt made up for the test: nulls, repeats, and a team with a third of the rows."""
     if name == "match_csv_lines":
         return rows
     # Decided per value of the first column, so that rows which were copies stay copies.

@@ -142,7 +142,7 @@ def test_an_append_table_ignores_replays_and_outlives_its_catalog(run, frame):
     assert tuples(log.read()) == []
     for batch_id, value in [(0, 1), (1, 2), (1, 2)]:
         log.append_once(frame(("a", value)), batch_id)
-    reopened = next_run(run, schema=f"{run.config.schema}_new").append_table(SPEC, frame().schema)
+    reopened = next_run(run, schema=f"{run.config.schema}_new").append_table(SPEC)
     assert tuples(log.read()) == tuples(reopened.read()) == [("a", 1), ("a", 2)]
 
 
@@ -170,3 +170,6 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(run, frame):
         assert dict(table.read(before_batch=batch_id).collect()) == before
     operations = [version.operation for version in table.versions.newest_first()]
     assert operations == ["append", "compact", *["append"] * 4]
+    assert table.superseded_locations() == {table.versions.get(n).location for n in (1, 2, 3, 4)}
+    reopened = next_run(run, schema=f"{run.config.schema}_new").keyed_table(SPEC)
+    assert dict(reopened.read().collect()) == expected

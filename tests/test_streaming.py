@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    BROKEN_LINE,
     LOADED,
     add_file,
     csv_line,
@@ -63,8 +64,8 @@ def test_each_line_is_ingested_once(run, feed, feed_and_crash):
     stream = (matches.start_bronze_ingest, "match_csv_lines")
     good = csv_line(match("M1", "A", "B", on=3))
     feed(*stream, delivery([good, good, ""], "a.csv"), delivery([], "only_header.csv"))
-    feed_and_crash(*stream, delivery([csv_line(match("M2", "A", "B", on=9)), "cut,short"], "b.csv"))
-    feed(*stream, delivery(["cut,short"], "c.csv"))
+    feed_and_crash(*stream, delivery([csv_line(match("M2", "A", "B", on=9)), BROKEN_LINE], "b.csv"))
+    feed(*stream, delivery([BROKEN_LINE], "c.csv"))
     assert tuples(matches.ingest_ledger(run)) == [
         ("a.csv", 2, 0, day(3), day(3)),
         ("b.csv", 1, 1, day(9), day(9)),

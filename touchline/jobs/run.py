@@ -86,12 +86,12 @@ class Run:
         """A stored dataset that is published in the catalog."""
         return Table(self.catalog, spec, self.folder(spec.layer, spec.name), self._tags() | tags)
 
-    def append_table(self, spec: TableSpec, schema: StructType) -> AppendTable:
-        """A published table that only grows. It is created if it doesn't exist."""
+    def append_table(self, spec: TableSpec, schema: StructType | None = None) -> AppendTable:
+        """A published table that only grows. A new one needs its `schema`."""
         return AppendTable(self.catalog, spec, self.folder(spec.layer, spec.name), schema)
 
-    def keyed_table(self, spec: TableSpec, schema: StructType) -> KeyedTable:
-        """A published table that a stream upserts into. It is created if it doesn't exist."""
+    def keyed_table(self, spec: TableSpec, schema: StructType | None = None) -> KeyedTable:
+        """A published table that a stream upserts into. A new one needs its `schema`."""
         return KeyedTable(self.catalog, spec, self.folder(spec.layer, spec.name), schema)
 
     def reader(self, layer: str) -> TableReader:

@@ -15,12 +15,21 @@ from touchline.plans.match.views import MATCH_FEATURES
 OUTCOMES = {"home_win": "W", "draw": "D", "away_win": "L"}
 FIRST_TEST_YEAR = 2014
 
-FORM_FEATURES = tuple(
-    f"{side}_{figure}"
-    for side in ("home", "away")
-    for figure in ("form_5_win_rate", "form_10_win_rate", "form_5_avg_goals", "days_rest")
+# The model's inputs. A match's own goals are its outcome, and so are not among them.
+FEATURES = (
+    "home_form_5_win_rate",
+    "home_form_10_win_rate",
+    "home_form_5_avg_goals",
+    "home_days_rest",
+    "away_form_5_win_rate",
+    "away_form_10_win_rate",
+    "away_form_5_avg_goals",
+    "away_days_rest",
+    "total_meetings",
+    "h2h_team1_wins",
+    "h2h_team2_wins",
 )
-FEATURES = (*FORM_FEATURES, "total_meetings", "h2h_team1_wins", "h2h_team2_wins")
+FORM_FEATURES = tuple(name for name in FEATURES if name.startswith(("home_", "away_")))
 
 _LABEL = first_match({label: f"home_result = '{result}'" for label, result in OUTCOMES.items()})
 _CODE = f"int(array_position(array({', '.join(map(text, OUTCOMES.values()))}), home_result) - 1)"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions import named, rows_of
 from touchline.model import forest
-from touchline.model.dataset import FEATURES, OUTCOMES
+from touchline.model.dataset import FEATURES
 from touchline.model.evaluation import class_report
 from touchline.model.forest import ForestSettings
 from touchline.session import side_by_side
@@ -109,12 +109,9 @@ def _score_sizes(
     voted, grown = validation, 0
     for step, settings in enumerate(sizes):
         added = replace(settings, trees=settings.trees - grown, seed=settings.seed + step)
-        tallies = ", ".join(
-            " + ".join(f"added_{earlier}[{code}]" for earlier in range(step + 1))
-            for code in range(len(OUTCOMES))
-        )
-        voted = forest.with_votes(voted, forest.grow(fit, added), f"added_{step}")
-        voted = voted.select("*", *named(**{f"votes_{step}": f"array({tallies})"}))
+        voted = forest.with_votes(voted, forest.grow(fit, added), "added")
+        total = f"zip_with(votes_{step - 1}, added, (old, new) -> old + new)" if step else "added"
+        voted = voted.select("*", *named(**{f"votes_{step}": total}))
         grown = settings.trees
 
     guesses = rows_of(

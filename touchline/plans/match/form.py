@@ -1,7 +1,7 @@
 """What was known going into a match: form, streaks and earlier meetings.
 
-A team's matches are in the order of their dates and, on one date, of their ids. No figure here
-ever includes the match it describes, so all of them are safe to train a model on.
+A team's matches are in the order of their dates and, on one date, of their ids. A figure that
+describes a match never includes that match, so it is safe to train a model on.
 """
 
 from __future__ import annotations
@@ -17,6 +17,12 @@ SHORT_FORM = 5
 LONG_FORM = 10
 MATCH_ORDER = ("match_date", "match_id")
 
+# A pair's earlier wins, restated for the home and the away team of a match or fixture.
+PRIOR_WINS_BY_SIDE = {
+    "prior_home_team_wins": "if(home_team = team_1, prior_team_1_wins, prior_team_2_wins)",
+    "prior_away_team_wins": "if(home_team = team_1, prior_team_2_wins, prior_team_1_wins)",
+}
+
 _FORM_SUMS = {
     "wins": flag("result = 'W'"),
     "draws": flag("result = 'D'"),
@@ -137,12 +143,6 @@ def pair_history(matches: DataFrame) -> DataFrame:
     ).rows
 
 
-PRIOR_WINS_BY_SIDE = {
-    "prior_home_team_wins": "if(home_team = team_1, prior_team_1_wins, prior_team_2_wins)",
-    "prior_away_team_wins": "if(home_team = team_1, prior_team_2_wins, prior_team_1_wins)",
-}
-
-
 def prior_head_to_head(matches: DataFrame) -> DataFrame:
     """For every match, how its home and away team had fared against each other before it."""
     return pair_history(matches).select(

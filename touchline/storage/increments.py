@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from touchline.functions import identifier, text
 from touchline.storage.catalog import Namespace, TableSpec
-from touchline.storage.datasets import add_files
+from touchline.storage.datasets import add_files, schema_of
 from touchline.storage.versions import Version, VersionLog
 
 # A keyed table is rewritten whole once its pending changes reach this share of its rows, or this
@@ -20,14 +20,20 @@ COMPACT_AT_BATCHES = 100
 
 
 class AppendTable:
-    """A table with one partition, numbered in the column `_increment`, per committed write."""
+    """A table with one partition, numbered in the column `_increment`, per committed write.
 
-    def __init__(self, namespace: Namespace, spec: TableSpec, folder: str, schema: StructType):
+    `schema` may be left out when opening a table that has been written to.
+    """
+
+    def __init__(
+        self, namespace: Namespace, spec: TableSpec, folder: str, schema: StructType | None = None
+    ):
         self._namespace = namespace
         self._spec = spec
         self.name = namespace.qualify(spec.name)
         self.versions = VersionLog(namespace.spark, folder)
-        partitioned = StructType([*schema, StructField("_increment", IntegerType())])
+        self.schema = schema or schema_of(self.versions.get())
+        partitioned = StructType([*self.schema, StructField("_increment", IntegerType())])
         namespace.register(spec, partitioned, self.versions.folder, partitioned_by="_increment")
         # The catalog may be new, or the last writer may have stopped right after a commit.
         attached = namespace.spark.sql(f"SHOW PARTITIONS {self.name}").count()
@@ -54,7 +60,8 @@ class AppendTable:
         """Add rows, which become visible all at once."""
         location = self.versions.new_location()
         count = add_files(self._namespace.spark, rows, location)
-        version = self.versions.commit(operation, location, count, batch_id=batch_id)
+        details = {"batch_id": batch_id, "schema": self.schema.jsonValue()}
+        version = self.versions.commit(operation, location, count, **details)
         self._attach([version])
         return version
 
@@ -75,12 +82,14 @@ class KeyedTable:
     them `removed`, which is true if it withdraws its key.
     """
 
-    def __init__(self, namespace: Namespace, spec: TableSpec, folder: str, schema: StructType):
+    def __init__(
+        self, namespace: Namespace, spec: TableSpec, folder: str, schema: StructType | None = None
+    ):
         self._namespace = namespace
         self._spec = spec
-        self._columns = ", ".join(identifier(name) for name in schema.names if name != "removed")
         log_spec = replace(spec, name=f"{spec.name}_changes", keys=(), layer="changes")
         self._log = AppendTable(namespace, log_spec, folder, schema)
+        self._columns = ", ".join(identifier(c) for c in self._log.schema.names if c != "removed")
         self.versions = self._log.versions
         self._replace_view()
 
@@ -107,6 +116,12 @@ class KeyedTable:
             self._log.append(self.read().selectExpr("*", "false AS removed"), batch_id, "compact")
         self._replace_view()
 
+    def superseded_locations(self) -> set[str]:
+        """Folders that neither readers nor a replay of the last batch need any more."""
+        versions = list(self.versions.newest_first())
+        needed = self._increments(versions[0].details["batch_id"]) if versions else []
+        return {old.location for old in versions if needed and old.number < needed[0].number}
+
     def _increments(self, before_batch: int | None = None) -> list[Version]:
         """The last complete state, followed by the batches since. The first batch is complete."""
         found = []
