@@ -142,6 +142,8 @@ def test_an_append_table_ignores_replays_and_outlives_its_catalog(run, frame):
     assert tuples(log.read()) == []
     for batch_id, value in [(0, 1), (1, 2), (1, 2)]:
         log.append_once(frame(("a", value)), batch_id)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        log.append_once(frame(("a", 3)), 0)
     reopened = next_run(run, schema=f"{run.config.schema}_new").append_table(SPEC)
     assert tuples(log.read()) == tuples(reopened.read()) == [("a", 1), ("a", 2)]
 

@@ -103,13 +103,14 @@ def examples(
 
 
 def grow(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
-    """Fit a forest to `examples`. All trees grow together, in one pass per level."""
+    """Fit a forest whose splits minimise log loss. All trees grow together, level by level."""
     return RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
         rawPredictionCol="_raw_votes",
         predictionCol="",
         probabilityCol="",
+        impurity="entropy",
         maxDepth=settings.max_depth,
         numTrees=settings.trees,
         bootstrap=False,

@@ -43,18 +43,20 @@ class AppendTable:
         """All rows written so far."""
         return self._namespace.read(self._spec.name).drop("_increment")
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether that batch of the one stream that feeds the table has been committed."""
-        latest = self.versions.latest()
-        return latest is not None and latest.details["batch_id"] >= batch_id
-
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's micro-batch, unless it is being replayed after a restart."""
-        if self.has_batch(batch_id):
+        """Add a micro-batch of the table's one stream, unless it is replayed after a restart."""
+        latest = self.versions.latest()
+        last_batch = latest.details["batch_id"] if latest else -1
+        if batch_id > last_batch:
+            self.append(rows, batch_id)
+        elif batch_id == last_batch:
             # A stateful stream saves its state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
         else:
-            self.append(rows, batch_id)
+            raise RuntimeError(
+                f"{self.name} is at batch {last_batch} but was sent batch {batch_id}:"
+                " the stream has lost its checkpoint"
+            )
 
     def append(self, rows: DataFrame, batch_id: int = -1, operation: str = "append") -> Version:
         """Add rows, which become visible all at once."""
