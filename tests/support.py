@@ -126,7 +126,9 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
-        connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        path = folder / f"{name}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

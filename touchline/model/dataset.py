@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.functions import first_match, named, ratio, rows_of, text
+from touchline.operators.stacking import stack
 from touchline.plans.match.form import team_form
 from touchline.plans.match.records import head_to_head
 from touchline.plans.match.views import MATCH_FEATURES
@@ -85,21 +86,22 @@ def feature_profile(matches: DataFrame) -> DataFrame:
 
     The correlation is null if the feature or the outcome doesn't vary over those matches.
     """
-
-    def summary(feature: str) -> str:
-        outcome = f"if({feature} IS NULL, NULL, outcome)"
-        varies = f"min({feature}) < max({feature}) AND min({outcome}) < max({outcome})"
-        spreads = f"stddev_pop({feature}) * stddev_pop({outcome})"
-        return f"""struct(
-            {text(feature)} AS feature,
-            count_if({feature} IS NULL) AS null_count,
-            count({feature}) AS filled_count,
-            if({varies}, try_divide(covar_pop({feature}, outcome), {spreads}), NULL) AS correlation
-        )"""
-
-    summaries = named(summaries=f"array({', '.join(map(summary, FEATURES))})")
     coded = matches.select(*FEATURES, *named(outcome=_CODE))
-    return coded.agg(*summaries).selectExpr("inline(summaries)")
+    # One row that counts for nothing, so that every feature is reported even without matches.
+    padded = stack([coded, matches.sparkSession.range(1).selectExpr("int(NULL) AS outcome")])
+    values = padded.select(
+        "outcome", rows_of({"feature": text(name), "value": f"double({name})"} for name in FEATURES)
+    )
+    paired = "if(value IS NULL, NULL, outcome)"
+    varies = f"min(value) < max(value) AND min({paired}) < max({paired})"
+    pearson = f"try_divide(covar_pop(value, outcome), stddev_pop(value) * stddev_pop({paired}))"
+    return values.groupBy("feature").agg(
+        *named(
+            null_count="count(outcome) - count(value)",
+            filled_count="count(value)",
+            correlation=f"if({varies}, {pearson}, NULL)",
+        )
+    )
 
 
 def _complete(features: Sequence[str]) -> str:

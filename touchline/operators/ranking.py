@@ -72,25 +72,25 @@ def top_ranked(
     `highest` lists non-null numeric expressions, each breaking the ties of the one before;
     negate one to prefer low values. The rank is 1 plus the number of rows ahead in the group.
     """
-    score = f"array({', '.join(highest)})"
-    levels = rows.groupBy(*within, *named(_score=score)).agg(*named(_rows="count(*)"))
+    scores = {f"_score_{n}": expression for n, expression in enumerate(highest)}
+    best_first = [F.desc(score) for score in scores]
+    levels = rows.groupBy(*within, *named(**scores)).agg(*named(_rows="count(*)"))
     if within:
-        level = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("_score")))
+        level = F.row_number().over(Window.partitionBy(*within).orderBy(*best_first))
         best = levels.withColumn("_level", level).where(f"_level <= {places}")
     else:
-        best = levels.orderBy(F.desc("_score")).limit(places)
+        best = levels.orderBy(*best_first).limit(places)
 
     # A podium holds at most `places` scores, however many rows tie on them.
     podiums = best.groupBy(*within).agg(
-        *named(_podium="sort_array(collect_list(struct(_score, _rows)), false)")
+        *named(_podium=f"sort_array(collect_list(struct({', '.join(scores)}, _rows)), false)")
     )
-    ranked = podiums.selectExpr(
-        *within,
-        """inline(transform(_podium, (level, ahead) -> struct(
-               level._score AS _score,
-               aggregate(slice(_podium, 1, ahead), 1L, (n, better) -> n + better._rows) AS _rank
-           )))""",
+    ahead = "aggregate(slice(_podium, 1, _step), 0L, (total, better) -> total + better._rows)"
+    cutoffs = (
+        podiums.selectExpr("*", "posexplode(_podium) AS (_step, _level)")
+        .selectExpr(*within, *(f"_level.{score}" for score in scores), f"1 + {ahead} AS rank")
+        .where(f"rank <= {places}")
+        .withColumn("rank", F.expr("int(rank)"))
     )
-    cutoffs = ranked.where(f"_rank <= {places}").selectExpr(*within, "_score", "int(_rank) AS rank")
-    keys = {column: column for column in within} | {"_score": score}
+    keys = {column: column for column in within} | scores
     return lookup(rows, cutoffs, keys, how="inner", match_nulls=True)
