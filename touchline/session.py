@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import operator
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,6 +22,8 @@ from touchline.storage.files import FileStore
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+LIBRARY_ARCHIVE = "touchline-library.zip"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,6 +61,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty subfolder of the shared folder that is removed when the application ends."""
+    return FileStore(spark, shared_folder(spark)).new_scratch_folder()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, wherever it is installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that isn't a folder came in an archive, which Spark has already distributed.
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = FileStore(spark, scratch_folder(spark))
+    folder.create_file(LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.uri()}/{LIBRARY_ARCHIVE}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage.
 
@@ -63,8 +88,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark its true size for choosing join strategies. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = FileStore(spark, shared_folder(spark)).new_scratch_folder()
-    rows.write.mode("append").parquet(folder)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

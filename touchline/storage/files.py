@@ -34,10 +34,14 @@ class FileStore:
 
     def create_json(self, name: str, content: dict) -> None:
         """Add a JSON file that appears whole or not at all. An existing file is never replaced."""
+        self.create_file(name, json.dumps(content, default=str).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Like `create_json`, for any bytes."""
         draft = self._path(self._folder, f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has_file(name) or not self._system.rename(draft, self._path(self._folder, name)):
