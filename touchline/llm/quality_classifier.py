@@ -94,16 +94,18 @@ def fit_quality_model(
     ship_library(rows.sparkSession)
     labelled = rows.select("statistics", column(label).cast("double").alias("label"))
     labelled = materialize(labelled.where("label IN (0, 1) AND statistics IS NOT NULL"))
-    moments = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("statistics")))
     if labelled.isEmpty():
         return None
+    moments = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("statistics")))
     base_rate, (centre, spread) = labelled.agg(F.avg("label"), moments).first()
     scale = bandwidth * np.where(spread.toArray() > 1e-9, spread.toArray(), 1)
     draws = np.random.default_rng(seed).standard_normal((len(scale), directions))
     features = FourierFeatures(centre.toArray(), draws / scale[:, None])
 
     equations = _normal_equations(labelled, features, base_rate)
-    inverse = np.linalg.inv(equations[:, :-1] + penalty * np.eye(len(equations)))
+    # Not by LU decomposition, which can deadlock in OpenBLAS once the process has forked the JVM.
+    spectrum, basis = np.linalg.eigh(equations[:, :-1])
+    inverse = (basis / (spectrum + penalty)) @ basis.T
     weights = inverse @ equations[:, -1]
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
