@@ -24,6 +24,10 @@ class FileStore:
         """Whether the folder has a plain file, and not a subfolder, of that name."""
         return self._system.isFile(self._path(self._folder, name))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether the folder has a subfolder of that name."""
+        return self._system.isDirectory(self._path(self._folder, name))
+
     def read_json(self, name: str) -> dict:
         """The content of a JSON file in the folder."""
         stream = self._system.open(self._path(self._folder, name))
