@@ -81,12 +81,12 @@ class _Element:
     furniture: bool
     first_block: int
     first_container: int
-    first_part: int = 0
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    wraps_page: bool = False
+    holds_main: bool = False
+    holds_article: bool = False
 
 
 def outline(html: str) -> tuple[list[str], list[Container]]:
@@ -111,6 +111,8 @@ class _Reader(HTMLParser):
         self._parts: list[str] = []
         self._in_link = False
         self._link_chars = 0
+        # Open inline furniture, which the block around it runs past.
+        self._muted = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in ("html", "head", "body"):
@@ -130,9 +132,10 @@ class _Reader(HTMLParser):
         # An inline element is followed only if it is furniture or its end tag could be mistaken.
         if tag in BLOCKS or furniture or self._open_tags[tag]:
             path = xxhash.xxh64_intdigest(step, parent.path) >> 1
-            starts = len(self.blocks), len(self.containers), len(self._parts)
+            starts = len(self.blocks), len(self.containers)
             self.open.append(_Element(tag, path, bonus, furniture, *starts))
             self._open_tags[tag] += 1
+            self._muted += furniture and tag not in BLOCKS
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -146,9 +149,9 @@ class _Reader(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        self._parts.append(data)
-        if self._in_link:
-            self._link_chars += len(data.strip())
+        if not self._muted:
+            self._parts.append(data)
+            self._link_chars += len(data.strip()) if self._in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, as browsers do, where the base class may raise."""
@@ -161,10 +164,10 @@ class _Reader(HTMLParser):
             self._end_block()
         self.open.pop()
         self._open_tags[element.tag] -= 1
-        if self.open and not element.wraps_page and (element.furniture or _is_menu(element)):
+        self._muted -= element.furniture and element.tag not in BLOCKS
+        if self.open and _is_left_out(element):
             del self.blocks[element.first_block :]
             del self.containers[element.first_container :]
-            del self._parts[element.first_part :]
             return element.tag
         if element.tag in CONTAINERS:
             count, score = len(self.blocks) - element.first_block, element.score * element.bonus
@@ -177,33 +180,30 @@ class _Reader(HTMLParser):
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
-            parent.wraps_page |= element.wraps_page or element.tag == "main"
+            parent.holds_main |= element.holds_main or element.tag == "main"
+            parent.holds_article |= element.holds_article or element.tag in ("article", "h1")
         return element.tag
 
     def _end_block(self) -> None:
-        if not self._parts:
+        if self._muted or not self._parts:
             return
-        # Text before inline furniture isn't part of it, even if a block begins inside.
         element = self.open[-1]
-        if element.furniture and element.tag not in BLOCKS:
-            del self._parts[element.first_part :]
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(text)
             linked = min(self._link_chars, len(text))
             element.score += len(text) - 0.9 * linked
             element.chars += len(text)
             element.link_chars += linked
-        for inline in reversed(self.open):
-            if inline.tag in BLOCKS:
-                break
-            if inline.first_part:
-                inline.first_block, inline.first_part = len(self.blocks), 0
         self._parts, self._link_chars = [], 0
 
 
-def _is_menu(element: _Element) -> bool:
-    is_plain_group = element.bonus == 1 and element.tag in ("div", "ol", "section", "td", "ul")
-    return is_plain_group and element.links > 1 and element.link_chars > MAX_LINK_SHARE * element.chars
+def _is_left_out(element: _Element) -> bool:
+    """Whether it is furniture or a list of links, and not just a wrapper around the whole page."""
+    if element.holds_main or (element.tag == "form" and element.holds_article):
+        return False
+    is_plain = element.bonus == 1 and element.tag in ("div", "ol", "section", "td", "ul")
+    is_menu = is_plain and element.links > 1 and element.link_chars > MAX_LINK_SHARE * element.chars
+    return element.furniture or is_menu
 
 
 @lru_cache(maxsize=4096)

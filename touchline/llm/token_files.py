@@ -65,6 +65,8 @@ def write_token_files(
     table gives an empty manifest.
     """
     spark = docs.sparkSession
+    if FileStore(spark, folder).has_folder("manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     folder = FileStore(spark, folder).uri()
 
     def write_shards(blocks: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
