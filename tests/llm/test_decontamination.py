@@ -69,7 +69,7 @@ def test_edited_items_are_found_up_to_the_budget_in_any_number_of_blocks(spark,
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 1000])
-def test_rows_with_null_or_repeated_ids_are_judged_by_their_text(spark, monkeypatch, broadcast_keys):
+def test_null_and_repeated_ids_are_judged_by_their_text(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)
     clean = [(None, "clean"), (1, "clean"), (2, None)]
     docs = documents(spark, [*clean, (None, ITEM), (1, ITEM), (1, ITEM)])

@@ -53,7 +53,9 @@ def test_more_than_eight_languages_and_none_at_all(spark):
     docs = documents(spark, [text for _, text in rows])
     found = identify_language(docs, learn(spark, rows)).collect()
     assert [row.lang_pred for row in found] == [language for language, _ in rows]
-    assert set(tuples(identify_language(docs, learn(spark, [])), "lang_pred")) == {("und",)}
+    ignorant = learn(spark, [])
+    assert set(tuples(identify_language(docs, ignorant), "lang_pred")) == {("und",)}
+    assert tuples(keep_identified(documents(spark, ["a", "1", None]), ignorant), "text") == [("a",)]
 
 
 def test_chance_hits_of_a_crowded_filter_count_for_nothing():

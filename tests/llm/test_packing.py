@@ -76,7 +76,8 @@ def test_odd_rows_are_packed_whole_whatever_the_layout(spark):
             offset += piece.length
         assert offset == sequence.n_tokens and set(ids[offset:]) <= {9}
     encoded = [(doc_id, token_ids(text, 1)) for doc_id, text in rows]
-    assert placed == Counter((n, len(ids), *token) for n, ids in encoded for token in enumerate(ids))
+    tokens = ((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
+    assert placed == Counter(tokens)
 
 
 @pytest.mark.parametrize(("texts", "stored"), [([], []), (["a b c"], [4]), (["a b"], [2048])])

@@ -34,6 +34,7 @@ def stored(rows) -> list[tuple]:
 def test_remembering_words_never_changes_the_ids(file, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 500)
     texts = [text or "" for text in ODD_TEXTS] + ["a <|endoftext|>b", " ́e   'll"]
+    texts += ["İstanbul, İzmir. Ǆ ᾈ plain words, here."]
     blocks = [pa.record_batch({"doc_id": [1, 2], "text": [text, text[:40]]}) for text in texts]
     found = [ids.tolist() for _, ids in Tokenization.in_folder(file, 7).documents(blocks)]
     assert found == [token_ids(part, 7, file) for text in texts for part in (text, text[:40])]

@@ -97,10 +97,9 @@ def contamination_report(
 
     Among equally close items the smallest id is named. Odd rows go as in `benchmark_matches`.
     """
-    found = (
-        benchmark_matches(docs, items, budget, doc_id, text)
-        .groupBy("doc_id", "text_hash")
-        .agg(*named(n_items="count(DISTINCT struct(item_id))", best="min(struct(distance, item_id))"))
+    matches = benchmark_matches(docs, items, budget, doc_id, text)
+    found = matches.groupBy("doc_id", "text_hash").agg(
+        *named(n_items="count(DISTINCT struct(item_id))", best="min(struct(distance, item_id))")
     )
     rows = docs.select(F.inline(F.array(_row_key(doc_id, text))))
     return lookup(rows, found, ["doc_id", "text_hash"], match_nulls=True).select(

@@ -98,8 +98,8 @@ def learn_languages(
     )
     slots = np.zeros(((len(ranked) + 7) // 8, 1 << SLOT_BITS), np.uint8)
     slots.put(used["cell"].to_numpy(), used["mask"].to_numpy().astype(np.uint8))
-    load = _popcounts(slots, len(ranked)) / (1 << SLOT_BITS)
-    return LanguageFilters(tuple(row.lang for row in ranked), slots, load ** len(_PROBE_MULTIPLIERS))
+    chance = (_popcounts(slots, len(ranked)) / (1 << SLOT_BITS)) ** len(_PROBE_MULTIPLIERS)
+    return LanguageFilters(tuple(row.lang for row in ranked), slots, chance)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
@@ -121,8 +121,11 @@ def keep_identified(
 ) -> DataFrame:
     """The input rows, unchanged, whose text is in one of `languages` with at least `min_score`.
 
-    By default every learned language is accepted. Texts that are null or have no letter go.
+    By default every learned language is accepted. Texts that are null or have no letter go, and
+    if no language was learned or named, only those.
     """
+    if languages is None and not filters.languages:
+        return docs.where(text_of(text).rlike(r"\p{L}"))
     accepted = list(filters.languages if languages is None else languages)
     found = _prediction(docs.sparkSession, filters, text)
     return docs.where(found["lang_pred"].isin(accepted) & (found["score"] >= min_score))

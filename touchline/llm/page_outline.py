@@ -48,10 +48,10 @@ FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 FURNITURE_WORDS = _names(
-    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 CONTENT_WORDS = _names("article body content entry main post story text")
 # A name with one of these describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
@@ -65,20 +65,29 @@ MAX_LINK_SHARE = 0.7
 
 
 class Container(NamedTuple):
-    """An element that holds `count` blocks from index `first` on."""
+    """An element that holds `count` blocks from index `first` on, and may have a class or id."""
 
     path: int
     first: int
     count: int
     score: float
+    named: bool
+
+
+class _Marks(NamedTuple):
+    """What an element's tag and attributes say. `step` is its part of a generalised path."""
+
+    step: str
+    bonus: float
+    furniture: bool
+    may_wrap_page: bool
 
 
 @dataclass(slots=True)
 class _Element:
     tag: str
     path: int
-    bonus: float
-    furniture: bool
+    marks: _Marks
     first_block: int
     first_container: int
     score: float = 0.0
@@ -86,27 +95,33 @@ class _Element:
     link_chars: int = 0
     links: int = 0
     holds_main: bool = False
-    holds_article: bool = False
+    holds_title: bool = False
+    holds_content: bool = False
 
 
 def outline(html: str) -> tuple[list[str], list[Container]]:
-    """A page's blocks in order, and its containers from the innermost outwards."""
+    """A page's blocks and its containers, both in order.
+
+    Of nameless containers with the same path only the best is listed, since nothing suggests that
+    the others hold the same kind of text.
+    """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     while reader.open:
         reader.leave()
-    return reader.blocks, reader.containers
+    best = {each.path: each for each in sorted(reader.containers, key=lambda each: each.score)}
+    return reader.blocks, [c for c in reader.containers if c.named or c is best[c.path]]
 
 
 class _Reader(HTMLParser):
-    """Collects blocks as it goes, and takes back those of an element that proves to be furniture."""
+    """Collects blocks, and takes back those of an element that turns out to be furniture."""
 
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[str] = []
         self.containers: list[Container] = []
-        self.open = [_Element("body", 0, 1.0, False, 0, 0)]
+        self.open = [_Element("body", 0, _describe("body", ()), 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link = False
@@ -127,15 +142,14 @@ class _Reader(HTMLParser):
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
             parent.links += self._in_link
-        marks = tuple(attribute for attribute in attrs if attribute[0] != "href")
-        step, bonus, furniture = _describe(tag, marks)
+        marks = _describe(tag, tuple(attribute for attribute in attrs if attribute[0] != "href"))
         # An inline element is followed only if it is furniture or its end tag could be mistaken.
-        if tag in BLOCKS or furniture or self._open_tags[tag]:
-            path = xxhash.xxh64_intdigest(step, parent.path) >> 1
+        if tag in BLOCKS or marks.furniture or self._open_tags[tag]:
+            path = xxhash.xxh64_intdigest(marks.step, parent.path) >> 1
             starts = len(self.blocks), len(self.containers)
-            self.open.append(_Element(tag, path, bonus, furniture, *starts))
+            self.open.append(_Element(tag, path, marks, *starts))
             self._open_tags[tag] += 1
-            self._muted += furniture and tag not in BLOCKS
+            self._muted += marks.furniture and tag not in BLOCKS
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -164,16 +178,17 @@ class _Reader(HTMLParser):
             self._end_block()
         self.open.pop()
         self._open_tags[element.tag] -= 1
-        self._muted -= element.furniture and element.tag not in BLOCKS
+        self._muted -= element.marks.furniture and element.tag not in BLOCKS
         if self.open and _is_left_out(element):
             del self.blocks[element.first_block :]
             del self.containers[element.first_container :]
             return element.tag
         if element.tag in CONTAINERS:
-            count, score = len(self.blocks) - element.first_block, element.score * element.bonus
-            self.containers.append(Container(element.path, element.first_block, count, score))
+            first, (step, bonus, *_) = element.first_block, element.marks
+            count, score = len(self.blocks) - first, element.score * bonus
+            self.containers.append(Container(element.path, first, count, score, "." in step))
             # A wrapper around a single block is only another way to write a paragraph.
-            element.score *= DECAY if count > 1 or element.bonus > 1 else 1
+            element.score *= DECAY if count > 1 or bonus > 1 else 1
         if self.open:
             parent = self.open[-1]
             parent.score += element.score
@@ -181,7 +196,8 @@ class _Reader(HTMLParser):
             parent.link_chars += element.link_chars
             parent.links += element.links
             parent.holds_main |= element.holds_main or element.tag == "main"
-            parent.holds_article |= element.holds_article or element.tag in ("article", "h1")
+            parent.holds_title |= element.holds_title or element.tag == "h1"
+            parent.holds_content |= element.holds_content or element.marks.bonus > 1
         return element.tag
 
     def _end_block(self) -> None:
@@ -199,16 +215,16 @@ class _Reader(HTMLParser):
 
 def _is_left_out(element: _Element) -> bool:
     """Whether it is furniture or a list of links, and not just a wrapper around the whole page."""
-    if element.holds_main or (element.tag == "form" and element.holds_article):
+    marks, tag = element.marks, element.tag
+    signs = element.holds_title + element.holds_content + (tag in ("article", "form"))
+    if element.holds_main or (marks.may_wrap_page and signs > 1):
         return False
-    is_plain = element.bonus == 1 and element.tag in ("div", "ol", "section", "td", "ul")
-    is_menu = is_plain and element.links > 1 and element.link_chars > MAX_LINK_SHARE * element.chars
-    return element.furniture or is_menu
+    is_list = marks.bonus == 1 and tag in ("div", "ol", "section", "td", "ul") and element.links > 1
+    return marks.furniture or (is_list and element.link_chars > MAX_LINK_SHARE * element.chars)
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, float, bool]:
-    """An element's step in a generalised path, its bonus, and whether it is furniture."""
+def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> _Marks:
     values = {name: value or "" for name, value in attrs}
     classes, role = values.get("class", "").split(), values.get("role", "").lower()
     names = [re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in (*classes, values.get("id", ""))]
@@ -219,10 +235,10 @@ def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str,
 
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden |= "display:none" in values.get("style", "").replace(" ", "").lower()
-    named = tag != "main" and not FURNITURE_WORDS.isdisjoint(words)
-    furniture = tag in FURNITURE or tag in UNREAD or tag == "form" or role in FURNITURE_ROLES
+    likely = tag == "form" or (tag != "main" and not FURNITURE_WORDS.isdisjoint(words))
+    certain = hidden or tag in FURNITURE or tag in UNREAD or role in FURNITURE_ROLES
     if tag == "article" or values.get("itemprop") == "articleBody":
         bonus = ARTICLE_BONUS
     else:
         bonus = CONTENT_BONUS if "main" in (tag, role) or words & CONTENT_WORDS else 1.0
-    return ".".join([tag, *label]), bonus, furniture or hidden or named
+    return _Marks(".".join([tag, *label]), bonus, certain or likely, may_wrap_page=not certain)

@@ -128,9 +128,8 @@ def score_quality(rows: DataFrame, model: QualityModel | None, threshold: float
     ship_library(rows.sparkSession)
 
     def probability(statistics: pa.Array) -> pa.Array:
-        starts = range(0, len(statistics), ROWS_PER_PRODUCT)
-        parts = [model.probability(_matrix(statistics.slice(at, ROWS_PER_PRODUCT))) for at in starts]
-        return pa.array(np.concatenate(parts).round(9))
+        parts = np.array_split(_matrix(statistics), 1 + len(statistics) // ROWS_PER_PRODUCT)
+        return pa.array(np.concatenate([model.probability(part) for part in parts]).round(9))
 
     score = F.arrow_udf(probability, "double")("statistics") if model else F.lit(0.5)
     scored = rows.withColumn("score", score)
