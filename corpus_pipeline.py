@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
     Texts that are null or have no letter go. A document with a null `lang` is judged by its text
-    like any other. If no document has a `lang`, no language is known and all go.
+    like any other. If no document has a `lang`, all texts with a letter stay.
     """
     return keep_identified(docs, learn_languages(docs))
 
