@@ -6,7 +6,7 @@ import json
 import math
 from collections import Counter
 from datetime import date
-from statistics import mean
+from statistics import correlation, mean
 
 import pytest
 
@@ -14,7 +14,8 @@ from tests.support import by_key, day, match, season, table, tuples
 from touchline.jobs import outcome as jobs
 from touchline.model import evaluation, forecast, forest, tuning
 from touchline.model.dataset import FEATURES, OUTCOMES
-from touchline.model.forest import PREDICTION_COLUMNS, ForestSettings
+from touchline.model.examples import MAX_ROWS_PER_TASK, PREDICTION_COLUMNS, training_tasks
+from touchline.model.forest import ForestSettings
 from touchline.model.scoring import ANSWER_COLUMNS
 from touchline.plans.match.silver import current_matches
 from touchline.plans.match.upsets import upset_analysis
@@ -145,16 +146,22 @@ def test_the_class_report_scores_undefined_figures_as_zero(spark):
 
 
 def test_the_search_spans_its_ranges_with_thirty_different_settings():
-    settings = [setting for shape in tuning.candidates() for setting in shape]
+    settings = tuning.candidates()
     assert len(set(settings)) == 30
     assert all(setting.trees % 50 == 0 for setting in settings)
     for name, bounds in {**tuning.SEARCH_RANGES, "trees": (100, 500)}.items():
         values = [getattr(setting, name) for setting in settings]
         assert (min(values), max(values)) == bounds
+    assert abs(correlation(*zip(*((each.trees, each.max_depth) for each in settings)))) < 0.3
+
+
+@pytest.mark.parametrize("rows", [0, 1, 10**5, 10**7, 10**10])
+def test_a_training_task_holds_a_bounded_number_of_rows(rows):
+    assert rows / training_tasks(rows) <= MAX_ROWS_PER_TASK
 
 
 def test_tuning_stores_its_winner_as_the_next_version(trained, labelled):
-    tuned = jobs.tune_model(trained, labelled, shapes=1).details
+    tuned = jobs.tune_model(trained, labelled, trials=3).details
     trials = {trial["number"]: trial for trial in tuned["trials"]}
     winner = trials[tuned["best_trial"]]
     assert winner["validation_macro_f1"] == max(t["validation_macro_f1"] for t in trials.values())
@@ -198,6 +205,13 @@ def test_the_forecast_model_beats_the_commonest_class_on_held_out_years(spark, f
     assert report[0].accuracy > max(supports) / sum(supports)
 
 
+def test_the_weighted_forecast_finds_draws_and_beats_the_form_rule(spark, test_data):
+    folder = str(test_data / "sf0.1")
+    report = by_key(queries.forecast_model_report(spark, folder), "actual")
+    assert report["draw"].predicted_draw > 0
+    assert report["draw"].macro_f1 > queries.form_baseline_report(spark, folder).first().macro_f1
+
+
 def test_forecasts_favour_the_side_in_better_form(spark, folder):
     forecasts = by_key(queries.fixture_outcome_forecast(spark, folder), "fixture_id")
     fixtures = read_table(spark, folder, "fixtures")

@@ -133,6 +133,8 @@ PAYLOADS = [
     ('{"dataframe_records": {"a": 1, "b": 2}}', MALFORMED_PAYLOAD),
     ('[{"dataframe_records": []}]', MALFORMED_PAYLOAD),
     ('{"inputs": [{"a": 1, "b": 2}]}', MALFORMED_PAYLOAD),
+    ('{"dataframe_records": [{"a": NaN, "b": 2}]}', MALFORMED_PAYLOAD),
+    ('{"dataframe_records": [{"a": 1e999, "b": -0}]}', [(1, float("inf"), 0.0, "scored")]),
 ]
 
 

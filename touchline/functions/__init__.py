@@ -1,6 +1,6 @@
 """Scalar building blocks. They take and return Spark SQL expressions, so they nest freely."""
 
-from touchline.functions.calendar import era, instant, utc_hour
+from touchline.functions.calendar import era, instant, utc_date, utc_hour
 from touchline.functions.ratios import percent, ratio
 from touchline.functions.sql import first_match, flag, identifier, named, rows_of, text
 
@@ -15,5 +15,6 @@ __all__ = [
     "ratio",
     "rows_of",
     "text",
+    "utc_date",
     "utc_hour",
 ]

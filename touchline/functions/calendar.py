@@ -18,6 +18,12 @@ def utc_hour(timestamp: str) -> str:
     return f"timestamp_micros({micros} - pmod({micros}, {MICROS_PER_HOUR}L))"
 
 
+def utc_date(timestamp: str) -> str:
+    """The UTC date of a timestamp."""
+    hours = f"unix_micros({utc_hour(timestamp)}) div {MICROS_PER_HOUR}L"
+    return f"date_from_unix_date(int(floor({hours} / 24)))"
+
+
 def instant(time: datetime) -> str:
     """A timestamp literal."""
     return f"TIMESTAMP '{time.astimezone(UTC).isoformat()}'"

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from touchline.functions import named
 from touchline.jobs.match import read_view
 from touchline.jobs.run import Run, StageStatus
-from touchline.model import dataset, evaluation, forest, tuning
+from touchline.model import boosting, dataset, evaluation, forest, tuning
+from touchline.model.boosting import BoostingSettings
+from touchline.model.drift import feature_drift
 from touchline.model.forest import ForestSettings
-from touchline.model.registry import ModelRegistry
+from touchline.model.registry import Model, ModelRegistry
 from touchline.model.scoring import answers
 from touchline.operators.latest import latest_per_key
+from touchline.operators.stacking import stack_labelled
 from touchline.plans.match.views import MATCH_FEATURES
 from touchline.session import materialize
+from touchline.sources.requests import with_records
 from touchline.storage.catalog import TableSpec
 
 INFERENCE_LOG = TableSpec(
@@ -24,6 +30,12 @@ INFERENCE_LOG = TableSpec(
     "Every record sent to the outcome model, with its inputs, its answer and the model version.",
     keys=["request_id", "record_no", "model_version"],
 )
+FEATURE_DRIFT = TableSpec(
+    "request_feature_drift",
+    "monitoring",
+    "How far each feature in each day's requests lies from the outcome model's training data.",
+    keys=["request_date", "feature"],
+)
 
 
 def registry(run: Run) -> ModelRegistry:
@@ -41,49 +53,84 @@ def train_model(
 ) -> StageStatus:
     """Fit the model to the training years, score it on the rest and save it as a new version."""
     labelled = labelled_matches(run) if labelled is None else labelled
-    return _fit_and_save(run, "train", labelled, settings)
+    return _score_and_save(run, "train", labelled, forest.train(labelled, settings=settings))
+
+
+def train_boosted_model(
+    run: Run, labelled: DataFrame | None = None, settings: BoostingSettings = BoostingSettings()
+) -> StageStatus:
+    """Like `train_model` with boosted trees, which take a pass over the rows per tree level."""
+    labelled = labelled_matches(run) if labelled is None else labelled
+    return _score_and_save(run, "boost", labelled, boosting.train(labelled, settings=settings))
 
 
 def tune_model(
-    run: Run, labelled: DataFrame | None = None, shapes: int = tuning.TREE_SHAPES
+    run: Run, labelled: DataFrame | None = None, trials: int = tuning.TRIALS
 ) -> StageStatus:
     """Search the settings, refit the best on all training years and save it with all trials."""
     labelled = labelled_matches(run) if labelled is None else labelled
-    trials = tuning.search(labelled, shapes)
-    if not trials:
+    tried = tuning.search(labelled, trials)
+    if not tried:
         return run.finish("tune", violations=["no_fit_or_validation_rows"], trials=[])
-    winner = tuning.best(trials)
-    history = [asdict(trial) for trial in trials]
-    return _fit_and_save(
-        run, "tune", labelled, winner.settings, best_trial=winner.number, trials=history
-    )
+    winner, history = tuning.best(tried), [asdict(trial) for trial in tried]
+    model = forest.train(labelled, settings=winner.settings)
+    return _score_and_save(run, "tune", labelled, model, best_trial=winner.number, trials=history)
+
+
+def compare_models(run: Run, versions: Mapping[str, int], labelled: DataFrame) -> DataFrame:
+    """The class reports of named stored versions on the same 'test' rows.
+
+    `macro_f1_change_pct` sets each one's macro F1 against that of the first.
+    """
+    reports = {}
+    for name, version in versions.items():
+        model = registry(run).load(version)
+        report = evaluation.class_report(evaluation.held_out_predictions(model, labelled))
+        depth, trees = model.settings.max_depth, model.settings.trees
+        facts = named(model_version=str(version), max_depth=str(depth), trees=str(trees))
+        reports[name] = materialize(report.select("actual", *facts, *report.columns[1:]))
+    base = next(iter(reports.values())).first().macro_f1
+    change = f"try_divide(100 * (macro_f1 - {base!r}D), {base!r}D)"
+    return stack_labelled(reports, "model").select("*", *named(macro_f1_change_pct=change))
+
+
+def monitor_drift(run: Run, requests: DataFrame, labelled: DataFrame | None = None) -> StageStatus:
+    """Replace the table of how far each day's requests lie from the training rows."""
+    labelled = labelled_matches(run) if labelled is None else labelled
+    written = run.table(FEATURE_DRIFT).overwrite(feature_drift(requests, labelled))
+    return run.finish("drift", rows_out=written.rows)
 
 
 def score_requests(run: Run, requests: DataFrame, model_version: int | None = None) -> StageStatus:
     """Log answers to the requests that a model version, by default the latest, hasn't seen."""
     model_version = registry(run).versions.get(model_version).number
     model = registry(run).load(model_version)
-    log = run.append_table(INFERENCE_LOG, answers(requests, model, model_version).schema)
+
+    def answer(calls: DataFrame) -> DataFrame:
+        return answers(with_records(calls, model.features), model, model_version)
+
+    log = run.append_table(INFERENCE_LOG, answer(requests).schema)
     answered = log.read().where(f"model_version = {model_version}").select("request_id").distinct()
     pending = latest_per_key(requests, ["request_id"], ["requested_at"]).join(
         answered, "request_id", "anti"
     )
-    logged = log.append(answers(pending, model, model_version))
+    logged = log.append(answer(pending))
     return run.finish("score", rows_out=logged.rows, model_version=model_version)
 
 
-def _fit_and_save(
-    run: Run, stage: str, labelled: DataFrame, settings: ForestSettings, **records: Any
+def _score_and_save(
+    run: Run, stage: str, labelled: DataFrame, model: Model | None, **records: Any
 ) -> StageStatus:
-    model = forest.train(labelled, dataset.FEATURES, settings)
     if model is None:
         return run.finish(stage, violations=["no_training_rows"])
 
-    report = evaluation.class_report(evaluation.held_out_predictions(model, labelled)).collect()
+    predictions = materialize(evaluation.held_out_predictions(model, labelled))
+    report = evaluation.class_report(predictions).collect()
+    scores = {name: report[0][name] for name in ("accuracy", "macro_f1", "weighted_f1")}
     all_rows, test_rows = labelled.count(), sum(row.support for row in report)
     records |= {
         "split_sizes": {"train": all_rows - test_rows, "test": test_rows},
-        "metrics": {name: report[0][name] for name in ("accuracy", "macro_f1", "weighted_f1")},
+        "metrics": scores | {"log_loss": evaluation.log_loss(predictions)},
         "confusion": {
             row.actual: {guess: row[f"predicted_{guess}"] for guess in dataset.OUTCOMES}
             for row in report

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,13 +33,32 @@ FEATURES = (
 )
 FORM_FEATURES = tuple(name for name in FEATURES if name.startswith(("home_", "away_")))
 
+# Features that say most when set against each other: the home side's lead in form, and the share
+# of the pair's meetings that had a winner.
+_CONTRASTS = (
+    "home_form_5_win_rate - away_form_5_win_rate",
+    "home_form_10_win_rate - away_form_10_win_rate",
+    "home_form_5_avg_goals - away_form_5_avg_goals",
+    "(h2h_team1_wins + h2h_team2_wins) / NULLIF(total_meetings, 0)",
+)
+
 _LABEL = first_match({label: f"home_result = '{result}'" for label, result in OUTCOMES.items()})
 _CODE = f"int(array_position(array({', '.join(map(text, OUTCOMES.values()))}), home_result) - 1)"
 
 
 def match_features(matches: DataFrame) -> DataFrame:
     """The rows of the `match_features` view, computed straight from silver matches."""
-    return MATCH_FEATURES.over(team_form=team_form(matches), head_to_head=head_to_head(matches))
+    form = team_form(matches).select("*", *named(processed_at="timestamp(NULL)"))
+    return MATCH_FEATURES.over(team_form=form, head_to_head=head_to_head(matches))
+
+
+def split_inputs(features: Sequence[str]) -> dict[str, list[str]]:
+    """What a tree may split on, each with the features that it reads.
+
+    Besides the features themselves these are contrasts that a shallow tree couldn't form.
+    """
+    terms = {sql: re.findall("[a-z][a-z0-9_]+", sql) for sql in (*features, *_CONTRASTS)}
+    return {sql: used for sql, used in terms.items() if set(used) <= set(features)}
 
 
 def training_set(

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 
 from touchline.functions import first_match, named, rows_of, text
 from touchline.model.dataset import OUTCOMES
-from touchline.model.forest import PREDICTION_COLUMNS, OutcomeModel, without_prediction
+from touchline.model.examples import PREDICTION_COLUMNS, without_prediction
+from touchline.model.registry import Model
 
+# A certain but wrong prediction counts as this probability, so that the loss stays finite.
+MIN_PROBABILITY = 1e-15
 
-def held_out_predictions(model: OutcomeModel | None, labelled: DataFrame) -> DataFrame:
+
+def held_out_predictions(model: Model | None, labelled: DataFrame) -> DataFrame:
     """The model's prediction beside the `actual` outcome of each 'test' row; none without one."""
     held_out = labelled.where("split = 'test'")
     predicted = model.predict(held_out) if model else without_prediction(held_out).where("false")
@@ -67,6 +71,13 @@ def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return matrix.select("*", *named(**scores, **overall)).select(*by, classes, *overall)
 
 
+def log_loss(predictions: DataFrame) -> float | None:
+    """The mean negative log probability of the `actual` outcomes; None without rows."""
+    chances = " ".join(f"WHEN '{label}' THEN p_{label}" for label in OUTCOMES)
+    loss = f"-avg(ln(greatest(CASE actual {chances} END, {MIN_PROBABILITY})))"
+    return predictions.selectExpr(loss).first()[0]
+
+
 def underdog_calibration(predictions: DataFrame, upsets: DataFrame) -> DataFrame:
     """Per gap bucket, how often the underdog won on goals and how often the model expected it."""
     at_home = "underdog = home_team"

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions import flag, named, percent, ratio
-from touchline.model import dataset, forest
+from touchline.model import dataset, forest, tuning
 from touchline.model.dataset import FIRST_TEST_YEAR, FORM_FEATURES
-from touchline.model.forest import PREDICTION_COLUMNS
+from touchline.model.examples import PREDICTION_COLUMNS, without_prediction
+from touchline.model.forest import ForestSettings, OutcomeModel
 from touchline.operators.asof import asof_join
 from touchline.plans.match import form
 from touchline.plans.match.form import LONG_FORM, PRIOR_WINS_BY_SIDE, SHORT_FORM
@@ -29,15 +30,25 @@ def forecast(
 
     A fixture gets a prediction if it names two different teams that have both played before.
     """
-    model = forest.train(materialize(training_set(matches, first_year)), FORECAST_FEATURES)
+    model = train(materialize(training_set(matches, first_year)))
     rows = fixture_features(fixtures.where(f"fixture_date >= DATE '{first_year}-01-01'"), matches)
-    predicted = model.predict(rows) if model else forest.without_prediction(rows)
+    predicted = model.predict(rows) if model else without_prediction(rows)
     answers = {name: f"if(home_team <> away_team, {name}, NULL)" for name in PREDICTION_COLUMNS}
     return predicted.select(
         "fixture_id", "home_history", "away_history", "prior_meetings", *named(**answers)
     )
 
 
+def train(labelled: DataFrame) -> OutcomeModel | None:
+    """Fit the forecast model to a stored training set.
+
+    Before a match a draw is hardly ever the likeliest outcome, so an unweighted forest would never
+    forecast one. Class weights are therefore chosen on the last training years.
+    """
+    weights = tuning.best_class_weights(labelled, FORECAST_FEATURES)
+    return forest.train(labelled, FORECAST_FEATURES, ForestSettings(class_weights=weights))
+
+
 def training_set(matches: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Labelled matches with the forecast features."""
     pairs = form.prior_head_to_head(matches).select("match_id", *PAIR_FEATURES)

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import first_match, named
+from touchline.functions import named
 from touchline.model.dataset import FEATURES, OUTCOMES
-
-PREDICTION_COLUMNS = ("predicted", *(f"p_{label}" for label in OUTCOMES))
-
-# Declaring the classes keeps all three even if the training rows lack one.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
+from touchline.model.examples import examples, feature_vector, gain_shares, with_prediction
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each tree sees `row_share` of the rows, and each split `feature_share` of the features."""
+    """Each tree sees `row_share` of the rows, and each split `feature_share` of the inputs.
+
+    The votes for each outcome are multiplied by its entry in `class_weights`. Raising those of the
+    rarer outcomes finds more of them, at the price of overstating their probability.
+    """
 
     max_depth: int = 5
     trees: int = 200
@@ -31,6 +30,7 @@ class ForestSettings:
     feature_share: float = 0.8
     min_leaf_weight: int = 3
     seed: int = 42
+    class_weights: Sequence[float] | None = None
 
 
 @dataclass(frozen=True)
@@ -42,25 +42,26 @@ class OutcomeModel:
     settings: ForestSettings
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the `predicted` outcome and the probabilities `p_<outcome>`.
-
-        They are null where a feature is null. Ties go to the outcome with the lower code.
-        """
-        complete = " AND ".join(f"{feature} IS NOT NULL" for feature in self.features)
-        total = " + ".join(f"_votes[{code}]" for code in range(len(OUTCOMES)))
-        answers = {"predicted": most_voted("_votes")} | {
-            f"p_{label}": f"_votes[{code}] / ({total})" for code, label in enumerate(OUTCOMES)
-        }
+        """Add the columns of `with_prediction`."""
         vectors = rows.withColumn("_features", feature_vector(self.features))
-        return with_votes(vectors, self.forest, "_votes").select(
-            *rows.columns,
-            *named(**{name: f"if({complete}, {value}, NULL)" for name, value in answers.items()}),
-        )
+        weights = F.lit(list(self.settings.class_weights or [1.0] * len(OUTCOMES)))
+        voted = with_votes(vectors, self.forest).withColumn("_weights", weights)
+        voted = voted.select(*rows.columns, *named(_votes=weighted("_votes", "_weights")))
+        return with_prediction(voted, self.features)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits, the greatest first."""
-        shares = zip(self.features, self.forest.featureImportances.toArray().tolist())
-        return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
+        return gain_shares(self.features, self.forest.featureImportances.toArray())
+
+    def save(self, location: str) -> None:
+        """Write the trees to a new folder."""
+        self.forest.save(location)
+
+    @classmethod
+    def load(cls, location: str, features: Sequence[str], settings: dict[str, Any]) -> OutcomeModel:
+        """The model that was saved to a folder."""
+        forest = RandomForestClassificationModel.load(location)
+        return cls(forest, tuple(features), ForestSettings(**settings))
 
 
 def train(
@@ -73,41 +74,12 @@ def train(
         return OutcomeModel(grow(vectors, settings), tuple(features), settings) if size else None
 
 
-@contextmanager
-def examples(
-    rows: DataFrame, features: Sequence[str], fits: int = 1
-) -> Iterator[tuple[DataFrame, int]]:
-    """Labelled rows as cached vectors for `fits` simultaneous fits, and their number.
-
-    Each tree samples by a row's place in its partition. The layout is therefore derived from
-    the rows alone, which makes the same data give the same forest on any cluster, also when a
-    lost partition is recomputed. Similar rows lie together, because they take the same path
-    through the trees. Every partition adds a fixed cost per tree level, so the number and the
-    size of the partitions grow together.
-    """
-    size = rows.count()
-    vectors = (
-        rows.repartition(max(1, math.ceil(math.sqrt(size / fits) / 20)), "match_id")
-        .sortWithinPartitions(*features, "match_id")
-        .select(
-            feature_vector(features).alias("_features"),
-            F.expr("double(target_encoded)").alias("_label", metadata=_LABEL_METADATA),
-            "target_label",
-        )
-        .persist()
-    )
-    try:
-        yield vectors, size
-    finally:
-        vectors.unpersist()
-
-
 def grow(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
     """Fit a forest whose splits minimise log loss. All trees grow together, level by level."""
     return RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
-        rawPredictionCol="_raw_votes",
+        rawPredictionCol="_votes",
         predictionCol="",
         probabilityCol="",
         impurity="entropy",
@@ -122,26 +94,11 @@ def grow(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassifica
     ).fit(vectors)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features as one vector. A null becomes 0, so callers must set such rows aside."""
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
-    return array_to_vector(F.expr(f"array({values})"))
-
-
-def with_votes(vectors: DataFrame, forest: RandomForestClassificationModel, name: str) -> DataFrame:
-    """Add an array with the class probabilities of all trees, summed per outcome."""
-    voted = forest.transform(vectors)
-    return voted.withColumn(name, vector_to_array(F.col("_raw_votes"))).drop("_raw_votes")
-
-
-def most_voted(votes: str) -> str:
-    """The outcome with the most votes; of equals the one with the lower code."""
-    return first_match(
-        {label: f"{votes}[{code}] = array_max({votes})" for code, label in enumerate(OUTCOMES)}
-    )
+def with_votes(vectors: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """Add `_votes`, an array with the class probabilities of all trees, summed per outcome."""
+    return forest.transform(vectors).withColumn("_votes", vector_to_array(F.col("_votes")))
 
 
-def without_prediction(rows: DataFrame) -> DataFrame:
-    """Add the columns of `OutcomeModel.predict` as nulls, for when there is no model."""
-    probabilities = {f"p_{label}": "double(NULL)" for label in OUTCOMES}
-    return rows.select("*", *named(predicted="string(NULL)", **probabilities))
+def weighted(votes: str, weights: str) -> str:
+    """An array of votes multiplied by an array of class weights."""
+    return f"array({', '.join(f'{votes}[{n}] * {weights}[{n}]' for n in range(len(OUTCOMES)))})"

@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from touchline.model.forest import ForestSettings, OutcomeModel
+from touchline.model.boosting import BoostedModel
+from touchline.model.forest import OutcomeModel
 from touchline.storage.versions import Version, VersionLog
 
+Model = OutcomeModel | BoostedModel
+
+_KINDS = {"forest": OutcomeModel, "boosted": BoostedModel}
+
 
 class ModelRegistry:
     """All versions of one model. Saving a new one never touches the earlier ones."""
@@ -18,23 +22,22 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str):
         self.versions = VersionLog(spark, folder)
 
-    def save(self, model: OutcomeModel, operation: str, **records: Any) -> Version:
+    def save(self, model: Model, operation: str, **records: Any) -> Version:
         """Store the model as the next version, together with any JSON-serializable `records`."""
         location = self.versions.new_location()
-        model.forest.save(location)
+        model.save(location)
         return self.versions.commit(
             operation,
             location,
+            kind=next(name for name, kind in _KINDS.items() if isinstance(model, kind)),
             input_schema=dict.fromkeys(model.features, "double"),
             settings=asdict(model.settings),
             **records,
         )
 
-    def load(self, version: int | None = None) -> OutcomeModel:
+    def load(self, version: int | None = None) -> Model:
         """The model of that version, by default the latest."""
         stored = self.versions.get(version)
-        return OutcomeModel(
-            RandomForestClassificationModel.load(stored.location),
-            tuple(stored.details["input_schema"]),
-            ForestSettings(**stored.details["settings"]),
-        )
+        details = stored.details
+        kind = _KINDS[details["kind"]]
+        return kind.load(stored.location, list(details["input_schema"]), details["settings"])

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.model.forest import PREDICTION_COLUMNS, OutcomeModel
-from touchline.sources.requests import request_records
+from touchline.model.examples import PREDICTION_COLUMNS
+from touchline.model.registry import Model
+from touchline.sources.requests import record_rows
 
 ANSWER_COLUMNS = ("request_id", "record_no", "status", *PREDICTION_COLUMNS)
 
 
-def answers(requests: DataFrame, model: OutcomeModel, model_version: int) -> DataFrame:
+def answers(parsed: DataFrame, model: Model, model_version: int) -> DataFrame:
     """Inference log rows: each record's inputs, status, prediction and the model's version.
 
-    Records are validated against the model's own inputs. Works on tables and on streams.
+    `parsed` comes from `with_records` with the model's own features, as a table or a stream.
     """
-    predicted = model.predict(request_records(requests, model.features))
+    predicted = model.predict(record_rows(parsed, model.features))
     return predicted.selectExpr("*", f"{model_version} AS model_version")

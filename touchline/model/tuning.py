@@ -1,40 +1,43 @@
 """A search for the forest settings with the best macro F1.
 
 Trials are fitted on the early training years and judged on the late ones, so the test years
-never steer the search. Each of ten tree shapes is tried at three forest sizes. The trees of a
-forest are independent, so a larger size adds trees to the smaller forest instead of starting anew.
+never steer the search. Each trial grows a forest of its own, which its settings reproduce.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions import named, rows_of
+from touchline.functions import named
 from touchline.model import forest
 from touchline.model.dataset import FEATURES
 from touchline.model.evaluation import class_report
+from touchline.model.examples import examples, most_voted
 from touchline.model.forest import ForestSettings
 from touchline.session import side_by_side
 
 FIRST_VALIDATION_YEAR = 2010
-TREE_SHAPES = 10
+TRIALS = 30
 # Each running fit caches its own sampled copy of the rows.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 # The lowest and highest value searched for each setting.
 SEARCH_RANGES = {
     "max_depth": (3, 8),
+    "trees": (100, 500),
     "row_share": (0.6, 1.0),
     "feature_share": (0.5, 1.0),
     "min_leaf_weight": (1, 7),
 }
-# Forest sizes by tree depth. Shallow trees are cheap, so they get the larger forests.
-SHALLOW_FOREST_SIZES = {3: (100, 300, 500), 4: (100, 200, 300)}
-FOREST_SIZES = (100, 150, 200)
+TREE_STEP = 50
+CLASS_WEIGHTS = [(1.0, draw / 5, away / 5) for draw in range(5, 16) for away in range(5, 11)]
+# With this many validation rows, the best weights are trusted by half.
+HALF_TRUST_ROWS = 200
 
 
 @dataclass(frozen=True)
@@ -48,52 +51,47 @@ class Trial:
     validation_macro_f1: float
 
 
-def candidates(shapes: int = TREE_SHAPES, seed: int = 42) -> list[list[ForestSettings]]:
-    """For each tree shape, its settings in the order of their forest size.
+def candidates(trials: int = TRIALS, seed: int = 42) -> list[ForestSettings]:
+    """A Latin hypercube of settings: each range is covered evenly, in an order of its own.
 
-    The shapes form a Latin hypercube: each range is covered evenly, in an order of its own.
+    Forest sizes are spread on a log scale, since further trees gain less and less.
     """
     shuffler = random.Random(seed)
+    steps = [step / max(trials - 1, 1) for step in range(trials)]
     spreads = {}
     for name, (low, high) in SEARCH_RANGES.items():
-        digits = None if isinstance(low, int) else 2
-        steps = [low + (high - low) * step / max(shapes - 1, 1) for step in range(shapes)]
-        spreads[name] = shuffler.sample([round(value, digits) for value in steps], shapes)
-    chosen = [dict(zip(spreads, values)) for values in zip(*spreads.values())]
-    return [
-        [
-            ForestSettings(trees=trees, **shape)
-            for trees in SHALLOW_FOREST_SIZES.get(shape["max_depth"], FOREST_SIZES)
-        ]
-        for shape in chosen
-    ]
+        if name == "trees":
+            values = [TREE_STEP * round(low * (high / low) ** step / TREE_STEP) for step in steps]
+        else:
+            digits = None if isinstance(low, int) else 2
+            values = [round(low + (high - low) * step, digits) for step in steps]
+        spreads[name] = shuffler.sample(values, trials)
+    return [ForestSettings(**dict(zip(spreads, values))) for values in zip(*spreads.values())]
 
 
 def search(
     labelled: DataFrame,
-    shapes: int = TREE_SHAPES,
+    trials: int = TRIALS,
     first_validation_year: int = FIRST_VALIDATION_YEAR,
 ) -> list[Trial]:
     """Run all trials on a stored training set. There are none without rows to fit and to judge."""
-    training = labelled.where("split = 'train'")
-    early = training.where(f"match_date < DATE '{first_validation_year}-01-01'")
-    late = training.where(f"match_date >= DATE '{first_validation_year}-01-01'")
+    early, late = _by_time(labelled, first_validation_year)
+    tried = candidates(trials)
     with (
-        forest.examples(early, FEATURES, PARALLEL_FITS) as (fit, fit_rows),
-        forest.examples(late, FEATURES, PARALLEL_FITS) as (validation, validation_rows),
+        examples(early, FEATURES) as (fit, fit_rows),
+        examples(late, FEATURES) as (judged, late_rows),
     ):
-        if not fit_rows or not validation_rows:
+        if not fit_rows or not late_rows:
             return []
-        scored = side_by_side(
+        scores = side_by_side(
             labelled.sparkSession,
-            lambda sizes: _score_sizes(sizes, fit, validation),
-            candidates(shapes),
+            lambda settings: _scores(settings, CLASS_WEIGHTS[:1], fit, judged)[0],
+            tried,
             width=PARALLEL_FITS,
         )
-    results = [result for shape in scored for result in shape]
     return [
-        Trial(number, settings, fit_rows, validation_rows, score)
-        for number, (settings, score) in enumerate(results, start=1)
+        Trial(number, settings, fit_rows, late_rows, score)
+        for number, (settings, score) in enumerate(zip(tried, scores), start=1)
     ]
 
 
@@ -102,22 +100,39 @@ def best(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: (trial.validation_macro_f1, -trial.number))
 
 
-def _score_sizes(
-    sizes: Sequence[ForestSettings], fit: DataFrame, validation: DataFrame
-) -> list[tuple[ForestSettings, float]]:
-    """Grow one forest through all its sizes, and score them in one pass over the rows."""
-    voted, grown = validation, 0
-    for step, settings in enumerate(sizes):
-        added = replace(settings, trees=settings.trees - grown, seed=settings.seed + step)
-        voted = forest.with_votes(voted, forest.grow(fit, added), "added")
-        total = f"zip_with(votes_{step - 1}, added, (old, new) -> old + new)" if step else "added"
-        voted = voted.select("*", *named(**{f"votes_{step}": total}))
-        grown = settings.trees
-
-    guesses = rows_of(
-        {"step": str(step), "predicted": forest.most_voted(f"votes_{step}")}
-        for step in range(len(sizes))
-    )
-    report = class_report(voted.select(*named(actual="target_label"), guesses), by=["step"])
-    scores = dict(report.select("step", "macro_f1").collect())
-    return [(settings, scores[step]) for step, settings in enumerate(sizes)]
+def best_class_weights(
+    labelled: DataFrame,
+    features: Sequence[str],
+    first_validation_year: int = FIRST_VALIDATION_YEAR,
+) -> Sequence[float] | None:
+    """The weights that give the default forest its best macro F1; None without rows to tell.
+
+    The best of many options is partly luck, so they are drawn towards 1 when the rows are few.
+    """
+    early, late = _by_time(labelled, first_validation_year)
+    with (
+        examples(early, features) as (fit, fit_rows),
+        examples(late, features) as (judged, late_rows),
+    ):
+        if not fit_rows or not late_rows:
+            return None
+        scores = _scores(ForestSettings(), CLASS_WEIGHTS, fit, judged)
+    trust = late_rows / (late_rows + HALF_TRUST_ROWS)
+    return tuple(weight**trust for weight in CLASS_WEIGHTS[scores.index(max(scores))])
+
+
+def _by_time(labelled: DataFrame, first_late_year: int) -> tuple[DataFrame, DataFrame]:
+    training, cut = labelled.where("split = 'train'"), f"DATE '{first_late_year}-01-01'"
+    return training.where(f"match_date < {cut}"), training.where(f"match_date >= {cut}")
+
+
+def _scores(
+    settings: ForestSettings, options: Sequence[Sequence[float]], fit: DataFrame, judged: DataFrame
+) -> list[float]:
+    """Grow one forest, and give its macro F1 under each option of class weights."""
+    weights = F.posexplode(F.lit([list(option) for option in options])).alias("option", "weights")
+    guess = most_voted(forest.weighted("_votes", "weights"))
+    voted = forest.with_votes(judged, forest.grow(fit, settings)).select("*", weights)
+    guessed = voted.select("option", *named(actual="target_label", predicted=guess))
+    scores = dict(class_report(guessed, by=["option"]).select("option", "macro_f1").collect())
+    return [scores[option] for option in range(len(options))]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import outcome as jobs
+from touchline.jobs.run import Run
 from touchline.model import dataset, evaluation, forecast, forest
+from touchline.model.examples import PREDICTION_COLUMNS, without_prediction
 from touchline.model.scoring import ANSWER_COLUMNS
 from touchline.plans.match.upsets import upset_analysis
 from touchline.queries.inputs import run_with_features, run_with_model, stored_results
@@ -13,6 +15,12 @@ from touchline.session import materialize, report_frame
 from touchline.sources.tables import read_table
 
 _TUNED_SETTINGS = ("max_depth", "trees", "row_share", "feature_share", "min_leaf_weight")
+_COMPARISON_COLUMNS = (
+    "model string, actual string, model_version int, max_depth int, trees int, support bigint,"
+    " predicted_home_win bigint, predicted_draw bigint, predicted_away_win bigint,"
+    " precision double, recall double, f1 double, accuracy double, macro_f1 double,"
+    " weighted_f1 double, macro_f1_change_pct double"
+)
 
 
 def outcome_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +53,17 @@ def outcome_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.held_out_predictions(model, labelled)
 
 
+def outcome_boosted_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store boosted trees, and return the stored model's predictions for both splits."""
+    run = run_with_features(spark, data_dir)
+    labelled = jobs.labelled_matches(run)
+    if jobs.train_boosted_model(run, labelled).succeeded:
+        predicted = jobs.registry(run).load().predict(labelled)
+    else:
+        predicted = without_prediction(labelled).where("false")
+    return predicted.selectExpr("match_id", "split", "target_label AS actual", *PREDICTION_COLUMNS)
+
+
 def outcome_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 30 settings, store the refitted winner, and return every trial with its score."""
     tuned = jobs.tune_model(run_with_features(spark, data_dir)).details
@@ -64,6 +83,17 @@ def outcome_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outcome_model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the default and the tuned model, and set their test scores side by side."""
+    run = run_with_features(spark, data_dir)
+    labelled = jobs.labelled_matches(run)
+    stored = {"default": jobs.train_model(run, labelled), "tuned": jobs.tune_model(run, labelled)}
+    if not all(status.succeeded for status in stored.values()):
+        return report_frame(spark, [], _COMPARISON_COLUMNS)
+    versions = {name: status.details["model_version"] for name, status in stored.items()}
+    return jobs.compare_models(run, versions, labelled)
+
+
 def outcome_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model's confusion matrix, class scores and overall scores on the test years."""
     labelled = materialize(outcome_training_set(spark, data_dir))
@@ -94,6 +124,13 @@ def outcome_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.catalog.read(jobs.INFERENCE_LOG.name).select(*ANSWER_COLUMNS)
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return how far each day's request features lie from the training data."""
+    run, calls = Run.scratch(spark), read_table(spark, data_dir, "scoring_requests")
+    jobs.monitor_drift(run, calls, outcome_training_set(spark, data_dir))
+    return run.catalog.read(jobs.FEATURE_DRIFT.name)
+
+
 def fixture_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the fixtures from 2014 on, by a model that sees only earlier matches."""
     matches = stored_results(spark, data_dir)
@@ -103,5 +140,5 @@ def fixture_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test scores of the forecast model, which no look-ahead flatters."""
     labelled = materialize(forecast.training_set(stored_results(spark, data_dir)))
-    model = forest.train(labelled, forecast.FORECAST_FEATURES)
+    model = forecast.train(labelled)
     return evaluation.class_report(evaluation.held_out_predictions(model, labelled))

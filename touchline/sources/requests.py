@@ -1,53 +1,80 @@
-"""The JSON payloads of logged calls to the outcome model."""
+"""The JSON payloads of logged calls to the outcome model.
+
+They are parsed by Python's `json` in Arrow batches. Spark's own JSON functions can't say whether a
+payload is valid: they overlook trailing text, and give the same null for a long string or a deep
+field as for a syntax error.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions import first_match, named
+from touchline.session import ship_library
 
 RECORDS_FIELD = "dataframe_records"
 
-# Spark stops reading at the end of the first JSON value and overlooks what follows it. Parsed as
-# the first element of an array, a payload is known to be whole if the marker comes right after.
-_MARKER = "end of payload"
-_PARSED = f"""try_parse_json(concat('[', payload, ', "{_MARKER}"]'))"""
-_RECORDS = f"""
-    if(try_variant_get(_parsed, '$[1]', 'string') = '{_MARKER}',
-       try_variant_get(_parsed, '$[0].{RECORDS_FIELD}', 'array<variant>'),
-       NULL)
-"""
 
+def with_records(requests: DataFrame, features: Sequence[str] = ()) -> DataFrame:
+    """Replace `payload` by `records`, which holds each record's `features` as an array.
 
-def with_records(requests: DataFrame) -> DataFrame:
-    """Replace `payload` by its array of `records`.
-
-    That is null for a malformed payload: one that is null, isn't JSON or has no such array.
+    A feature that isn't a JSON number is null. `records` is null for a malformed payload: one
+    that is null, isn't JSON or has no such array. Of a repeated key the last value counts. Size
+    is no fault, and nesting too deep to parse (thousands of levels) raises an error.
     """
-    parsed = requests.select("*", *named(_parsed=_PARSED))
-    return parsed.select("*", *named(records=_RECORDS)).drop("payload", "_parsed")
+    ship_library(requests.sparkSession)
 
+    def parse(payloads: pa.Array) -> pa.Array:
+        records = [_records(payload.as_py(), features) for payload in payloads]
+        return pa.array(records, pa.list_(pa.list_(pa.float64())))
 
-def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per record of each request, with `record_no`, the `features` and a `status`.
+    records = F.arrow_udf(parse, "array<array<double>>")(F.col("payload").cast("binary"))
+    return requests.withColumn("records", records).drop("payload")
+
+
+def record_rows(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per record of `with_records`, with `record_no`, the `features` and a `status`.
 
     The status is 'scored' if every feature is a JSON number, else 'invalid'. A malformed payload
     gives one row with `record_no` 0 and status 'malformed'; an empty array gives none.
     """
-    kept = [column for column in requests.columns if column != "payload"]
-    elements = with_records(requests).selectExpr(
+    kept = parsed.drop("records").columns
+    elements = parsed.selectExpr(
+        *kept, "posexplode(coalesce(records, array(NULL))) AS (position, record)"
+    )
+    statuses = {"malformed": "record IS NULL", "invalid": "exists(record, value -> value IS NULL)"}
+    return elements.select(
         *kept,
-        "records IS NULL AS malformed",
-        "posexplode(coalesce(records, array(CAST(NULL AS variant)))) AS (position, record)",
+        *named(record_no="if(record IS NULL, 0, position + 1)"),
+        *named(**{name: f"record[{n}]" for n, name in enumerate(features)}),
+        *named(status=first_match(statuses, otherwise="scored")),
     )
-    # As JSON text a quoted "3" keeps its quotes, so only real numbers survive the cast.
-    values = {
-        name: f"try_cast(to_json(try_variant_get(record, '$.{name}')) AS double)"
-        for name in features
-    }
-    typed = elements.select(*kept, *named(record_no="if(malformed, 0, position + 1)", **values))
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in features)
-    status = first_match({"malformed": "record_no = 0", "scored": complete}, otherwise="invalid")
-    return typed.select("*", *named(status=status))
+
+
+def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `record_rows` of requests that still have their payload."""
+    return record_rows(with_records(requests, features), features)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+_STRICT_JSON = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+
+
+def _records(payload: bytes | None, features: Sequence[str]) -> list[list[float | None]] | None:
+    try:
+        body = _STRICT_JSON.decode((payload or b"").decode())
+    except ValueError:
+        return None
+    records = body.get(RECORDS_FIELD) if isinstance(body, dict) else None
+    if not isinstance(records, list):
+        return None
+    fields = (record if isinstance(record, dict) else {} for record in records)
+    return [[v if isinstance(v, float) else None for v in map(f.get, features)] for f in fields]

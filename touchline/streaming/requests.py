@@ -31,7 +31,9 @@ def start_request_scoring(
     """Log one answer to each request, from a stored model version that defaults to the latest."""
     model_version = registry(run).versions.get(model_version).number
     model = registry(run).load(model_version)
-    answered = answers(first_arrivals(requests, "request_id"), model, model_version)
+    # Payloads are reduced to their features first, so that their text is never shuffled.
+    parsed = first_arrivals(with_records(requests, model.features), "request_id")
+    answered = answers(parsed, model, model_version)
     log = run.append_table(LIVE_INFERENCE_LOG, answered.schema)
     return start(run, LIVE_INFERENCE_LOG, answered, log.append_once, interval)
 
