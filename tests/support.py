@@ -121,6 +121,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def files_read(rows: DataFrame) -> int:
+    """How many files a plan without shuffles opens."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the source tables of `folder` as views."""
     connection = duckdb.connect()
@@ -128,7 +135,8 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = folder / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

@@ -35,6 +35,15 @@ def test_match_files_are_loaded_and_a_failure_sets_the_exit_code(job, tmp_path):
     assert (code, silver["stage"], silver["rows_out"]) == (0, "silver", 3)
 
 
+def test_a_further_delivery_adds_to_the_loaded_matches(job, tmp_path):
+    lines = list(map(csv_line, season(5)))
+    for name, part in (("first.csv", lines[:3]), ("second.csv", lines[2:])):
+        (tmp_path / name).write_text("\n".join([HEADER, *part]))
+    job("matches", tmp_path / "first.csv")
+    code, (applied,) = job("deliver", tmp_path / "second.csv")
+    assert (code, applied["details"]["changes"]["matches_silver"]["inserted"]) == (0, 5)
+
+
 def test_a_gold_table_can_be_rolled_back(spark, run, job):
     for rows in (1, 2):
         run.table(GOLD["era_trends"]).overwrite(spark.range(rows))

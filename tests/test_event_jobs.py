@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import day, next_run, table, tuples
+from tests.support import add_file, by_key, day, next_run, table, tuples
 from touchline.jobs import player, team
 from touchline.jobs.csv_ingest import bronze_fill, file_schema, ingest_sources
-from touchline.jobs.run import run_stages
+from touchline.jobs.run import Run, run_stages
+from touchline.queries.players import player_full_run
 
 # Has a value for the main columns of every source; each source takes those that it knows.
 EVENT = {
@@ -70,6 +71,20 @@ def test_a_file_with_another_header_is_refused(run, tmp_path):
     assert run.reader("bronze")("squads").count() == 1
 
 
+@pytest.mark.parametrize(
+    "damage", [("2000-01-01", "03/02/1990"), (",1,", ",yes,"), ('"O\'Hal"', "Smith, Jr")]
+)
+def test_a_line_that_does_not_fit_the_schema_is_refused(run, tmp_path, damage):
+    write_csv(tmp_path, "players", [{**EVENT, "birth_date": day(0)}])
+    ingest_sources(run, "bronze", str(tmp_path), ["players"])
+    # Corrupted for the test: a bad date, a bad integer or a surplus field.
+    file = tmp_path / "players.csv"
+    file.write_text(file.read_text().replace(*damage))
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        ingest_sources(run, "bronze", str(tmp_path), ["players"])
+    assert tuples(run.reader("bronze")("players"), "birth_date", "female") == [(day(0), 1)]
+
+
 def test_the_team_stages_publish_seven_scorecards(run, landing):
     statuses = run_stages(run, team.stages(landing))
     assert [(status.status, status.rows_out) for status in statuses] == [
@@ -103,3 +118,42 @@ def test_the_player_gate_decides_what_reaches_the_catalog(spark, run, landing):
     assert run.reader("silver")("total_goals").count() == 2
     assert run.catalog.read("total_goals").count() == 1
     assert run.catalog.properties_of("total_goals")["run_id"] == run.run_id
+
+
+FAULTY_EVENTS = [
+    EVENT,
+    EVENT,
+    {**EVENT, "key_id": 2, "family_name": "O'HAL", "team_name": " Ørv "},
+    {**EVENT, "key_id": 3, "player_id": None},
+]
+
+
+@pytest.mark.parametrize("with_kicks", [True, False])
+def test_a_full_run_publishes_repaired_events_if_the_gate_passes(spark, tmp_path, with_kicks):
+    for source in ("goals", "bookings", "substitutions"):
+        add_file(tmp_path, source, FAULTY_EVENTS)
+    add_file(tmp_path, "penalty_kicks", FAULTY_EVENTS if with_kicks else FAULTY_EVENTS[3:])
+    for source in ("players", "squads", "match_records"):
+        add_file(tmp_path, source, [EVENT])
+    report = by_key(player_full_run(spark, str(tmp_path)), "dataset")
+    kicks = (1, 2, 0) if with_kicks else (0, 0, 1)
+    gold = (1, 2, None) if with_kicks else (None, None, None)
+    expected = dict.fromkeys(["top_scorers", "career_summary"], ("gold", *gold, with_kicks))
+    for kind in ("goals", "bookings", "subs", "penalties"):
+        figures = ("silver", *(kicks if kind == "penalties" else (1, 2, 0)), with_kicks)
+        expected |= {f"total_{kind}": figures, f"{kind}_per_tournament": figures}
+    assert {name: row[1:] for name, row in report.items()} == expected
+
+
+def test_a_stopped_repairing_run_resumes_without_doubling_rows(spark, run, monkeypatch):
+    def sources(name):
+        return table(spark, name, FAULTY_EVENTS if name in player.ALL_TIME else [EVENT])
+
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(player, "_gate", None)
+        run_stages(run, player.repairing_stages(sources))
+    assert run.catalog.names() == []
+    statuses = run_stages(Run(spark, run.config, run.run_id), player.repairing_stages(sources))
+    assert all(status.succeeded for status in statuses) and statuses[0].details["quarantined"] == 4
+    assert run.dataset("repaired", "goals").versions.count() == 1
+    assert tuples(run.catalog.read("total_goals"), "family_name", "num_goals") == [("O'Hal", 2)]

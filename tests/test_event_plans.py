@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
-from tests.support import by_key, duck, table, tuples
+from tests.support import by_key, duck, match, plan_of, table, tuples
 from touchline.plans import events
+from touchline.plans.match.silver import current_matches
 from touchline.plans.player import attributes, totals
 from touchline.plans.team import flags, scorecards
 from touchline.queries import events as queries
+from touchline.queries.players import top_scorers
 from touchline.sources.tables import read_table
 
 ERA = "coalesce(decade(match_date) || '0s', 'unknown')"
@@ -96,3 +98,21 @@ def test_minute_quantiles_are_within_one_percent_of_their_rank(spark, test_data)
                 assert (minutes < estimate).sum() <= (share + 0.01) * len(minutes) + 1
                 assert (minutes <= estimate).sum() >= (share - 0.01) * len(minutes) - 1
     assert not found
+
+
+def test_goal_efficiency_counts_goalless_matches_and_needs_five(spark):
+    played = [match(f"M{n}", "A", f"B{n}", home_team_id="A", away_team_id="B") for n in range(5)]
+    played.append(match("no goal data", "A", "B0", home_team_id="A", tournament_id="C-2"))
+    goals = [
+        {"key_id": key, "tournament_id": "C-1", "match_id": "M0", "team_id": team, "penalty": key}
+        for key, team in [(0, "A"), (1, "A"), (1, "A"), (2, "B")]
+    ]
+    matches = current_matches(table(spark, "match_records", played))
+    ranked = scorecards.goal_efficiency(table(spark, "goals", goals), matches)
+    assert tuples(ranked) == [("A", "A", 2, 5, 0, 1, 0, 0.4, 1, "Yes")]
+
+
+def test_positions_are_joined_after_the_top_five_are_chosen(spark, test_data):
+    plan = plan_of(top_scorers(spark, str(test_data / "sf0.001")))
+    last_join, earlier_join = [line for line in plan.splitlines() if "Join" in line]
+    assert "player_id" in last_join and "num_goals" in earlier_join

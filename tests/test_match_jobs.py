@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,23 +12,40 @@ from tests.support import (
     BROKEN_LINE,
     HEADER,
     LOADED,
+    add_file,
     assert_same_table,
+    by_key,
     csv_line,
     delivery,
     duck,
     match,
     next_run,
+    plan_of,
     season,
     table,
     tuples,
 )
 from touchline.config import JobConfig
+from touchline.jobs import deliveries
 from touchline.jobs import match as jobs
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
 from touchline.jobs.run import Run, run_stages
 from touchline.plans.match.views import MATCH_FEATURES, VIEWS
 from touchline.queries import match_loads, sql
 from touchline.sources.match_lines import MATCH_COLUMNS
+from touchline.storage.datasets import parts_of
+
+# The key and the quality tier of each gold table.
+GOLD_TABLES = {
+    "team_performance": (["team", "team_code"], "business_ready"),
+    "tournament_summary": (["tournament_name"], "business_ready"),
+    "head_to_head": (["team_1", "team_2"], "business_ready"),
+    "team_form": (["team", "match_id"], "ml_feature"),
+    "home_advantage": (["era", "stage_name", "country_name"], "ml_feature"),
+    "stage_performance": (["team", "team_code", "stage_category"], "ml_feature"),
+    "upset_analysis": (["match_id"], "ml_feature"),
+    "era_trends": (["era"], "analytics"),
+}
 
 
 def stages(spark, texts, header=HEADER):
@@ -65,6 +83,9 @@ def test_a_stopped_run_resumes_and_publishes_every_layer(spark, run, monkeypatch
         ("SUCCESS", 900, gold_rows),
     ]
     assert (bronze.details["quarantined"], bronze.details["drifted_files"]) == (1, 1)
+    grades = [(s.details["overall_grade"], s.details["reasons"]) for s in (bronze, silver)]
+    # The broken line has no key, which the profile counts as a surplus one.
+    assert grades == [("WARN", "corrupt_records,duplicate_key_ids"), ("PASS", "")]
     assert run.table(BRONZE).versions.count() == 1
     assert gold.details["row_counts"]["team_form"] == 1800
     assert run.catalog.read(MATCH_FEATURES.name).where("match_id = 'M0'").first().home_goals == 9
@@ -163,8 +184,10 @@ def test_the_catalog_describes_every_gold_column(spark, test_data):
     assert all(entry.table_comment and entry.column_comment for entry in entries)
     assert {(entry.layer, entry.environment) for entry in entries} == {("gold", "dev")}
     assert [entry[:2] for entry in entries if entry.is_time_key] == [("team_form", "match_date")]
-    keys = {(name, key) for name, spec in GOLD.items() for key in spec.keys}
+    keys = {(name, key) for name, (columns, _) in GOLD_TABLES.items() for key in columns}
     assert {entry[:2] for entry in entries if entry.is_key} == keys
+    tiers = {(name, tier) for name, (_, tier) in GOLD_TABLES.items()}
+    assert {(entry.dataset, entry.quality_tier) for entry in entries} == tiers
 
 
 def test_bronze_holds_exactly_the_lines_that_are_not_quarantined(spark, test_data):
@@ -179,3 +202,90 @@ def test_bronze_holds_exactly_the_lines_that_are_not_quarantined(spark, test_dat
     bronze = match_loads.match_bronze_ingest(spark, str(folder)).withColumns(as_text)
     assert_same_table(bronze.drop("batch_id").toArrow(), expected.to_arrow_table())
     assert bronze.select("batch_id").distinct().count() == 1
+
+
+def test_a_delivery_of_only_broken_lines_gives_an_empty_bronze_table(spark, run):
+    status = jobs.ingest_bronze(run, table(spark, "match_csv_lines", delivery([BROKEN_LINE])))
+    assert (status.rows_in, status.rows_out, run.catalog.read(BRONZE.name).count()) == (1, 0, 0)
+    assert tuples(run.catalog.read(QUARANTINE.name), "corrupt_record") == [(BROKEN_LINE,)]
+
+
+def test_a_match_keeps_one_feature_row_however_often_both_names_are_corrected(spark, run):
+    versions = []
+    for loaded, names in enumerate([("A", "B"), ("C", "D"), ("A", "B"), ("C", "D")]):
+        versions.append(match("M1", *names, loaded=loaded))
+        merging = next_run(run, refresh_mode="incremental")
+        bronze = table(spark, "match_records", versions)
+        jobs.refresh_gold_tables(merging, bronze, MATCH_FEATURES.tables)
+        assert tuples(jobs.read_view(run, MATCH_FEATURES), "home_team", "away_team") == [names]
+
+
+@pytest.fixture(scope="module")
+def revision(tmp_path_factory):
+    """Loaded matches, later versions, and each derived table's rows by key before and after."""
+    loaded = [*season(30), match("old", "X", "Y", on=-9000, tournament_name="Gone")]
+    loaded = [{**row, "ingested_at": LOADED - timedelta(1)} for row in loaded]
+    later = [
+        match("old", "X", "Y", 99, 0),
+        match("M1", "T1", "New", 4, 0, on=4000, stage_name="final"),
+        match("late", "T2", "T3", 1, 1, on=-5),
+        {**loaded[2], "ingested_at": LOADED},
+    ]
+    keys = {"match_silver_load": ["match_id"]} | {n: key for n, (key, _) in GOLD_TABLES.items()}
+    folder, states = tmp_path_factory.mktemp("revision"), []
+    for rows in (loaded, later):
+        add_file(folder, "match_records", rows)
+        states.append({})
+        for name, key in keys.items():
+            found = duck(folder).sql(sql.statement(name)).to_arrow_table()
+            compared = [c for c in found.column_names if c not in ("ingested_at", "batch_id")]
+            states[-1][name] = {
+                tuple(row[c] for c in key): row for row in found.select(compared).to_pylist()
+            }
+    return loaded, later, *states
+
+
+def assert_holds(run, name, rows):
+    expected = pa.Table.from_pylist(list(rows))
+    assert_same_table(run.catalog.read(name).select(expected.column_names).toArrow(), expected)
+
+
+def test_a_merge_lays_the_new_rows_over_the_old_in_every_gold_table(spark, run, revision):
+    loaded, later, before, after = revision
+    for rows in (loaded, loaded + later):
+        merging = next_run(run, refresh_mode="incremental")
+        jobs.refresh_gold_tables(merging, table(spark, "match_records", rows))
+    for name in GOLD_TABLES:
+        assert_holds(run, name, (before[name] | after[name]).values())
+
+
+def test_a_delivery_brings_every_table_up_to_date_once(spark, run, revision):
+    loaded, later, _, after = revision
+    deliveries.load_history(run, table(spark, "match_records", loaded))
+    lines = table(spark, "match_csv_lines", delivery([*map(csv_line, later), BROKEN_LINE]))
+    first, again = (deliveries.apply_delivery(next_run(run), lines) for _ in range(2))
+    assert (first.rows_in, again.rows_in, run.catalog.read(QUARANTINE.name).count()) == (4, 0, 1)
+    for name, rows in after.items():
+        spec = GOLD.get(name, SILVER)
+        assert_holds(run, spec.name, rows.values())
+        versions = run.table(spec).versions
+        assert parts_of(versions.get(3)) == parts_of(versions.get(2))
+    assert run.catalog.read(MATCH_FEATURES.name).count() == 31
+
+
+def test_a_delivery_reports_the_keys_that_it_changed(spark, tmp_path, revision):
+    loaded, later, before, after = revision
+    add_file(tmp_path, "match_records", loaded)
+    add_file(tmp_path, "match_csv_lines", delivery(map(csv_line, later)))
+    report = by_key(match_loads.match_delivery_apply(spark, str(tmp_path)), "dataset")
+    assert set(report) == set(after) and report["match_silver_load"][1:] == (1, 1, 1, 29)
+    for name, new in after.items():
+        old = before[name]
+        same = [old[key] == new[key] for key in old.keys() & new.keys()]
+        added, gone = len(new) - len(same), len(old) - len(same)
+        assert report[name][1:] == (added, same.count(False), gone, same.count(True))
+
+
+def test_the_rankings_view_scans_its_table_three_times_at_most(spark, test_data):
+    rankings = match_loads.team_rankings(spark, str(test_data / "sf0.001"))
+    assert rankings.collect() and plan_of(rankings).count("FileScan") <= 3

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import next_run, tuples
+from tests.support import files_read, next_run, tuples
 from touchline.session import report_frame
 from touchline.storage.catalog import TableSpec
-from touchline.storage.datasets import DuplicateKeyError
+from touchline.storage.datasets import DuplicateKeyError, parts_of
 from touchline.storage.files import FileStore
 from touchline.storage.versions import VersionLog
 
@@ -175,3 +176,35 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(run, frame):
     assert table.superseded_locations() == {table.versions.get(n).location for n in (1, 2, 3, 4)}
     reopened = next_run(run, schema=f"{run.config.schema}_new").keyed_table(SPEC)
     assert dict(reopened.read().collect()) == expected
+
+
+def test_an_upsert_rewrites_only_the_years_that_change(run, frame):
+    def rows(*triples):
+        dated = [(key, value, year and date(year, 6, 1)) for key, value, year in triples]
+        return frame(*dated, ddl="k string, v int, played date")
+
+    yearly = next_run(run, partition_years=1)
+    table = yearly.table(replace(SPEC, partition_date="played"))
+    same = [("a", 1, 1990), ("undated", 0, None)]
+    first = table.overwrite(rows(*same, ("b", 2, 1991), ("moved", 3, 1992), ("left", 4, 1993)))
+    incoming = rows(*same, ("b", 5, 1991), ("moved", 3, 1994))
+    second = table.upsert(incoming, ["k"])
+    shared = set(parts_of(first)) & set(parts_of(second))
+    assert {part.period for part in shared} == {0, 1990, 1993}
+    assert second.details["changes"] == {"inserted": 0, "updated": 2, "deleted": 0, "unchanged": 3}
+    assert tuples(run.catalog.read("scores"), "k", "v", "period_start") == [
+        ("a", 1, 1990),
+        ("b", 5, 1991),
+        ("left", 4, 1993),
+        ("moved", 3, 1994),
+        ("undated", 0, 0),
+    ]
+    assert files_read(run.catalog.read("scores").where("period_start = 1991")) == 1
+
+    assert parts_of(table.upsert(incoming, ["k"])) == parts_of(second)
+    assert table.upsert(incoming, ["k"], delete_missing=True).details["changes"]["deleted"] == 1
+    assert tuples(table.read()) == tuples(incoming)
+    assert table.upsert(rows(), ["k"], delete_missing=True).rows == 0
+    assert tuples(run.catalog.read("scores")) == tuples(table.read()) == []
+    table.restore(1)
+    assert tuples(run.catalog.read("scores").drop("period_start")) == tuples(table.read(1))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,9 +23,14 @@ from tests.support import (
     table,
     tuples,
 )
+from touchline.jobs.outcome import train_model
+from touchline.jobs.run import Run
+from touchline.model import dataset
+from touchline.model.forest import ForestSettings
 from touchline.plans.match.form import current_form
 from touchline.plans.match.perspectives import team_matches
 from touchline.plans.match.silver import current_matches
+from touchline.session import materialize
 from touchline.sources.tables import stream_table
 from touchline.storage.increments import AppendTable
 from touchline.streaming import cards, matches, requests
@@ -137,3 +144,45 @@ def test_late_requests_update_their_own_hour(run, feed):
     feed(*stream, [call(4, 59, two), call(1, 0, two)])
     live = run.catalog.read(requests.LIVE_USAGE.name)
     assert [row[2:] for row in tuples(live)] == [(2, 0, 4), (1, 1, 0), (1, 0, 2)]
+
+
+def test_a_stream_with_a_fresh_checkpoint_is_refused_after_one_batch(run, feed, monkeypatch):
+    stream = (matches.start_bronze_ingest, "match_csv_lines")
+    feed(*stream, delivery([csv_line(match("M1", "A", "B"))]))
+    folder = Run.folder
+    monkeypatch.setattr(Run, "folder", lambda *names: folder(*names).replace("/_check", "/_new"))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        feed(*stream, delivery([csv_line(match("M2", "A", "B"))], "b.csv"))
+    assert run.catalog.read(matches.LIVE_BRONZE.name).count() == 1
+
+
+def test_a_batch_of_one_match_reads_only_the_partitions_of_its_teams(spark, run, feed):
+    stream = (matches.start_team_form, "match_records")
+    first, second = season(120, teams=40), [match("new", "T1", "T2", 1, 0, on=99)]
+    feed(*stream, first)
+    results = run.catalog.read(f"{matches.FORM_RESULTS.name}_changes")
+    needed = {f"_bucket={row._bucket}" for row in results.where("team IN ('T1', 'T2')").collect()}
+    files = Path(run.folder("silver", matches.FORM_RESULTS.name)).glob("*/_bucket=*/*.parquet")
+    others = [file for file in files if file.parent.name not in needed]
+    assert len(others) > 10
+    for file in others:
+        # Corrupted for the test, so that reading the file would fail the batch.
+        file.write_bytes(b"not parquet")
+    feed(*stream, second)
+    everything = current_matches(table(spark, "match_records", first + second))
+    live = run.catalog.read(matches.LIVE_FORM.name)
+    assert tuples(live) == tuples(current_form(team_matches(everything)))
+
+
+def test_each_request_is_answered_once_across_a_stop(spark, run, feed, feed_and_crash):
+    played = current_matches(table(spark, "match_records", season(40)))
+    labelled = materialize(dataset.training_set(dataset.match_features(played)))
+    train_model(run, labelled, ForestSettings(trees=3))
+    payload = json.dumps({"dataframe_records": [dict.fromkeys(dataset.FEATURES, 1)]})
+    calls = [{"request_id": n, "requested_at": LOADED, "payload": payload} for n in range(6)]
+    stream = (requests.start_request_scoring, "scoring_requests")
+    feed(*stream, calls[:2])
+    feed_and_crash(*stream, calls[1:4])
+    feed(*stream, calls)
+    live = run.catalog.read(requests.LIVE_INFERENCE_LOG.name)
+    assert tuples(live, "request_id", "status") == [(n, "scored") for n in range(6)]

@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
 from touchline.config import ENVIRONMENTS, REFRESH_MODES, JobConfig
-from touchline.jobs import match, outcome, player, team
-from touchline.jobs.match_tables import GOLD
+from touchline.jobs import deliveries, match, outcome, player, team
+from touchline.jobs.match_tables import BRONZE, GOLD
 from touchline.jobs.run import Run, Stages, StageStatus, run_stages
 from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session
@@ -55,6 +55,15 @@ def _matches(args: argparse.Namespace) -> int:
     return _run_layers(run, match.stages(lambda: read_lines(run.spark, args.source)), args.only)
 
 
+def _deliver(args: argparse.Namespace) -> int:
+    """Add further match CSV files to those loaded, and bring silver and gold up to date."""
+    run = _run(args)
+    first_load = run.table(BRONZE)
+    if first_load.versions.count():
+        deliveries.start_history(run, first_load.read())
+    return _report([deliveries.apply_delivery(run, read_lines(run.spark, args.source))])
+
+
 def _teams(args: argparse.Namespace) -> int:
     """Take the team CSV sources through bronze, silver and gold."""
     return _run_layers(_run(args), team.stages(args.source, args.multiline), args.only)
@@ -62,12 +71,17 @@ def _teams(args: argparse.Namespace) -> int:
 
 def _players(args: argparse.Namespace) -> int:
     """Take the player CSV sources through bronze, silver and gold."""
-    return _run_layers(_run(args), player.stages(args.source, args.multiline), args.only)
+    run, stages = _run(args), player.stages(args.source, args.multiline)
+    if args.repair:
+        repairing = player.repairing_stages(run.reader("bronze"))
+        stages = {"player_bronze": stages["player_bronze"], **repairing}
+    return _run_layers(run, stages, args.only)
 
 
 def _train(args: argparse.Namespace) -> int:
     """Train the outcome model on the published match features and store a new version."""
-    return _report([outcome.train_model(_run(args))])
+    train = outcome.train_boosted_model if args.boosted else outcome.train_model
+    return _report([train(_run(args))])
 
 
 def _tune(args: argparse.Namespace) -> int:
@@ -82,6 +96,13 @@ def _score(args: argparse.Namespace) -> int:
     return _report([outcome.score_requests(run, calls, args.model_version)])
 
 
+def _drift(args: argparse.Namespace) -> int:
+    """Measure how far each day's logged requests lie from the model's training data."""
+    run = _run(args)
+    calls = read_table(run.spark, args.data_dir, "scoring_requests")
+    return _report([outcome.monitor_drift(run, calls)])
+
+
 def _stream(args: argparse.Namespace) -> int:
     """Keep a live table current from a source table."""
     run = _run(args)
@@ -130,7 +151,7 @@ def _run(args: argparse.Namespace) -> Run:
 
 
 def _run_layers(run: Run, stages: Stages, only: str | None) -> int:
-    chosen = {name: job for name, job in stages.items() if name.endswith(only or LAYERS)}
+    chosen = {name: job for name, job in stages.items() if name.endswith(only or "")}
     return _report(run_stages(run, chosen))
 
 
@@ -148,6 +169,8 @@ def _job_options() -> argparse.ArgumentParser:
     options.add_argument("--schema", default=JobConfig.schema, help="the environment is appended")
     options.add_argument("--refresh-mode", choices=REFRESH_MODES, default=JobConfig.refresh_mode)
     options.add_argument("--freshness-hours", type=int, default=JobConfig.freshness_hours)
+    options.add_argument("--partition-years", type=int, default=JobConfig.partition_years)
+    options.add_argument("--stream-buckets", type=int, default=JobConfig.stream_buckets)
     options.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     return options
 
@@ -172,7 +195,10 @@ def _parser() -> argparse.ArgumentParser:
         layered.add_argument("--only", choices=LAYERS, help="run just this layer")
         if command is not _matches:
             layered.add_argument("--multiline", action="store_true", help="fields hold line breaks")
-    add(_train)
+        if command is _players:
+            layered.add_argument("--repair", action="store_true", help="repair the events first")
+    add(_deliver).add_argument("source", help="folder of CSV files")
+    add(_train).add_argument("--boosted", action="store_true", help="boosted trees, not a forest")
     add(_tune)
 
     score, stream, query = add(_score), add(_stream), add(_query, job=False)
@@ -183,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")
-    for reading in (score, stream, query):
+    for reading in (score, add(_drift), stream, query):
         reading.add_argument("data_dir", help="folder of source tables, each <name>.parquet")
     for scoring in (score, stream):
         scoring.add_argument("--model-version", type=int, help="by default the latest")

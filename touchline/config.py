@@ -18,6 +18,8 @@ class JobConfig:
     catalog, schema: tables are published as `<catalog>.<schema>_<environment>.<table>`.
     refresh_mode: whether the match gold tables are replaced or merged by key.
     freshness_hours: how old a stage's source may be.
+    partition_years: the years per partition of the tables that have rows for every match.
+    stream_buckets: the hash partitions of the results that the form stream keeps.
     """
 
     root: str
@@ -26,6 +28,8 @@ class JobConfig:
     schema: str = "football"
     refresh_mode: str = "full"
     freshness_hours: int = FRESHNESS_HOURS
+    partition_years: int = 10
+    stream_buckets: int = 16
 
     def __post_init__(self) -> None:
         if self.environment not in ENVIRONMENTS:
@@ -34,3 +38,5 @@ class JobConfig:
             raise ValueError(f"refresh_mode must be one of {REFRESH_MODES}")
         if self.freshness_hours < 0:
             raise ValueError("freshness_hours must not be negative")
+        if min(self.partition_years, self.stream_buckets) < 1:
+            raise ValueError("partition_years and stream_buckets must be positive")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from touchline.plans.match.silver import current_matches
 from touchline.plans.match.views import VIEWS, View
 from touchline.session import materialize, report_frame, side_by_side, together
 from touchline.sources import match_lines
+from touchline.storage.datasets import PERIOD, STAMP, Dataset
 
 log = logging.getLogger(__name__)
 
@@ -49,23 +51,32 @@ def ingest_bronze(run: Run, lines: DataFrame) -> StageStatus:
     if bronze.versions.count() and match_lines.data_lines(lines).isEmpty():
         return run.finish("bronze", 0, 0, ["no_rows"])
 
-    # Each step parses the lines itself, which costs less than storing and rereading them parsed.
-    parsed = match_lines.parse_lines(lines)
-    drifted_files, profile, quarantined, ingested = together(
+    # The lines are parsed once. The well-formed ones land in the files that become the table.
+    location = bronze.versions.new_location()
+    rows = match_lines.landed_rows(match_lines.parse_lines(lines), run.run_id)
+    drifted_files, landed = together(
+        run.spark, lambda: _warn_of_drift(lines), lambda: _land(rows, location)
+    )
+    (profile, grade), quarantined = together(
         run.spark,
-        lambda: _warn_of_drift(lines),
-        lambda: _observe_profile("delivery", quality.delivery_profile(parsed)),
-        lambda: quarantine.overwrite(match_lines.quarantine_rows(parsed)),
-        lambda: bronze.overwrite(match_lines.bronze_rows(parsed, batch_id=run.run_id)),
+        lambda: observe_profile("bronze", quality.delivery_profile(landed)),
+        lambda: quarantine.overwrite(match_lines.quarantine_rows(landed)),
     )
+    typed = match_lines.well_formed(landed).select(*match_lines.BRONZE_COLUMNS)
+    if loaded := profile["total_rows"] - profile["corrupt_records"]:
+        bronze.adopt(f"{location}/malformed=false", typed.schema, loaded)
+    else:
+        bronze.overwrite(typed)
     return run.finish(
         "bronze",
         rows_in=profile["total_rows"],
-        rows_out=ingested.rows,
+        rows_out=loaded,
         violations=failed_checks(quality.bronze_contract(bronze.read())),
         quarantined=quarantined.rows,
         drifted_files=drifted_files,
         profile=profile,
+        overall_grade=grade.overall_grade,
+        reasons=grade.reasons,
     )
 
 
@@ -83,9 +94,9 @@ def load_silver(run: Run, bronze: DataFrame | None = None) -> StageStatus:
     if silver.versions.count() and bronze.isEmpty():
         return run.finish("silver", 0, 0, ["no_rows"])
 
-    profile, written = together(
+    (profile, grade), written = together(
         run.spark,
-        lambda: _observe_profile(BRONZE.name, quality.version_profile(bronze, run.now.date())),
+        lambda: observe_profile("silver", quality.version_profile(bronze, run.now.date())),
         lambda: silver.overwrite(run.stamped(current_matches(bronze))),
     )
     rows_in, rows_out = profile["total_rows"], written.rows
@@ -98,6 +109,8 @@ def load_silver(run: Run, bronze: DataFrame | None = None) -> StageStatus:
         duplicates_removed=profile["duplicate_match_ids"] - profile["null_match_id"],
         matches_left_out=rows_in - profile["duplicate_match_ids"] - rows_out,
         profile=profile,
+        overall_grade=grade.overall_grade,
+        reasons=grade.reasons,
     )
 
 
@@ -111,8 +124,7 @@ def publish_gold(run: Run) -> StageStatus:
         return run.finish("gold", violations=[f"stale_source: {age.staleness_hours}"])
 
     row_counts = _write_gold_tables(run, matches, GOLD, age.staleness_hours)
-    for view in VIEWS:
-        _create_view(run, view)
+    create_views(run)
     written = {name: run.catalog.read(name) for name in GOLD}
     return run.finish(
         "gold",
@@ -127,14 +139,14 @@ def publish_gold(run: Run) -> StageStatus:
 def refresh_gold_tables(run: Run, bronze: DataFrame, names: Collection[str] = GOLD) -> StageStatus:
     """Refresh some or all gold tables straight from bronze rows, without audits or views.
 
-    This is the short way to bring late and corrected matches in between full runs.
+    This is the short way to bring late and corrected matches in between full runs. The source is
+    as fresh as its last loaded valid match.
     """
-    age = run.check_freshness(BRONZE.name, bronze, "ingested_at")
+    matches = materialize(current_matches(bronze))
+    age = run.check_freshness(SILVER.name, matches, "ingested_at")
     if age.action == "fail":
         return run.finish("gold_tables", violations=[f"stale_source: {age.staleness_hours}"])
-    matches = current_matches(bronze)
-    shared = materialize(matches) if len(names) > 1 else matches
-    row_counts = _write_gold_tables(run, shared, names, age.staleness_hours)
+    row_counts = _write_gold_tables(run, matches, names, age.staleness_hours)
     return run.finish("gold_tables", rows_out=sum(row_counts.values()), row_counts=row_counts)
 
 
@@ -148,7 +160,7 @@ def publish_tournament_hosts(run: Run, bronze: DataFrame) -> StageStatus:
 def publish_view(run: Run, matches: DataFrame, view: View) -> None:
     """Publish a single view, together with just the gold tables that it reads."""
     _write_gold_tables(run, matches, view.tables)
-    _create_view(run, view)
+    create_views(run, [view])
 
 
 def read_view(run: Run, view: View) -> DataFrame:
@@ -156,10 +168,44 @@ def read_view(run: Run, view: View) -> DataFrame:
     if not run.catalog.has(view.name):
         for name in view.tables:
             run.table(GOLD[name]).publish()
-        _create_view(run, view)
+        create_views(run, [view])
     return run.catalog.read(view.name)
 
 
+def create_views(run: Run, views: Iterable[View] = VIEWS) -> None:
+    """Create or replace views over the published gold tables."""
+    for view in views:
+        tables = {name: run.catalog.qualify(name) for name in view.tables}
+        run.catalog.create_view(view.name, view.query.format(**tables), view.comment)
+
+
+def observe_profile(layer: str, profile: DataFrame) -> tuple[dict[str, int], quality.Grade]:
+    """A layer's counts by metric, and its overall grade. Metrics that don't pass are logged."""
+    metrics = profile.collect()
+    log.info("%s has matches from %s to %s", layer, metrics[0].min_date, metrics[0].max_date)
+    flaws = [f"{m.metric}={m.observed} ({m.status})" for m in metrics if m.status != "PASS"]
+    if flaws:
+        log.warning("Profile of %s: %s", layer, ", ".join(flaws))
+    return {row.metric: row.observed for row in metrics}, quality.overall_grade(layer, metrics)
+
+
+def gold_history(run: Run) -> DataFrame:
+    """Every stored version of every gold table, with the run that wrote it. No rows are read."""
+    entries = []
+    for name, spec in GOLD.items():
+        for age, version in enumerate(run.table(spec).versions.newest_first()):
+            tags = version.details["tags"]
+            made_by = tags["run_id"], datetime.fromisoformat(tags["run_time"]), tags["refresh_mode"]
+            staleness = tags.get("source_staleness_hours")
+            entries.append([name, version.number, *made_by, version.rows, staleness, age == 0])
+    return report_frame(
+        run.spark,
+        entries,
+        "dataset string, version int, run_id string, run_time timestamp, refresh_mode string,"
+        " row_count bigint, source_staleness_hours double, is_current boolean",
+    )
+
+
 def gold_dictionary(run: Run) -> DataFrame:
     """What the catalog says about each column of the published gold tables, timestamps aside."""
     entries = []
@@ -170,7 +216,7 @@ def gold_dictionary(run: Run) -> DataFrame:
         keys = properties.get("keys", "").split(",")
         labels = [properties.get(name) for name in ("layer", "environment", "quality_tier")]
         comment = run.catalog.comment_of(table)
-        for column in run.catalog.read(table).drop("processed_at").schema:
+        for column in run.catalog.read(table).drop(STAMP, PERIOD).schema:
             roles = [column.name in keys, column.name == properties.get("time_key")]
             entries.append(
                 [table, column.name, *roles, *labels, comment, column.metadata.get("comment")]
@@ -196,15 +242,27 @@ def _write_gold_tables(
         table = run.table(GOLD[name], source_staleness_hours=staleness_hours)
         rows = run.stamped(GOLD_PLANS[name](matches))
         if run.config.refresh_mode == "incremental":
-            return name, table.upsert(rows, GOLD[name].keys).rows
+            restamp = _renamed_matches(table) if name == "team_form" else None
+            return name, table.upsert(rows, GOLD[name].keys, restamp=restamp).rows
         return name, table.overwrite(rows, merge_schema=True).rows
 
     return dict(side_by_side(run.spark, refresh, names))
 
 
-def _create_view(run: Run, view: View) -> None:
-    tables = {name: run.catalog.qualify(name) for name in view.tables}
-    run.catalog.create_view(view.name, view.query.format(**tables), view.comment)
+def _renamed_matches(team_form: Dataset) -> DataFrame | None:
+    """The matches that have form rows under more than two names.
+
+    Their current rows get a new stamp even if they haven't changed, because that is how the
+    `match_features` view tells them from the outdated ones.
+    """
+    if not team_form.versions.count():
+        return None
+    return team_form.read().groupBy("match_id").count().where("count > 2").drop("count")
+
+
+def _land(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.partitionBy("malformed").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _warn_of_drift(lines: DataFrame) -> int:
@@ -214,13 +272,3 @@ def _warn_of_drift(lines: DataFrame) -> int:
     if files:
         log.warning("%d files have an unexpected header, among them %s", files, example)
     return files
-
-
-def _observe_profile(source: str, profile: DataFrame) -> dict[str, int]:
-    """A profile's counts by metric. Those that don't pass are logged."""
-    metrics = profile.collect()
-    log.info("%s has matches from %s to %s", source, metrics[0].min_date, metrics[0].max_date)
-    flaws = [f"{m.metric}={m.observed} ({m.status})" for m in metrics if m.status != "PASS"]
-    if flaws:
-        log.warning("Profile of %s: %s", source, ", ".join(flaws))
-    return {row.metric: row.observed for row in metrics}

@@ -34,6 +34,7 @@ GLOSSARY = {
     "ingested_at": "When this version of the match was delivered.",
     "batch_id": "The load that brought this version of the match.",
     "row_hash": "MD5 of the source values, for telling changed rows from resent ones.",
+    "period_start": "First year of the partition that holds the match; filter on it to read less.",
     "processed_at": "Start of the run that computed the row.",
     "match_id": "Identifier of the match.",
     "match_date": "Day of the match.",
@@ -109,9 +110,11 @@ def _gold(
     keys: Sequence[str],
     columns: dict[str, str],
     time_key: str | None = None,
+    partition_date: str | None = None,
 ) -> TableSpec:
     properties = _properties(quality_tier, source_table=_SILVER_NAME)
-    return TableSpec(name, "gold", comment, keys, time_key, GLOSSARY | columns, properties)
+    described = GLOSSARY | columns
+    return TableSpec(name, "gold", comment, keys, time_key, described, properties, partition_date)
 
 
 _GOLD_SPECS = (
@@ -166,6 +169,7 @@ _GOLD_SPECS = (
         "Each team's form going into each of its matches, never including that match.",
         keys=["team", "match_id"],
         time_key="match_date",
+        partition_date="match_date",
         columns={
             "opponent": "Name of the other team.",
             "is_home": "Whether the team was the home side.",
@@ -224,6 +228,7 @@ _GOLD_SPECS = (
         "ml_feature",
         "Favourite and underdog of every match by career win rate, and whether the underdog won.",
         keys=["match_id"],
+        partition_date="match_date",
         columns={
             "favorite": "The team with the higher career win rate; the home team on a tie.",
             "underdog": "The team that isn't the favourite.",
@@ -278,4 +283,5 @@ SILVER = TableSpec(
         "decided_by_penalties": "Whether there was a shoot-out.",
     },
     properties=_properties("cleansed", source_table=BRONZE.name, downstream=",".join(GOLD)),
+    partition_date="match_date",
 )

@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame
 
 from touchline.jobs.csv_ingest import ingest_sources
 from touchline.jobs.run import Run, Stages, StageStatus, failed_checks
-from touchline.operators.checks import Check, min_rows, no_nulls, none_where, unique, verify
+from touchline.operators.checks import (
+    Check,
+    control_totals,
+    min_rows,
+    no_nulls,
+    none_where,
+    unique,
+    verify,
+)
 from touchline.operators.stacking import stack_labelled
-from touchline.plans.player import attributes, leaders, totals
-from touchline.session import materialize, side_by_side, together
+from touchline.plans.player import attributes, leaders, repair, totals
+from touchline.session import materialize, report_frame, side_by_side, together
 from touchline.sources.tables import TableReader
 from touchline.storage.catalog import TableSpec
 
@@ -42,6 +50,14 @@ ALL_TIME = {
 }
 MATCHES = "matches_with_year"
 GATE_REPORT = "player_gate_report"
+EVENT_QUARANTINE = "event_quarantine"
+# The figure whose sum reconciles the silver datasets of each event table.
+CONTROL_FIGURES = {
+    "goals": "num_goals",
+    "bookings": "num_bookings",
+    "substitutions": "times_subbed_on",
+    "penalty_kicks": "penalty_shootout_goals",
+}
 
 
 def _spec(name: str, layer: str, comment: str, keys: Sequence[str] = ()) -> TableSpec:
@@ -91,11 +107,43 @@ def stages(folder: str, multiline: bool = False) -> Stages:
     }
 
 
+def repairing_stages(sources: TableReader) -> Stages:
+    """The stages that take typed but faulty events through repair, silver and gold."""
+
+    def repaired(run: Run) -> TableReader:
+        events = run.reader("repaired")
+        return lambda name: events(name) if name in totals.EVENT_KINDS else sources(name)
+
+    return {
+        "player_repair": partial(repair_events, sources=sources),
+        "player_silver": lambda run: load_silver(run, repaired(run)),
+        "player_gold": partial(publish_gold, bronze=sources),
+    }
+
+
 def ingest_bronze(run: Run, folder: str, multiline: bool = False) -> StageStatus:
     """Store the eight CSV sources of the player analysis as typed bronze datasets."""
     return ingest_sources(run, "player_bronze", folder, SOURCES, multiline)
 
 
+def repair_events(run: Run, sources: TableReader) -> StageStatus:
+    """Replace the four repaired event datasets, and the quarantine of events that lack a key."""
+    events = {kind: sources(kind) for kind in totals.EVENT_KINDS}
+    names = materialize(repair.player_names(events.values(), sources("players")))
+    outputs = {kind: repair.repaired_events(rows, names) for kind, rows in events.items()}
+    rejected = {kind: repair.quarantined_events(rows) for kind, rows in events.items()}
+    outputs[EVENT_QUARANTINE] = stack_labelled(rejected, "dataset")
+
+    def store(name: str) -> tuple[str, int]:
+        return name, run.dataset("repaired", name).overwrite(outputs[name]).rows
+
+    row_counts = dict(side_by_side(run.spark, store, outputs))
+    quarantined, kept = row_counts.pop(EVENT_QUARANTINE), sum(row_counts.values())
+    return run.finish(
+        "player_repair", kept + quarantined, kept, row_counts=row_counts, quarantined=quarantined
+    )
+
+
 def load_silver(run: Run, bronze: TableReader | None = None) -> StageStatus:
     """Store the nine silver datasets, and publish them only if the quality gate passes.
 
@@ -187,3 +235,34 @@ def publish_gold(run: Run, bronze: TableReader | None = None) -> StageStatus:
 
     row_counts = dict(side_by_side(run.spark, publish, outputs))
     return run.finish("player_gold", rows_out=sum(row_counts.values()), row_counts=row_counts)
+
+
+def run_report(run: Run, published: bool) -> DataFrame:
+    """The rows, a control total and the failed gate checks of each stored player dataset.
+
+    The gold tables have no figures unless the run `published` them.
+    """
+    gate = run.reader("silver")(GATE_REPORT)
+    failures = dict(gate.where("NOT passed").groupBy("df_name").count().collect())
+    datasets = {
+        names[kind]: ("silver", names[kind], figure)
+        for kind, figure in CONTROL_FIGURES.items()
+        for names in (ALL_TIME, PER_TOURNAMENT)
+    }
+    datasets["top_scorers"] = ("gold", TOP_SCORERS.name, "num_goals")
+    datasets["career_summary"] = ("gold", CAREERS.name, "career_bookings")
+
+    def measure(label: str) -> tuple:
+        layer, name, figure = datasets[label]
+        if layer == "gold" and not published:
+            return label, layer, None, None, None, published
+        figures = control_totals(run.reader(layer)(name), figure).first()
+        failed = failures.get(name, 0) if layer == "silver" else None
+        return label, layer, *figures, failed, published
+
+    return report_frame(
+        run.spark,
+        side_by_side(run.spark, measure, datasets),
+        "dataset string, stage string, row_count bigint, control_total bigint, failed_checks int,"
+        " published boolean",
+    )

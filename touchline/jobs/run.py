@@ -84,15 +84,18 @@ class Run:
 
     def table(self, spec: TableSpec, **tags: Any) -> Table:
         """A stored dataset that is published in the catalog."""
-        return Table(self.catalog, spec, self.folder(spec.layer, spec.name), self._tags() | tags)
+        folder = self.folder(spec.layer, spec.name)
+        return Table(self.catalog, spec, folder, self._tags() | tags, self.config.partition_years)
 
     def append_table(self, spec: TableSpec, schema: StructType | None = None) -> AppendTable:
         """A published table that only grows. A new one needs its `schema`."""
-        return AppendTable(self.catalog, spec, self.folder(spec.layer, spec.name), schema)
+        folder = self.folder(spec.layer, spec.name)
+        return AppendTable(self.catalog, spec, folder, schema, self.config.stream_buckets)
 
     def keyed_table(self, spec: TableSpec, schema: StructType | None = None) -> KeyedTable:
         """A published table that a stream upserts into. A new one needs its `schema`."""
-        return KeyedTable(self.catalog, spec, self.folder(spec.layer, spec.name), schema)
+        folder = self.folder(spec.layer, spec.name)
+        return KeyedTable(self.catalog, spec, folder, schema, self.config.stream_buckets)
 
     def reader(self, layer: str) -> TableReader:
         """A function from the name of one of the layer's datasets to its current rows."""
@@ -145,7 +148,8 @@ class Run:
         return VersionLog(self.spark, self.folder("status", stage))
 
     def _tags(self) -> dict[str, Any]:
-        return {"run_id": self.run_id, "refresh_mode": self.config.refresh_mode}
+        mode = self.config.refresh_mode
+        return {"run_id": self.run_id, "run_time": self.now.isoformat(), "refresh_mode": mode}
 
 
 Stages = Mapping[str, Callable[[Run], StageStatus]]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchline.functions import first_match, flag, named
 from touchline.operators.checks import Check, grade, min_rows, no_nulls, none_where, unique, verify
@@ -65,9 +66,25 @@ _GOLD_RULES = {
     "team_form": [none_where("leakage", "team_match_number = 1 AND form_5_wins IS NOT NULL")],
     "team_performance": [none_where("win_rate_range", "win_rate NOT BETWEEN 0 AND 100")],
 }
+# The grade that a layer's profile gets if any of these metrics is above 0.
+CRITICAL_METRICS = {
+    "bronze": ("WARN", ("corrupt_records", "duplicate_key_ids")),
+    "silver": ("FAIL", ("future_dates", "negative_goals")),
+}
 _DATE_RANGE = {"min_date": "min(match_date)", "max_date": "max(match_date)"}
 
 
+class Grade(NamedTuple):
+    """A profile summed up. `reasons` lists the metrics that decided the grade."""
+
+    total_rows: int
+    passed_checks: int
+    warned_checks: int
+    failed_checks: int
+    overall_grade: str
+    reasons: str
+
+
 def delivery_profile(parsed: DataFrame) -> DataFrame:
     """Grade parsed lines before loading: corrupt lines, repeated keys and critical nulls."""
     checks = [
@@ -96,6 +113,17 @@ def version_profile(records: DataFrame, run_date: date) -> DataFrame:
     return grade(with_result(standardize(records)), checks, _DATE_RANGE)
 
 
+def overall_grade(layer: str, profile: Sequence[Row]) -> Grade:
+    """Grade a layer by its critical metrics alone, except that one without rows fails."""
+    observed = {row.metric: row.observed for row in profile}
+    grade, critical = CRITICAL_METRICS[layer]
+    reasons = sorted(metric for metric in critical if observed[metric])
+    if not observed["total_rows"]:
+        grade, reasons = "FAIL", ["total_rows"]
+    counts = (sum(row.status == status for row in profile) for status in ("PASS", "WARN", "FAIL"))
+    return Grade(observed["total_rows"], *counts, grade if reasons else "PASS", ",".join(reasons))
+
+
 def bronze_contract(records: DataFrame) -> DataFrame:
     """Check that the bronze table is large enough, keyed, traceable and of plausible dates."""
     missing = set(REQUIRED_BRONZE_COLUMNS) - set(records.columns)

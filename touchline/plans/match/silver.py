@@ -20,13 +20,13 @@ IS_VALID = f"""coalesce(
 LINK_COLUMNS = ("tournament_id", "home_team_id", "away_team_id", "winning_side")
 
 
-def standardize(records: DataFrame) -> DataFrame:
+def standardize(records: DataFrame, sequence: str | None = None) -> DataFrame:
     """Every bronze row under the silver column names, with spaces trimmed from its text.
 
-    `sequence` orders versions loaded at the same instant: by their delivered line where that is
-    known, and otherwise by the sender's row number.
+    `sequence` orders versions loaded at the same instant. By default that is their delivered
+    line where it is known, and otherwise the sender's row number.
     """
-    sequence = "line_id" if "line_id" in records.columns else "key_id"
+    sequence = sequence or ("line_id" if "line_id" in records.columns else "key_id")
     return records.selectExpr(
         "trim(match_id) AS match_id",
         "trim(tournament_id) AS tournament_id",
@@ -91,12 +91,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return with_result(newest.drop("sequence"))
 
 
-def current_matches(records: DataFrame) -> DataFrame:
+def current_matches(records: DataFrame, sequence: str | None = None) -> DataFrame:
     """The silver rows: each match's latest version, provided that it is valid.
 
     A valid match has an id, a date, two different teams and plausible scores. Validity is judged
     after picking the version, so a broken correction withdraws a match instead of reviving the
     version it was meant to replace.
     """
-    identified = standardize(records).where("match_id IS NOT NULL")
+    identified = standardize(records, sequence).where("match_id IS NOT NULL")
     return latest_versions(identified).where(IS_VALID)

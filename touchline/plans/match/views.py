@@ -34,12 +34,13 @@ class View:
 
 
 # A match's two form rows are folded by one aggregation, which spares a second scan and a
-# self-join. The null-safe join lets Spark split a hot pair, as in `operators.lookup`.
+# self-join. A merge keeps the rows of corrected team names, so only the pairing written last
+# counts. The null-safe join lets Spark split a hot pair, as in `operators.lookup`.
 MATCH_FEATURES = View(
     "match_features",
     "One row per match with both teams' form going into it and the pair's all-time record.",
     """
-    WITH sides AS (
+    WITH pairings AS (
         SELECT match_id, match_date, tournament_name, stage_name,
                if(is_home, team, opponent) AS home_team,
                if(is_home, opponent, team) AS away_team,
@@ -52,11 +53,17 @@ MATCH_FEATURES = View(
                max(if(is_home, NULL, form_5_avg_goals_scored)) AS away_form_5_avg_goals,
                max(if(is_home, NULL, days_since_last_match)) AS away_days_rest,
                max(if(is_home, goals_scored, NULL)) AS home_goals,
-               max(if(is_home, NULL, goals_scored)) AS away_goals
-        FROM {team_form}
+               max(if(is_home, NULL, goals_scored)) AS away_goals,
+               max(processed_at) AS written_at
+        FROM (SELECT /*+ REPARTITION(match_id) */ * FROM {team_form})
         GROUP BY ALL
+    ), sides AS (
+        SELECT *,
+               row_number() OVER (PARTITION BY match_id ORDER BY written_at DESC, home_team) AS age
+        FROM pairings
+        WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
     )
-    SELECT sides.* EXCEPT (home_goals, away_goals),
+    SELECT sides.* EXCEPT (home_goals, away_goals, written_at, age),
            pairs.total_meetings,
            pairs.team_1_wins AS h2h_team1_wins,
            pairs.team_2_wins AS h2h_team2_wins,
@@ -68,12 +75,13 @@ MATCH_FEATURES = View(
     LEFT JOIN {head_to_head} AS pairs
         ON pairs.team_1 <=> least(home_team, away_team)
         AND pairs.team_2 <=> greatest(home_team, away_team)
-    WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
+    WHERE age = 1
     """,
 )
 
 # A plain rank() would sort all teams in one task. Here the teams are counted per score, and the
 # scores ranked within bands about 3% wide. Only the totals of the under 1,400 bands meet.
+# Both ranks are looked up in the very same plan, so that Spark computes it once.
 TEAM_RANKINGS = View(
     "team_rankings",
     f"Teams with at least {MIN_RANKED_MATCHES} matches, ranked by win rate and by goals scored.",
@@ -99,12 +107,15 @@ TEAM_RANKINGS = View(
                1 + ahead + sum(tied) OVER (PARTITION BY measure, band ORDER BY score DESC) - tied
                    AS place
         FROM levels JOIN bands USING (measure, band)
+    ), ladder AS (
+        SELECT score, map_from_entries(collect_list(struct(measure, int(place)))) AS place
+        FROM places
+        GROUP BY score
     )
-    SELECT teams.*, int(by_wins.place) AS win_rate_rank, int(by_goals.place) AS goals_rank
+    SELECT teams.*, by_wins.place['wins'] AS win_rate_rank, by_goals.place['goals'] AS goals_rank
     FROM teams
-    LEFT JOIN places AS by_wins ON by_wins.measure = 'wins' AND by_wins.score = win_rate
-    LEFT JOIN places AS by_goals
-        ON by_goals.measure = 'goals' AND by_goals.score = total_goals_scored
+    LEFT JOIN ladder AS by_wins ON by_wins.score <=> win_rate
+    LEFT JOIN ladder AS by_goals ON by_goals.score <=> total_goals_scored
     """,
 )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions import named, ratio, rows_of, text
 from touchline.operators.ranking import Rank, top_ranked, with_ranks
-from touchline.plans.player.attributes import PLAYER_NAME
+from touchline.plans.player.attributes import PLAYER_NAME, tournament_positions, with_position
 from touchline.plans.player.totals import PLAYER, with_matches_played
 from touchline.session import materialize
 
@@ -22,9 +22,16 @@ LEADERBOARDS = {
 _IDENTIFIED = "player_id IS NOT NULL AND tournament_id IS NOT NULL"
 
 
-def top_scorers(scorers: DataFrame, places: int = 5) -> DataFrame:
-    """Each tournament's best scorers, given stored per-tournament goals with positions."""
-    return top_ranked(scorers, ["num_goals"], places, within=["tournament_id"]).selectExpr(
+def top_scorers(scorers: DataFrame, places: int = 5, squads: DataFrame | None = None) -> DataFrame:
+    """Each tournament's best scorers, given stored per-tournament goals.
+
+    If those have no positions, pass the `squads`: only the players who made the list are then
+    looked up in them.
+    """
+    best = top_ranked(scorers, ["num_goals"], places, within=["tournament_id"])
+    if squads is not None:
+        best = with_position(best, tournament_positions(squads))
+    return best.selectExpr(
         "tournament_id",
         "rank",
         "player_id",

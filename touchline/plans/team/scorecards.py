@@ -1,6 +1,6 @@
 """Team scorecards for scoring, discipline, tactics and shoot-outs, built from flagged events.
 
-`matches_played` always means the matches in which the team had an event of that kind. Where it
+`matches_played` usually means the matches in which the team had an event of that kind. Where it
 is 0, because no event names its match, the ratio, the score and their ranks are null.
 """
 
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions import first_match, named, ratio
 from touchline.operators.latest import first_per_key, latest_per_key
+from touchline.operators.lookup import lookup
 from touchline.operators.ranking import Rank
 from touchline.operators.scorecard import graded, scorecard, weighted_score
 from touchline.operators.stacking import stack
+from touchline.plans.match.perspectives import team_matches
+from touchline.plans.match.records import MIN_RANKED_MATCHES
+from touchline.plans.team.flags import EARLY_GOAL_MINUTE
 
 ALL_TIME = ("team_name", "team_code")
 PER_YEAR = ("team_id", "team_name", "team_code", "year")
@@ -56,18 +60,37 @@ def goals_ranking(goals: DataFrame) -> DataFrame:
     return scorecard(goals, ALL_TIME, {"total_goals": "count(*)"}, {}, leaders)
 
 
-def goal_efficiency(goals: DataFrame) -> DataFrame:
-    """All teams ranked by goals per match, with how many were early, penalties or own goals."""
-    measures = {
-        "total_goals": "count(*)",
-        "matches_played": _MATCHES_PLAYED,
-        "early_goals": "sum(is_early_goal)",
-        "penalty_goals": "count_if(penalty = 1)",
-        "own_goals": "count_if(own_goal = 1)",
+def goal_efficiency(
+    goals: DataFrame, matches: DataFrame, min_matches: int = MIN_RANKED_MATCHES
+) -> DataFrame:
+    """Teams ranked by goals per match, with how many were early, penalties or own goals.
+
+    Here every silver match counts, goalless ones too, provided that its tournament has goal data.
+    Teams with fewer than `min_matches` of them are left out. Repeated goal rows count once.
+    """
+    kinds = {
+        "total_goals": "true",
+        "early_goals": f"minute_regulation <= {EARLY_GOAL_MINUTE}",
+        "penalty_goals": "penalty = 1",
+        "own_goals": "own_goal = 1",
     }
+    scored = (
+        goals.select("key_id", "match_id", "team_id", *named(**kinds))
+        .distinct()
+        .groupBy("match_id", "team_id")
+        .agg(*named(**{kind: f"count_if({kind})" for kind in kinds}))
+    )
+    covered = lookup(matches, goals.select("tournament_id").distinct(), ["tournament_id"], "semi")
+    played = (
+        lookup(team_matches(covered), scored, ["match_id", "team_id"])
+        .groupBy(*named(team_name="team"), "team_code")
+        .agg(*named(matches_played="count(*)", **{k: f"coalesce(sum({k}), 0)" for k in kinds}))
+        .where(f"matches_played >= {min_matches}")
+    )
+    measures = {name: f"sum({name})" for name in ["total_goals", "matches_played", *kinds]}
     derived = {"goals_per_match": ratio("total_goals", "matches_played")}
     leaders = {"is_most_efficient_team": Rank("rank", "goals_per_match", dense=True)}
-    return scorecard(goals, ALL_TIME, measures, derived, leaders)
+    return scorecard(played, ALL_TIME, measures, derived, leaders)
 
 
 def top_team_per_year(goals: DataFrame) -> DataFrame:

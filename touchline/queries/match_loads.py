@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions import text
+from touchline.jobs import deliveries
 from touchline.jobs import match as jobs
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER, TOURNAMENT_HOSTS
 from touchline.jobs.run import Run, run_stages
@@ -16,6 +17,7 @@ from touchline.queries.inputs import run_with_features, run_with_view, silver_ma
 from touchline.session import report_frame
 from touchline.sources.match_lines import parse_lines, quarantine_rows
 from touchline.sources.tables import read_table
+from touchline.storage.datasets import PERIOD, STAMP
 
 # The column whose sum reconciles each gold table and view.
 CONTROL_COLUMNS = {
@@ -52,7 +54,7 @@ def match_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver table from the match versions, and return one clean row per match."""
     run = Run.scratch(spark)
     jobs.load_silver(run, read_table(spark, data_dir, "match_records"))
-    return run.catalog.read(SILVER.name).drop(*LINK_COLUMNS, "processed_at")
+    return run.catalog.read(SILVER.name).drop(*LINK_COLUMNS, STAMP, PERIOD)
 
 
 def match_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,21 @@ def match_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_delivery_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered lines to the loaded matches, and count the changes in silver and gold."""
+    first = Run.scratch(spark)
+    deliveries.load_history(first, read_table(spark, data_dir, "match_records"))
+    lines = read_table(spark, data_dir, "match_csv_lines")
+    changes = deliveries.apply_delivery(Run(spark, first.config), lines).details["changes"]
+    # Each table goes by the name of the query that returns it.
+    changes[match_silver_load.__name__] = changes.pop(SILVER.name)
+    return report_frame(
+        spark,
+        [(name, *counts.values()) for name, counts in changes.items()],
+        "dataset string, inserted bigint, updated bigint, deleted bigint, unchanged bigint",
+    )
+
+
 def tournament_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the host country, size and field of teams of each tournament."""
     run = Run.scratch(spark)

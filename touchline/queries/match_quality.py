@@ -7,12 +7,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs.match import GOLD_PLANS
+from touchline.jobs.match import GOLD_PLANS, observe_profile
+from touchline.jobs.run import Run
 from touchline.plans.freshness import freshness
 from touchline.plans.match import quality
 from touchline.plans.match.silver import latest_versions, standardize
 from touchline.queries.inputs import silver_matches
-from touchline.session import materialize
+from touchline.session import materialize, report_frame, side_by_side
 from touchline.sources.match_lines import header_drift, parse_lines
 from touchline.sources.tables import read_table, table_path
 
@@ -42,6 +43,24 @@ def silver_quality_profile(
     return quality.version_profile(read_table(spark, data_dir, "match_records"), run_date)
 
 
+def quality_overall_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overall grade each for the bronze and the silver profile, as in their status records."""
+    run = Run.scratch(spark)
+    profiles = {"bronze": bronze_quality_profile, "silver": silver_quality_profile}
+
+    def audit(layer: str) -> tuple:
+        _, grade = observe_profile(layer, profiles[layer](spark, data_dir))
+        run.finish(f"{layer}_profile", rows_in=grade.total_rows, **grade._asdict())
+        return layer, *grade
+
+    return report_frame(
+        spark,
+        side_by_side(spark, audit, profiles),
+        "layer string, total_rows bigint, passed_checks int, warned_checks int, failed_checks int,"
+        " overall_grade string, reasons string",
+    )
+
+
 def bronze_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarantees that the bronze table, with the columns it really has, owes to silver."""
     return quality.bronze_contract(spark.read.parquet(table_path(data_dir, "match_records")))

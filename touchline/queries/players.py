@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import player as jobs
-from touchline.jobs.run import Run
-from touchline.operators.stacking import stack_labelled
+from touchline.jobs.run import Run, run_stages
+from touchline.operators.stacking import stack, stack_labelled
 from touchline.plans.player import attributes, leaders, totals
 from touchline.plans.player.totals import EVENT_KINDS, PLAYER
 from touchline.session import materialize
@@ -78,7 +78,7 @@ def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five scorers of each tournament, ties included."""
     tables = table_reader(spark, data_dir)
     scorers = totals.per_tournament(tables("goals"), "goals")
-    return leaders.top_scorers(materialize(_with_position(scorers, tables)))
+    return leaders.top_scorers(materialize(scorers), squads=tables("squads"))
 
 
 def all_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,25 @@ def player_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.catalog.read(jobs.CAREERS.name)
 
 
+def player_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events with one name per player, quarantine keyless ones, and list them all."""
+    run = Run.scratch(spark)
+    jobs.repair_events(run, table_reader(spark, data_dir))
+    stored = run.reader("repaired")
+    repaired = stack_labelled({kind: stored(kind) for kind in EVENT_KINDS}, "dataset")
+    return stack([repaired, stored(jobs.EVENT_QUARANTINE)]).select(
+        *("dataset", "key_id", "player_id", "tournament_id"),
+        *("team_name", "family_name", "given_name", "status"),
+    )
+
+
+def player_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the events, publish silver and gold if the gate passes, and report every dataset."""
+    run = Run.scratch(spark)
+    statuses = run_stages(run, jobs.repairing_stages(table_reader(spark, data_dir)))
+    return jobs.run_report(run, published=all(status.succeeded for status in statuses))
+
+
 def _per_tournament(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     tables = table_reader(spark, data_dir)
     return _with_position(_with_gender(totals.per_tournament(tables(kind), kind), tables), tables)

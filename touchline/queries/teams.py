@@ -9,6 +9,7 @@ from touchline.jobs.run import Run
 from touchline.operators.checks import control_totals
 from touchline.operators.stacking import stack_labelled
 from touchline.plans.team import flags, scorecards
+from touchline.queries.inputs import silver_matches
 from touchline.sources.tables import read_table, table_reader
 
 # The column whose sum reconciles each published scorecard.
@@ -49,8 +50,9 @@ def team_goals_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_goal_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams ranked by goals per match in which they scored, with the kinds of their goals."""
-    return scorecards.goal_efficiency(goal_flags(spark, data_dir))
+    """Teams with five matches or more ranked by goals per match, with the kinds of their goals."""
+    goals = read_table(spark, data_dir, "goals")
+    return scorecards.goal_efficiency(goals, silver_matches(spark, data_dir))
 
 
 def team_top_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

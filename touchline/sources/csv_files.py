@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.functions import named
+from touchline.operators.history import History
 from touchline.operators.lookup import lookup
 from touchline.session import materialize
 
@@ -25,10 +26,11 @@ def read_csv(
     """Typed rows of CSV files that start with a header. Nothing is trimmed; empty means null.
 
     Fields bind by position, so reading fails on any file whose header doesn't list the schema's
-    columns in order. Set `multiline` if quoted fields may hold line breaks; Spark then can't
-    split a file between tasks.
+    columns in order, on a line with too few or too many fields, and on a value that doesn't parse.
+    Set `multiline` if quoted fields may hold line breaks; Spark then can't split a file between
+    tasks.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, mode="FAILFAST")
     return reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
 
 
@@ -51,15 +53,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     blocks = raw.groupBy("source_file", "block").agg(
-        *named(lines="count(*)", last_serial="max(serial)")
+        *named(lines="count(*)", last_serial="max(serial)", delivery="0")
     )
-    ends = blocks.select(
+    in_order = History.of(materialize(blocks), ["delivery"], ["source_file", "block"])
+    ends = in_order.running({"earlier_lines": "lines"}).rows.select(
         "source_file",
         "block",
         "last_serial",
         *named(
             last_line_no="sum(lines) OVER (PARTITION BY source_file ORDER BY block)",
-            last_line_id="sum(lines) OVER (ORDER BY source_file, block)",
+            last_line_id="earlier_lines + lines",
         ),
     )
     return lookup(raw, ends, ["source_file", "block"]).selectExpr(

@@ -8,12 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from touchline.functions import first_match, named, text
 from touchline.sources.csv_files import CSV_DIALECT
-from touchline.sources.schemas import MATCH_FILE
+from touchline.sources.schemas import MATCH_FILE, SCHEMAS
 
 MATCH_COLUMNS = tuple(MATCH_FILE.names)
+BRONZE_COLUMNS = ("line_id", *MATCH_COLUMNS, "ingested_at", "source_file", "batch_id", "row_hash")
+# Loaded match versions, with the line that they came from if they were delivered as one.
+HISTORY_SCHEMA = (
+    StructType(list(SCHEMAS["match_records"]))
+    .add("line_id", LongType())
+    .add("row_hash", StringType())
+)
 
 _FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 # Spark's CSV parser aborts the whole job on a line with more fields than this.
@@ -50,23 +58,30 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT malformed")
 
 
-def bronze_rows(parsed: DataFrame, batch_id: str) -> DataFrame:
-    """The well-formed lines, untouched, with their lineage and a hash of their values.
+def landed_rows(parsed: DataFrame, batch_id: str) -> DataFrame:
+    """Parsed lines in the form in which they are stored: with their lineage, a hash of their
+    values, and their text only if they are malformed.
 
     In the hash a null is empty text and keeps its place, so rows that differ only in which
     field is missing hash differently.
     """
     values = ", ".join(f"coalesce(string({column}), '')" for column in MATCH_COLUMNS)
-    return well_formed(parsed).selectExpr(
-        "line_id",
-        *MATCH_COLUMNS,
-        "delivered_at AS ingested_at",
-        "source_file",
-        f"{text(batch_id)} AS batch_id",
-        f"md5(concat_ws('|', {values})) AS row_hash",
+    return parsed.select(
+        *("line_id", "source_file", "line_no", "malformed", *MATCH_COLUMNS),
+        *named(
+            ingested_at="delivered_at",
+            batch_id=text(batch_id),
+            row_hash=f"md5(concat_ws('|', {values}))",
+            line_text="if(malformed, line_text, NULL)",
+        ),
     )
 
 
+def bronze_rows(parsed: DataFrame, batch_id: str) -> DataFrame:
+    """The well-formed lines, untouched, with their lineage and hash."""
+    return well_formed(landed_rows(parsed, batch_id)).select(*BRONZE_COLUMNS)
+
+
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """The malformed lines, unchanged and traceable to their place in their file."""
     return parsed.where("malformed").selectExpr(

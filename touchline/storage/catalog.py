@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from touchline.functions import identifier, text
-from touchline.storage.datasets import Dataset, schema_of
+from touchline.storage.datasets import PERIOD, Dataset, Part, parts_of, schema_of
 from touchline.storage.versions import Version
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What the catalog says about a table. `columns` maps column names to descriptions."""
+    """What the catalog says about a table. `columns` maps column names to descriptions.
+
+    A table is partitioned by periods of the date column `partition_date`, if it names one. A table
+    that grows by batch is partitioned by a hash of the column `bucket_key`, if it names one.
+    """
 
     name: str
     layer: str
@@ -25,6 +29,8 @@ class TableSpec:
     time_key: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
+    partition_date: str | None = None
+    bucket_key: str | None = None
 
     def all_properties(self) -> dict[str, str]:
         """The layer and the keys as table properties, together with the free ones."""
@@ -45,6 +51,7 @@ class Namespace:
     ):
         self.spark = spark
         self.name = identifier(catalog, schema)
+        self._catalog, self._schema = catalog, schema
         self._location = location
         self._properties = dict(properties)
 
@@ -86,26 +93,28 @@ class Namespace:
         schema: StructType,
         location: str,
         tags: Mapping[str, Any] | None = None,
-        partitioned_by: str | None = None,
+        partitioned_by: str = "",
     ) -> None:
         """Point an external table at a Parquet folder, creating schema and table if missing.
 
         An existing table switches over in one catalog update. Only if columns were removed or
         retyped is its definition dropped and made anew, with the properties it had.
+        `partitioned_by` declares further columns that partition it.
         """
         table = self.qualify(spec.name)
+        partition_columns = StructType.fromDDL(partitioned_by).names if partitioned_by else []
         properties = self._properties | spec.all_properties() | dict(tags or {})
         if self.has(spec.name):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table")
-            known = self.spark.table(table).schema
+            known = self.spark.table(table).drop(*partition_columns).schema
             if known.simpleString() == StructType(schema.fields[: len(known)]).simpleString():
                 self._switch(spec, known, schema, location, properties)
                 return
             properties = self.properties_of(spec.name) | properties
             self.spark.sql(f"DROP TABLE {table}")
 
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {text(self._location)}")
+        self._create_schema()
         partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
         self.spark.sql(
             f"CREATE TABLE {table} ({_columns(schema.fields, spec)}) USING parquet {partitioning} "
@@ -113,6 +122,51 @@ class Namespace:
             f"TBLPROPERTIES ({_assignments(properties)})"
         )
 
+    def register_periods(
+        self,
+        spec: TableSpec,
+        schema: StructType,
+        folder: str,
+        parts: Sequence[Part],
+        tags: Mapping[str, Any],
+    ) -> None:
+        """Publish the given folders, one per period, all at once.
+
+        A catalog can't move several partitions in one update. So every folder ever written is a
+        partition of a table in the schema `<schema>_files`, and readers get a view that selects
+        the current ones. Filters on the period column prune partitions through it.
+        """
+        files = Namespace(self.spark, self._catalog, f"{self._schema}_files", self._location, {})
+        files.register(spec, schema, folder, partitioned_by=f"{PERIOD} int, _write string")
+        table, view = files.qualify(spec.name), self.qualify(spec.name)
+        places = {part: (part.period, text(part.location.split("/")[-2])) for part in parts}
+        partitions = " ".join(
+            f"PARTITION ({PERIOD} = {period}, _write = {write}) LOCATION {text(part.location)}"
+            for part, (period, write) in places.items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+
+        properties = self._properties | spec.all_properties() | dict(tags)
+        if self.has(spec.name):
+            earlier = self.properties_of(spec.name).items()
+            properties = {k: v for k, v in earlier if not k.startswith("view.")} | properties
+            if self.spark.catalog.getTable(view).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {view}")
+        names = [*schema.names, PERIOD]
+        current = (f"{PERIOD} = {period} AND _write = {write}" for period, write in places.values())
+        self._create_schema()
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} "
+            f"({', '.join(identifier(name) + _comment(name, spec) for name in names)}) "
+            f"COMMENT {text(spec.comment)} TBLPROPERTIES ({_assignments(properties)}) "
+            f"AS SELECT {', '.join(map(identifier, names))} FROM {table} "
+            f"WHERE {' OR '.join(current) or 'false'}"
+        )
+
+    def _create_schema(self) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {text(self._location)}")
+
     def _switch(
         self,
         spec: TableSpec,
@@ -142,8 +196,11 @@ class Table(Dataset):
         spec: TableSpec,
         folder: str,
         tags: Mapping[str, Any] | None = None,
+        partition_years: int = 1,
     ):
-        super().__init__(namespace.spark, folder, tags)
+        first_year = f"year({spec.partition_date}) div {partition_years} * {partition_years}"
+        period = f"int(coalesce({first_year}, 0))" if spec.partition_date else None
+        super().__init__(namespace.spark, folder, tags, period)
         self._namespace = namespace
         self._spec = spec
 
@@ -152,18 +209,25 @@ class Table(Dataset):
         self._committed(self.versions.get())
 
     def _committed(self, version: Version) -> None:
-        tags = version.summary()
-        self._namespace.register(self._spec, schema_of(version), version.location, tags)
+        spec, schema, tags = self._spec, schema_of(version), version.summary()
+        if version.location:
+            self._namespace.register(spec, schema, version.location, tags)
+        else:
+            folder = self.versions.folder
+            self._namespace.register_periods(spec, schema, folder, parts_of(version), tags)
 
 
 def _columns(fields: Sequence[StructField], spec: TableSpec) -> str:
     return ", ".join(
-        f"{identifier(column.name)} {column.dataType.simpleString()}"
-        + (f" COMMENT {text(spec.columns[column.name])}" if column.name in spec.columns else "")
+        f"{identifier(column.name)} {column.dataType.simpleString()}{_comment(column.name, spec)}"
         for column in fields
     )
 
 
+def _comment(column: str, spec: TableSpec) -> str:
+    return f" COMMENT {text(spec.columns[column])}" if column in spec.columns else ""
+
+
 def _assignments(properties: Mapping[str, Any]) -> str:
     return ", ".join(
         f"{text(name)} = {text('' if value is None else value)}"

@@ -2,39 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions import text
+from touchline.functions import identifier, named, text
+from touchline.operators.changes import row_changes
+from touchline.operators.lookup import lookup
 from touchline.operators.stacking import stack
+from touchline.session import materialize
 from touchline.storage.versions import Version, VersionLog
 
+# When a row was last written. A row that differs in nothing else is not written again.
+STAMP = "processed_at"
+# The partition column of datasets that are stored by period.
+PERIOD = "period_start"
+
 
 class DuplicateKeyError(ValueError):
     """Rows to be merged into a dataset repeat a key, so the outcome would be ambiguous."""
 
 
+class Part(NamedTuple):
+    """A folder with the rows of one period, or with all rows if `period` is None."""
+
+    period: int | None
+    location: str
+    rows: int
+
+
 class Dataset:
     """A folder of Parquet snapshots, of which the last committed one is current.
 
     Spark's own overwrite mode deletes the old files before the new ones exist. Here a failed or
     stopped write leaves the current rows in place, and running readers are never disturbed.
     `tags` are recorded with every version that this object writes.
+
+    With `period`, a non-null integer expression of few values, the rows are partitioned by it,
+    and an upsert shares the partitions that it doesn't change with the version before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tags: Mapping[str, Any] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tags: Mapping[str, Any] | None = None,
+        period: str | None = None,
+    ):
         self.spark = spark
         self.versions = VersionLog(spark, folder)
         self._tags = dict(tags or {})
+        self._period = period
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
         stored = self.versions.get(version)
-        return self.spark.read.schema(schema_of(stored)).parquet(stored.location)
+        return self._read(parts_of(stored), schema_of(stored))
 
     def read_history(self) -> DataFrame:
         """The rows of all versions, each led by its version, operation and the run that made it."""
@@ -58,52 +85,98 @@ class Dataset:
         """
         current = self.versions.latest() if merge_schema else None
         schema = merged_schema(schema_of(current), rows.schema) if current else rows.schema
-        location = self.versions.new_location()
-        return self._commit("full", location, schema, add_files(self.spark, rows, location))
+        return self._commit("full", self._write(rows, self._period), schema, period=self._period)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Version:
-        """Merge `rows` in: replace rows with the same key, insert the others, keep the rest.
+    def adopt(self, location: str, schema: StructType, rows: int) -> Version:
+        """Replace all rows by the columns `schema` of files that are already in their place."""
+        return self._commit("full", [Part(None, location, rows)], schema)
 
-        Null key values match each other. The first write to a dataset is a full one.
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete_missing: bool = False,
+        lineage: Collection[str] = (),
+        restamp: DataFrame | None = None,
+    ) -> Version:
+        """Merge `rows` in: replace rows with the same key and insert the others.
+
+        Stored rows whose key isn't among them stay, unless `delete_missing` is set. Null key
+        values match each other. Only periods in which a row appears, differs or disappears are
+        rewritten, and the first write to a dataset is a full one.
+
+        The version's `changes` count the keys; one that differs only in `lineage` columns is
+        written but counts as unchanged. So do rows that match a row of `restamp`, which has some
+        of the key columns.
         """
         current = self.versions.latest()
-        schema = merged_schema(schema_of(current), rows.schema) if current else rows.schema
-        location = self.versions.new_location()
-        # Stored first, the incoming rows are computed once and only their keys are read again.
-        rows.write.parquet(location)
-        incoming = self.spark.read.schema(schema).parquet(location).select(*keys)
-        _require_unique(incoming)
         if current is None:
-            return self._commit("full", location, schema, incoming.count())
+            return self._create(rows, keys)
+        schema, parts = merged_schema(schema_of(current), rows.schema), parts_of(current)
+        period = current.details.get("period")
+        sides = [self._read(parts, schema), conformed(rows, schema)]
+        if period:
+            sides = [side.withColumn(PERIOD, F.expr(period)) for side in sides]
+        compared = row_changes(*sides, keys, lineage, ignored=[STAMP])
+        changes = materialize(_to_apply(compared, keys, bool(period), delete_missing, restamp))
 
-        same_key = F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys))
-        stored = self.read(current.number).alias("stored")
-        untouched = stored.join(incoming.alias("incoming"), same_key, "anti")
-        row_count = add_files(self.spark, untouched, location)
-        return self._commit("incremental", location, schema, row_count, based_on=current)
+        counts, touched = Counter(), set()
+        for change, periods, count in changes.groupBy("change", "periods").count().collect():
+            counts[change] += count
+            touched.update(periods)
+        if counts["repeated"]:
+            example = changes.where("change = 'repeated'").select(*keys).first()
+            raise DuplicateKeyError(f"Incoming rows repeat the key {example.asDict()}")
+        if touched:
+            old = self._read((part for part in parts if part.period in touched), schema)
+            kept = lookup(old, changes.select(*keys), keys, how="anti", match_nulls=True)
+            merged = kept.unionByName(changes.where("new IS NOT NULL").select("new.*").drop(PERIOD))
+            parts = [part for part in parts if part.period not in touched]
+            parts += self._write(merged, period)
+        tally = _tally(current.rows, counts)
+        return self._commit("incremental", parts, schema, current, period=period, changes=tally)
 
     def restore(self, version: int) -> Version:
         """Make an earlier version current again, as a new version that shares its files."""
         old = self.versions.get(version)
-        return self._commit("restore", old.location, schema_of(old), old.rows, old.details["tags"])
+        inherited = {"period": old.details.get("period"), "tags": old.details["tags"]}
+        return self._commit("restore", parts_of(old), schema_of(old), **inherited)
 
     def superseded_locations(self, keep: int) -> set[str]:
-        """Snapshot folders that none of the last `keep` versions uses, for a retention policy."""
+        """Folders that none of the last `keep` versions uses, for a retention policy."""
         if keep < 1:
             raise ValueError("The current version must be kept")
-        locations = [version.location for version in self.versions.newest_first()]
-        return set(locations[keep:]) - set(locations[:keep])
+        used = [{part.location for part in parts_of(v)} for v in self.versions.newest_first()]
+        return set().union(*used[keep:]).difference(*used[:keep])
+
+    def _create(self, rows: DataFrame, keys: Sequence[str]) -> Version:
+        parts = self._write(rows, self._period)
+        _require_unique(self._read(parts, rows.schema).select(*keys))
+        tally = _tally(0, Counter(inserted=sum(part.rows for part in parts)))
+        return self._commit("full", parts, rows.schema, period=self._period, changes=tally)
+
+    def _read(self, parts: Iterable[Part], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(part.location for part in parts))
+
+    def _write(self, rows: DataFrame, period: str | None) -> list[Part]:
+        location = self.versions.new_location()
+        if period is None:
+            return [Part(None, location, add_files(self.spark, rows, location))]
+        sizes = add_partitions(rows.withColumn(PERIOD, F.expr(period)), location, PERIOD)
+        return [Part(value, f"{location}/{PERIOD}={value}", size) for value, size in sizes.items()]
 
     def _commit(
         self,
         operation: str,
-        location: str,
+        parts: Sequence[Part],
         schema: StructType,
-        rows: int,
-        inherited_tags: Mapping[str, Any] | None = None,
         based_on: Version | None = None,
+        **details: Any,
     ) -> Version:
-        details = {"schema": schema.jsonValue(), "tags": {**(inherited_tags or {}), **self._tags}}
+        tags = details.get("tags", {}) | self._tags
+        details |= {"schema": schema.jsonValue(), "parts": parts, "tags": tags}
+        location = None if details.get("period") else parts[0].location
+        rows = sum(part.rows for part in parts)
         version = self.versions.commit(operation, location, rows, based_on, **details)
         self._committed(version)
         return version
@@ -117,6 +190,25 @@ def schema_of(version: Version) -> StructType:
     return StructType.fromJson(version.details["schema"])
 
 
+def parts_of(version: Version) -> list[Part]:
+    """The folders that hold a dataset's rows at that version."""
+    parts = version.details.get("parts", [(None, version.location, version.rows)])
+    return [Part(*part) for part in parts]
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with exactly the schema's columns; those that they lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            identifier(field.name)
+            if field.name in present
+            else f"CAST(NULL AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
+            for field in schema
+        )
+    )
+
+
 def merged_schema(old: StructType, new: StructType) -> StructType:
     """The old columns followed by the new ones. A column may not change its type."""
     for field in new:
@@ -131,6 +223,36 @@ def add_files(spark: SparkSession, rows: DataFrame, location: str) -> int:
     return spark.read.schema(rows.schema).parquet(location).count()
 
 
+def add_partitions(rows: DataFrame, location: str, column: str) -> dict[int, int]:
+    """Write `rows` partitioned by an integer column, and return the size of each partition."""
+    rows.write.partitionBy(column).parquet(location)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return dict(sorted(written.groupBy(column).count().collect()))
+
+
+def _to_apply(
+    compared: DataFrame,
+    keys: Sequence[str],
+    by_period: bool,
+    delete_missing: bool,
+    restamp: DataFrame | None,
+) -> DataFrame:
+    """The `row_changes` that call for a write, each with the `periods` of its old and new row."""
+    wanted = "change <> 'unchanged'"
+    if restamp is not None:
+        compared = lookup(compared, restamp.withColumn("restamp", F.lit(True)), restamp.columns)
+        wanted += " OR restamp"
+    if not delete_missing:
+        compared = compared.where("new IS NOT NULL")
+    periods = f"array(old.{PERIOD}, new.{PERIOD})" if by_period else "array(int(NULL))"
+    return compared.where(wanted).select(*keys, "change", "new", *named(periods=periods))
+
+
+def _tally(rows_before: int, counts: Counter) -> dict[str, int]:
+    changed = {change: counts[change] for change in ("inserted", "updated", "deleted")}
+    return changed | {"unchanged": rows_before - counts["updated"] - counts["deleted"]}
+
+
 def _require_unique(keys: DataFrame) -> None:
     repeated = keys.groupBy(*keys.columns).agg(F.expr("count(*) AS _rows")).where("_rows > 1")
     example = repeated.drop("_rows").first()

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions import identifier, text
 from touchline.storage.catalog import Namespace, TableSpec
-from touchline.storage.datasets import add_files, schema_of
+from touchline.storage.datasets import add_files, add_partitions, schema_of
 from touchline.storage.versions import Version, VersionLog
 
 # A keyed table is rewritten whole once its pending changes reach this share of its rows, or this
@@ -18,59 +19,93 @@ from touchline.storage.versions import Version, VersionLog
 COMPACT_AT_SHARE = 0.25
 COMPACT_AT_BATCHES = 100
 
+# Spark sets this property on the thread of a micro-batch. The id is kept in the checkpoint.
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 
 class AppendTable:
-    """A table with one partition, numbered in the column `_increment`, per committed write.
+    """A table partitioned by `_increment`, the number of a committed write, and by `_bucket`.
 
-    `schema` may be left out when opening a table that has been written to.
+    That is a hash of the spec's `bucket_key` into `buckets` values, or 0 if it has none. A table
+    that has been written to keeps its number of buckets, and `schema` may then be left out.
     """
 
     def __init__(
-        self, namespace: Namespace, spec: TableSpec, folder: str, schema: StructType | None = None
+        self,
+        namespace: Namespace,
+        spec: TableSpec,
+        folder: str,
+        schema: StructType | None = None,
+        buckets: int = 1,
     ):
         self._namespace = namespace
         self._spec = spec
         self.name = namespace.qualify(spec.name)
         self.versions = VersionLog(namespace.spark, folder)
         self.schema = schema or schema_of(self.versions.get())
-        partitioned = StructType([*self.schema, StructField("_increment", IntegerType())])
-        namespace.register(spec, partitioned, self.versions.folder, partitioned_by="_increment")
+        latest = self.versions.latest()
+        self._buckets = latest.details["bucket_count"] if latest else buckets
+        partitioning = "_increment int, _bucket int"
+        namespace.register(spec, self.schema, self.versions.folder, partitioned_by=partitioning)
         # The catalog may be new, or the last writer may have stopped right after a commit.
-        attached = namespace.spark.sql(f"SHOW PARTITIONS {self.name}").count()
-        self._attach(map(self.versions.get, range(attached + 1, self.versions.count() + 1)))
+        partitions = namespace.spark.sql(f"SHOW PARTITIONS {self.name}")
+        attached = partitions.selectExpr("max(int(regexp_substr(partition, '[0-9]+')))").first()[0]
+        self._attach(map(self.versions.get, range((attached or 0) + 1, self.versions.count() + 1)))
 
     def read(self) -> DataFrame:
         """All rows written so far."""
-        return self._namespace.read(self._spec.name).drop("_increment")
+        return self._namespace.read(self._spec.name).drop("_increment", "_bucket")
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch of the table's one stream, unless it is replayed after a restart."""
+        """Add a micro-batch of the table's one stream, unless it is replayed after a restart.
+
+        A stream with another checkpoint numbers its batches anew, and so is refused.
+        """
         latest = self.versions.latest()
         last_batch = latest.details["batch_id"] if latest else -1
+        if batch_id < last_batch or (latest and latest.details["stream_id"] != self._stream_id()):
+            raise RuntimeError(
+                f"{self.name} is at batch {last_batch} of stream {latest.details['stream_id']} but"
+                f" was sent batch {batch_id} of {self._stream_id()}: it has lost its checkpoint"
+            )
         if batch_id > last_batch:
             self.append(rows, batch_id)
-        elif batch_id == last_batch:
+        else:
             # A stateful stream saves its state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(
-                f"{self.name} is at batch {last_batch} but was sent batch {batch_id}:"
-                " the stream has lost its checkpoint"
-            )
 
     def append(self, rows: DataFrame, batch_id: int = -1, operation: str = "append") -> Version:
         """Add rows, which become visible all at once."""
         location = self.versions.new_location()
-        count = add_files(self._namespace.spark, rows, location)
-        details = {"batch_id": batch_id, "schema": self.schema.jsonValue()}
-        version = self.versions.commit(operation, location, count, **details)
+        if self._spec.bucket_key:
+            bucket = F.pmod(F.xxhash64(self._spec.bucket_key), F.lit(self._buckets)).cast("int")
+            dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+            sizes = add_partitions(dealt, location, "_bucket")
+        else:
+            sizes = {0: add_files(self._namespace.spark, rows, location)}
+        version = self.versions.commit(
+            operation,
+            location,
+            sum(sizes.values()),
+            batch_id=batch_id,
+            stream_id=self._stream_id(),
+            schema=self.schema.jsonValue(),
+            bucket_count=self._buckets,
+            buckets=list(sizes),
+        )
         self._attach([version])
         return version
 
+    def _stream_id(self) -> str | None:
+        return self._namespace.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+
     def _attach(self, versions: Iterable[Version]) -> None:
+        subfolder = "/_bucket={}" if self._spec.bucket_key else ""
         partitions = " ".join(
-            f"PARTITION (_increment = {version.number}) LOCATION {text(version.location)}"
+            f"PARTITION (_increment = {version.number}, _bucket = {bucket})"
+            f" LOCATION {text(version.location + subfolder.format(bucket))}"
             for version in versions
+            for bucket in version.details["buckets"]
         )
         if partitions:
             self._namespace.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
@@ -85,29 +120,36 @@ class KeyedTable:
     """
 
     def __init__(
-        self, namespace: Namespace, spec: TableSpec, folder: str, schema: StructType | None = None
+        self,
+        namespace: Namespace,
+        spec: TableSpec,
+        folder: str,
+        schema: StructType | None = None,
+        buckets: int = 1,
     ):
         self._namespace = namespace
         self._spec = spec
         log_spec = replace(spec, name=f"{spec.name}_changes", keys=(), layer="changes")
-        self._log = AppendTable(namespace, log_spec, folder, schema)
+        self._log = AppendTable(namespace, log_spec, folder, schema, buckets)
         self._columns = ", ".join(identifier(c) for c in self._log.schema.names if c != "removed")
         self.versions = self._log.versions
         self._replace_view()
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        return self._namespace.spark.sql(self._query(self._increments(before_batch)))
+    def read(
+        self, before_batch: int | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they stood before a batch, of all or some buckets."""
+        return self._namespace.spark.sql(self._query(self._increments(before_batch), buckets))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The stored changes of a committed batch."""
-        stored = next(
-            version
-            for version in self.versions.newest_first()
-            if version.operation == "append" and version.details["batch_id"] == batch_id
-        )
-        changes = self._namespace.spark.table(self._log.name)
-        return changes.where(f"_increment = {stored.number}").drop("_increment")
+        stored = self._namespace.spark.table(self._log.name)
+        batch = stored.where(f"_increment = {self._appended(batch_id).number}")
+        return batch.drop("_increment", "_bucket")
+
+    def changed_buckets(self, batch_id: int) -> list[int]:
+        """The buckets that a committed batch wrote to."""
+        return self._appended(batch_id).details["buckets"]
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch that holds each key at most once. Replaying it changes nothing."""
@@ -134,15 +176,25 @@ class KeyedTable:
                     break
         return found[::-1]
 
-    def _query(self, increments: list[Version]) -> str:
+    def _appended(self, batch_id: int) -> Version:
+        return next(
+            version
+            for version in self.versions.newest_first()
+            if version.operation == "append" and version.details["batch_id"] == batch_id
+        )
+
+    def _query(self, increments: list[Version], buckets: Sequence[int] | None = None) -> str:
+        listed = ", ".join(map(str, buckets or ["NULL"]))
+        pruning = "true" if buckets is None else f"_bucket IN ({listed})"
+        log = f"SELECT * FROM {self._log.name} WHERE {pruning}"
         first, last = (increments[0].number, increments[-1].number) if increments else (0, 0)
-        base = f"SELECT * FROM {self._log.name} WHERE _increment = {first} AND NOT removed"
+        base = f"{log} AND _increment = {first} AND NOT removed"
         if first == last:
             return f"SELECT {self._columns} FROM ({base})"
         keys = self._spec.keys
         return f"""
             WITH pending AS (
-                SELECT * FROM {self._log.name} WHERE _increment > {first} AND _increment <= {last}
+                {log} AND _increment > {first} AND _increment <= {last}
             ), aged AS (
                 SELECT *,
                        row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY _increment DESC)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions import named
 from touchline.jobs.match_tables import BRONZE, QUARANTINE, SILVER
 from touchline.jobs.run import Run
+from touchline.operators.latest import first_per_key
 from touchline.operators.lookup import lookup
 from touchline.operators.stacking import stack
 from touchline.plans.match.form import current_form
@@ -22,7 +24,14 @@ from touchline.streaming.runner import start, start_upserts
 LIVE_BRONZE = replace(BRONZE, name="matches_bronze_live", properties={"quality_tier": "raw"})
 LIVE_QUARANTINE = replace(QUARANTINE, name="matches_quarantine_live")
 LIVE_SILVER = replace(SILVER, name="matches_silver_live", properties={"quality_tier": "cleansed"})
-FORM_RESULTS = replace(LIVE_SILVER, name="team_form_live_results")
+FORM_PAIRINGS = replace(LIVE_SILVER, name="team_form_live_matches", bucket_key="match_id")
+FORM_RESULTS = TableSpec(
+    "team_form_live_results",
+    "silver",
+    "Each team's result in each of its matches.",
+    keys=["team", "match_id"],
+    bucket_key="team",
+)
 LIVE_FORM = TableSpec(
     "team_form_live", "gold", "Each team's form after its latest match.", keys=["team"]
 )
@@ -35,8 +44,13 @@ def start_bronze_ingest(run: Run, lines: DataFrame, interval: str | None = None)
     quarantine = run.append_table(LIVE_QUARANTINE, quarantine_rows(parsed).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bronze.append_once(bronze_rows(batch, f"{run.run_id}-{batch_id}"), batch_id)
-        quarantine.append_once(quarantine_rows(batch), batch_id)
+        # Kept for the second write, so that each line is parsed once.
+        batch.persist()
+        try:
+            bronze.append_once(bronze_rows(batch, f"{run.run_id}-{batch_id}"), batch_id)
+            quarantine.append_once(quarantine_rows(batch), batch_id)
+        finally:
+            batch.unpersist()
 
     return start(run, LIVE_BRONZE, parsed, write_batch, interval)
 
@@ -87,26 +101,37 @@ def start_team_form(run: Run, records: DataFrame, interval: str | None = None) -
     """Keep each team's current form up to date as results and corrections arrive.
 
     A withdrawn match lets an older one back into a team's form, so the last few matches aren't
-    state enough. All results are kept in a table instead, and each batch recomputes only the
-    teams that its matches name now or named before.
+    state enough. All results are kept in two tables instead: one partitioned by match, which says
+    whom a corrected match named before, and one by team. A batch reads only the partitions of its
+    own matches and teams.
     """
     versions = standardize(records).drop("stadium_name", "city_name", "country_name", "batch_id")
     changes = match_changes(versions).select(*RESULT_COLUMNS, "removed")
-    results = run.keyed_table(FORM_RESULTS, changes.schema)
+    pairings = run.keyed_table(FORM_PAIRINGS, changes.schema)
+    results = run.keyed_table(FORM_RESULTS, _results(pairings.read(), removed=False).schema)
     form = run.keyed_table(LIVE_FORM, _form_changes(results.read(), results.read()).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        results.upsert(batch, batch_id)
-        arrived = results.changes(batch_id)
-        replaced = results.read(before_batch=batch_id).join(arrived, "match_id", "semi")
-        touched = stack([arrived.where("NOT removed"), replaced])
-        form.upsert(_form_changes(touched, results.read()), batch_id)
+        pairings.upsert(batch, batch_id)
+        arrived = pairings.changes(batch_id)
+        before = pairings.read(batch_id, pairings.changed_buckets(batch_id))
+        old = _results(before.join(arrived, "match_id", "semi"), removed=True)
+        new = _results(arrived.where("NOT removed"), removed=False)
+        changed = first_per_key(stack([old, new]), FORM_RESULTS.keys, [F.asc("removed")])
+        results.upsert(changed, batch_id)
+        nearby = results.read(buckets=results.changed_buckets(batch_id))
+        form.upsert(_form_changes(results.changes(batch_id), nearby), batch_id)
 
     return start(run, LIVE_FORM, changes, write_batch, interval)
 
 
-def _form_changes(touched: DataFrame, matches: DataFrame) -> DataFrame:
-    """The form of every team in the `touched` matches; `removed` if it has no match left."""
-    teams = team_matches(touched).select("team").distinct()
-    form = current_form(lookup(team_matches(matches), teams, ["team"], how="semi"))
+def _results(matches: DataFrame, removed: bool) -> DataFrame:
+    sides = team_matches(matches).select("team", "match_id", "match_date", "result", "points")
+    return sides.withColumn("removed", F.lit(removed))
+
+
+def _form_changes(touched: DataFrame, results: DataFrame) -> DataFrame:
+    """The form of every team in the `touched` results; `removed` if it has no result left."""
+    teams = touched.select("team").distinct()
+    form = current_form(lookup(results, teams, ["team"], how="semi"))
     return teams.join(form, "team", "left").select("*", *named(removed="total_matches IS NULL"))
