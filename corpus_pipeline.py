@@ -14,7 +14,7 @@ from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.language_id import keep_identified, learn_languages
 from touchline.llm.near_duplicates import drop_near_duplicates
 from touchline.llm.packing import pack_sequences, packed_pieces
-from touchline.llm.secret_scan import redact_secrets
+from touchline.llm.secret_scan import PLACEHOLDER, redact_secrets
 from touchline.llm.tables import SEQUENCE_END_ID, corpus_tokenization, read_corpus_table
 from touchline.session import materialize
 
@@ -42,8 +42,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount `n_chars`. No row goes; null stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a placeholder, and recount `n_chars` of the texts that have one.
+
+    No row goes, and all others, those with a null text too, stay as they are.
+    """
+    recounted = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redact_secrets(docs).withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
