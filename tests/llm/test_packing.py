@@ -80,6 +80,13 @@ def test_odd_rows_are_packed_whole_whatever_the_layout(spark):
     assert placed == Counter(tokens)
 
 
+def test_sequence_ids_stay_unique_when_partitions_share_a_task(spark, monkeypatch):
+    monkeypatch.setattr("touchline.llm.packing.PARTITION_DOCUMENTS", 3)
+    sequences = pack_sequences(documents(spark, ["text"] * 12), corpus_tokenization(1))
+    numbers = [row.sequence_id for row in sequences.coalesce(1).collect()]
+    assert len(set(numbers)) == len(numbers) > 1
+
+
 @pytest.mark.parametrize(("texts", "stored"), [([], []), (["a b c"], [4]), (["a b"], [2048])])
 def test_only_a_power_of_two_goes_unpadded(spark, texts, stored):
     sequences = pack_sequences(documents(spark, texts), corpus_tokenization(1)).collect()

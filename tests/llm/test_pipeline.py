@@ -50,5 +50,6 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path):
         "decontamination": 12,
         "secret_scan": 12,
     }
-    assert kept["secret_scan"].where("NOT n_chars <=> length(text)").isEmpty()
+    recounted = kept["secret_scan"].where("n_chars IS NOT NULL").collect()
+    assert [(row.doc_id, row.n_chars - len(row.text)) for row in recounted] == [(30, 0)] * 2
     assert packed.where("start = 0").count() == 12

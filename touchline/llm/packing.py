@@ -15,12 +15,11 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +92,10 @@ def pack_sequences(
     """
 
     def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
-        for pool in _pools(tokenization.documents(blocks), packing.pool_tokens):
+        if (opening := next(blocks, None)) is None:
+            return
+        sequence_ids = count(opening["part"][0].as_py() << 32)
+        for pool in _pools(tokenization.documents(chain([opening], blocks)), packing.pool_tokens):
             plan = balance([len(ids) for _, ids in pool], packing)
             for first in range(0, len(plan), SEQUENCES_PER_BATCH):
                 some = plan[first : first + SEQUENCES_PER_BATCH]
@@ -104,7 +105,8 @@ def pack_sequences(
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     partitions = max(math.ceil(rows.count() / PARTITION_DOCUMENTS), 1)
     dealt = rows.repartition(partitions, "doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return map_blocks(dealt, pack, SEQUENCE_DDL, TOKEN_BLOCK_BYTES)
+    numbered = dealt.withColumn("part", F.spark_partition_id())
+    return map_blocks(numbered, pack, SEQUENCE_DDL, TOKEN_BLOCK_BYTES)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
