@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     BROKEN_LINE,
@@ -23,6 +24,7 @@ from tests.support import (
     table,
     tuples,
 )
+from touchline.jobs.match import ingest_bronze
 from touchline.jobs.outcome import train_model
 from touchline.jobs.run import Run
 from touchline.model import dataset
@@ -31,6 +33,7 @@ from touchline.plans.match.form import current_form
 from touchline.plans.match.perspectives import team_matches
 from touchline.plans.match.silver import current_matches
 from touchline.session import materialize
+from touchline.sources import match_lines
 from touchline.sources.tables import stream_table
 from touchline.storage.increments import AppendTable
 from touchline.streaming import cards, matches, requests
@@ -80,6 +83,18 @@ def test_each_line_is_ingested_once(run, feed, feed_and_crash):
     ]
 
 
+def test_the_job_and_the_stream_each_parse_a_line_once(spark, run, feed, monkeypatch):
+    parse_lines, passes = match_lines.parse_lines, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: passes.add(1) is None, "boolean").asNondeterministic()
+    for module in (match_lines, matches):
+        monkeypatch.setattr(module, "parse_lines", lambda rows: parse_lines(rows).where(counted()))
+    lines = delivery([csv_line(match("M1", "A", "B")), BROKEN_LINE])
+    ingest_bronze(run, table(spark, "match_csv_lines", lines))
+    assert passes.value == 2
+    feed(matches.start_bronze_ingest, "match_csv_lines", lines)
+    assert passes.value == 4
+
+
 def test_an_older_version_never_replaces_or_revives_a_match(run, feed, feed_and_crash):
     stream = (matches.start_silver_upsert, "match_records")
     feed(*stream, [match("kept", "A", "B", 2, 0, loaded=5), match("gone", "A", "B", loaded=1)])

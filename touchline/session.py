@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import operator
 import tempfile
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 LIBRARY_ARCHIVE = "touchline-library.zip"
+_SHIPPING = threading.Lock()
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -70,15 +72,18 @@ def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, wherever it is installed."""
     context, package = spark.sparkContext, Path(__file__).parent
     # A package that isn't a folder came in an archive, which Spark has already distributed.
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+    if not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = FileStore(spark, scratch_folder(spark))
-    folder.create_file(LIBRARY_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri()}/{LIBRARY_ARCHIVE}")
+    with _SHIPPING:
+        if any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = FileStore(spark, scratch_folder(spark))
+        folder.create_file(LIBRARY_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder.uri()}/{LIBRARY_ARCHIVE}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
