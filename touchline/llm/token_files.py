@@ -77,9 +77,9 @@ def write_token_files(
             facts = _write_shard(folder, file, chain([first], documents), width, shard_tokens, level)
             yield [[value] for value in (part, shard, file, *facts)]
 
-    ordered = docs.select(
-        column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text")
-    ).orderBy("doc_id", "text")
+    rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    # Ranges go by id alone, because Spark collects a sample of their keys.
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = materialize(map_blocks(ordered, write_shards, SHARD_DDL, TOKEN_BLOCK_BYTES))
     corpus = History.of(shards.withColumn("corpus", F.lit(0)), ["corpus"], ["part", "shard"])
     corpus.running({"start": "n_tokens"}).rows.drop("corpus").write.parquet(f"{folder}/manifest")
