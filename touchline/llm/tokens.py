@@ -14,10 +14,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Larger than other blocks, since the remembered words are hashed again with each one.
-TOKEN_BLOCK_BYTES = 6 * 1024**2
+TOKEN_BLOCK_BYTES = 8 * 1024**2
 MAX_REMEMBERED_BYTES = 20 * 1024**2
 ENCODE_CALL_BYTES = 64 * 1024
+WORDS_PER_LINE = 200
 
+# Latin, Greek or Cyrillic letters, perhaps followed by a full stop or comma.
+_PLAIN_WORD = r"^[^\PL\x{0530}-\x{10FFFF}]{1,64}[.,]?$"
 _WHITE_SPACE_PROBE = " It's  of the\tNew York, 12 3\n\n. . é\r\n\x0b\x0cend "
 
 
@@ -61,7 +64,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._words = pa.array(_WHITE_SPACE_PROBE.split()).unique()
         self._word_ids = self._encode_each(self._words)
         probe = pa.array([_WHITE_SPACE_PROBE])
@@ -82,11 +89,33 @@ class _Encoder:
             self._words, self._word_ids = self._words[:keep], self._word_ids[:keep]
         known, split = len(self._words), pc.ascii_split_whitespace(texts)
         coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        unseen = self._encode_each(coded.dictionary[known:])
+        unseen = self._encode_unseen(coded.dictionary[known:])
         self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, unseen])
         ids = self._word_ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
+    def _encode_unseen(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain &= self._ends_word.any()
+        plain = words.filter(is_plain)
+        lines = (plain.slice(at, WORDS_PER_LINE) for at in range(0, len(plain), WORDS_PER_LINE))
+        parts = [self._encode_each(words.filter(~is_plain)), *map(self._encode_line, lines)]
+        return pa.concat_arrays(parts).take(is_plain.argsort(kind="stable").argsort())
+
+    def _encode_line(self, words: pa.Array) -> pa.ListArray:
+        """Encode plain words as one text, which costs half as much, and cut it at the word ends.
+
+        A word has one end and its punctuation another. If they don't add up, each goes alone.
+        """
+        listed = words.to_pylist()
+        (line,) = self._tokenizer.encode_batch_fast([" ".join(listed)], add_special_tokens=False)
+        ids = np.array(line.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        expected = np.cumsum([1 + (word[-1] in ".,") for word in listed])
+        if len(ends) != expected[-1]:
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends[expected - 1]).astype(np.int32), ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         calls = np.cumsum(pc.binary_length(texts).to_numpy()) // ENCODE_CALL_BYTES
         parts = []
