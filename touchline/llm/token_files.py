@@ -74,7 +74,8 @@ def write_token_files(
         documents, part = tokenization.documents(blocks), TaskContext.get().partitionId()
         for shard, first in enumerate(documents):
             file = f"tokens-{part:06d}-{shard:04d}-{uuid.uuid4().hex[:12]}.zst"
-            facts = _write_shard(folder, file, chain([first], documents), width, shard_tokens, level)
+            remaining = chain([first], documents)
+            facts = _write_shard(folder, file, remaining, width, shard_tokens, level)
             yield [[value] for value in (part, shard, file, *facts)]
 
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
@@ -91,7 +92,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{SHARD_DDL}, start long").parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Read back all documents, or those whose id is in the column `doc_id` of `wanted`.
 
     Returns `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`, as
