@@ -33,6 +33,7 @@ PAGES = [
     ("<div class='sidebar-right'><div id='story'><h1>Title</h1><p>Inside", "Title\nInside"),
     (f"<div>A notice</div><div><p>{LONG}<p>end</div><div>Small print</div>", f"{LONG}\nend"),
     (f"<div class='part'><p>{LONG}<p>and</div>Buy<div class='part'>end", f"{LONG}\nand\nend"),
+    ("<h2 id='related-work'>Related work</h2><p>None", "Related work\nNone"),
     ("<p>Before <button><div>Press</div></button> after", "Before after"),
     ("just <i>text</i> <![odd[x]]>", "just text"),
     ("<div>" * 5000 + "deep", "deep"),

@@ -235,7 +235,9 @@ def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> _Marks:
 
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden |= "display:none" in values.get("style", "").replace(" ", "").lower()
-    likely = tag == "form" or (tag != "main" and not FURNITURE_WORDS.isdisjoint(words))
+    # A heading's id repeats its words, as in "related-work", and says nothing about its role.
+    is_exempt = tag == "main" or tag in HEADINGS
+    likely = tag == "form" or not (is_exempt or FURNITURE_WORDS.isdisjoint(words))
     certain = hidden or tag in FURNITURE or tag in UNREAD or role in FURNITURE_ROLES
     if tag == "article" or values.get("itemprop") == "articleBody":
         bonus = ARTICLE_BONUS
