@@ -67,7 +67,8 @@ def near_duplicate_groups(
     sketches = materialize(_sketches(texts, similarity))
     linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
     links = materialize(_stars(linkable.select("node", "digest"), "digest").where("hub <> node"))
-    originals = lookup(linkable, links.select("node", "digest"), ["node", "digest"], how="anti")
+    version = F.struct("node", "digest")
+    originals = filter_by_keys(linkable, version, links.select(version), "anti")
     members = materialize(_constellations(originals))
     near = _confirmed_links(members, texts, similarity, block_shingles)
     roots = component_roots(links.select("hub", "node").unionByName(near), "hub", "node")
@@ -226,7 +227,8 @@ def _links_in_cells(
     def shingled(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for block in blocks:
             keys = (block[name].to_pylist() for name in ("constellation", "cell", "node"))
-            yield from zip(*keys, shingle_sets(block["text"], similarity.shingle_words), strict=True)
+            sets = shingle_sets(block["text"], similarity.shingle_words)
+            yield from zip(*keys, sets, strict=True)
 
     def link(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = []
