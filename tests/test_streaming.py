@@ -58,8 +58,8 @@ def feed_and_crash(feed, monkeypatch):
     """Like `feed`, but the stream dies right after its first write, before the batch is done."""
     append_once = AppendTable.append_once
 
-    def append_then_die(self, rows, batch_id):
-        append_once(self, rows, batch_id)
+    def append_then_die(*arguments):
+        append_once(*arguments)
         raise RuntimeError("stopped")
 
     def catch_up(*arguments):

@@ -55,7 +55,7 @@ def ingest_bronze(run: Run, lines: DataFrame) -> StageStatus:
     location = bronze.versions.new_location()
     rows = match_lines.landed_rows(match_lines.parse_lines(lines), run.run_id)
     drifted_files, landed = together(
-        run.spark, lambda: _warn_of_drift(lines), lambda: _land(rows, location)
+        run.spark, lambda: _warn_of_drift(lines), lambda: match_lines.land(rows, location)
     )
     (profile, grade), quarantined = together(
         run.spark,
@@ -64,7 +64,7 @@ def ingest_bronze(run: Run, lines: DataFrame) -> StageStatus:
     )
     typed = match_lines.well_formed(landed).select(*match_lines.BRONZE_COLUMNS)
     if loaded := profile["total_rows"] - profile["corrupt_records"]:
-        bronze.adopt(f"{location}/malformed=false", typed.schema, loaded)
+        bronze.adopt(f"{location}/{match_lines.WELL_FORMED_FOLDER}", typed.schema, loaded)
     else:
         bronze.overwrite(typed)
     return run.finish(
@@ -260,11 +260,6 @@ def _renamed_matches(team_form: Dataset) -> DataFrame | None:
     return team_form.read().groupBy("match_id").count().where("count > 2").drop("count")
 
 
-def _land(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.partitionBy("malformed").parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 def _warn_of_drift(lines: DataFrame) -> int:
     """Log, and return, how many files have a header that departs from the match layout."""
     drifted = match_lines.header_drift(lines).where("status <> 'PASS'")

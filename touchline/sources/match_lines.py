@@ -1,7 +1,7 @@
 """Delivered match files, line by line: typing, quarantine and header drift.
 
-Everything here takes rows in the layout of `match_csv_lines`. Apart from the drift report it
-works on streams as well as on tables.
+Everything here takes rows in the layout of `match_csv_lines`. Apart from `land` and the drift
+report it works on streams as well as on tables.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from touchline.sources.schemas import MATCH_FILE, SCHEMAS
 
 MATCH_COLUMNS = tuple(MATCH_FILE.names)
 BRONZE_COLUMNS = ("line_id", *MATCH_COLUMNS, "ingested_at", "source_file", "batch_id", "row_hash")
+WELL_FORMED_FOLDER = "malformed=false"
 # Loaded match versions, with the line that they came from if they were delivered as one.
 HISTORY_SCHEMA = (
     StructType(list(SCHEMAS["match_records"]))
@@ -77,6 +78,12 @@ def landed_rows(parsed: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
+def land(rows: DataFrame, location: str) -> DataFrame:
+    """Store `landed_rows`, the well-formed ones in `WELL_FORMED_FOLDER`, and read them back."""
+    rows.write.partitionBy("malformed").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def bronze_rows(parsed: DataFrame, batch_id: str) -> DataFrame:
     """The well-formed lines, untouched, with their lineage and hash."""
     return well_formed(landed_rows(parsed, batch_id)).select(*BRONZE_COLUMNS)

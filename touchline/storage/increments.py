@@ -56,7 +56,7 @@ class AppendTable:
         """All rows written so far."""
         return self._namespace.read(self._spec.name).drop("_increment", "_bucket")
 
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+    def append_once(self, rows: DataFrame, batch_id: int, stored_at: str | None = None) -> None:
         """Add a micro-batch of the table's one stream, unless it is replayed after a restart.
 
         A stream with another checkpoint numbers its batches anew, and so is refused.
@@ -69,18 +69,30 @@ class AppendTable:
                 f" was sent batch {batch_id} of {self._stream_id()}: it has lost its checkpoint"
             )
         if batch_id > last_batch:
-            self.append(rows, batch_id)
+            self.append(rows, batch_id, stored_at=stored_at)
         else:
             # A stateful stream saves its state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
 
-    def append(self, rows: DataFrame, batch_id: int = -1, operation: str = "append") -> Version:
-        """Add rows, which become visible all at once."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int = -1,
+        operation: str = "append",
+        stored_at: str | None = None,
+    ) -> Version:
+        """Add rows, which become visible all at once.
+
+        If they are the content of the folder `stored_at`, a table without buckets takes that
+        folder over instead of copying them.
+        """
         location = self.versions.new_location()
         if self._spec.bucket_key:
             bucket = F.pmod(F.xxhash64(self._spec.bucket_key), F.lit(self._buckets)).cast("int")
             dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
             sizes = add_partitions(dealt, location, "_bucket")
+        elif stored_at and (count := rows.count()):
+            location, sizes = stored_at, {0: count}
         else:
             sizes = {0: add_files(self._namespace.spark, rows, location)}
         version = self.versions.commit(

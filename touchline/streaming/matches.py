@@ -17,6 +17,7 @@ from touchline.operators.stacking import stack
 from touchline.plans.match.form import current_form
 from touchline.plans.match.perspectives import RESULT_COLUMNS, team_matches
 from touchline.plans.match.silver import IS_VALID, standardize, with_result
+from touchline.sources import match_lines
 from touchline.sources.match_lines import bronze_rows, parse_lines, quarantine_rows
 from touchline.storage.catalog import TableSpec
 from touchline.streaming.runner import start, start_upserts
@@ -44,13 +45,12 @@ def start_bronze_ingest(run: Run, lines: DataFrame, interval: str | None = None)
     quarantine = run.append_table(LIVE_QUARANTINE, quarantine_rows(parsed).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Kept for the second write, so that each line is parsed once.
-        batch.persist()
-        try:
-            bronze.append_once(bronze_rows(batch, f"{run.run_id}-{batch_id}"), batch_id)
-            quarantine.append_once(quarantine_rows(batch), batch_id)
-        finally:
-            batch.unpersist()
+        # The lines are parsed once. The well-formed ones land in the files that join the table.
+        location = bronze.versions.new_location()
+        rows = match_lines.landed_rows(batch, f"{run.run_id}-{batch_id}")
+        landed, folder = match_lines.land(rows, location), match_lines.WELL_FORMED_FOLDER
+        bronze.append_once(match_lines.well_formed(landed), batch_id, f"{location}/{folder}")
+        quarantine.append_once(quarantine_rows(landed), batch_id)
 
     return start(run, LIVE_BRONZE, parsed, write_batch, interval)
 
