@@ -24,6 +24,8 @@ from touchline.session import materialize, ship_library
 BLOCK_BYTES = 256 * 1024
 ROW_OVERHEAD_BYTES = 128
 MAX_BROADCAST_KEYS = 2_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 1024**2
 
 Columns = Sequence[Sequence]
 Measure = Callable[[pa.Array], Columns]
@@ -55,7 +57,7 @@ def measured(spark: SparkSession, text: str, measure: Measure, ddl: str) -> Colu
 
     Only the text travels to Python, and nothing is shuffled.
     """
-    ship_library(spark)
+    _prepare(spark)
     schema = StructType.fromDDL(ddl)
     layout = to_arrow_schema(schema)
 
@@ -79,7 +81,7 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Stream each partition through `work`, in blocks sized by the non-null column `text`."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     layout = to_arrow_schema(schema)
 
@@ -103,6 +105,16 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> D
     return rows.join(keys, key == column(name), how)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and bound the Arrow batches unless the session has a bound of its own.
+
+    Spark's default suits narrow rows; with texts it costs each task several hundred megabytes.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _unused_name(rows: DataFrame) -> str:
     taken, name = {existing.lower() for existing in rows.columns}, "_work"
     while name in taken:
@@ -116,6 +128,9 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise hold on to their greatest need so far.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
