@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, read_rows, words_of
 from tests.support import tuples
-from touchline.llm import frames, queries
+from touchline.llm import frames, near_duplicates, queries
 from touchline.llm.minhash import signature
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -66,6 +66,22 @@ def test_no_link_is_lost_to_a_hub_or_a_block(spark, block_shingles):
     assert tuples(found) == groups_by_all_pairs(dict(enumerate(texts)))
 
 
+def test_groups_that_only_resemble_each_other_never_meet_block_by_block(spark, monkeypatch):
+    passes, links_in_cells = [], near_duplicates._links_in_cells
+
+    def counted(members, *rest):
+        passes.append(members.groupBy("constellation").count().agg({"count": "max"}).first()[0])
+        return links_in_cells(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_cells", counted)
+    # Two families that have four fifths of their words in common, which is a similarity of 2/3.
+    texts = [f"{prose(160, 1)} {prose(38, 2 + n % 2)} copy{n}" for n in range(120)]
+    found = tuples(near_duplicate_groups(documents(spark, texts), block_shingles=6000))
+    assert found == groups_by_all_pairs(dict(enumerate(texts)))
+    assert {component for _, _, component, _ in found} == {0, 1}
+    assert passes == [len(texts), None]
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 1000])
 def test_dropping_handles_null_and_repeated_ids(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)

@@ -8,7 +8,7 @@
    Each text travels there once, and only a spanning set of confirmed links comes back.
 4. A constellation too large for a task is cut into blocks that share a few hubs. That settles a
    huge group of copies in linear time. What stays outside its main component, and shares enough
-   shingles to match anything at all, is then checked against every block.
+   shingles with other components to match any of them, is then checked against every block.
 
 Links are therefore never lost to a star or a block; only the buckets are probabilistic.
 """
@@ -157,8 +157,12 @@ def _confirmed_links(
         return links
 
     links = materialize(links)
-    unsettled = _able_to_match(placed.where("blocks > 1"), texts, similarity)
-    placed = _blocks_around_core(unsettled, component_roots(links, "hub", "node"), block_shingles)
+    divided = _divided(placed.where("blocks > 1"), component_roots(links, "hub", "node"))
+    if divided.isEmpty():
+        return links
+
+    unsettled = divided.where("in_core").union(_able_to_match(divided, texts, similarity))
+    placed = _blocks_around_core(materialize(unsettled), block_shingles)
     # A cell is a pair of blocks. Outer blocks meet all blocks; two core blocks needn't meet.
     cells = """transform(
         sequence(0, if(block < outer_blocks, outer_blocks + core_blocks, outer_blocks) - 1),
@@ -166,56 +170,74 @@ def _confirmed_links(
     return links.union(_links_in_cells(placed, cells, texts, similarity))
 
 
+def _divided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of constellations with several components; `in_core` marks the heaviest one."""
+    members = materialize(
+        lookup(members, roots, ["node"]).select(
+            "constellation", "node", "weight", *named(root="coalesce(root, node)")
+        )
+    )
+    cores = (
+        members.groupBy("constellation", "root")
+        .agg(*named(weight="sum(weight)"))
+        .groupBy("constellation")
+        .agg(*named(core="max_by(root, struct(weight, root))", components="count(*)"))
+    )
+    divided = lookup(members, cores.where("components > 1"), ["constellation"], how="inner")
+    return materialize(divided.select(*members.columns, *named(in_core="root = core")))
+
+
 def _able_to_match(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with too many shingles that no other member has, such as long pages
-    that only share a notice. No link is lost: a link needs `percent` of each side's shingles.
+    """The members outside the core that could still be linked to another component.
+
+    At best one partner holds every shingle that a member shares with other components, and is
+    as small as the smallest holder of any of them. A member that misses the threshold even so
+    loses no link by being left out. That rules out, in linear time, pages that only share a
+    notice, and whole groups of copies that only resemble each other.
     """
+    keys = ["constellation", "node"]
+    crossing = (
+        _shingle_rows(members, texts, similarity)
+        .groupBy("constellation", "shingle")
+        .agg(*named(crosses="min(root) < max(root)", smallest="min(size)"))
+        .where("crosses")
+    )
+    outer = _shingle_rows(members.where("NOT in_core"), texts, similarity)
+    least_union = "size + greatest(smallest, common) - common"
+    hopeful = (
+        lookup(outer, crossing, ["constellation", "shingle"], how="inner")
+        .groupBy(*keys, "version", "size")
+        .agg(*named(common="count(*)", smallest="min(smallest)"))
+        .where(f"100 * common >= {similarity.percent} * ({least_union})")
+    )
+    return lookup(members, hopeful.select(*keys), keys, how="semi")
+
+
+def _shingle_rows(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per shingle of each member; `version` tells the texts of one node apart."""
 
     def shingle(block: pa.Array) -> Columns:
         return [[each.view(np.int64) for each in shingle_sets(block, similarity.shingle_words)]]
 
-    keys = ["constellation", "node"]
     sets = with_measures(members.join(texts, "node"), "text", shingle, "shingles array<long>")
-    # A node with several texts is hopeless only if each of them is.
-    own = (
-        sets.select(*keys, *named(version="xxhash64(text)", shingle="explode(shingles)"))
-        .groupBy("constellation", "shingle")
-        .agg(*named(node="min(node)", holders="count(*)", version="min(version)"))
-        .where("holders = 1")
-        .groupBy(*keys, "version")
-        .count()
-        .groupBy(*keys)
-        .agg(*named(unshared="min(count)", versions="count(*)"))
-    )
-    versions = texts.groupBy("node").agg(*named(versions="count(*)"))
-    own = lookup(own, versions, ["node", "versions"], how="semi")
-    return lookup(members.select(*keys, "weight"), own, keys).where(
-        f"100 * coalesce(unshared, 0) <= {100 - similarity.percent} * (weight - {MEMBER_WEIGHT})"
+    # A step of its own: beside the generator, the text would be hashed once for every shingle.
+    sets = sets.select("*", *named(version="xxhash64(text)", size="size(shingles)"))
+    return sets.select(
+        *("constellation", "node", "root", "version", "size"), *named(shingle="explode(shingles)")
     )
 
 
-def _blocks_around_core(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
-    """Number the blocks of each constellation: first those outside its heaviest component."""
-    members = materialize(
-        lookup(members, roots, ["node"]).select(
-            "constellation", "node", "weight", *named(root="coalesce(root, node)")
-        )
-    )
-    cores = (
-        members.groupBy("constellation", "root")
-        .agg(*named(weight="sum(weight)"))
-        .groupBy("constellation")
-        .agg(
-            *named(
-                core="max_by(root, struct(weight, root))",
-                core_blocks=f"ceil(max(weight) / {block_shingles})",
-                outer_blocks=f"ceil((sum(weight) - max(weight)) / {block_shingles})",
-            )
+def _blocks_around_core(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Number the blocks of each constellation that has members outside its core, theirs first."""
+    counts = members.groupBy("constellation").agg(
+        *named(
+            core_blocks=f"ceil(sum(if(in_core, weight, 0)) / {block_shingles})",
+            outer_blocks=f"ceil(sum(if(in_core, 0, weight)) / {block_shingles})",
         )
     )
-    block = """if(root = core,
+    block = """if(in_core,
         outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks))"""
-    unsettled = lookup(members, cores.where("outer_blocks > 0"), ["constellation"], how="inner")
+    unsettled = lookup(members, counts.where("outer_blocks > 0"), ["constellation"], how="inner")
     return unsettled.select("*", *named(block=block))
 
 
