@@ -68,17 +68,29 @@ def test_edited_items_are_found_up_to_the_budget_in_any_number_of_blocks(spark,
     assert tuples(found, "doc_id", "item_id", "distance") == [(0, 3, 0), (1, 3, 6), (3, None, 1)]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 1000])
-def test_null_and_repeated_ids_are_judged_by_their_text(spark, monkeypatch, broadcast_keys):
+@pytest.mark.parametrize(("block_chars", "broadcast_keys"), [(10_000, 0), (100, 0), (100, 1000)])
+def test_null_and_repeated_ids_are_judged_by_their_text(
+    spark, monkeypatch, block_chars, broadcast_keys
+):
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)
     clean = [(None, "clean"), (1, "clean"), (2, None)]
     docs = documents(spark, [*clean, (None, ITEM), (1, ITEM), (1, ITEM)])
     asked = items(spark, (9, ITEM))
-    assert tuples(drop_contaminated(docs, asked)) == tuples(documents(spark, clean))
+    kept = drop_contaminated(docs, asked, block_chars=block_chars)
+    assert tuples(kept) == tuples(documents(spark, clean))
     report = tuples(contamination_report(docs, asked), "doc_id", "n_items")
     assert report == [(None, 0), (None, 1), (1, 0), (1, 1), (1, 1), (2, 0)]
 
 
+def test_one_block_of_items_is_a_plain_filter(spark, capsys):
+    docs = documents(spark, [*ODD_TEXTS, f"before {edited(ITEM, 6, 1)} after"])
+    kept = drop_contaminated(docs, items(spark, (None, ITEM)))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+    assert tuples(kept) == tuples(documents(spark, ODD_TEXTS))
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [ITEM]), items(spark)).count() == 1
     assert contamination_report(documents(spark, []), items(spark, (1, ITEM))).count() == 0

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import named
-from touchline.llm.frames import Columns, column, filter_by_keys, map_blocks, text_of, with_measures
+from touchline.llm.frames import (
+    Columns,
+    column,
+    filter_by_keys,
+    map_blocks,
+    measured,
+    text_of,
+    with_measures,
+)
 from touchline.llm.text import fold
 from touchline.operators.lookup import lookup
 from touchline.operators.stacking import stack
@@ -31,6 +39,9 @@ from touchline.session import materialize
 
 ITEM_BLOCK_CHARS = 2_000_000
 
+# From a text to the id, the number of words and the least distance of each item that it holds.
+Search = Callable[[str], Iterator[tuple[int | None, int, int]]]
+
 # Thai and Lao, kana, and the CJK ideographs.
 _FIRST_UNSPACED = 0x0E00
 _UNSPACED = re.compile("[฀-໿぀-ヿ㐀-鿿]")
@@ -75,15 +86,7 @@ def benchmark_matches(
     and repeated ids are reported as they are. Other columns are ignored, and an empty table on
     either side gives no rows.
     """
-    items = items.select(F.col("item_id").cast("long"), "text")
-    items = with_measures(items, "text", _normalise_all, "words string")
-    items = materialize(items.groupBy("words").agg(*named(item_id="min(item_id)")))
-    blocks = max(math.ceil((items.agg(F.sum(F.length("words"))).first()[0] or 0) / block_chars), 1)
-    rows = docs.select(F.inline(F.array(_row_key(doc_id, text))), text_of(text).alias("text"))
-    return stack(
-        _search(rows, items.where(f"pmod(xxhash64(words), {blocks}) = {block}"), budget)
-        for block in range(blocks)
-    )
+    return _matches(docs, _item_blocks(items, block_chars), budget, doc_id, text)
 
 
 def contamination_report(
@@ -116,11 +119,24 @@ def drop_contaminated(
     budget: EditBudget = EditBudget(),
     doc_id: str = "doc_id",
     text: str = "text",
+    block_chars: int = ITEM_BLOCK_CHARS,
 ) -> DataFrame:
-    """The input rows, with all their columns, in which `benchmark_matches` finds no item."""
-    found = benchmark_matches(docs, items, budget, doc_id, text)
-    keys = found.select(F.struct("doc_id", "text_hash"))
-    return filter_by_keys(docs, _row_key(doc_id, text), keys, "anti")
+    """The input rows, with all their columns, in which `benchmark_matches` finds no item.
+
+    Items that fit one block make this a plain filter, with one scan and no shuffle however many
+    rows go. With several blocks, the rows that any pass finds are removed by a join.
+    """
+    blocks = _item_blocks(items, block_chars)
+    if len(blocks) > 1:
+        keys = _matches(docs, blocks, budget, doc_id, text).select(F.struct("doc_id", "text_hash"))
+        return filter_by_keys(docs, _row_key(doc_id, text), keys, "anti")
+
+    search = _searcher(blocks[0], budget)
+
+    def is_clean(texts: pa.Array) -> Columns:
+        return [[not any(search(content)) for content in texts.to_pylist()]]
+
+    return docs.where(measured(docs.sparkSession, text, is_clean, "clean boolean")["clean"])
 
 
 def normalise(text: str) -> str:
@@ -196,26 +212,47 @@ class PieceIndex:
         return origins
 
 
-def _search(rows: DataFrame, items: DataFrame, budget: EditBudget) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
+def _item_blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The distinct normalised items, dealt by a hash into one block or more."""
+    items = items.select(F.col("item_id").cast("long"), "text")
+    items = with_measures(items, "text", _normalise_all, "words string")
+    items = materialize(items.groupBy("words").agg(*named(item_id="min(item_id)")))
+    blocks = max(math.ceil((items.agg(F.sum(F.length("words"))).first()[0] or 0) / block_chars), 1)
+    return [items.where(f"pmod(xxhash64(words), {blocks}) = {block}") for block in range(blocks)]
 
-    def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _searcher(items: DataFrame, budget: EditBudget) -> Search:
+    """Broadcast one block of items, and return the function by which tasks search for them."""
+    shared = items.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
+
+    def search(text: str) -> Iterator[tuple[int | None, int, int]]:
         # A reused Python worker keeps the broadcast value, and so builds the index only once.
-        block_of_items = shared.value
-        if "index" not in block_of_items:
-            block_of_items["index"] = PieceIndex(block_of_items["words"], budget)
+        block = shared.value
+        if "index" not in block:
+            block["index"] = PieceIndex(block["words"], budget)
+        for number, length, distance in block["index"].search(normalise(text)):
+            yield block["item_id"][number], length, distance
+
+    return search
+
+
+def _matches(
+    docs: DataFrame, blocks: Sequence[DataFrame], budget: EditBudget, doc_id: str, text: str
+) -> DataFrame:
+    rows = docs.select(F.inline(F.array(_row_key(doc_id, text))), text_of(text).alias("text"))
+    return stack(_search_rows(rows, _searcher(items, budget)) for items in blocks)
+
+
+def _search_rows(rows: DataFrame, search: Search) -> DataFrame:
+    def search_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
-            found = [
-                (row, block_of_items["item_id"][number], length, distance)
-                for row, text in enumerate(block["text"].to_pylist())
-                for number, length, distance in block_of_items["index"].search(normalise(text))
-            ]
-            if found:
+            texts = enumerate(block["text"].to_pylist())
+            if found := [(row, *match) for row, text in texts for match in search(text)]:
                 positions, *facts = map(list, zip(*found, strict=True))
                 yield block["doc_id"].take(positions), block["text_hash"].take(positions), *facts
 
     ddl = "doc_id long, text_hash long, item_id long, item_words int, distance int"
-    return map_blocks(rows, search, ddl)
+    return map_blocks(rows, search_blocks, ddl)
 
 
 def _row_key(doc_id: str, text: str) -> Column:
