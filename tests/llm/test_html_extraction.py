@@ -34,6 +34,15 @@ PAGES = [
     (f"<div>A notice</div><div><p>{LONG}<p>end</div><div>Small print</div>", f"{LONG}\nend"),
     (f"<div class='part'><p>{LONG}<p>and</div>Buy<div class='part'>end", f"{LONG}\nand\nend"),
     ("<h2 id='related-work'>Related work</h2><p>None", "Related work\nNone"),
+    ("<div class='css-1ad3f'><p>Kept<div class='ad300x250'>Buy</div><p>too", "Kept\ntoo"),
+    ("<div class='story ad-free'><p>Kept<div id='ad2'>Buy</div><p>too", "Kept\ntoo"),
+    ("<article><header><h1>Title</h1><p>Share this</header><p>Body", "Title\nBody"),
+    ("<article><header hidden><h1>Title</h1></header><p>Body", "Body"),
+    (f"<article><h1>T</h1><p>Lead<div class='entry'><p>{LONG}<p>end", f"T\nLead\n{LONG}\nend"),
+    (
+        f"<div class='k'><h1>T</h1><p>{LONG}</div><div class='m'>" + f"<div>Al<p>{LONG}</div>" * 2,
+        f"T\n{LONG}",
+    ),
     ("<p>Before <button><div>Press</div></button> after", "Before after"),
     ("just <i>text</i> <![odd[x]]>", "just text"),
     ("<div>" * 5000 + "deep", "deep"),

@@ -2,13 +2,15 @@
 
 Furniture such as menus, adverts and comments is recognised by tag, role or name and left out. A
 container is known by its path from the root, generalised so that it is the same on every page of
-a template: tags and class names count, positions and numbers don't.
+a template: tags and class names count, positions and numbers don't. A generated name such as
+`css-1ad3f` tells containers apart, but its letters are not read as words.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -48,14 +50,17 @@ FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 FURNITURE_WORDS = _names(
-    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adv advert advertisement advertisements advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer foot "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
+    "pager pagination popup promo related replies reply respond share sharing sidebar sidenav "
+    "signup social sponsor sponsored submenu subnav subscribe toolbar topbar topnav trending widget"
 )
 CONTENT_WORDS = _names("article body content entry main post story text")
 # A name with one of these describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
-QUALIFIERS = _names("category has no tag with without")
+QUALIFIERS = _names("category enabled format free has no tag with without")
+# Letters that follow digits, other than in a size such as 300x250, give away a generated name.
+_GENERATED = re.compile(r"[0-9](?!x[0-9]+$)[A-Za-z]")
 
 # The share of a score that counts for the next container up, and the bonus for telling names.
 DECAY = 0.6
@@ -81,6 +86,7 @@ class _Marks(NamedTuple):
     bonus: float
     furniture: bool
     may_wrap_page: bool
+    is_header: bool
 
 
 @dataclass(slots=True)
@@ -91,12 +97,16 @@ class _Element:
     first_block: int
     first_container: int
     score: float = 0.0
+    # The part of the score that comes from paragraphs and headings directly inside.
+    own_score: float = 0.0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     holds_main: bool = False
-    holds_title: bool = False
     holds_content: bool = False
+    # The first main heading anywhere inside, and whether there is one directly inside.
+    title: Sequence[str] = ()
+    owns_title: bool = False
 
 
 def outline(html: str) -> tuple[list[str], list[Container]]:
@@ -180,26 +190,35 @@ class _Reader(HTMLParser):
         self._open_tags[element.tag] -= 1
         self._muted -= element.marks.furniture and element.tag not in BLOCKS
         if self.open and _is_left_out(element):
-            del self.blocks[element.first_block :]
-            del self.containers[element.first_container :]
+            self._take_back(element)
             return element.tag
+        if element.tag == "h1":
+            element.title = element.title or self.blocks[element.first_block :]
         if element.tag in CONTAINERS:
-            first, (step, bonus, *_) = element.first_block, element.marks
-            count, score = len(self.blocks) - first, element.score * bonus
-            self.containers.append(Container(element.path, first, count, score, "." in step))
-            # A wrapper around a single block is only another way to write a paragraph.
-            element.score *= DECAY if count > 1 or bonus > 1 else 1
+            self._add_container(element)
         if self.open:
-            parent = self.open[-1]
-            parent.score += element.score
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.links += element.links
-            parent.holds_main |= element.holds_main or element.tag == "main"
-            parent.holds_title |= element.holds_title or element.tag == "h1"
-            parent.holds_content |= element.holds_content or element.marks.bonus > 1
+            _hand_up(element, self.open[-1])
         return element.tag
 
+    def _take_back(self, element: _Element) -> None:
+        """Forget an element's text. Of an article's own header, the title stays."""
+        del self.blocks[element.first_block :]
+        del self.containers[element.first_container :]
+        if element.marks.is_header and self._open_tags["article"]:
+            self.blocks += element.title
+            self.open[-1].title = self.open[-1].title or element.title
+
+    def _add_container(self, element: _Element) -> None:
+        first, (step, bonus, *_) = element.first_block, element.marks
+        count = len(self.blocks) - first
+        # Where names tell nothing, the paragraphs next to the title count twice.
+        score = max(element.score * bonus, element.score + element.owns_title * element.own_score)
+        self.containers.append(Container(element.path, first, count, score, "." in step))
+        # A wrapper around a single block is only another way to write a paragraph, and the parts
+        # of an article count in full so that it keeps its title and lead.
+        is_part = self.open and self.open[-1].tag == "article"
+        element.score *= DECAY if (count > 1 or bonus > 1) and not is_part else 1
+
     def _end_block(self) -> None:
         if self._muted or not self._parts:
             return
@@ -213,10 +232,23 @@ class _Reader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _hand_up(element: _Element, parent: _Element) -> None:
+    """Add what a finished element holds to its parent's totals."""
+    parent.score += element.score
+    parent.own_score += element.score if element.tag in PARAGRAPHS else 0
+    parent.chars += element.chars
+    parent.link_chars += element.link_chars
+    parent.links += element.links
+    parent.holds_main |= element.holds_main or element.tag == "main"
+    parent.holds_content |= element.holds_content or element.marks.bonus > 1
+    parent.title = parent.title or element.title
+    parent.owns_title |= element.tag == "h1"
+
+
 def _is_left_out(element: _Element) -> bool:
     """Whether it is furniture or a list of links, and not just a wrapper around the whole page."""
     marks, tag = element.marks, element.tag
-    signs = element.holds_title + element.holds_content + (tag in ("article", "form"))
+    signs = bool(element.title) + element.holds_content + (tag in ("article", "form"))
     if element.holds_main or (marks.may_wrap_page and signs > 1):
         return False
     is_list = marks.bonus == 1 and tag in ("div", "ol", "section", "td", "ul") and element.links > 1
@@ -227,11 +259,10 @@ def _is_left_out(element: _Element) -> bool:
 def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> _Marks:
     values = {name: value or "" for name, value in attrs}
     classes, role = values.get("class", "").split(), values.get("role", "").lower()
-    names = [re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in (*classes, values.get("id", ""))]
-    names = [[word.lower() for word in name] for name in names]
-    names = [name if QUALIFIERS.isdisjoint(name) else [] for name in names]
-    words = {word for name in names for word in name}
-    label = next(filter(None, names), [])
+    names = [name for name in (*classes, values.get("id", "")) if _describes_itself(name)]
+    parts = (part for name in names for part in re.findall("[A-Za-z0-9]+", name))
+    words = {word for part in parts if not _GENERATED.search(part) for word in _words(part)}
+    label = next(filter(None, map(_words, names)), [])
 
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden |= "display:none" in values.get("style", "").replace(" ", "").lower()
@@ -243,4 +274,13 @@ def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> _Marks:
         bonus = ARTICLE_BONUS
     else:
         bonus = CONTENT_BONUS if "main" in (tag, role) or words & CONTENT_WORDS else 1.0
-    return _Marks(".".join([tag, *label]), bonus, certain or likely, may_wrap_page=not certain)
+    is_header = not hidden and "header" in (tag, *words)
+    return _Marks(".".join([tag, *label]), bonus, certain or likely, not certain, is_header)
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+
+
+def _describes_itself(name: str) -> bool:
+    return QUALIFIERS.isdisjoint(_words(name))
