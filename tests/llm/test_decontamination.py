@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, read_rows
-from tests.support import by_key, tuples
+from tests.support import by_key, plan_of, tuples
 from touchline.llm import frames, queries
 from touchline.llm.decontamination import (
     EditBudget,
@@ -82,11 +82,10 @@ def test_null_and_repeated_ids_are_judged_by_their_text(
     assert report == [(None, 0), (None, 1), (1, 0), (1, 1), (1, 1), (2, 0)]
 
 
-def test_one_block_of_items_is_a_plain_filter(spark, capsys):
+def test_one_block_of_items_is_a_plain_filter(spark):
     docs = documents(spark, [*ODD_TEXTS, f"before {edited(ITEM, 6, 1)} after"])
     kept = drop_contaminated(docs, items(spark, (None, ITEM)))
-    kept.explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(kept)
     assert "Join" not in plan and "Exchange" not in plan
     assert tuples(kept) == tuples(documents(spark, ODD_TEXTS))
 
