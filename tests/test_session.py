@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
-from touchline.session import materialize, shared_folder, side_by_side, together
+from touchline.session import IterationStore, materialize, shared_folder, side_by_side, together
 
 
 def session_on(master: str, checkpoint_dir: str | None = None) -> Mock:
@@ -24,6 +27,18 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
+def test_an_iteration_gives_up_a_state_only_once_the_next_is_stored(spark):
+    store, other = IterationStore(), materialize(spark.range(2))
+    first = store.advance(spark.range(3))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    with pytest.raises(PySparkException):
+        store.advance(first.selectExpr("int(raise_error('stopped')) AS id"))
+    assert folder.exists()
+    second = store.advance(first.where("id > 0"))
+    assert not folder.exists()
+    assert (second.count(), other.count()) == (2, 2)
+
+
 def test_the_configured_folder_is_used_as_it_is():
     session = session_on("yarn", "hdfs:///scratch/")
     assert shared_folder(session) == "hdfs:///scratch"

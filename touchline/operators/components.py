@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions import named, rows_of
 from touchline.operators.lookup import lookup
-from touchline.session import materialize
+from touchline.session import IterationStore
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,13 +18,14 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 
     The roots themselves, and so all nodes without a link to another node, get no row.
     """
-    edges = materialize(
+    store = IterationStore()
+    edges = store.advance(
         links.where(f"{left} <> {right}")
         .select(*named(high=f"greatest({left}, {right})", low=f"least({left}, {right})"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store.advance(_small_star(_large_star(edges)))
     return edges.select(*named(node="high", root="low"))
 
 

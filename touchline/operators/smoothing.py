@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from touchline.functions import named
 from touchline.operators.lookup import lookup
 from touchline.operators.stacking import stack
-from touchline.session import materialize
+from touchline.session import IterationStore, materialize
 
 STEPS_PER_CHECK = 6
 MAX_CHECKS = 50
@@ -31,11 +31,11 @@ def smooth(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float)
     graph = materialize(stack([edges.select("node", "neighbour", "weight"), loops]))
     state = graph.where("node = neighbour").select("node", *named(guess="own", last_guess="own"))
 
-    momentum = _chebyshev_weights(damping)
+    momentum, store = _chebyshev_weights(damping), IterationStore()
     for _ in range(MAX_CHECKS):
         for weight in islice(momentum, STEPS_PER_CHECK):
             state = _step(graph, state, damping, weight)
-        state = materialize(state)
+        state = store.advance(state)
         residual = state.selectExpr("coalesce(max(abs(value - last_guess)), 0)").first()[0]
         if residual / (1 - damping) <= tolerance:
             return state.select("node", "neighbour_mean", "value")

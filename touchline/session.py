@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.storage.files import FileStore
+from touchline.storage.files import FileStore, ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -65,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty subfolder of the shared folder that is removed when the application ends."""
-    return FileStore(spark, shared_folder(spark)).new_scratch_folder()
+    return _new_scratch(spark).path
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -92,10 +92,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of any executor, lets later steps read single columns, and gives
     Spark its true size for choosing join strategies. It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder, mode="append", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class IterationStore:
+    """Materializes the states of one iteration, so that at most two of them take up space."""
+
+    def __init__(self) -> None:
+        self._latest: ScratchFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state in full, and only then remove the one before."""
+        folder = _new_scratch(state.sparkSession)
+        stored = _stored(state, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
 
 
 def report_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
@@ -117,3 +130,12 @@ def side_by_side(
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run a few different actions side by side and return their results in order."""
     return side_by_side(spark, operator.call, actions)
+
+
+def _new_scratch(spark: SparkSession) -> ScratchFolder:
+    return FileStore(spark, shared_folder(spark)).new_scratch_folder()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

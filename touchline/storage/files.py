@@ -5,9 +5,24 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class ScratchFolder:
+    """A folder with a random name, made by this object and gone when the application ends."""
+
+    def __init__(self, system: JavaObject, parent: JavaObject):
+        self._system, self._folder = system, parent.suffix(f"/touchline-scratch-{uuid.uuid4().hex}")
+        system.mkdirs(self._folder)
+        system.deleteOnExit(self._folder)
+        self.path: str = self._folder.toString()
+
+    def remove(self) -> None:
+        """Give the space back now."""
+        self._system.delete(self._folder, True)
+
+
 class FileStore:
     """One folder, reached through the session's Hadoop file system and credentials."""
 
@@ -51,9 +66,6 @@ class FileStore:
         if self.has_file(name) or not self._system.rename(draft, self._path(self._folder, name)):
             raise FileExistsError(f"Another writer has already created {self.uri()}/{name}")
 
-    def new_scratch_folder(self) -> str:
+    def new_scratch_folder(self) -> ScratchFolder:
         """Make a subfolder with a random name that is removed when the application ends."""
-        scratch = self._path(self._folder, f"touchline-scratch-{uuid.uuid4().hex}")
-        self._system.mkdirs(scratch)
-        self._system.deleteOnExit(scratch)
-        return scratch.toString()
+        return ScratchFolder(self._system, self._folder)
