@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import named
 from touchline.llm.frames import Columns, column, map_blocks, text_of
+from touchline.llm.lots import with_lots
 from touchline.llm.tokens import TOKEN_BLOCK_BYTES, Tokenization
 
 PARTITION_DOCUMENTS = 8192
@@ -104,8 +105,9 @@ def pack_sequences(
 
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     partitions = max(math.ceil(rows.count() / PARTITION_DOCUMENTS), 1)
-    dealt = rows.repartition(partitions, "doc_id", "text").sortWithinPartitions("doc_id", "text")
-    numbered = dealt.withColumn("part", F.spark_partition_id())
+    dealt = with_lots(rows).repartition(partitions, "doc_id", "text", "lot")
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
+    numbered = ordered.withColumn("part", F.spark_partition_id())
     return map_blocks(numbered, pack, SEQUENCE_DDL, TOKEN_BLOCK_BYTES)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from touchline.functions import named
 from touchline.llm.frames import column, map_blocks, text_of
+from touchline.llm.lots import with_lots
 from touchline.llm.seekable import FrameReader, FrameWriter
 from touchline.llm.tokens import TOKEN_BLOCK_BYTES, Tokenization
 from touchline.operators.asof import asof_join
@@ -61,8 +62,8 @@ def write_token_files(
 
     `folder` must be on storage that Spark and pyarrow both reach, and must not hold a manifest
     yet. A null or empty text is just the end id, and no text is cut. Null ids come first. Rows
-    that share an id are all written, ordered by text. Other columns are ignored, and an empty
-    table gives an empty manifest.
+    that share an id are all written, ordered by text, or by their lots if the id has thousands
+    of rows. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     if FileStore(spark, folder).has_folder("manifest"):
@@ -79,8 +80,9 @@ def write_token_files(
             yield [[value] for value in (part, shard, file, *facts)]
 
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
-    # Ranges go by id alone, because Spark collects a sample of their keys.
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The text is no key of the ranges, because Spark collects a sample of their keys.
+    ranges = with_lots(rows).repartitionByRange("doc_id", "lot")
+    ordered = ranges.sortWithinPartitions("doc_id", "lot", "text")
     shards = materialize(map_blocks(ordered, write_shards, SHARD_DDL, TOKEN_BLOCK_BYTES))
     corpus = History.of(shards.withColumn("corpus", F.lit(0)), ["corpus"], ["part", "shard"])
     corpus.running({"start": "n_tokens"}).rows.drop("corpus").write.parquet(f"{folder}/manifest")
