@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, token_ids
 from tests.support import tuples
@@ -40,6 +43,22 @@ def test_remembering_words_never_changes_the_ids(file, monkeypatch):
     assert found == [token_ids(part, 7, file) for text in texts for part in (text, text[:40])]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("abesIJZ.,' ", max_size=60) | st.text("abIJ.,é\u030cΣ ", max_size=60))
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(text):
+    block = pa.record_batch({"doc_id": [1], "text": [text]})
+    ((_, ids),) = corpus_tokenization(2).documents([block])
+    assert ids.tolist() == token_ids(text, 2)
+
+
+def test_the_model_alone_is_not_used_where_the_rest_of_the_tokenizer_matters():
+    usual, cased, extended = (Tokenizer.from_file(corpus_tokenization(2).path) for _ in range(3))
+    cased.normalizer = normalizers.NFC()
+    extended.add_tokens(["tirvakski"])
+    assert tokens._bare_model(usual)
+    assert tokens._bare_model(cased) is None and tokens._bare_model(extended) is None
+
+
 def test_odd_rows_round_trip_in_id_order_and_can_be_read_singly(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, "no id"), (-5, "first"), *enumerate(ODD_TEXTS)]

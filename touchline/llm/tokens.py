@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 # Larger than other blocks, since the remembered words are hashed again with each one.
 TOKEN_BLOCK_BYTES = 8 * 1024**2
@@ -21,6 +23,7 @@ WORDS_PER_LINE = 200
 
 # Latin, Greek or Cyrillic letters, perhaps followed by a full stop or comma.
 _PLAIN_WORD = r"^[^\PL\x{0530}-\x{10FFFF}]{1,64}[.,]?$"
+_ASCII_PROBE = "Sphinx of black quartz, judge my vow. SPHINX OF BLACK QUARTZ, JUDGE MY VOW."
 _WHITE_SPACE_PROBE = " It's  of the\tNew York, 12 3\n\n. . é\r\n\x0b\x0cend "
 
 
@@ -69,6 +72,7 @@ class _Encoder:
         self._ends_word = np.zeros(self.largest_id + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._bare_model = _bare_model(self._tokenizer)
         self._words = pa.array(_WHITE_SPACE_PROBE.split()).unique()
         self._word_ids = self._encode_each(self._words)
         probe = pa.array([_WHITE_SPACE_PROBE])
@@ -97,10 +101,12 @@ class _Encoder:
     def _encode_unseen(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         is_plain &= self._ends_word.any()
-        plain = words.filter(is_plain)
+        is_ascii = pc.string_is_ascii(words).to_numpy(zero_copy_only=False)
+        order = np.lexsort([is_plain & is_ascii, is_plain])
+        plain = words.take(order[is_plain[order]])
         lines = (plain.slice(at, WORDS_PER_LINE) for at in range(0, len(plain), WORDS_PER_LINE))
         parts = [self._encode_each(words.filter(~is_plain)), *map(self._encode_line, lines)]
-        return pa.concat_arrays(parts).take(is_plain.argsort(kind="stable").argsort())
+        return pa.concat_arrays(parts).take(order.argsort())
 
     def _encode_line(self, words: pa.Array) -> pa.ListArray:
         """Encode plain words as one text, which costs half as much, and cut it at the word ends.
@@ -108,8 +114,11 @@ class _Encoder:
         A word has one end and its punctuation another. If they don't add up, each goes alone.
         """
         listed = words.to_pylist()
-        (line,) = self._tokenizer.encode_batch_fast([" ".join(listed)], add_special_tokens=False)
-        ids = np.array(line.ids, np.uint32)
+        line = " ".join(listed)
+        if self._bare_model and line.isascii():
+            ids = _ids(self._bare_model, _lowered_and_spaced(line))
+        else:
+            ids = _ids(self._tokenizer, line)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         expected = np.cumsum([1 + (word[-1] in ".,") for word in listed])
         if len(ends) != expected[-1]:
@@ -126,6 +135,29 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The tokenizer's model alone, if all else only lowers and splits plain ASCII words.
+
+    Such words can then skip the costly normalising and splitting by a pattern.
+    """
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(re.fullmatch("[A-Za-z., ]+", token.content) for token in added):
+        return None
+    probed = _ids(bare, _lowered_and_spaced(_ASCII_PROBE))
+    return bare if np.array_equal(probed, _ids(tokenizer, _ASCII_PROBE)) else None
+
+
+def _lowered_and_spaced(line: str) -> str:
+    return line.lower().replace(".", " .").replace(",", " ,")
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
