@@ -1,4 +1,4 @@
-"""Pruned licence matching equals comparing every passage with every template."""
+"""Pruned licence matching equals comparing every passage and window with every template."""
 
 from __future__ import annotations
 
@@ -13,9 +13,55 @@ from touchline.llm import queries
 from touchline.llm.licence_scan import scan_licences
 from touchline.llm.licence_templates import TEMPLATES, TEXTS, Template
 
+# The standard BSD-2-Clause file; its copyright holder is made up for the test.
+BSD_FILE = """Copyright (c) Example Holder and individual contributors.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice,
+       this list of conditions and the following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright
+       notice, this list of conditions and the following disclaimer in the
+       documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
+def word_pairs(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+
 
 def bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(word_pairs(text))
+
+
+def notices_by_all_windows(text: str) -> list[tuple[str, float]]:
+    pairs, windows, taken = word_pairs(text), [], []
+    for name, wording in TEMPLATES:
+        template, width = bigrams(wording), len(word_pairs(wording))
+        if template.isdisjoint(pairs):
+            continue
+        for start in range(len(pairs) - width + 1):
+            own = set(pairs[start : start + width])
+            if (dice := 2 * len(own & template) / (len(own) + len(template))) >= 0.75:
+                windows.append((name, dice, set(range(start, start + width))))
+    for name, dice, span in sorted(windows, key=lambda w: (-w[1], -len(w[2]), w[0], min(w[2]))):
+        if all(2 * len(span & other) < len(span) for *_, other in taken):
+            taken.append((name, dice, span))
+    return [(name, dice) for name, dice, _ in taken]
 
 
 def licences_by_all_templates(text: str | None) -> list[tuple[str, float]]:
@@ -26,6 +72,8 @@ def licences_by_all_templates(text: str | None) -> list[tuple[str, float]]:
         rank, name = min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in templates)
         if -rank >= 0.75:
             best[name] = max(best.get(name, 0), -rank)
+    for name, dice in notices_by_all_windows(text or ""):
+        best[name] = max(best.get(name, 0), dice)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
 
@@ -53,6 +101,37 @@ def test_notices_are_named_wherever_they_stand(spark):
     assert scanned.columns == [*docs.columns[:-1], "licence", "dice", "licences"]
 
 
+def scan(spark, texts) -> list[list[tuple[str, float]]]:
+    rows = scan_licences(documents(spark, texts)).collect()
+    return [list(map(tuple, row.licences)) for row in rows]
+
+
+def test_a_licence_text_is_found_across_paragraphs(spark):
+    third = f"    3. {TEXTS['BSD-3-Clause']}\n\nTHIS SOFTWARE IS"
+    assert scan(spark, [BSD_FILE, BSD_FILE.replace("THIS SOFTWARE IS", third)]) == [
+        [("BSD-2-Clause", 1), ("All-Rights-Reserved", 1)],
+        [("BSD-3-Clause", 1), ("All-Rights-Reserved", 1), ("BSD-2-Clause", 1)],
+    ]
+
+
+def test_a_notice_inside_a_sentence_counts_for_its_own_licence_only(spark):
+    sentence = "This project and all of its manuals are {} as the file next to them explains."
+    texts = [sentence.format(" ".join(re.findall(r"\w+", text))) for _, text in TEMPLATES]
+    both = sentence.format("licensed under the MIT License released under the ISC License " * 200)
+    expected = [[(name, 1)] for name, _ in TEMPLATES]
+    assert scan(spark, [*texts, both]) == [*expected, [("ISC", 1), ("MIT", 1)]]
+
+
+def test_pruning_loses_no_window(spark):
+    # The damage to these notices is made up for the test.
+    worn = [edited(text, 1 + len(text.split()) // 12, n) for n, (_, text) in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n % 3 * 4, n)} {text} {prose(n % 2 * 90, n)} {worn[n - 20]} {prose(n % 5, n)}"
+        for n, text in enumerate(worn)
+    ]
+    assert scan(spark, texts) == list(map(licences_by_all_templates, texts))
+
+
 def test_empty_tables_and_unusable_templates(spark):
     assert scan_licences(documents(spark, [])).collect() == []
     assert scan_licences(documents(spark, ["All rights reserved."]), []).first().licences == []

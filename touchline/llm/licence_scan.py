@@ -5,6 +5,9 @@ that is compared with the templates. A passage of n distinct bigrams can reach a
 with a template of m only if m * t / (2 - t) <= n <= m * (2 - t) / t, and only if enough of its
 bigrams occur in any template. These bounds prune templates before any sets are intersected.
 
+A notice may also cross paragraphs or lie inside a sentence, so each template is compared as well
+with the windows of as many words as it has. Only those with too few of its bigrams are skipped.
+
 Everything happens within the row: the templates are constants of the plan, and nothing is shuffled.
 """
 
@@ -20,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import text_of, with_fields
-from touchline.llm.licence_templates import TEMPLATES, Template
+from touchline.llm.licence_templates import PART_OF, TEMPLATES, Template
 
 MIN_DICE_PERCENT = 75
 
 _WORD = r"[\p{L}\p{N}]+"
 _PASSAGE_BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+")
-_TEMPLATES_DDL = "array<struct<licence: string, size: int, bigrams: array<string>>>"
+_TEMPLATES_DDL = "array<struct<licence: string, size: int, width: int, bigrams: array<string>>>"
 _MATCHES_DDL = "array<struct<licence: string, dice: double>>"
 
 
@@ -36,20 +39,28 @@ def scan_licences(
     percent: int = MIN_DICE_PERCENT,
     text: str = "text",
 ) -> DataFrame:
-    """Add `licences`, each licence that a passage matches with a Dice coefficient of `percent` or
-    more, best first. `licence` and `dice` repeat the first of them, and are null without one.
+    """Add `licences`, each licence that a passage or window matches with a Dice coefficient of
+    `percent` or more, best first. One whose wording is part of another that was found comes last.
+    `licence` and `dice` repeat the first of them, and are null without one.
 
     Case, punctuation, spacing and the two spellings of "licence" make no difference. A passage
-    counts for its best template only, and ties go to the licence that sorts first. Null and empty
-    texts match nothing, and long ones are searched in full. Every row is answered, repeated or
-    not, and input columns of these three names are replaced.
+    counts for its best template only, a window unless a better one covers half of it, and ties go
+    to the licence that sorts first. Null and empty texts match nothing, and long ones are searched
+    in full. Every row is answered, repeated or not, and input columns of these three names are
+    replaced.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    sets = [(template.licence, _template_bigrams(template.text)) for template in templates]
-    if not all(bigrams for _, bigrams in sets):
+    wordings = [(template.licence, _template_bigrams(template.text)) for template in templates]
+    if not all(bigrams for _, bigrams in wordings):
         raise ValueError("A template needs at least two words")
-    cues = sorted(_cue_words([bigrams for _, bigrams in sets], percent))
+    cues = sorted(_cue_words([set(bigrams) for _, bigrams in wordings], percent))
+    vocabulary = sorted({bigram for _, bigrams in wordings for bigram in bigrams})
+    records = [
+        {"licence": name, "size": len(set(own)), "width": len(own), "bigrams": sorted(set(own))}
+        for name, own in wordings
+    ]
+    constants = F.from_json(F.lit(json.dumps(records)), _TEMPLATES_DDL)
 
     def has_cue(passage: Column) -> Column:
         return F.exists(_words(passage), lambda word: word.isin(cues))
@@ -57,8 +68,12 @@ def scan_licences(
     def matches(whole: Column) -> Column:
         passages = F.concat(F.array(whole), *(F.split(whole, gap) for gap in _PASSAGE_BREAKS))
         passages = F.filter(F.array_distinct(passages), has_cue)
-        best = F.transform(F.transform(passages, _bigrams), _best_template(sets, percent))
-        ranked = _let(F.array_sort(F.array_compact(best)), _first_of_each_licence)
+        sets = F.transform(passages, lambda passage: F.array_distinct(_bigrams(passage)))
+        best = F.array_compact(F.transform(sets, _best_template(constants, vocabulary, percent)))
+        windows = _let(_bigrams(whole), _matching_windows(constants, vocabulary, percent))
+        notices = F.flatten(F.transform(_let(F.sort_array(windows), _neighbourhoods), _notices))
+        ranked = _let(F.array_sort(F.concat(best, notices)), _first_of_each_licence)
+        ranked = _let(ranked, _parts_last)
         return F.when(has_cue(whole), ranked).otherwise(F.array().cast(_MATCHES_DDL))
 
     def summary(found: Column) -> Column:
@@ -71,11 +86,8 @@ def scan_licences(
     return with_fields(docs, _let(_let(normalised, matches), summary))
 
 
-def _best_template(sets: Sequence[tuple[str, set[str]]], percent: int) -> Callable:
+def _best_template(templates: Column, vocabulary: list[str], percent: int) -> Callable:
     """A function from a passage's bigrams to its best match as (`rank`, `licence`), or null."""
-    records = [{"licence": name, "size": len(own), "bigrams": sorted(own)} for name, own in sets]
-    templates = F.from_json(F.lit(json.dumps(records)), _TEMPLATES_DDL)
-    vocabulary = sorted({bigram for _, bigrams in sets for bigram in bigrams})
 
     def best(bigrams: Column) -> Column:
         def reaches(common: Column, template: Column) -> Column:
@@ -101,6 +113,105 @@ def _best_template(sets: Sequence[tuple[str, set[str]]], percent: int) -> Callab
     return best
 
 
+def _matching_windows(templates: Column, vocabulary: list[str], percent: int) -> Callable:
+    """A function from a text's bigrams in order to all windows that match a template of their
+    width, as (`start`, `width`, `rank`, `licence`). Starts and widths count bigrams.
+    """
+
+    def windows(bigrams: Column) -> Column:
+        def of_template(known: Column, template: Column) -> Column:
+            width, own = template["width"], template["bigrams"]
+            needed = F.ceil(percent * template["size"] / (200 - percent)).cast("int")
+
+            def starts(hits: Column) -> Column:
+                # Of the windows with enough hits, those whose first hit is this one.
+                def opening_with(hit: Column, i: Column) -> Column:
+                    after_previous = F.get(hits, i - 1) + 1
+                    last_needed = F.get(hits, i + needed - 1)
+                    low = F.greatest(F.lit(0), after_previous, last_needed - width + 1)
+                    high = F.least(hit, F.size(bigrams) - width)
+                    return F.when(last_needed.isNotNull() & (low <= high), F.sequence(low, high))
+
+                return F.flatten(F.array_compact(F.transform(hits, opening_with)))
+
+            def compare(start: Column) -> Column:
+                def scored(window: Column) -> Column:
+                    common = F.size(F.array_intersect(window, own)).cast("long")
+                    total = F.size(window).cast("long") + template["size"]
+                    match = F.struct(
+                        start.alias("start"),
+                        width.alias("width"),
+                        (-2 * common / total).alias("rank"),
+                        template["licence"].alias("licence"),
+                    )
+                    return F.when(200 * common >= percent * total, match)
+
+                return _let(F.array_distinct(F.slice(bigrams, start + 1, width)), scored)
+
+            hits = F.filter(known, lambda place: F.array_contains(own, F.get(bigrams, place)))
+            return F.array_compact(F.transform(_let(hits, starts), compare))
+
+        def among(known: Column) -> Column:
+            return F.flatten(F.transform(templates, lambda template: of_template(known, template)))
+
+        places = F.transform(bigrams, lambda bigram, i: F.when(bigram.isin(vocabulary), i))
+        return _let(F.array_compact(places), among)
+
+    return windows
+
+
+def _neighbourhoods(windows: Column) -> Column:
+    """Cut windows in order of start at each gap that none spans, so that fewer pairs compete."""
+
+    def firsts(widest: Column) -> Column:
+        def after_gap(window: Column, i: Column) -> Column:
+            gap = window["start"] - F.get(windows, i - 1)["start"]
+            return F.when((i == 0) | (gap >= widest), i)
+
+        return F.array_compact(F.transform(windows, after_gap))
+
+    def cut(bounds: Column) -> Column:
+        def group(first: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(bounds, i + 1), F.size(windows))
+            return F.slice(windows, first + 1, end - first)
+
+        return F.transform(bounds, group)
+
+    return _let(_let(F.array_max(windows["width"]), firsts), cut)
+
+
+def _notices(windows: Column) -> Column:
+    """The (`rank`, `licence`) of each window, best and widest first, unless one taken before covers
+    half of it. Otherwise a notice would also count for every licence with a similar wording.
+    """
+
+    def by_merit(window: Column) -> Column:
+        return F.struct(
+            window["rank"].alias("rank"),
+            (-window["width"]).alias("narrowness"),
+            window["licence"].alias("licence"),
+            window["start"].alias("start"),
+            (window["start"] + window["width"]).alias("end"),
+        )
+
+    def take(taken: Column, window: Column) -> Column:
+        start, end = window["start"], window["end"]
+
+        def covers(other: Column) -> Column:
+            shared = F.least(end, other["end"]) - F.greatest(start, other["start"])
+            return 2 * shared >= end - start
+
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(taken, F.array(window)))
+
+    def choose(ranked: Column) -> Column:
+        return F.aggregate(ranked, F.slice(ranked, 1, 0), take)
+
+    return F.transform(
+        _let(F.sort_array(F.transform(windows, by_merit)), choose),
+        lambda window: F.struct(window["rank"].alias("rank"), window["licence"].alias("licence")),
+    )
+
+
 def _first_of_each_licence(ranked: Column) -> Column:
     firsts = F.filter(
         ranked, lambda match, i: F.array_position(ranked["licence"], match["licence"]) == i + 1
@@ -111,18 +222,28 @@ def _first_of_each_licence(ranked: Column) -> Column:
     )
 
 
+def _parts_last(found: Column) -> Column:
+    def is_part(match: Column) -> Column:
+        part = F.lit(False)
+        for name, wholes in PART_OF.items():
+            part |= (match["licence"] == name) & F.arrays_overlap(found["licence"], F.lit(wholes))
+        return part
+
+    return F.concat(F.filter(found, lambda match: ~is_part(match)), F.filter(found, is_part))
+
+
 def _words(passage: Column) -> Column:
     return F.regexp_extract_all(passage, F.lit(_WORD), 0)
 
 
 def _bigrams(passage: Column) -> Column:
-    """The distinct bigrams of a passage that has a word."""
+    """The bigrams of a passage that has a word, in order."""
 
     def paired(words: Column) -> Column:
         followers = F.slice(words, 2, F.size(words) - 1)
         return F.transform(followers, lambda word, i: F.concat_ws(" ", F.get(words, i), word))
 
-    return F.array_distinct(_let(_words(passage), paired))
+    return _let(_words(passage), paired)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -130,9 +251,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _template_bigrams(text: str) -> set[str]:
+def _template_bigrams(text: str) -> list[str]:
     words = regex.findall(_WORD, text.lower().replace("licenc", "licens"))
-    return {" ".join(pair) for pair in pairwise(words)}
+    return [" ".join(pair) for pair in pairwise(words)]
 
 
 def _cue_words(sets: Sequence[set[str]], percent: int) -> set[str]:

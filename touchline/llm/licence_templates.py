@@ -74,6 +74,12 @@ TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# Wordings that are also part of the standard text of other licences.
+PART_OF = {
+    "All-Rights-Reserved": ["BSD-2-Clause", "BSD-3-Clause"],
+    "BSD-2-Clause": ["BSD-3-Clause"],
+}
+
 TEMPLATES = (
     *(
         Template(licence, phrase.format(name))
