@@ -86,6 +86,27 @@ def test_the_host_outvotes_a_page_whose_teaser_is_longer(spark, configure, broad
     ]
 
 
+@pytest.mark.parametrize("with_host", [False, True])
+def test_an_article_split_over_nameless_siblings_stays_whole(spark, with_host):
+    first, second = f"<h1>T</h1><p>{'a' * 1000}</p>", f"<h2>U</h2><p>{'b' * 800}</p>"
+    opening = f"T\n{'a' * 1000}"
+    whole = f"{opening}\nU\n{'b' * 800}"
+    cases = [
+        ("<main><section>{}</section><section>{}</section></main>", whole),
+        ("<main><div>{}</div><div>{}</div></main>", whole),
+        ("<div id='content'><div>{}</div><div>{}</div></div>", whole),
+        ("<section><div>{}</div></section><section><div>{}</div></section>", whole),
+        ("<div><section>{}</section><section>{}</section></div><div><section>Small print", whole),
+        ("<main><article>{}</article><article>{}</article></main>", opening),
+    ]
+    rows = [
+        (n, f"http://site{n}.test/" if with_host else None, layout.format(first, second))
+        for n, (layout, _) in enumerate(cases)
+    ]
+    found = tuples(extract(spark, rows * 2), "page_id", "text", "by_consensus")
+    assert found == sorted([(n, text, with_host) for n, (_, text) in enumerate(cases)] * 2)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract(spark, []).count() == 0
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -70,13 +70,17 @@ MAX_LINK_SHARE = 0.7
 
 
 class Container(NamedTuple):
-    """An element that holds `count` blocks from index `first` on, and may have a class or id."""
+    """An element that holds `count` blocks from index `first` on, and may have a class or id.
+
+    Containers of one `series` are parts of the same text.
+    """
 
     path: int
     first: int
     count: int
     score: float
     named: bool
+    series: int
 
 
 class _Marks(NamedTuple):
@@ -96,6 +100,9 @@ class _Element:
     marks: _Marks
     first_block: int
     first_container: int
+    series: int = 0
+    # How many children had each step, of those that are not parts of one text.
+    steps: dict[str, int] = field(default_factory=dict)
     score: float = 0.0
     # The part of the score that comes from paragraphs and headings directly inside.
     own_score: float = 0.0
@@ -112,8 +119,8 @@ class _Element:
 def outline(html: str) -> tuple[list[str], list[Container]]:
     """A page's blocks and its containers, both in order.
 
-    Of nameless containers with the same path only the best is listed, since nothing suggests that
-    the others hold the same kind of text.
+    Of nameless containers with the same path, the best and all others of its series are listed.
+    Nothing suggests that the rest hold the same kind of text.
     """
     reader = _Reader()
     reader.feed(html)
@@ -121,7 +128,8 @@ def outline(html: str) -> tuple[list[str], list[Container]]:
     while reader.open:
         reader.leave()
     best = {each.path: each for each in sorted(reader.containers, key=lambda each: each.score)}
-    return reader.blocks, [c for c in reader.containers if c.named or c is best[c.path]]
+    listed = [c for c in reader.containers if c.named or c.series == best[c.path].series]
+    return reader.blocks, listed
 
 
 class _Reader(HTMLParser):
@@ -157,7 +165,7 @@ class _Reader(HTMLParser):
         if tag in BLOCKS or marks.furniture or self._open_tags[tag]:
             path = xxhash.xxh64_intdigest(marks.step, parent.path) >> 1
             starts = len(self.blocks), len(self.containers)
-            self.open.append(_Element(tag, path, marks, *starts))
+            self.open.append(_Element(tag, path, marks, *starts, _join_series(tag, marks, parent)))
             self._open_tags[tag] += 1
             self._muted += marks.furniture and tag not in BLOCKS
 
@@ -213,7 +221,8 @@ class _Reader(HTMLParser):
         count = len(self.blocks) - first
         # Where names tell nothing, the paragraphs next to the title count twice.
         score = max(element.score * bonus, element.score + element.owns_title * element.own_score)
-        self.containers.append(Container(element.path, first, count, score, "." in step))
+        named = "." in step
+        self.containers.append(Container(element.path, first, count, score, named, element.series))
         # A wrapper around a single block is only another way to write a paragraph, and the parts
         # of an article count in full so that it keeps its title and lead.
         is_part = self.open and self.open[-1].tag == "article"
@@ -232,6 +241,18 @@ class _Reader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _join_series(tag: str, marks: _Marks, parent: _Element) -> int:
+    """The series of a parent's next child: a path in which positions count, except among parts.
+
+    Sibling sections are parts of one text, as are siblings in an element that is marked as content.
+    An article stands on its own.
+    """
+    position = 0
+    if tag == "article" or (tag != "section" and parent.marks.bonus == 1):
+        position = parent.steps[marks.step] = parent.steps.get(marks.step, 0) + 1
+    return xxhash.xxh64_intdigest(f"{marks.step} {position}", parent.series)
+
+
 def _hand_up(element: _Element, parent: _Element) -> None:
     """Add what a finished element holds to its parent's totals."""
     parent.score += element.score
