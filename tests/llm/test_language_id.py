@@ -58,6 +58,26 @@ def test_more_than_eight_languages_and_none_at_all(spark):
     assert tuples(keep_identified(documents(spark, ["a", "1", None]), ignorant), "text") == [("a",)]
 
 
+def test_a_text_of_rare_ngrams_is_kept_however_large_its_language(spark):
+    rare = "Quixotic gnomes fetch bewitched hedgehogs"
+    for copies in (1, 40):
+        known = learn(spark, [("north", rare), *[("north", prose(3000, 1))] * copies])
+        assert tuples(keep_identified(documents(spark, [rare, "wwww"]), known), "text") == [(rare,)]
+
+
+def test_filters_grow_with_the_distinct_ngrams(spark):
+    # Random ideographs, made up for the test.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FA0, 620_000)))
+    seen, unseen = text[:600_000], text[600_000:]
+    known = learn(spark, [("wide", seen), ("north", prose(3000, 1))])
+    assert known.slots.shape[1] > 1 << SLOT_BITS and known.false_positive_rates.max() < 0.15
+    found = identify_language(documents(spark, [seen, prose(3000, 1), unseen]), known).collect()
+    # One hash occurs in both texts, and goes to the language where it is far more frequent.
+    expected = [("wide", pytest.approx(1, abs=2e-6)), ("north", 1)]
+    assert [(row.lang_pred, row.score) for row in found[:2]] == expected
+    assert found[2].score < 0.02
+
+
 def test_chance_hits_of_a_crowded_filter_count_for_nothing():
     draw = np.random.default_rng(0)
     crowded = (draw.random((1, 1 << SLOT_BITS)) < 0.8).astype(np.uint8)

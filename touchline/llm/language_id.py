@@ -26,7 +26,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.25
 NGRAM_LENGTH = 4
+# Filters have 2^SLOT_BITS slots, or more until each distinct n-gram of a language has its share.
 SLOT_BITS = 20
+SLOTS_PER_GRAM = 4
 COUNT_BLOCK_BYTES = 4 * 1024**2
 
 # Odd multipliers of the n-gram hash and of the filter's probes. The latter are below 2^31, so that
@@ -39,7 +41,7 @@ _PROBE_MULTIPLIERS = (0x27D4EB2F, 0x165667B1, 0x7FEB352D)
 class LanguageFilters:
     """The learned languages, most text first, and their filters.
 
-    Bit b of `slots[p]` belongs to language 8 * p + b: one megabyte for every eight languages.
+    Bit b of `slots[p]` belongs to language 8 * p + b. The number of slots is a power of two.
     """
 
     languages: tuple[str, ...]
@@ -49,8 +51,9 @@ class LanguageFilters:
     def shares(self, grams: np.ndarray) -> np.ndarray:
         """The estimated share of these n-grams that each language really holds."""
         masks = np.full((len(self.slots), len(grams)), 0xFF, np.uint8)
+        bits = (self.slots.shape[1] - 1).bit_length()
         for multiplier in _PROBE_MULTIPLIERS:
-            masks &= self.slots.take(grams * np.uint32(multiplier) >> (32 - SLOT_BITS), axis=1)
+            masks &= self.slots.take(grams * np.uint32(multiplier) >> (32 - bits), axis=1)
         chance = self.false_positive_rates
         hits = _popcounts(masks, len(self.languages)) / len(grams)
         return (hits - chance) / np.maximum(1 - chance, 1e-9)
@@ -60,45 +63,47 @@ def learn_languages(
     docs: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    min_frequency: float = 2e-6,
     min_contrast: float = 0.2,
 ) -> LanguageFilters:
     """Build the filters from every whole text that has a language.
 
-    A language holds an n-gram that makes up at least `min_frequency` of its text, which bounds
-    the filter's load, and is at least `min_contrast` times as frequent there as anywhere else,
-    which keeps out quotations and wrong labels. Rows with a null language or without letters
-    teach nothing, and repeated rows count repeatedly.
+    A language holds each n-gram, however rare, that is at least `min_contrast` times as frequent
+    there as anywhere else, which keeps out quotations and wrong labels. The filters are sized for
+    the language with the most distinct n-grams, which bounds their load. Rows with a null language
+    or without letters teach nothing, and repeated rows count repeatedly.
     """
     labelled = docs.select(column(lang).cast("string").alias("lang"), text_of(text).alias("text"))
     counted = map_blocks(
         labelled.dropna(), _count_grams, "lang string, gram long, n long", COUNT_BLOCK_BYTES
     )
     counts = materialize(counted.groupBy("lang", "gram").agg(*named(n="sum(n)")))
-    totals = counts.groupBy("lang").agg(*named(total="sum(n)"))
+    totals = counts.groupBy("lang").agg(*named(total="sum(n)", grams="count(*)"))
     ranked = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
     if len(ranked) > MAX_LANGUAGES:
         raise ValueError(f"Column {lang} names more than {MAX_LANGUAGES} languages")
 
-    numbered = [(*row, number) for number, row in enumerate(ranked)]
+    wanted = SLOTS_PER_GRAM * max((row.grams for row in ranked), default=1)
+    # With 32 bits, every possible hash has a slot of its own.
+    bits = min(max((wanted - 1).bit_length(), SLOT_BITS), 32)
+    numbered = [(row.lang, row.total, number) for number, row in enumerate(ranked)]
     languages = report_frame(docs.sparkSession, numbered, "lang string, total long, number int")
     probes = ", ".join(
-        f"shiftright(gram * {multiplier} & {2**32 - 1}, {32 - SLOT_BITS})"
+        f"shiftright(gram * {multiplier} & {2**32 - 1}, {32 - bits})"
         for multiplier in _PROBE_MULTIPLIERS
     )
+    # Eight slots travel in one long, so that what is collected stays near the filters' own size.
     used = (
         counts.join(F.broadcast(languages), "lang")
-        .where(f"n >= {min_frequency}D * total")
         .select("*", *named(highest="max(n / total) OVER (PARTITION BY gram)"))
         .where(f"n / total >= {min_contrast}D * highest")
         .select("number", *named(slot=f"explode(array({probes}))"))
-        .groupBy(*named(cell=f"int(shiftleft(number div 8, {SLOT_BITS}) + slot)"))
-        .agg(*named(mask="smallint(bit_or(shiftleft(1, number % 8)))"))
+        .groupBy(*named(cell=f"(shiftleft(number div 8, {bits}) + slot) div 8"))
+        .agg(*named(masks="bit_or(shiftleft(1L, int(slot % 8 * 8 + number % 8)))"))
         .toArrow()
     )
-    slots = np.zeros(((len(ranked) + 7) // 8, 1 << SLOT_BITS), np.uint8)
-    slots.put(used["cell"].to_numpy(), used["mask"].to_numpy().astype(np.uint8))
-    chance = (_popcounts(slots, len(ranked)) / (1 << SLOT_BITS)) ** len(_PROBE_MULTIPLIERS)
+    slots = np.zeros(((len(ranked) + 7) // 8, 1 << bits), np.uint8)
+    slots.view("<i8").put(used["cell"].to_numpy(), used["masks"].to_numpy())
+    chance = (_popcounts(slots, len(ranked)) / (1 << bits)) ** len(_PROBE_MULTIPLIERS)
     return LanguageFilters(tuple(row.lang for row in ranked), slots, chance)
 
 
