@@ -29,7 +29,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
     assigned = re.finditer(ASSIGNMENT, text, re.ASCII | re.IGNORECASE)
-    spans = [("assign", *match.span(2)) for match in assigned if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in assigned if len(match[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -103,6 +103,13 @@ def test_the_query_agrees_with_plain_patterns(spark, corpus, tmp_path):
     assert sum("entropy" in row.spans for row in found.values()) == 1
 
 
+def test_the_query_reports_an_assignment_from_its_key_word(spark, tmp_path):
+    write_table(tmp_path, "documents", [{"doc_id": 1, "text": f'é token = "{HEX}" secret=12345'}])
+    found = queries.secret_findings(spark, str(tmp_path)).first()
+    listed = "assign:2:35,hex:11:35"
+    assert found[1:] == (1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_redaction_changes_nothing_but_the_secrets(spark):
     leaky = f'é token = "{HEX}" and {RANDOM_KEY}'
     masked = 'é token = "[REDACTED]" and [REDACTED]'

@@ -91,11 +91,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What counts as a secret. The allow list suppresses entropy findings that lie in a match."""
+    """What counts as a secret. The allow list suppresses entropy findings that lie in a match.
+
+    With `whole_matches` the span of a known shape is all that its pattern matched, so that of an
+    assignment begins at its key word. Otherwise it is the secret alone, which suits masking.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's findings by start, then in the order of the shapes, then by entropy."""
@@ -104,7 +109,8 @@ class SecretRules:
             for row, match in _matches(texts, shape.pattern):
                 start, end = match.span(match.re.groups)
                 if end - start >= shape.min_length:
-                    known[row].append(Span(shape.kind, start, end))
+                    extent = match.span() if self.whole_matches else (start, end)
+                    known[row].append(Span(shape.kind, *extent))
         random: dict[int, set[tuple[int, int]]] = {}
         for kind in self.classes:
             for row, match in _matches(texts, kind.run, *kind.needs):
