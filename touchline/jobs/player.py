@@ -18,6 +18,7 @@ from touchline.operators.checks import (
     unique,
     verify,
 )
+from touchline.operators.lookup import shuffled
 from touchline.operators.stacking import stack_labelled
 from touchline.plans.player import attributes, leaders, repair, totals
 from touchline.session import materialize, report_frame, side_by_side, together
@@ -198,8 +199,8 @@ def store_totals(
     """
     genders, positions = together(
         run.spark,
-        lambda: materialize(attributes.player_genders(bronze("players"))),
-        lambda: materialize(attributes.tournament_positions(bronze("squads"))),
+        lambda: shuffled(materialize(attributes.player_genders(bronze("players")))),
+        lambda: shuffled(materialize(attributes.tournament_positions(bronze("squads")))),
     )
 
     def store(kind: str) -> dict[str, int]:

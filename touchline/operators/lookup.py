@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep a lookup table that grows with the data from being broadcast.
+
+    Spark judges a stored table by its compressed files. A few megabytes of ids and labels can be
+    millions of rows, which the driver would have to unpack and hash once for every join.
+    """
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
