@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from touchline.functions import flag, named
-from touchline.operators.lookup import lookup
+from touchline.operators.lookup import lookup, shuffled
 from touchline.operators.stacking import stack
 from touchline.plans.player.attributes import PLAYER_NAME, latest_position
 from touchline.sources.tables import TableReader
@@ -80,8 +80,9 @@ def scorer_careers(totals: TableReader, squads: DataFrame) -> DataFrame:
     kinds = [kind for kind in EVENT_KINDS if kind != "goals"]
     figures = [name for kind in kinds for name in FIGURES[kind]]
     others = _sum(stack(map(totals, kinds)), ["player_id", "team_name"], figures)
-    careers = lookup(totals("goals"), others, ["player_id", "team_name"]).fillna(0, figures)
-    return lookup(careers, latest_position(squads), ["player_id"]).selectExpr(
+    scorers = lookup(totals("goals"), shuffled(others), ["player_id", "team_name"])
+    careers = scorers.fillna(0, figures)
+    return lookup(careers, shuffled(latest_position(squads)), ["player_id"]).selectExpr(
         *PLAYER,
         f"{PLAYER_NAME} AS player_name",
         "gender",
