@@ -6,6 +6,7 @@ over the other matches, that of "does the home side win?". So one ensemble learn
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -16,12 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model.dataset import FEATURES
-from touchline.model.examples import examples, feature_vector, gain_shares, with_prediction
+from touchline.model.examples import (
+    examples,
+    feature_vector,
+    gain_shares,
+    training_tasks,
+    with_prediction,
+)
 from touchline.session import shared_folder, side_by_side
 
 # For each ensemble the outcome that it predicts, and the rows that it learns from.
 _QUESTIONS = {"draw": "true", "home_win": "target_label <> 'draw'"}
 
+# Only one tree grows at a time, so a task can hold far more rows than one of a forest.
+MAX_BOOSTING_ROWS_PER_TASK = 500_000
+MAX_PART_FILLED_TASKS = 16
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -85,13 +96,23 @@ def train(
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    with examples(labelled.where("split = 'train'"), features) as (vectors, size):
+    with examples(labelled.where("split = 'train'"), features, boosting_tasks) as (vectors, size):
         if not size:
             return None
         ensembles = side_by_side(spark, lambda label: _boost(vectors, label, settings), _QUESTIONS)
     return BoostedModel(tuple(ensembles), tuple(features), settings)
 
 
+def boosting_tasks(rows: int) -> int:
+    """How many tasks share that many rows.
+
+    Every task reports to the driver twice per tree level, thousands of times in all. So beyond a
+    few tasks, more are added only when those are full.
+    """
+    few = min(training_tasks(rows), MAX_PART_FILLED_TASKS)
+    return max(few, math.ceil(rows / MAX_BOOSTING_ROWS_PER_TASK))
+
+
 def _boost(vectors: DataFrame, label: str, settings: BoostingSettings) -> GBTClassificationModel:
     classifier = GBTClassifier(
         featuresCol="_features",

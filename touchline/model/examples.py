@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.ml.functions import array_to_vector
@@ -22,8 +22,10 @@ _LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
 
 
 @contextmanager
-def examples(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
-    """Labelled rows as cached vectors, and their number.
+def examples(
+    rows: DataFrame, features: Sequence[str], tasks: Callable[[int], int] | None = None
+) -> Iterator[tuple[DataFrame, int]]:
+    """Labelled rows as cached vectors, and their number. `tasks` replaces `training_tasks`.
 
     Each tree samples by a row's place in its partition. The layout is therefore derived from
     the rows alone, which makes the same data give the same trees on any cluster, also when a
@@ -32,7 +34,7 @@ def examples(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[DataFra
     """
     size = rows.count()
     vectors = (
-        rows.repartition(training_tasks(size), "match_id")
+        rows.repartition((tasks or training_tasks)(size), "match_id")
         .sortWithinPartitions(*features, "match_id")
         .select(
             feature_vector(features).alias("_features"),
