@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import contextlib
 import io
 import itertools
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -128,6 +129,28 @@ def files_read(rows: DataFrame) -> int:
     return scan.metrics().apply("numFiles").value()
 
 
+def noise(seed: int, length: int) -> str:
+    """Text that hardly compresses, made up to give test rows a known weight."""
+    return base64.b64encode(random.Random(seed).randbytes(length)).decode()[:length]
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in disk.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with contextlib.suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the source tables of `folder` as views."""
     connection = duckdb.connect()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from touchline.jobs.match import GOLD_PLANS, create_views
 from touchline.jobs.match_tables import BRONZE, GOLD, QUARANTINE, SILVER
 from touchline.jobs.run import Run, StageStatus, failed_checks
+from touchline.operators.sieve import sieve
 from touchline.plans.match import quality
 from touchline.plans.match.silver import LINK_COLUMNS, current_matches
 from touchline.session import materialize, side_by_side, together
@@ -23,8 +24,9 @@ BRONZE_HISTORY = replace(
     comment="Every loaded version of every match: the first load, and each delivery since.",
     keys=(),
 )
-# What makes a delivered line the same as one that was loaded before.
-_SAME_LINE = ["source_file", "ingested_at", "row_hash"]
+# What makes a delivered file, or line, the same as one that was loaded before.
+_SAME_FILE = ["source_file", "ingested_at"]
+_SAME_LINE = [*_SAME_FILE, "row_hash"]
 # Silver columns that are kept current, but whose change doesn't count as a corrected match.
 _SILVER_LINEAGE = ("ingested_at", "batch_id", *LINK_COLUMNS)
 
@@ -47,13 +49,14 @@ def apply_delivery(run: Run, lines: DataFrame) -> StageStatus:
     """Append the new well-formed lines to the history, and bring silver and gold in line with it.
 
     Matches are inserted, corrected and withdrawn, and gold rows whose key has vanished go. Only
-    the periods that change are rewritten, so applying the same lines again writes nothing. Failed
-    gold checks are reported but stop nothing.
+    the periods that change are rewritten, so applying the same lines again changes no table.
+    Failed gold checks are reported but stop nothing.
     """
     history = run.append_table(BRONZE_HISTORY, match_lines.HISTORY_SCHEMA)
     landed = materialize(match_lines.landed_rows(match_lines.parse_lines(lines), run.run_id))
     loaded = history.read().where("line_id IS NOT NULL")
-    unseen = match_lines.well_formed(landed).join(loaded, _SAME_LINE, "anti")
+    new, doubtful = sieve(match_lines.well_formed(landed), loaded.select(*_SAME_FILE))
+    unseen = new.unionByName(doubtful.join(loaded, _SAME_LINE, "anti"))
     rejected = match_lines.quarantine_rows(landed)
     appended, _ = together(
         run.spark,
@@ -64,7 +67,7 @@ def apply_delivery(run: Run, lines: DataFrame) -> StageStatus:
 
 
 def _bring_up_to_date(run: Run, stage: str, bronze: DataFrame, rows_in: int) -> StageStatus:
-    current = run.stamped(current_matches(bronze, sequence="struct(key_id, line_id)"))
+    current = run.stamped(current_matches(bronze, sequence="struct(key_id, line_id)", in_place=True))
     silver = run.table(SILVER)
     versions = {
         SILVER.name: silver.upsert(

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions import first_match, identifier, named
 from touchline.operators.stacking import stack
 
+_NESTED = (ArrayType, StructType)
+
 
 def row_changes(
     stored: DataFrame,
@@ -16,28 +19,52 @@ def row_changes(
     keys: Sequence[str],
     lineage: Collection[str] = (),
     ignored: Collection[str] = (),
+    period: str | None = None,
 ) -> DataFrame:
-    """One row per key, with the whole rows as `old` and `new` and the kind of `change`.
+    """One row per key, with the kind of `change` and the `periods` of its old and its new row.
 
     Both sides have the same columns, and null equals null. The change is 'inserted', 'deleted',
     'updated', 'relabelled' if only `lineage` columns differ, 'unchanged' if at most `ignored`
-    ones do, or 'repeated' if several incoming rows have the key. Each side is shuffled once.
+    ones do, or 'repeated' if several incoming rows have the key. A row's period is the value of
+    the expression `period`, or null without one.
+
+    Only the keys and 64-bit digests of the other values are shuffled, so the cost doesn't depend
+    on the width of the rows. A changed row has a chance of 2**-64 of keeping its digest.
     """
-    row = f"struct({', '.join(map(identifier, stored.columns))})"
-    sides = stack([stored.select(*keys, *named(old=row)), incoming.select(*keys, *named(new=row))])
-    paired = sides.groupBy(*keys).agg(
-        *named(copies="count(new)", old="any_value(old, true)", new="any_value(new, true)")
+    facts = {
+        "_values": _digest(stored.schema, stored.drop(*keys, *lineage, *ignored).columns),
+        "_lineage": _digest(stored.schema, lineage),
+        "_period": period or "int(NULL)",
+    }
+    sides = stack(
+        rows.select(*keys, *named(_is_new=is_new, **facts))
+        for rows, is_new in ((stored, "false"), (incoming, "true"))
     )
-
-    def differ(columns: Collection[str]) -> str:
-        tests = (f"NOT old.{name} <=> new.{name}" for name in map(identifier, columns))
-        return " OR ".join(tests) or "false"
+    figures = {"_copies": "count_if(_is_new)", "_stored": "count_if(NOT _is_new)"}
+    for fact in facts:
+        figures[f"_old{fact}"] = f"max(if(_is_new, NULL, {fact}))"
+        figures[f"_new{fact}"] = f"max(if(_is_new, {fact}, NULL))"
+    # A key occurs once on each side, so there is nothing to combine before the shuffle.
+    paired = sides.repartition(*keys).groupBy(*keys).agg(*named(**figures))
 
     kinds = {
-        "repeated": "copies > 1",
-        "inserted": "old IS NULL",
-        "deleted": "new IS NULL",
-        "updated": differ(stored.drop(*keys, *lineage, *ignored).columns),
-        "relabelled": differ(lineage),
+        "repeated": "_copies > 1",
+        "inserted": "_stored = 0",
+        "deleted": "_copies = 0",
+        "updated": "_old_values <> _new_values",
+        "relabelled": "_old_lineage <> _new_lineage",
     }
-    return paired.select(*keys, "old", "new", *named(change=first_match(kinds, "unchanged")))
+    periods = (
+        "array(if(_stored > 0, _old_period, _new_period),"
+        " if(_copies > 0, _new_period, _old_period))"
+    )
+    return paired.select(*keys, *named(change=first_match(kinds, "unchanged"), periods=periods))
+
+
+def _digest(schema: StructType, columns: Collection[str]) -> str:
+    """A hash of the columns. Spark's hashes skip nulls, so their places are hashed as well."""
+    terms = ["0"]
+    for column in columns:
+        name, nested = identifier(column), isinstance(schema[column].dataType, _NESTED)
+        terms += [name, f"isnull({name})", *([f"to_json({name})"] if nested else [])]
+    return f"xxhash64({', '.join(terms)})"

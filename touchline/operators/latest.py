@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.sieve import repeated_keys, sieve
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order; null is a key like any other.
@@ -21,3 +23,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest `newest_by` values, nulls being the oldest."""
     return first_per_key(rows, keys, [F.desc(column) for column in newest_by])
+
+
+def latest_in_place(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """The result of `latest_per_key`, for stored, wide rows of which most have a key of their own.
+
+    The keys are counted first, and only the rows whose key may be repeated are shuffled whole.
+    """
+    single, doubtful = sieve(rows, repeated_keys(rows, keys))
+    return single.unionByName(latest_per_key(doubtful, keys, newest_by))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import first_match, named
-from touchline.operators.latest import latest_per_key
+from touchline.operators.latest import latest_in_place, latest_per_key
 
 MAX_GOALS = 20
 NO_WINNER = "Draw"
@@ -85,18 +85,24 @@ def with_result(versions: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, in_place: bool = False) -> DataFrame:
     """The last loaded of each match's standardized versions, valid or not, with its result."""
-    newest = latest_per_key(versions, ["match_id"], newest_by=["ingested_at", "sequence"])
+    latest = latest_in_place if in_place else latest_per_key
+    newest = latest(versions, ["match_id"], newest_by=["ingested_at", "sequence"])
     return with_result(newest.drop("sequence"))
 
 
-def current_matches(records: DataFrame, sequence: str | None = None) -> DataFrame:
+def current_matches(
+    records: DataFrame, sequence: str | None = None, in_place: bool = False
+) -> DataFrame:
     """The silver rows: each match's latest version, provided that it is valid.
 
     A valid match has an id, a date, two different teams and plausible scores. Validity is judged
     after picking the version, so a broken correction withdraws a match instead of reviving the
     version it was meant to replace.
+
+    `in_place` gives the same rows from more scans and a far smaller shuffle, which pays when all
+    their columns are about to be stored.
     """
     identified = standardize(records, sequence).where("match_id IS NOT NULL")
-    return latest_versions(identified).where(IS_VALID)
+    return latest_versions(identified, in_place).where(IS_VALID)

@@ -12,15 +12,19 @@ from pyspark.sql.types import StructType
 
 from touchline.functions import identifier, named, text
 from touchline.operators.changes import row_changes
-from touchline.operators.lookup import lookup
+from touchline.operators.lookup import lookup, shuffled
+from touchline.operators.sieve import sieve
 from touchline.operators.stacking import stack
 from touchline.session import materialize
+from touchline.storage.files import FileStore
 from touchline.storage.versions import Version, VersionLog
 
-# When a row was last written. A row that differs in nothing else is not written again.
+# When a row was last written. A difference in nothing else is no reason to write it again.
 STAMP = "processed_at"
 # The partition column of datasets that are stored by period.
 PERIOD = "period_start"
+# The subfolder in which an upsert drafts the next version.
+_DRAFT = "rows"
 
 
 class DuplicateKeyError(ValueError):
@@ -103,36 +107,37 @@ class Dataset:
 
         Stored rows whose key isn't among them stay, unless `delete_missing` is set. Null key
         values match each other. Only periods in which a row appears, differs or disappears are
-        rewritten, and the first write to a dataset is a full one.
+        replaced; in those every matched row takes all new values, its stamp too. The first write
+        to a dataset is a full one.
 
         The version's `changes` count the keys; one that differs only in `lineage` columns is
         written but counts as unchanged. So do rows that match a row of `restamp`, which has some
         of the key columns.
+
+        The incoming rows are written once, as a draft whose changed periods become the dataset's.
+        So neither side is shuffled whole.
         """
         current = self.versions.latest()
         if current is None:
             return self._create(rows, keys)
         schema, parts = merged_schema(schema_of(current), rows.schema), parts_of(current)
         period = current.details.get("period")
-        sides = [self._read(parts, schema), conformed(rows, schema)]
-        if period:
-            sides = [side.withColumn(PERIOD, F.expr(period)) for side in sides]
-        compared = row_changes(*sides, keys, lineage, ignored=[STAMP])
-        changes = materialize(_to_apply(compared, keys, bool(period), delete_missing, restamp))
-
-        counts, touched = Counter(), set()
-        for change, periods, count in changes.groupBy("change", "periods").count().collect():
-            counts[change] += count
-            touched.update(periods)
-        if counts["repeated"]:
-            example = changes.where("change = 'repeated'").select(*keys).first()
-            raise DuplicateKeyError(f"Incoming rows repeat the key {example.asDict()}")
-        if touched:
-            old = self._read((part for part in parts if part.period in touched), schema)
-            kept = lookup(old, changes.select(*keys), keys, how="anti", match_nulls=True)
-            merged = kept.unionByName(changes.where("new IS NOT NULL").select("new.*").drop(PERIOD))
-            parts = [part for part in parts if part.period not in touched]
-            parts += self._write(merged, period)
+        draft = _Draft(self.spark, self.versions.folder, schema, period)
+        try:
+            draft.add(rows)
+            stored = self._read(parts, schema)
+            compared = row_changes(stored, draft.read(), keys, lineage, [STAMP], period)
+            changes = materialize(_differences(compared, keys, restamp))
+            counts, touched, with_leftovers = _summary(changes, delete_missing)
+            if shared := [part for part in parts if part.period in touched & with_leftovers]:
+                missing = changes.where("change = 'deleted'").select("key.*")
+                _, doubtful = sieve(self._read(shared, schema), missing)
+                draft.add(lookup(doubtful, shuffled(missing), keys, how="semi", match_nulls=True))
+            if touched:
+                parts = [part for part in parts if part.period not in touched]
+                parts += draft.keep(touched, self.versions.new_location())
+        finally:
+            draft.folder.remove()
         tally = _tally(current.rows, counts)
         return self._commit("incremental", parts, schema, current, period=period, changes=tally)
 
@@ -185,6 +190,40 @@ class Dataset:
         """Called after each commit, for datasets that announce their versions elsewhere."""
 
 
+class _Draft:
+    """Rows in a dataset's layout, written to a scratch folder beside its versions."""
+
+    def __init__(self, spark: SparkSession, parent: str, schema: StructType, period: str | None):
+        self._spark, self._schema, self._period = spark, schema, period
+        self.folder = FileStore(spark, parent).new_scratch_folder()
+        self._location = f"{self.folder.path}/{_DRAFT}"
+
+    def add(self, rows: DataFrame) -> None:
+        """Write further rows."""
+        rows, partitioning = conformed(rows, self._schema), None
+        if self._period:
+            rows, partitioning = rows.withColumn(PERIOD, F.expr(self._period)), PERIOD
+        rows.write.parquet(self._location, "append", partitioning, compression="zstd")
+
+    def read(self) -> DataFrame:
+        """The rows written so far."""
+        return self._spark.read.schema(self._schema).parquet(self._location)
+
+    def keep(self, periods: Collection[int | None], location: str) -> list[Part]:
+        """Move the files of these periods to a version's location."""
+        if not self._period:
+            size = self.read().count()
+            self.folder.keep(_DRAFT, location)
+            return [Part(None, location, size)]
+        dated = self._spark.read.schema(f"{PERIOD} int").parquet(self._location)
+        parts = []
+        for value, size in sorted(dated.groupBy(PERIOD).count().collect()):
+            if value in periods:
+                parts.append(Part(value, f"{location}/{PERIOD}={value}", size))
+                self.folder.keep(f"{_DRAFT}/{PERIOD}={value}", parts[-1].location)
+        return parts
+
+
 def schema_of(version: Version) -> StructType:
     """The schema that a dataset had at that version."""
     return StructType.fromJson(version.details["schema"])
@@ -230,22 +269,32 @@ def add_partitions(rows: DataFrame, location: str, column: str) -> dict[int, int
     return dict(sorted(written.groupBy(column).count().collect()))
 
 
-def _to_apply(
-    compared: DataFrame,
-    keys: Sequence[str],
-    by_period: bool,
-    delete_missing: bool,
-    restamp: DataFrame | None,
-) -> DataFrame:
-    """The `row_changes` that call for a write, each with the `periods` of its old and new row."""
+def _differences(compared: DataFrame, keys: Sequence[str], restamp: DataFrame | None) -> DataFrame:
+    """The `row_changes` of the keys that differ, or whose rows are due for a new stamp.
+
+    Only missing and repeated keys are named, as the struct `key`. The others are merely counted.
+    """
     wanted = "change <> 'unchanged'"
     if restamp is not None:
         compared = lookup(compared, restamp.withColumn("restamp", F.lit(True)), restamp.columns)
         wanted += " OR restamp"
-    if not delete_missing:
-        compared = compared.where("new IS NOT NULL")
-    periods = f"array(old.{PERIOD}, new.{PERIOD})" if by_period else "array(int(NULL))"
-    return compared.where(wanted).select(*keys, "change", "new", *named(periods=periods))
+    key = f"if(change IN ('deleted', 'repeated'), struct({', '.join(keys)}), NULL)"
+    return compared.where(wanted).select("change", "periods", *named(key=key))
+
+
+def _summary(changes: DataFrame, delete_missing: bool) -> tuple[Counter, set, set]:
+    """The changes to apply by kind, their periods, and the periods with missing keys that stay."""
+    counts, touched, with_leftovers = Counter(), set(), set()
+    for change, periods, count in changes.groupBy("change", "periods").count().collect():
+        if change == "deleted" and not delete_missing:
+            with_leftovers.update(periods)
+        else:
+            counts[change] += count
+            touched.update(periods)
+    if counts["repeated"]:
+        example = changes.where("change = 'repeated'").select("key.*").first()
+        raise DuplicateKeyError(f"Incoming rows repeat the key {example.asDict()}")
+    return counts, touched, with_leftovers
 
 
 def _tally(rows_before: int, counts: Counter) -> dict[str, int]:

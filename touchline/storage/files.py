@@ -5,19 +5,27 @@ from __future__ import annotations
 import json
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 class ScratchFolder:
     """A folder with a random name, made by this object and gone when the application ends."""
 
-    def __init__(self, system: JavaObject, parent: JavaObject):
+    def __init__(self, system: JavaObject, parent: JavaObject, path_class: JavaClass):
+        self._path = path_class
         self._system, self._folder = system, parent.suffix(f"/touchline-scratch-{uuid.uuid4().hex}")
         system.mkdirs(self._folder)
         system.deleteOnExit(self._folder)
         self.path: str = self._folder.toString()
 
+    def keep(self, name: str, location: str) -> None:
+        """Move a subfolder to an unused location on the same file system, where it stays."""
+        target = self._path(location)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path(self._folder, name), target):
+            raise OSError(f"Could not move {self.path}/{name} to {location}")
+
     def remove(self) -> None:
         """Give the space back now."""
         self._system.delete(self._folder, True)
@@ -68,4 +76,4 @@ class FileStore:
 
     def new_scratch_folder(self) -> ScratchFolder:
         """Make a subfolder with a random name that is removed when the application ends."""
-        return ScratchFolder(self._system, self._folder)
+        return ScratchFolder(self._system, self._folder, self._path)
