@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions import first_match, named
 from touchline.operators.latest import latest_per_key
-from touchline.operators.lookup import lookup
+from touchline.operators.lookup import lookup, shuffled
+from touchline.operators.sieve import repeated_keys, sieve
 from touchline.operators.stacking import stack
 
 HAS_KEYS = "player_id IS NOT NULL AND tournament_id IS NOT NULL AND team_name IS NOT NULL"
 
+_NAME = "struct(family_name, given_name)"
 _REPAIRS = {
     "team_name": "trim(team_name)",
     "family_name": "name.family_name",
@@ -25,26 +27,34 @@ def player_names(events: Iterable[DataFrame], players: DataFrame) -> DataFrame:
     """One `name` for each player with a usable event.
 
     It is that of their last listing, even if null there. A player who isn't listed gets the
-    greatest family name and the greatest given name among their events.
+    greatest family name and the greatest given name among their events. A player is `respelled`
+    if any of those events gives another name.
     """
     spelled = stack(
         rows.where(HAS_KEYS).select("player_id", "family_name", "given_name") for rows in events
     )
     greatest = "struct(max(family_name) AS family_name, max(given_name) AS given_name)"
     listed = latest_per_key(players, ["player_id"], ["key_id"]).select(
-        "player_id", *named(listed="struct(family_name, given_name)")
+        "player_id", *named(listed=_NAME)
     )
+    respelled = "NOT (lowest <=> name AND highest <=> name)"
     return (
         spelled.groupBy("player_id")
-        .agg(*named(spelled=greatest))
+        .agg(*named(spelled=greatest, lowest=f"min({_NAME})", highest=f"max({_NAME})"))
         .join(listed, "player_id", "left")
-        .select("player_id", *named(name="coalesce(listed, spelled)"))
+        .select("player_id", *named(name="coalesce(listed, spelled)", respelled=respelled))
     )
 
 
 def repaired_events(events: DataFrame, names: DataFrame) -> DataFrame:
-    """Each usable event once, with a trimmed team, the player's one name, and its `status`."""
-    found = lookup(_once(events.where(HAS_KEYS)), names, ["player_id"])
+    """Each usable event once, with a trimmed team, the player's one name, and its `status`.
+
+    Only the events that may be repeated, or may belong to a respelled player, are shuffled whole.
+    """
+    usable, respelled = events.where(HAS_KEYS), names.where("respelled").drop("respelled")
+    sound, doubtful = sieve(usable, repeated_keys(usable, ["key_id"]), respelled.drop("name"))
+    renamed = lookup(_once(doubtful), shuffled(respelled), ["player_id"])
+    found = stack([sound, renamed]).withColumn("name", F.expr(f"coalesce(name, {_NAME})"))
     same = " AND ".join(f"{column} <=> {value}" for column, value in _REPAIRS.items())
     changes = _REPAIRS | {"status": first_match({"unchanged": same}, otherwise="repaired")}
     return found.withColumns({column: F.expr(sql) for column, sql in changes.items()}).drop("name")
