@@ -142,7 +142,7 @@ def refresh_gold_tables(run: Run, bronze: DataFrame, names: Collection[str] = GO
     This is the short way to bring late and corrected matches in between full runs. The source is
     as fresh as its last loaded valid match.
     """
-    matches = materialize(current_matches(bronze))
+    matches = materialize(current_matches(bronze, in_place=True))
     age = run.check_freshness(SILVER.name, matches, "ingested_at")
     if age.action == "fail":
         return run.finish("gold_tables", violations=[f"stale_source: {age.staleness_hours}"])
