@@ -58,10 +58,14 @@ def training_tasks(rows: int) -> int:
     return max(1, math.ceil(math.sqrt(rows) / 60), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def input_values(features: Sequence[str]) -> list[str]:
+    """The `split_inputs` as doubles. A null becomes 0, so callers must set such rows aside."""
+    return [f"coalesce(double({sql}), 0D)" for sql in split_inputs(features)]
+
+
 def feature_vector(features: Sequence[str]) -> Column:
-    """The `split_inputs` as one vector. A null becomes 0, so callers must set such rows aside."""
-    values = ", ".join(f"coalesce(double({sql}), 0D)" for sql in split_inputs(features))
-    return array_to_vector(F.expr(f"array({values})"))
+    """The `input_values` as one vector."""
+    return array_to_vector(F.expr(f"array({', '.join(input_values(features))})"))
 
 
 def with_prediction(voted: DataFrame, features: Sequence[str]) -> DataFrame:

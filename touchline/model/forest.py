@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,8 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import named
+from touchline.model.binning import BinnedRows, binned
 from touchline.model.dataset import FEATURES, OUTCOMES
 from touchline.model.examples import examples, feature_vector, gain_shares, with_prediction
+from touchline.model.histogram_trees import grow_trees
+from touchline.model.mllib_trees import as_forest
+
+HISTOGRAM_ROWS_SETTING = "spark.touchline.histogramRows"
+DEFAULT_HISTOGRAM_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,9 @@ class ForestSettings:
     class_weights: Sequence[float] | None = None
 
 
+Grower = Callable[[ForestSettings], RandomForestClassificationModel]
+
+
 @dataclass(frozen=True)
 class OutcomeModel:
     """A fitted forest with the names of its input columns, in order."""
@@ -70,28 +81,25 @@ def train(
     settings: ForestSettings = ForestSettings(),
 ) -> OutcomeModel | None:
     """Fit a model to the 'train' rows of a stored training set; None if there are none."""
-    with examples(labelled.where("split = 'train'"), features) as (vectors, size):
-        return OutcomeModel(grow(vectors, settings), tuple(features), settings) if size else None
-
-
-def grow(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
-    """Fit a forest whose splits minimise log loss. All trees grow together, level by level."""
-    return RandomForestClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        rawPredictionCol="_votes",
-        predictionCol="",
-        probabilityCol="",
-        impurity="entropy",
-        maxDepth=settings.max_depth,
-        numTrees=settings.trees,
-        bootstrap=False,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_weight,
-        seed=settings.seed,
-        cacheNodeIds=True,
-    ).fit(vectors)
+    with grower(labelled.where("split = 'train'"), features) as (grow, size):
+        return OutcomeModel(grow(settings), tuple(features), settings) if size else None
+
+
+@contextmanager
+def grower(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[Grower, int]]:
+    """A function that fits forests to all these labelled rows, and the number of rows.
+
+    Splits minimise log loss. MLlib bins the rows anew for each forest and visits every row for
+    every tree and level. So above `spark.touchline.histogramRows` rows they are binned once, and
+    the trees are grown by the same rules in `histogram_trees`, which has its own random draws.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    if size > int(spark.conf.get(HISTOGRAM_ROWS_SETTING, str(DEFAULT_HISTOGRAM_ROWS))):
+        with binned(rows, features, size) as blocks:
+            yield partial(_grow_from_histograms, blocks), size
+    else:
+        with examples(rows, features) as (vectors, _):
+            yield partial(_grow_in_mllib, vectors), size
 
 
 def with_votes(vectors: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
@@ -102,3 +110,33 @@ def with_votes(vectors: DataFrame, forest: RandomForestClassificationModel) -> D
 def weighted(votes: str, weights: str) -> str:
     """An array of votes multiplied by an array of class weights."""
     return f"array({', '.join(f'{votes}[{n}] * {weights}[{n}]' for n in range(len(OUTCOMES)))})"
+
+
+def _grow_in_mllib(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
+    return RandomForestClassifier(**_mllib_params(settings)).fit(vectors)
+
+
+def _grow_from_histograms(
+    rows: BinnedRows, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    trees = grow_trees(rows, settings)
+    return as_forest(rows.blocks.sparkSession, trees, rows.bounds, _mllib_params(settings))
+
+
+def _mllib_params(settings: ForestSettings) -> dict[str, Any]:
+    return {
+        "featuresCol": "_features",
+        "labelCol": "_label",
+        "rawPredictionCol": "_votes",
+        "predictionCol": "",
+        "probabilityCol": "",
+        "impurity": "entropy",
+        "maxDepth": settings.max_depth,
+        "numTrees": settings.trees,
+        "bootstrap": False,
+        "subsamplingRate": float(settings.row_share),
+        "featureSubsetStrategy": str(float(settings.feature_share)),
+        "minInstancesPerNode": settings.min_leaf_weight,
+        "seed": settings.seed,
+        "cacheNodeIds": True,
+    }
