@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tests.support import bytes_shuffled, match, noise, season, table, tuples
 from touchline.jobs.match import refresh_gold_tables
-from touchline.session import materialize
+from touchline.operators.changes import row_changes
+from touchline.session import materialize, report_frame
 
 WIDTH = 20_000
 
@@ -16,3 +17,31 @@ def test_a_refresh_shuffles_only_the_matches_with_several_versions(spark, run):
     moved = bytes_shuffled(spark, lambda: refresh_gold_tables(run, bronze, ["era_trends"]))
     assert moved < 20 * WIDTH
     assert tuples(run.catalog.read("era_trends"), "total_matches") == [(99,)]
+
+
+def test_a_refresh_stores_only_what_gold_reads_and_leaves_it_in_place(spark, run, monkeypatch):
+    stored = set()
+
+    def recorded(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("touchline.jobs.match.materialize", recorded)
+    played = [{**row, "country_name": noise(n, WIDTH)} for n, row in enumerate(season(100))]
+    bronze = materialize(table(spark, "match_records", played))
+    moved = bytes_shuffled(spark, lambda: refresh_gold_tables(run, bronze, ["era_trends"]))
+    assert moved < 20 * WIDTH
+    assert "country_name" in stored and not stored & {"stadium_name", "city_name", "batch_id"}
+
+
+def test_a_value_that_moves_to_another_column_of_a_wide_table_is_a_change(spark):
+    columns = range(40)
+    ddl = "k int, " + ", ".join(f"c{n} int" for n in columns)
+
+    def only_in(place):
+        rows = [[key, *(1 if n == place(key) else None for n in columns)] for key in columns]
+        return report_frame(spark, rows, ddl)
+
+    changes = row_changes(only_in(lambda key: 0), only_in(lambda key: key), ["k"])
+    expected = {key: "updated" if key else "unchanged" for key in columns}
+    assert dict(tuples(changes, "k", "change")) == expected

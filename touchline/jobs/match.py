@@ -30,6 +30,11 @@ GOLD_PLANS = {
     "upset_analysis": upsets.upset_analysis,
     "era_trends": trends.era_trends,
 }
+# Silver columns that no gold table reads, so a refresh needn't clean and store them.
+UNUSED_BY_GOLD = (
+    *("tournament_id", "stadium_name", "city_name"),
+    *("home_penalties", "away_penalties", "batch_id"),
+)
 
 
 def stages(read_lines: Callable[[], DataFrame]) -> Stages:
@@ -142,7 +147,7 @@ def refresh_gold_tables(run: Run, bronze: DataFrame, names: Collection[str] = GO
     This is the short way to bring late and corrected matches in between full runs. The source is
     as fresh as its last loaded valid match.
     """
-    matches = materialize(current_matches(bronze, in_place=True))
+    matches = materialize(current_matches(bronze, in_place=True).drop(*UNUSED_BY_GOLD))
     age = run.check_freshness(SILVER.name, matches, "ingested_at")
     if age.action == "fail":
         return run.finish("gold_tables", violations=[f"stale_source: {age.staleness_hours}"])

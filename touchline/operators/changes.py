@@ -11,6 +11,8 @@ from touchline.functions import first_match, identifier, named
 from touchline.operators.stacking import stack
 
 _NESTED = (ArrayType, StructType)
+# The places of nulls are hashed as the bits of one number for this many columns.
+_NULL_BITS = 32
 
 
 def row_changes(
@@ -63,8 +65,10 @@ def row_changes(
 
 def _digest(schema: StructType, columns: Collection[str]) -> str:
     """A hash of the columns. Spark's hashes skip nulls, so their places are hashed as well."""
-    terms = ["0"]
-    for column in columns:
+    terms, nulls = ["0"], []
+    for place, column in enumerate(columns):
         name, nested = identifier(column), isinstance(schema[column].dataType, _NESTED)
-        terms += [name, f"isnull({name})", *([f"to_json({name})"] if nested else [])]
+        terms += [name, *([f"to_json({name})"] if nested else [])]
+        nulls.append(f"if({name} IS NULL, {1 << place % _NULL_BITS}L, 0L)")
+    terms += (" | ".join(nulls[at : at + _NULL_BITS]) for at in range(0, len(nulls), _NULL_BITS))
     return f"xxhash64({', '.join(terms)})"
