@@ -35,10 +35,15 @@ class BinnedRows:
 
 
 @contextmanager
-def binned(rows: DataFrame, features: Sequence[str], size: int) -> Iterator[BinnedRows]:
-    """All `size` labelled rows as cached blocks, whose layout depends on the rows alone."""
+def binned(
+    rows: DataFrame, features: Sequence[str], size: int, bounds: list[list[float]] | None = None
+) -> Iterator[BinnedRows]:
+    """All `size` labelled rows as cached blocks, whose layout depends on the rows alone.
+
+    They get bins of their own, unless the `bounds` of other rows are given.
+    """
     ship_library(rows.sparkSession)
-    bounds = bin_bounds(rows, features, size)
+    bounds = bounds or bin_bounds(rows, features, size)
     inputs = {f"input_{place}": value for place, value in enumerate(input_values(features))}
     blocks = (
         rows.repartition(block_count(size), "match_id")

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cache, cached_property, partial
+from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.model.binning import BINS, BinnedRows
+from touchline.model.blocks import Block, Cut, regions
 from touchline.model.dataset import OUTCOMES
 from touchline.session import IterationStore
 
@@ -31,8 +33,9 @@ if TYPE_CHECKING:
 MIN_GAIN = 1e-12
 # A task that chooses splits holds about 12 kB per node.
 NODES_PER_TASK = 4096
-# So few rows are counted within the processor's cache.
-_ROWS_PER_PASS = 1024
+# A task that counts holds about 6 kB per node, and a bit per row and tree.
+NODES_AT_ONCE = 16_384
+TREES_AT_ONCE = 512
 _ROW_DRAW, _INPUT_DRAW = range(2)
 
 _CLASS_COUNTS = pa.list_(pa.int64())
@@ -49,6 +52,7 @@ _LEVEL = pa.schema(
         "histograms": pa.binary(),
     }
 )
+_VOTED = pa.schema({"target_label": pa.string(), "_votes": pa.list_(pa.float64())})
 
 
 class Split(NamedTuple):
@@ -69,11 +73,20 @@ class Tree:
     classes: list[int] = field(default_factory=list)
     splits: list[Split] = field(default_factory=list)
 
+    def pruned(self) -> tuple[dict[int, Split], dict[int, list[int]]]:
+        """Splits and classes by node. As in MLlib, sibling leaves of one verdict are merged."""
+        kept, classes = {}, {1: self.classes}
+        for split in reversed(self.splits):
+            left, right = 2 * split.node, 2 * split.node + 1
+            if left in kept or right in kept or verdict(split.left) != verdict(split.right):
+                kept[split.node], classes[left], classes[right] = split, split.left, split.right
+        return kept, classes
+
 
 class _Frontier(NamedTuple):
     """The node, input and bin of a tree's splits so far, and the `nodes` to count next."""
 
-    cuts: list[tuple[int, int, int]]
+    cuts: list[Cut]
     nodes: list[int]
 
 
@@ -103,60 +116,68 @@ def grow_trees(rows: BinnedRows, settings: ForestSettings) -> list[Tree]:
     return trees
 
 
-class _Block:
-    """One block's rows. A set of them is a mask with one bit per row."""
-
-    def __init__(self, block: int, labels: bytes, bins: bytes):
-        self._number, self._size = block, len(labels)
-        columns = np.frombuffer(bins, np.uint8).reshape(-1, self._size)
-        self._up_to = cache(lambda column, bin: np.packbits(columns[column] <= bin))
-        # For each row, the cells of a histogram that it counts in.
-        self._cells = np.empty((self._size, len(columns)), np.uint16)
-        classes = np.frombuffer(labels, np.uint8).astype(np.uint16)
-        for column, values in enumerate(columns):
-            self._cells[:, column] = (classes * len(columns) + column) * BINS + values
-        self._width = len(OUTCOMES) * len(columns) * BINS
-
-    def histograms(self, tree: int, frontier: _Frontier, settings: ForestSettings) -> np.ndarray:
-        """The histograms of the frontier's nodes, over the rows that the tree draws."""
-        draws = _generator(settings, _ROW_DRAW, tree, self._number).bit_generator
-        lots = draws.random_raw(self._size // 4 + 1).view(np.uint16)[: self._size]
-        drawn = lots < math.ceil(settings.row_share * 2**16)
-        if not frontier.cuts:
-            return self._whole - self._histogram(np.flatnonzero(~drawn))
-        masks = {1: np.packbits(drawn)}
-        for node, column, bin in frontier.cuts:
-            masks[2 * node] = masks[node] & self._up_to(column, bin)
-            masks[2 * node + 1] = masks.pop(node) ^ masks[2 * node]
-        return np.array([self._histogram(_members(masks[node])) for node in frontier.nodes])
-
-    @cached_property
-    def _whole(self) -> np.ndarray:
-        return self._histogram(np.arange(self._size))
-
-    def _histogram(self, members: np.ndarray) -> np.ndarray:
-        counts = np.zeros(self._width, np.int32)
-        for start in range(0, len(members), _ROWS_PER_PASS):
-            cells = self._cells.take(members[start : start + _ROWS_PER_PASS], axis=0)
-            counts += np.bincount(cells.ravel(), minlength=self._width)
-        return counts
-
-
-def _members(mask: np.ndarray) -> np.ndarray:
-    """The places of a mask's set bits. Most bytes of a deep node's mask are empty and skipped."""
-    filled = np.flatnonzero(mask != 0)
-    bits = np.flatnonzero(np.unpackbits(mask.take(filled)).view(bool))
-    return (filled << 3).take(bits >> 3) | (bits & 7)
+def tree_votes(rows: BinnedRows, trees: Sequence[Tree]) -> DataFrame:
+    """Each row's `target_label` and `_votes`, the class shares of its leaves summed over the trees.
+
+    The rows must have the bins that the trees were grown on.
+    """
+    outlines = []
+    for kept, classes in map(Tree.pruned, trees):
+        leaves = {node: counts for node, counts in classes.items() if node not in kept}
+        outlines.append((sorted(split[:3] for split in kept.values()), leaves))
+    return rows.blocks.mapInArrow(partial(_vote, outlines), from_arrow_schema(_VOTED))
+
+
+def verdict(classes: list[int]) -> int:
+    """The commonest class; of equals the first."""
+    return classes.index(max(classes))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block(**stored) for batch in batches for stored in batch.to_pylist())
+
+
+def _vote(
+    outlines: list[tuple[list[Cut], dict[int, list[int]]]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        votes = np.zeros((block.size, len(OUTCOMES)))
+        for cuts, leaves in outlines:
+            votes += block.shares(cuts, leaves)
+        starts = np.arange(0, votes.size + 1, len(OUTCOMES), np.int32)
+        lists = pa.ListArray.from_arrays(starts, votes.ravel())
+        labels = pa.array(list(OUTCOMES)).take(block.labels)
+        yield pa.record_batch([labels, lists], schema=_VOTED)
 
 
 def _count(
     frontiers: dict[int, _Frontier], settings: ForestSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for stored in (stored for batch in batches for stored in batch.to_pylist()):
-        block = _Block(**stored)
-        for tree, frontier in frontiers.items():
-            counts = block.histograms(tree, frontier, settings)
-            yield pa.record_batch([[tree], [False], [counts.tobytes()]], schema=_COUNTED)
+    trees, nodes = list(frontiers.items()), sum(len(nodes) for _, nodes in frontiers.values())
+    groups = math.ceil(max(len(trees) / TREES_AT_ONCE, nodes / NODES_AT_ONCE))
+    for block in _blocks(batches):
+        for group in range(groups):
+            for tree, counts in _histograms(block, dict(trees[group::groups]), settings).items():
+                yield pa.record_batch([[tree], [False], [counts.tobytes()]], schema=_COUNTED)
+
+
+def _histograms(
+    block: Block, frontiers: dict[int, _Frontier], settings: ForestSettings
+) -> dict[int, np.ndarray]:
+    """For each tree the histograms of its frontier's nodes, over the rows that it draws."""
+    drawn, counts, sharing = {}, {}, defaultdict(list)
+    for tree, frontier in frontiers.items():
+        draws = _generator(settings, _ROW_DRAW, tree, block.number).bit_generator
+        lots = draws.random_raw(block.size // 4 + 1).view(np.uint16)[: block.size]
+        drawn[tree] = np.packbits(lots < math.ceil(settings.row_share * 2**16))
+        counts[tree] = np.empty((len(frontier.nodes), block.width), np.int32)
+        for place, region in enumerate(regions(*frontier)):
+            sharing[region].append((tree, place))
+    for region, nodes in sorted(sharing.items()):
+        found = block.histograms(region, [drawn[tree] for tree, _ in nodes], settings.row_share)
+        for (tree, place), histogram in zip(nodes, found):
+            counts[tree][place] = histogram
+    return counts
 
 
 def _choose(

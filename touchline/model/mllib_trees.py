@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from touchline.model.dataset import OUTCOMES
-from touchline.model.histogram_trees import Tree
+from touchline.model.histogram_trees import Tree, verdict
 from touchline.session import report_frame, scratch_folder
 
 _NODE_DDL = (
@@ -46,12 +46,8 @@ def as_forest(
 
 
 def _nodes(tree: Tree, bounds: list[list[float]]) -> Iterator[tuple]:
-    """A tree's nodes, parents first. As in MLlib, sibling leaves of the same verdict are merged."""
-    classes, kept = {1: tree.classes}, {}
-    for split in reversed(tree.splits):
-        left, right = 2 * split.node, 2 * split.node + 1
-        if left in kept or right in kept or _verdict(split.left) != _verdict(split.right):
-            kept[split.node], classes[left], classes[right] = split, split.left, split.right
+    """A pruned tree's nodes, parents first."""
+    kept, classes = tree.pruned()
     ids = {node: place for place, node in enumerate(sorted(classes))}
     for node, place in ids.items():
         counts, rows, fork = classes[node], sum(classes[node]), _NO_SPLIT
@@ -59,8 +55,4 @@ def _nodes(tree: Tree, bounds: list[list[float]]) -> Iterator[tuple]:
         if split := kept.get(node):
             test = (split.input, [bounds[split.input][split.bin]], -1)
             fork = (split.gain, ids[2 * node], ids[2 * node + 1], test)
-        yield (place, _verdict(counts), entropy, counts, rows, *fork)
-
-
-def _verdict(classes: list[int]) -> int:
-    return classes.index(max(classes))
+        yield (place, verdict(counts), entropy, counts, rows, *fork)

@@ -21,7 +21,8 @@ def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who played whom and how it ended, stored once for plans that read the matches repeatedly."""
-    return materialize(silver_matches(spark, data_dir).select(*RESULT_COLUMNS))
+    matches = current_matches(read_table(spark, data_dir, "match_records"), in_place=True)
+    return materialize(matches.select(*RESULT_COLUMNS))
 
 
 def run_with_view(matches: DataFrame, view: View) -> Run:
