@@ -7,6 +7,7 @@ offer. The forecast model therefore learns from the pair's earlier meetings inst
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions import flag, named, percent, ratio
 from touchline.model import dataset, forest, tuning
@@ -14,10 +15,12 @@ from touchline.model.dataset import FIRST_TEST_YEAR, FORM_FEATURES
 from touchline.model.examples import PREDICTION_COLUMNS, without_prediction
 from touchline.model.forest import ForestSettings, OutcomeModel
 from touchline.operators.asof import asof_join
+from touchline.operators.lookup import shuffled
+from touchline.operators.sieve import sieve
 from touchline.plans.match import form
 from touchline.plans.match.form import LONG_FORM, PRIOR_WINS_BY_SIDE, SHORT_FORM
 from touchline.plans.match.perspectives import with_pair
-from touchline.session import materialize
+from touchline.session import materialize, together
 
 PAIR_FEATURES = ("prior_meetings", *PRIOR_WINS_BY_SIDE)
 FORECAST_FEATURES = (*FORM_FEATURES, *PAIR_FEATURES)
@@ -30,8 +33,12 @@ def forecast(
 
     A fixture gets a prediction if it names two different teams that have both played before.
     """
-    model = train(materialize(training_set(matches, first_year)))
-    rows = fixture_features(fixtures.where(f"fixture_date >= DATE '{first_year}-01-01'"), matches)
+    planned = fixtures.where(f"fixture_date >= DATE '{first_year}-01-01'")
+    model, rows = together(
+        matches.sparkSession,
+        lambda: train(materialize(training_set(matches, first_year))),
+        lambda: materialize(fixture_features(planned, matches)),
+    )
     predicted = model.predict(rows) if model else without_prediction(rows)
     answers = {name: f"if(home_team <> away_team, {name}, NULL)" for name in PREDICTION_COLUMNS}
     return predicted.select(
@@ -52,7 +59,9 @@ def train(labelled: DataFrame) -> OutcomeModel | None:
 def training_set(matches: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Labelled matches with the forecast features."""
     pairs = form.prior_head_to_head(matches).select("match_id", *PAIR_FEATURES)
-    features = dataset.match_features(matches).join(pairs, "match_id")
+    # The view groups by these names, so they would pass through its shuffles though none is read.
+    unnamed = matches.withColumns(dict.fromkeys(("tournament_name", "stage_name"), F.lit("")))
+    features = dataset.match_features(unnamed).join(shuffled(pairs), "match_id")
     return dataset.training_set(features, FORECAST_FEATURES, first_test_year)
 
 
@@ -61,7 +70,8 @@ def fixture_features(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
 
     Only matches of earlier dates count. `home_history` and `away_history` are their numbers.
     """
-    sides = _latest_before(form.fixture_sides(fixtures), _form_after(matches), ["team"])
+    first_day = fixtures.selectExpr("coalesce(unix_date(min(fixture_date)), 0)").first()[0]
+    sides = _latest_before(form.fixture_sides(fixtures), _form_after(matches, first_day), ["team"])
     figures = {
         "history": "coalesce(played, 0)",
         "form_5_win_rate": "form_5_win_rate",
@@ -81,19 +91,26 @@ def fixture_features(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
         "fixture_date",
         *named(home_team="trim(home_team_name)", away_team="trim(away_team_name)"),
     )
-    met = _latest_before(with_pair(pairings), _pair_record_after(matches), ["team_1", "team_2"])
+    asked, pair = with_pair(pairings), ["team_1", "team_2"]
+    _, relevant = sieve(with_pair(matches), asked.select(*pair))
+    met = _latest_before(asked, _pair_record_after(relevant.drop(*pair)), pair)
     pairs = met.select(*pairings.columns, "prior_meetings", *named(**PRIOR_WINS_BY_SIDE))
     return teams.join(pairs.fillna(0, list(PAIR_FEATURES)), "fixture_id")
 
 
 def _latest_before(fixtures: DataFrame, states: DataFrame, keys: list[str]) -> DataFrame:
+    # The lookup counts and slices its facts before it reads them, so they are computed once.
+    stored = materialize(states)
     return asof_join(
-        fixtures, states, keys, "fixture_date", "match_date", "match_id", inclusive=False
+        fixtures, stored, keys, "fixture_date", "match_date", "match_id", inclusive=False
     )
 
 
-def _form_after(matches: DataFrame) -> DataFrame:
-    """Each team's form after each of its matches, which is the form it takes into the next."""
+def _form_after(matches: DataFrame, first_day: int) -> DataFrame:
+    """Each team's form after its matches, which is the form it takes into the next.
+
+    Every match counts, but a form that was outdated before `first_day` (since 1970) is not listed.
+    """
     won = flag("result = 'W'")
     history = (
         form.team_history(matches)
@@ -107,7 +124,7 @@ def _form_after(matches: DataFrame) -> DataFrame:
         .running(totals={"earlier": "1"})
     )
     short, long = f"least(played, {SHORT_FORM})", f"least(played, {LONG_FORM})"
-    return history.rows.select(
+    return history.rows_in_force(f"unix_date(match_date) < {first_day}").select(
         *("team", "match_id", "match_date"),
         *named(
             played="earlier + 1",

@@ -110,6 +110,20 @@ class History:
             sliced = with_sums(padded, self._slice_keys).where("NOT _lead_in").drop("_lead_in")
         return replace(self, ordinary=with_sums(self.ordinary, self.keys), sliced=sliced)
 
+    def rows_in_force(self, past: str) -> DataFrame:
+        """The `rows` without those whose successor already meets the condition `past`.
+
+        A lookup of the latest row at any later time finds the same here as in all rows. The last
+        row of a slice always stays, since its successor is in another task.
+        """
+
+        def in_force(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            marked = rows.select("*", *named(_over=f"lead({past}) {_window(keys, self.order)}"))
+            return marked.where("_over IS NOT TRUE").drop("_over")
+
+        sliced = None if self.sliced is None else in_force(self.sliced, self._slice_keys)
+        return replace(self, ordinary=in_force(self.ordinary, self.keys), sliced=sliced).rows
+
     @property
     def _slice_keys(self) -> tuple[str, ...]:
         return (*self.keys, "_slice")

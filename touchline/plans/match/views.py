@@ -35,7 +35,8 @@ class View:
 
 # A match's two form rows are folded by one aggregation, which spares a second scan and a
 # self-join. A merge keeps the rows of corrected team names, so only the pairing written last
-# counts. The null-safe join lets Spark split a hot pair, as in `operators.lookup`.
+# counts. The hash gives the join shuffles of its own, so that Spark can split a hot pair, and
+# sorts faster than names. With plain equalities Spark skips the join if no pair column is read.
 MATCH_FEATURES = View(
     "match_features",
     "One row per match with both teams' form going into it and the pair's all-time record.",
@@ -73,8 +74,10 @@ MATCH_FEATURES = View(
            away_goals
     FROM sides
     LEFT JOIN {head_to_head} AS pairs
-        ON pairs.team_1 <=> least(home_team, away_team)
-        AND pairs.team_2 <=> greatest(home_team, away_team)
+        ON xxhash64(pairs.team_1, pairs.team_2)
+            = xxhash64(least(home_team, away_team), greatest(home_team, away_team))
+        AND pairs.team_1 = least(home_team, away_team)
+        AND pairs.team_2 = greatest(home_team, away_team)
     WHERE age = 1
     """,
 )
